@@ -1,0 +1,35 @@
+"""The one spelling in which the raw table stores payloads."""
+
+from __future__ import annotations
+
+import json
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def canonical_payloads(envelope_text: Column) -> Column:
+    """A struct of ``payload_json`` and ``payload_before_json`` for the text of a valid envelope.
+
+    Keys are sorted by code point at every depth, one space follows each comma and colon, non-ASCII
+    stays unescaped, integers stay integers, and other numbers take the shortest spelling of their
+    double. Equal payloads therefore compare byte for byte, whoever sent them. Null gives nulls.
+
+    This is the library's only Python function on executors. Spark's ``to_json`` cannot tell 1.0
+    from 1, sorts keys by UTF-16 unit, and is slower at printing a VARIANT.
+    """
+
+    # Nested, so that it is sent to executors by value and they need no copy of this package.
+    def spell(texts: pa.Array) -> pa.Array:
+        encode = json.JSONEncoder(ensure_ascii=False, sort_keys=True, check_circular=False).encode
+        after, before = [], []
+        for text in texts.to_pylist():
+            envelope = {"payload": None} if text is None else json.loads(text)
+            for column, image in ((after, envelope.get("payload", {})), (before, envelope.get("payload_before"))):
+                # UTF-8 cannot hold a lone surrogate, so one stays a JSON escape.
+                column.append(None if image is None else encode(image).encode(errors="backslashreplace"))
+        columns = [pa.array(after, pa.string()), pa.array(before, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["payload_json", "payload_before_json"])
+
+    return F.arrow_udf(spell, "payload_json string, payload_before_json string")(envelope_text)
