@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.support import write_dataset
+from wakeline.schemas import RAW
 from wakeline.session import build_session
+from wakeline.sources.folders import Folder
+from wakeline.sources.tables import Table
 
 BUILT_DATASETS = {"awkward": awkward_tables, "empty": dict}
 
@@ -53,3 +57,24 @@ def data_dir(request, tmp_path_factory, test_data) -> str:
     if request.param in BUILT_DATASETS:
         return write_dataset(tmp_path_factory.mktemp(request.param), **BUILT_DATASETS[request.param]())
     return str(test_data / request.param)
+
+
+@pytest.fixture
+def raw_table(spark, tmp_path) -> Table:
+    return Table(spark, str(tmp_path / "raw"), RAW)
+
+
+@pytest.fixture
+def crash_before_publishing(monkeypatch):
+    """A block in which a job writes its files and then dies just before they would become visible."""
+
+    def crash(*_):
+        raise OSError("machine lost")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="machine lost"):
+            patch.setattr(Folder, "rename", crash)
+            yield
+
+    return block

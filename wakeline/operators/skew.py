@@ -39,7 +39,7 @@ class Timelines:
         self._any_cuts = bool(cuts)
         self._is_cut = key_hash.isin(sorted({cut["key_hash"] for cut in cuts}))
         cut_list = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema))
-        self._slice = F.when(self._is_cut, _count_up_to(cut_list, len(cuts), F.struct(*position))).otherwise(0)
+        self.slice_number = F.when(self._is_cut, _count_up_to(cut_list, len(cuts), F.struct(*position))).otherwise(0)
 
     def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest non-null ``value`` among the key's earlier rows."""
@@ -63,7 +63,7 @@ class Timelines:
         if not self._any_cuts:
             return rows.withColumn(name, so_far(value, self.keys, self.order))
         slice_keys = [*self.keys, "slice"]
-        sliced = rows.withColumn("slice", self._slice)
+        sliced = rows.withColumn("slice", self.slice_number)
         summaries = sliced.where(self._is_cut).groupBy(*slice_keys).agg(extreme(value).alias("summary"))
         carried = summaries.select(*slice_keys, so_far("summary", self.keys, ["slice"]).alias("carried"))
         return (

@@ -39,9 +39,15 @@ class OrdersMart:
             self.state.replace(order_state(events), based_on=start)
             return
         with cached(order_state(events)) as incoming:
-            if days := _days_changed_by(incoming, self.state.read(at=start)):
-                merged = order_state(incoming.unionByName(self.state.read(days, start)))
-                self.state.replace(merged, days, based_on=start)
+            # Counting fills the cache and tells Spark its size. If the keys are few it then
+            # broadcasts them, and the stored rows are filtered during the scan and not shuffled.
+            if incoming.count() == 0:
+                return
+            with cached(_contenders(incoming, self.state.read(at=start))) as contenders:
+                moves = contenders.select(F.explode(F.array("effective_date", "stored_date")).alias("day"))
+                if days := moves.agg(F.collect_set(F.col("day").cast("string"))).first()[0]:
+                    merged = order_state(contenders.drop("stored_date").unionByName(self.state.read(days, start)))
+                    self.state.replace(merged, days, based_on=start)
 
     def refresh_gold(self, run_time: datetime | None = None) -> set[str]:
         """Recompute the days on which the state changed since gold last saw it, and return them."""
@@ -52,24 +58,22 @@ class OrdersMart:
         return days
 
 
-def _days_changed_by(incoming: DataFrame, stored: DataFrame) -> list[str]:
-    """The days that a winning change moves an order from or to. No stored payload is read for this."""
-    # Counting fills the cache and tells Spark its size. If the keys are few it then broadcasts
-    # them, and the stored rows are filtered during the scan and not shuffled.
-    if incoming.count() == 0:
-        return []
+def _contenders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows that may beat their order's stored row, with that row's day as ``stored_date``.
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        rank = version(through="operation", without=ROW_KEY).alias("rank")
-        return rows.select("business_key", F.struct(rank, "payload_hash", "effective_date").alias(name))
-
-    new, old = F.col("new"), F.col("old")
-    rivals = side(stored, "old").join(incoming.select("business_key"), "business_key", "left_semi")
-    may_win = (
-        old.isNull()
-        | (new["rank"] > old["rank"])
-        | ((new["rank"] == old["rank"]) & (new["payload_hash"] != old["payload_hash"]))
+    No stored payload is read for this. If two rows differ only in payload, the merge decides.
+    """
+    rank = version(through="operation", without=ROW_KEY)
+    rivals = stored.join(incoming.select("business_key"), "business_key", "left_semi").select(
+        "business_key",
+        rank.alias("stored_rank"),
+        F.col("payload_hash").alias("stored_hash"),
+        F.col("effective_date").alias("stored_date"),
+    )
+    stored_rank = F.col("stored_rank")
+    is_close_call = (rank == stored_rank) & (F.col("payload_hash") != F.col("stored_hash"))
+    return (
+        incoming.join(rivals, "business_key", "left")
+        .where(stored_rank.isNull() | (rank > stored_rank) | is_close_call)
+        .drop("stored_rank", "stored_hash")
     )
-    moves = side(incoming, "new").join(rivals, "business_key", "left").where(may_win)
-    days = moves.select(F.explode(F.array(new["effective_date"], old["effective_date"])).alias("day"))
-    return days.agg(F.collect_set(F.col("day").cast("string"))).first()[0]

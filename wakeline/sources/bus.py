@@ -27,6 +27,12 @@ def watch_messages(spark: SparkSession, pattern: str) -> DataFrame:
     return spark.readStream.schema(ddl(BUS_MESSAGE)).parquet(pattern)
 
 
+def watch_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+    """A stream of a Kafka topic's messages, from its start. Needs Spark's Kafka connector."""
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as bus messages. A tombstone gets an empty body."""
     return records.select(
