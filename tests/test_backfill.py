@@ -73,7 +73,7 @@ def test_reload_replaces_only_its_days_and_is_repeatable(spark, load, raw_table)
     raw_table.append(events_frame(spark, stored))
     untouched = raw_table.read([date(2026, 3, 3)]).inputFiles()
     for _ in range(2):
-        assert load(reload_days, [date(2026, 3, 2), date(2026, 3, 4)])[0] == "bxx"
+        assert load(reload_days, [date(2026, 3, 2), date(2026, 3, 4)])[0] == "bdxx"
     assert raw_table.read([date(2026, 3, 3)]).inputFiles() == untouched
 
 

@@ -17,7 +17,8 @@ def test_from_exports_and_bus_to_gold(spark, tmp_path, raw_table):
         assert main([word.replace("~", str(tmp_path)) for word in command.split()]) == 0
 
     def order(name, amount):
-        return envelope(event_id=name, business_key=name, payload={"region": "north", "amount": amount})
+        payload = {"region": "north", "amount": amount}
+        return envelope(event_id=name, business_key=name, ingested_at="2026-03-02T10:01Z", payload=payload)
 
     (tmp_path / "bus").mkdir()
     for name, amount in {"first": 1, "missed": 10, "watched": 100}.items():
