@@ -1,34 +1,39 @@
-"""Reading and comparing JSON values held in VARIANT columns."""
+"""Reading JSON texts strictly, through Spark's VARIANT type."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Random, so that no sender can end a text with it. It never shows in a result.
+_SEAL = f"seal_{secrets.token_hex(8)}"
+
+# Where ``sealed_json`` puts the parsed text.
+SEALED_VALUE = "$[0]"
+
 # Enough optional fraction digits to print any double without an exponent.
 _PLAIN_DECIMALS = "0." + "#" * 340
 
-_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-+.\dE]++|[^"\-\d]++'
-_DOUBLE_TOKEN = r"^-?\d+\.(?:0|\d+E-?\d+)\z"
-
 
 def sealed_json(text: Column) -> Column:
-    """Parse ``text`` as the first element of an array whose second element is the text's hash.
+    """Parse ``text`` as the first element of an array whose second element is a seal.
 
-    Spark's parser stops after the first value and ignores what follows it. The hash ends up in
+    Spark's parser stops after the first value and ignores what follows it. The seal ends up in
     second place only if the text is exactly one value, which ``is_intact`` tests.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":{{}}}}]')))
 
 
-def is_intact(sealed: Column, text: Column) -> Column:
-    """Whether ``text``, parsed into ``sealed`` by ``sealed_json``, is exactly one JSON value."""
-    return F.try_variant_get(sealed, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+def is_intact(sealed: Column) -> Column:
+    """Whether the text that ``sealed_json`` parsed is exactly one JSON value."""
+    return is_object(sealed, f"$[1].{_SEAL}")
 
 
 def is_object(value: Column, path: str = "$") -> Column:
     """Whether there is a JSON object at ``path``. Casting to an empty struct copies nothing."""
-    return F.try_variant_get(value, path, "struct<>").isNotNull()
+    return F.isnotnull(F.try_variant_get(value, path, "struct<>"))
 
 
 def member(value: Column, path: str) -> Column:
@@ -36,6 +41,11 @@ def member(value: Column, path: str) -> Column:
     return F.try_variant_get(value, path, "variant")
 
 
+def members(value: Column) -> Column:
+    """The top-level members of a JSON object as a map; null for any other value."""
+    return F.try_variant_get(value, "$", "map<string,variant>")
+
+
 def variant_type(value: Column) -> Column:
     """Spark's name for the type of a JSON value, such as STRING, VOID, DOUBLE or OBJECT."""
     return F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -50,54 +60,19 @@ def json_type(type_name: Column) -> Column:
     )
 
 
-def scalar_text(value: Column, type_name: Column) -> Column:
-    """A scalar as text: a string's content, true, false, or a number in plain decimals.
+def scalar_text(value: Column, path: str, type_name: Column) -> Column:
+    """The scalar at ``path`` as text: a string's content, true, false, or a number in plain decimals.
 
-    Null for JSON null, an object or an array. ``type_name`` is the value's ``variant_type``.
+    Null for JSON null, an object or an array. ``type_name`` is the ``variant_type`` of what is there.
     """
-    return F.when(~type_name.isin("OBJECT", "ARRAY", "DOUBLE"), value.try_cast("string")).when(
-        type_name == "DOUBLE", _plain(value.try_cast("double"))
+    # Only a number sent with an exponent is a double. Adding zero turns -0.0 into 0.0.
+    double = F.try_variant_get(value, path, "double") + 0.0
+    return F.when(type_name == "DOUBLE", F.call_function("format_number", double, F.lit(_PLAIN_DECIMALS))).when(
+        ~type_name.isin("OBJECT", "ARRAY"), F.try_variant_get(value, path, "string")
     )
 
 
 def field_text(payload: Column, key: str) -> Column:
     """The ``scalar_text`` of a top-level key; null if it is absent or the payload is no object."""
-    value = member(payload, f'$["{key}"]')
-    return scalar_text(value, variant_type(value))
-
-
-def members(value: Column) -> Column:
-    """The top-level members of a JSON object as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
-
-
-def comparable(value: Column) -> Column:
-    """Text that is equal for equal JSON values: numbers count by value, and key order is ignored."""
-    # Spark prints sorted keys and exact numbers without trailing zeros. Only numbers sent with an
-    # exponent are kept as doubles and come out differently, as in 100.0 or 1.0E-7.
-    return F.transform(F.array(F.to_json(value)), _with_plain_doubles)[0]
-
-
-def member_changes(before: Column, after: Column) -> Column:
-    """A map from each top-level key of two objects to added, removed, changed or unchanged."""
-    return F.map_zip_with(
-        members(before),
-        members(after),
-        lambda _, old, new: F.when(old.isNull(), "added")
-        .when(new.isNull(), "removed")
-        .when(comparable(old) == comparable(new), "unchanged")
-        .otherwise("changed"),
-    )
-
-
-def _plain(double: Column) -> Column:
-    # Adding zero turns -0.0 into 0.0.
-    return F.call_function("format_number", double + 0.0, F.lit(_PLAIN_DECIMALS))
-
-
-def _with_plain_doubles(text: Column) -> Column:
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    respelled = F.transform(
-        tokens, lambda token: F.when(token.rlike(_DOUBLE_TOKEN), _plain(token.try_cast("double"))).otherwise(token)
-    )
-    return F.when(text.rlike(r"\.(?:0(?!\d)|\d+E)"), F.array_join(respelled, "")).otherwise(text)
+    path = f'$["{key}"]'
+    return scalar_text(payload, path, variant_type(member(payload, path)))

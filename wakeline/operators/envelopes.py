@@ -1,4 +1,10 @@
-"""Decoding and validating change envelopes. Bad input yields a reason and never an exception."""
+"""Decoding and validating change envelopes. Bad input yields a reason and never an exception.
+
+Batch and streaming jobs use the same three steps::
+
+    decoded = decode(messages)
+    events, errors = raw_events(decoded), rejects(decoded)
+"""
 
 from __future__ import annotations
 
@@ -10,8 +16,8 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import is_intact, is_object, member, scalar_text, sealed_json, variant_type
-from wakeline.functions.spelling import canonical_payloads
+from wakeline.functions import json_values
+from wakeline.functions.json_texts import canonical_payloads
 from wakeline.functions.text import trimmed, whole_number
 from wakeline.functions.times import in_calendar, instant, parse_time, utc_day, written_date
 from wakeline.operators.parsing import computed_once
@@ -73,90 +79,105 @@ FIELDS = (
 def inspect(messages: DataFrame) -> DataFrame:
     """Apply every test to the ``body`` column, which may hold bytes or text.
 
-    Adds ``syntax_error`` (utf8, json or null) and, for each field, ``<field>_text`` as it was
-    sent, ``<field>`` as it was read, and ``<field>_problem`` (absent, null, bad, or null if none).
+    Adds ``syntax_error`` (utf8, json or null) and, for each field, ``<field>_type`` and
+    ``<field>_text`` as it was sent, ``<field>`` as it was read, and ``<field>_problem`` (absent,
+    null, bad, or null if there is none).
     """
-    steps = _steps()
-    sent = computed_once(messages, "sealed", steps.sealed)
-    sent = sent.select("*", *steps.members).select("*", *steps.types).select("*", *steps.texts)
-    read = computed_once(sent, "syntax_error", steps.syntax_error)
-    return read.select("*", *steps.values).select("*", *steps.problems)
+    parsed = computed_once(messages, "sealed", json_values.sealed_json(F.col("body").cast("string")))
+    types, texts, values, problems = zip(*map(_field_columns, FIELDS))
+    sent = computed_once(parsed.select("*", *types).select("*", *texts), "syntax_error", _syntax_error())
+    return sent.select("*", *values).select("*", *problems)
 
 
 def decode(messages: DataFrame, *details: str) -> DataFrame:
-    """Replace ``body`` with the typed envelope, keeping every row and all other columns.
+    """Add the envelope's typed fields, except its payloads, to every row.
 
-    A valid row has a null ``reason``. An invalid row has the name of the first test that it fails
-    and its ``raw_text``, with U+FFFD for bytes that are not UTF-8, and a null envelope.
-    ``details`` names further columns of ``inspect`` to keep.
+    A valid row has a null ``reason``. An invalid row has the name of the first test that it fails,
+    and its fields mean nothing. ``details`` names further columns of ``inspect`` to keep.
     """
-    steps = _steps()
-    judged = computed_once(inspect(messages), "reason", steps.reason).select("*", steps.payloads)
-    return judged.select(*(name for name in messages.columns if name != "body"), *steps.envelope, *details)
+    judged = computed_once(inspect(messages), "reason", _reason())
+    return judged.select(*messages.columns, *EVENT_HEADER, *_derived_columns(), "reason", *details)
 
 
 def valid_envelopes(decoded: DataFrame) -> DataFrame:
     """The valid rows of ``decode``."""
-    return decoded.where(F.col("reason").isNull()).drop("reason", "raw_text")
+    return decoded.where("reason IS NULL").drop("reason")
+
+
+def with_payloads(envelopes: DataFrame) -> DataFrame:
+    """Replace the ``body`` of valid envelopes with their two payloads, in the raw table's spelling.
+
+    This is the costliest step of decoding, so jobs that keep few rows select those first.
+    """
+    spelled = envelopes.withColumn("payloads", canonical_payloads(F.col("body").cast("string")))
+    return spelled.select("*", "payloads.*").drop("body", "payloads")
+
+
+def to_raw(envelopes: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Valid envelopes as the raw table stores them. An unknown arrival becomes the run time."""
+    return with_payloads(envelopes).withColumn("ingested_at", F.coalesce("ingested_at", instant(run_time)))
 
 
 def raw_events(decoded: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """The valid rows of ``decode`` as the raw table stores them: an unknown arrival is the run time."""
-    return valid_envelopes(decoded).withColumn("ingested_at", F.coalesce("ingested_at", instant(run_time)))
+    """All valid rows of ``decode`` as the raw table stores them."""
+    return to_raw(valid_envelopes(decoded), run_time)
 
 
 def rejects(decoded: DataFrame, *identifiers: str, run_time: datetime | None = None) -> DataFrame:
-    """The invalid rows of ``decode`` as error records: text, reason and time of processing."""
-    return decoded.where(F.col("reason").isNotNull()).select(
-        *identifiers, "raw_text", "reason", instant(run_time).alias("failed_at")
+    """The invalid rows of ``decode`` as error records: text, reason and time of processing.
+
+    The text has U+FFFD in place of bytes that are not UTF-8.
+    """
+    return decoded.where("reason IS NOT NULL").select(
+        *identifiers,
+        F.make_valid_utf8(F.col("body").cast("string")).alias("raw_text"),
+        "reason",
+        instant(run_time).alias("failed_at"),
     )
 
 
-class _Steps:
-    """The columns of each decoding step. A step names those before it, so nothing is computed twice."""
-
-    def __init__(self) -> None:
-        text, sealed, valid = F.col("body").cast("string"), F.col("sealed"), F.col("reason").isNull()
-        self.sealed = sealed_json(text)
-        self.syntax_error = F.when(~F.is_valid_utf8(text), "utf8").when(
-            ~(is_intact(sealed, text) & is_object(sealed, "$[0]")), "json"
-        )
-        self.members, self.types, self.texts, self.values, self.problems = zip(*map(self._field_columns, FIELDS))
-        failures = [F.when(F.col(f"{field.name}_problem").isNotNull(), field.name) for field in FIELDS]
-        self.reason = F.coalesce("syntax_error", *failures)
-        self.payloads = canonical_payloads(F.when(valid, text)).alias("payloads")
-        time = F.when(valid, F.col("event_timestamp"))
-        self.envelope = (
-            *(F.when(valid, F.col(name)).alias(name) for name in EVENT_HEADER),
-            "payloads.*",
-            F.when(valid, F.coalesce("schema_version", F.lit(DEFAULT_SCHEMA_VERSION))).alias("schema_version"),
-            F.when(valid, written_date(F.col("event_timestamp_text"), time)).alias("partition_date"),
-            utc_day(time).alias("event_date"),
-            "reason",
-            F.when(~valid, F.make_valid_utf8(text)).alias("raw_text"),
-        )
-
-    @staticmethod
-    def _field_columns(field: Field) -> tuple[Column, ...]:
-        name, path, sealed = field.name, f"$[0].{field.name}", F.col("sealed")
-        sent, type_name, text = (F.col(f"{name}_{step}") for step in ("member", "type", "text"))
-        value = member(sealed, path)
-        if field.read is _object:
-            # Only the type of a payload is tested, so an empty object stands in for a copy of it.
-            value = F.when(is_object(sealed, path), F.parse_json(F.lit("{}"))).otherwise(value)
-        problem = (
-            F.when(field.accepts(F.col(name)), None)
-            .when(type_name.isNull(), None if field.may_be_absent else "absent")
-            .when(type_name == "VOID", None if field.may_be_null else "null")
-            .otherwise("bad")
-        )
-        return (
-            value.alias(f"{name}_member"),
-            variant_type(sent).alias(f"{name}_type"),
-            scalar_text(sent, type_name).alias(f"{name}_text"),
-            field.read(type_name, text).alias(name),
-            problem.alias(f"{name}_problem"),
-        )
-
-
-_steps = cache(_Steps)
+# The expressions below are cached because building them takes thousands of calls to the JVM.
+
+
+@cache
+def _field_columns(field: Field) -> tuple[Column, Column, Column, Column]:
+    """A field's type, text, value and problem. Each names those before it, so nothing is computed twice."""
+    sealed, path = F.col("sealed"), f"{json_values.SEALED_VALUE}.{field.name}"
+    type_name, text = F.col(f"{field.name}_type"), F.col(f"{field.name}_text")
+    sent_type = json_values.variant_type(json_values.member(sealed, path))
+    if field.read is _object:
+        # Taking the type of a payload would copy and describe all of it.
+        sent_type = F.when(json_values.is_object(sealed, path), "OBJECT").otherwise(sent_type)
+    problem = (
+        F.when(field.accepts(F.col(field.name)), None)
+        .when(type_name.isNull(), None if field.may_be_absent else "absent")
+        .when(type_name == "VOID", None if field.may_be_null else "null")
+        .otherwise("bad")
+    )
+    return (
+        sent_type.alias(f"{field.name}_type"),
+        json_values.scalar_text(sealed, path, type_name).alias(f"{field.name}_text"),
+        field.read(type_name, text).alias(field.name),
+        problem.alias(f"{field.name}_problem"),
+    )
+
+
+@cache
+def _syntax_error() -> Column:
+    sealed = F.col("sealed")
+    is_one_object = json_values.is_intact(sealed) & json_values.is_object(sealed, json_values.SEALED_VALUE)
+    return F.when(~F.is_valid_utf8(F.col("body").cast("string")), "utf8").when(~is_one_object, "json")
+
+
+@cache
+def _reason() -> Column:
+    return F.coalesce("syntax_error", *(F.when(F.isnotnull(f"{field.name}_problem"), field.name) for field in FIELDS))
+
+
+@cache
+def _derived_columns() -> tuple[Column, ...]:
+    return (
+        F.coalesce("schema_version", F.lit(DEFAULT_SCHEMA_VERSION)).alias("schema_version"),
+        written_date(F.col("event_timestamp_text"), F.col("event_timestamp")).alias("partition_date"),
+        utc_day("event_timestamp").alias("event_date"),
+    )

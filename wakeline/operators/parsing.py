@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import is_intact, sealed_json
+from wakeline.functions.json_values import SEALED_VALUE, is_intact, member, sealed_json
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -19,6 +19,6 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_json(rows: DataFrame, name: str, text_column: str) -> DataFrame:
     """Add a VARIANT column parsed from a text column; null unless the text is exactly one JSON value."""
-    text, sealed = F.col(text_column), F.col(name)
-    value = F.when(is_intact(sealed, text), F.try_variant_get(sealed, "$[0]", "variant"))
-    return computed_once(computed_once(rows, name, sealed_json(text)), name, value)
+    sealed = F.col(name)
+    parsed = computed_once(rows, name, sealed_json(F.col(text_column)))
+    return computed_once(parsed, name, F.when(is_intact(sealed), member(sealed, SEALED_VALUE)))
