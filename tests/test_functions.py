@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import at, dicts, frame
 from wakeline.functions.amounts import difference, mean, numeric_amount
-from wakeline.functions.json_values import comparable, field_text
+from wakeline.functions.json_texts import value_digest
+from wakeline.functions.json_values import field_text
 from wakeline.functions.times import HOUR, floor_time, lag_minutes, utc_day
 from wakeline.operators.parsing import with_json
 from wakeline.schemas import AMOUNT
@@ -64,8 +65,9 @@ def test_json_values_compare_by_value(spark):
         ["9007199254740993"],
         ["9007199254740992"],
     ]
-    texts = iter(of_json(spark, [text for spellings in classes for text in spellings], comparable))
-    results = [{next(texts) for _ in spellings} for spellings in classes]
+    inputs = [[text] for spellings in classes for text in spellings]
+    digests = iter(evaluate(spark, {"text": "string"}, inputs, value_digest("text")))
+    results = [{next(digests) for _ in spellings} for spellings in classes]
     assert all(len(result) == 1 for result in results)
     assert len(set.union(*results)) == len(classes)
 

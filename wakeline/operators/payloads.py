@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import is_object, json_type, member_changes, members, variant_type
+from wakeline.functions.json_texts import CHANGE_KINDS, member_changes
+from wakeline.functions.json_values import is_object, json_type, members, variant_type
 from wakeline.operators.parsing import with_json
 
-CHANGE_KINDS = ("added", "removed", "changed", "unchanged")
-
 
 def field_changes(raw: DataFrame) -> DataFrame:
     """Per source table and top-level key: how many updates added, removed, changed or kept it."""
     updates = raw.where((F.col("operation") == "update") & F.col("payload_before_json").isNotNull())
-    images = with_json(with_json(updates, "after", "payload_json"), "before", "payload_before_json")
-    changes = F.explode(member_changes(F.col("before"), F.col("after"))).alias("field", "change")
+    changes = F.explode(member_changes("payload_before_json", "payload_json")).alias("field", "change")
     return (
-        images.select("source_table", changes)
+        updates.select("source_table", changes)
         .groupBy("source_table", "field")
         .agg(*(F.count_if(F.col("change") == kind).alias(kind) for kind in CHANGE_KINDS))
     )

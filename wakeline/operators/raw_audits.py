@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import is_object, member_changes
+from wakeline.functions.json_texts import member_changes
 from wakeline.functions.text import digest
 from wakeline.functions.times import SECOND, elapsed, utc_day
 from wakeline.operators.envelopes import OPERATIONS
-from wakeline.operators.parsing import computed_once, with_json
+from wakeline.operators.parsing import computed_once
 from wakeline.operators.skew import Timelines
 from wakeline.operators.versions import ROW_KEY, latest
 
@@ -109,12 +109,9 @@ def broken_before_images(raw: DataFrame) -> DataFrame:
         & (F.col("previous.operation") != "delete")
         & (F.col("payload_before_json") != F.col("previous.payload_json"))
     )
-    parsed = with_json(with_json(suspects, "claimed", "payload_before_json"), "left", "previous.payload_json")
-    claimed, left = F.col("claimed"), F.col("left")
-    differences = F.array_remove(F.map_values(member_changes(left, claimed)), "unchanged")
-    objects = parsed.where(is_object(claimed) & is_object(left))
+    differences = F.array_remove(F.map_values(member_changes("previous.payload_json", "payload_before_json")), "unchanged")
     return (
-        computed_once(objects, "differing_fields", F.size(differences).cast("bigint"))
+        computed_once(suspects, "differing_fields", F.array_size(differences).cast("bigint"))
         .where(F.col("differing_fields") > 0)
         .select(
             *ROW_KEY,

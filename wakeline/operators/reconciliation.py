@@ -8,9 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import comparable
-from wakeline.functions.text import digest
-from wakeline.operators.parsing import with_json
+from wakeline.functions.json_texts import value_digest
 from wakeline.operators.silver import with_order_fields
 from wakeline.schemas import AMOUNT
 
@@ -43,8 +41,8 @@ def event_differences(source: DataFrame, target: DataFrame) -> DataFrame:
 
     An event is altered if none of its rows agree across the sides on time, operation and payload.
     """
-    rows = with_json(_side_by_side(source, target, *CHANGE, "payload_json"), "payload", "payload_json")
-    contents = rows.groupBy(*CHANGE, digest(comparable(F.col("payload"))).alias("content")).agg(*_presence())
+    rows = _side_by_side(source, target, *CHANGE, "payload_json")
+    contents = rows.groupBy(*CHANGE, value_digest("payload_json").alias("content")).agg(*_presence())
     events = contents.groupBy(*EVENT).agg(
         F.bool_or(F.col("source") & F.col("target") & F.col("content").isNotNull()).alias("agrees"),
         *(F.min(F.when(F.col(side), F.col("event_timestamp"))).alias(f"{side}_timestamp") for side in SIDES),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import floor_time
-from wakeline.operators.envelopes import decode, raw_events, rejects, valid_envelopes
+from wakeline.operators.envelopes import decode, raw_events, rejects
 from wakeline.operators.ingest_audits import file_summaries
 from wakeline.operators.reconciliation import CHANGE, event_differences, order_differences
 from wakeline.operators.silver import current_orders
@@ -90,7 +90,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_event_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events behind reconciliation mismatches: missing, unexpected or altered in the raw table."""
     data = Dataset(spark, data_dir)
-    source = valid_envelopes(decode(data.export_lines())).select("event_date", *CHANGE, "payload_json")
+    source = raw_events(decode(data.export_lines())).select("event_date", *CHANGE, "payload_json")
     return event_differences(materialize(source, "exported-events"), data.raw_events(spread=True))
 
 
