@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import ABSENT, at, dicts, envelope, frame, message, tuples
-from wakeline.operators.envelopes import decode, raw_events, rejects, valid_envelopes, with_payloads
+from wakeline.operators.envelopes import decode, raw_events, rejects, with_payloads
 from wakeline.operators.ingest_audits import event_times
 from wakeline.schemas import BUS_MESSAGE, RAW_EVENT
 
@@ -85,10 +85,7 @@ def as_messages(spark, bodies):
 
 
 def decoded(spark, bodies):
-    rows = decode(as_messages(spark, bodies))
-    invalid = rows.where("reason IS NOT NULL").select("message_id", "reason")
-    valid = with_payloads(valid_envelopes(rows))
-    return dicts(valid.unionByName(invalid, allowMissingColumns=True).orderBy("message_id"))
+    return dicts(with_payloads(decode(as_messages(spark, bodies))).orderBy("message_id"))
 
 
 def test_minimal_envelope_takes_the_defaults(spark):

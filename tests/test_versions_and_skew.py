@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, dicts, event, events_frame, tuples
-from wakeline.operators.skew import Timelines, salted_lookup
+from wakeline.operators.skew import Timelines, with_group_values
 from wakeline.operators.versions import VERSION_ORDER, first_arrivals, latest
 
 ORDER = ["event_timestamp", "event_id"]
@@ -96,7 +96,8 @@ def test_no_slice_holds_much_of_a_busy_key(spark, busy_events):
     assert slices.agg(F.max("count")).first()[0] < len(busy_events) / 12
 
 
-def test_salted_lookup_equals_a_left_join(spark, busy_events):
+def test_salted_group_values_equal_a_plain_join(spark, busy_events):
     events = events_frame(spark, busy_events).select("business_key", "event_id")
-    facts = events.groupBy("business_key").count().where("count > 2")
-    assert tuples(salted_lookup(events, facts, ["business_key"], "event_id")) == tuples(events.join(facts, "business_key", "left"))
+    values = F.count("*").alias("rows"), F.max("event_id").alias("last_id")
+    salted = with_group_values(events, ["business_key"], *values, spread_by="event_id")
+    assert tuples(salted) == tuples(events.join(events.groupBy("business_key").agg(*values), "business_key"))

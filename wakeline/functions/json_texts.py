@@ -25,7 +25,7 @@ _EXACT = Context(prec=MAX_PREC, Emin=MIN_EMIN, Emax=MAX_EMAX)
 
 
 def canonical_payloads(envelope_text: Column | str) -> Column:
-    """A struct of ``payload_json`` and ``payload_before_json`` for the text of a valid envelope.
+    """A struct of ``payload_json`` and ``payload_before_json`` for the text of a valid envelope; null for null.
 
     Keys are sorted by code point at every depth, one space follows each comma and colon, non-ASCII
     stays unescaped, integers stay integers, and other numbers take the shortest spelling of their
@@ -58,11 +58,11 @@ def _spell_payloads(envelopes: pa.Array) -> pa.Array:
         return None if image is None else encoder.encode(image).encode(errors="backslashreplace")
 
     after, before = [], []
-    for envelope in map(json.JSONDecoder().decode, envelopes.to_pylist()):
+    for envelope in map(json.JSONDecoder().decode, envelopes.fill_null("{}").to_pylist()):
         after.append(spell(envelope.get("payload", {})))
         before.append(spell(envelope.get("payload_before")))
     columns = [pa.array(after, pa.string()), pa.array(before, pa.string())]
-    return pa.StructArray.from_arrays(columns, ["payload_json", "payload_before_json"])
+    return pa.StructArray.from_arrays(columns, ["payload_json", "payload_before_json"], mask=envelopes.is_null())
 
 
 def _digest_values(texts: pa.Array) -> pa.Array:

@@ -8,42 +8,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Random, so that no sender can end a text with it. It never shows in a result.
-_SEAL = f"seal_{secrets.token_hex(8)}"
-
-# Where ``sealed_json`` puts the parsed text.
-SEALED_VALUE = "$[0]"
+_SEAL = secrets.token_hex(8)
 
 # Enough optional fraction digits to print any double without an exponent.
 _PLAIN_DECIMALS = "0." + "#" * 340
 
 
-def sealed_json(text: Column) -> Column:
-    """Parse ``text`` as the first element of an array whose second element is a seal.
+def sealed_json(text: Column | str) -> Column:
+    """Parse ``text`` as the first element of an array whose second element is a seal; see ``unsealed``.
 
     Spark's parser stops after the first value and ignores what follows it. The seal ends up in
-    second place only if the text is exactly one value, which ``is_intact`` tests.
+    second place only if the text is exactly one value, so no second pass has to check that.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":{{}}}}]')))
-
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
 
-def is_intact(sealed: Column) -> Column:
-    """Whether the text that ``sealed_json`` parsed is exactly one JSON value."""
-    return is_object(sealed, f"$[1].{_SEAL}")
 
+def unsealed(sealed: Column, data_type: str = "variant", key: str | None = None) -> Column:
+    """The value that ``sealed_json`` parsed, or one of its keys, cast to a type.
 
-def is_object(value: Column, path: str = "$") -> Column:
-    """Whether there is a JSON object at ``path``. Casting to an empty struct copies nothing."""
-    return F.isnotnull(F.try_variant_get(value, path, "struct<>"))
+    Null if the text was not exactly one JSON value, the key is absent, or the cast fails.
+    """
+    value = F.try_variant_get(sealed, "$[0]" if key is None else f'$[0]["{key}"]', data_type)
+    return F.when(F.try_variant_get(sealed, "$[1]", "string") == _SEAL, value)
 
 
-def member(value: Column, path: str) -> Column:
-    """The JSON value at ``path``. SQL null means that it is absent, not that it is JSON null."""
-    return F.try_variant_get(value, path, "variant")
+def member(value: Column, key: str, data_type: str = "variant") -> Column:
+    """A top-level key's value. As a VARIANT, SQL null means that it is absent, not that it is JSON null."""
+    return F.try_variant_get(value, f'$["{key}"]', data_type)
 
 
-def members(value: Column) -> Column:
-    """The top-level members of a JSON object as a map; null for any other value."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+def is_string(value: Column) -> Column:
+    """Whether a JSON value is a string."""
+    return F.schema_of_variant(value) == "STRING"
 
 
 def variant_type(value: Column) -> Column:
@@ -60,19 +56,13 @@ def json_type(type_name: Column) -> Column:
     )
 
 
-def scalar_text(value: Column, path: str, type_name: Column) -> Column:
-    """The scalar at ``path`` as text: a string's content, true, false, or a number in plain decimals.
+def field_text(payload: Column, key: str) -> Column:
+    """A top-level scalar as text: a string's content, true, false, or a number in plain decimals.
 
-    Null for JSON null, an object or an array. ``type_name`` is the ``variant_type`` of what is there.
+    Null for JSON null, an object, an array, an absent key, or a payload that is no object.
     """
+    type_name = variant_type(member(payload, key))
     # Only a number sent with an exponent is a double. Adding zero turns -0.0 into 0.0.
-    double = F.try_variant_get(value, path, "double") + 0.0
-    return F.when(type_name == "DOUBLE", F.call_function("format_number", double, F.lit(_PLAIN_DECIMALS))).when(
-        ~type_name.isin("OBJECT", "ARRAY"), F.try_variant_get(value, path, "string")
-    )
-
-
-def field_text(payload: Column, key: str) -> Column:
-    """The ``scalar_text`` of a top-level key; null if it is absent or the payload is no object."""
-    path = f'$["{key}"]'
-    return scalar_text(payload, path, variant_type(member(payload, path)))
+    plain = F.call_function("format_number", member(payload, key, "double") + 0.0, F.lit(_PLAIN_DECIMALS))
+    as_sent = F.when(~type_name.isin("OBJECT", "ARRAY", "DOUBLE"), member(payload, key, "string"))
+    return as_sent.when(type_name == "DOUBLE", plain)

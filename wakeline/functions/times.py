@@ -77,12 +77,15 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
 
-def parse_time(text: Column) -> Column:
-    """The instant that an accepted spelling stands for, else null. No offset means UTC."""
+def parse_time(text: Column, is_string: Column) -> Column:
+    """The instant that an accepted spelling stands for, else null. No offset means UTC.
+
+    ``is_string`` tells a JSON string from the text of a JSON number, which may have an exponent.
+    """
     return (
         F.when(text.rlike(_FULL_TIME), text.try_cast("timestamp"))
         .when(text.rlike(CALENDAR_TIME), F.timestamp_micros(_calendar_micros(text)))
-        .when(text.rlike(EPOCH_TIME), F.timestamp_micros(_epoch_number_micros(text)))
+        .when(~is_string | text.rlike(EPOCH_TIME), F.timestamp_micros(_epoch_number_micros(text)))
     )
 
 
@@ -107,7 +110,7 @@ def time_form(text: Column) -> Column:
 
 
 def _has_date(text: Column) -> Column:
-    return F.substring(text, len("YYYY-"), 1) == "-"
+    return (F.substring(text, len("YYYY-"), 1) == "-") & (F.substring(text, len("YYYY-MM-"), 1) == "-")
 
 
 def _zone(text: Column) -> Column:

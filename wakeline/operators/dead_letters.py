@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import json_type
+from wakeline.functions.json_values import json_type, variant_type
 from wakeline.functions.text import digest
 from wakeline.functions.times import utc_day
-from wakeline.operators.envelopes import FIELDS, inspect, valid_envelopes
+from wakeline.operators.envelopes import FIELDS, Field, inspect, is_valid, valid_envelopes
 from wakeline.operators.parsing import computed_once
-from wakeline.operators.skew import salted_lookup
+from wakeline.operators.skew import with_group_values
 from wakeline.operators.versions import known_ids
 
 WILDCARD = "<*>"
@@ -37,16 +37,16 @@ def triage(letters: DataFrame) -> DataFrame:
 
 
 def replay_outcomes(decoded: DataFrame, raw: DataFrame) -> DataFrame:
-    """The outcome of each decoded letter: invalid, present in ``raw``, a repeat of an earlier letter, or replayed."""
-    envelope = ["event_id", "business_key", "event_timestamp"]
-    valid = valid_envelopes(decoded).select("letter_id", *envelope).distinct()
-    firsts = valid.groupBy("event_id").agg(F.min("letter_id").alias("first_letter_id"))
-    missing = firsts.join(known_ids(valid, raw), "event_id", "left_anti")
-    first = F.col("first_letter_id")
-    outcome = F.when(first.isNull(), "present").when(F.col("letter_id") > first, "repeat").otherwise("replayed")
-    judged = salted_lookup(valid, missing, ["event_id"], spread_by="letter_id").withColumn("outcome", outcome)
-    invalid = decoded.where(F.col("reason").isNotNull()).select("letter_id", F.lit("invalid").alias("outcome"), "reason")
-    return invalid.distinct().unionByName(judged.drop("first_letter_id"), allowMissingColumns=True)
+    """What becomes of each distinct decoded letter: invalid, present in ``raw``, a repeat, or replayed."""
+    letter = F.col("letter_id")
+    valid = valid_envelopes(decoded).select(letter, "event_id", "business_key", "event_timestamp")
+    # An id that is already stored joins its letters as a row without a letter.
+    claims = valid.unionByName(known_ids(valid, raw), allowMissingColumns=True)
+    of_id = F.bool_or(letter.isNull()).alias("is_stored"), F.min(letter).alias("first_letter")
+    outcome = F.when(F.col("is_stored"), "present").when(letter > F.col("first_letter"), "repeat").otherwise("replayed")
+    judged = with_group_values(claims, ["event_id"], *of_id, spread_by="letter_id").where(letter.isNotNull())
+    invalid = decoded.where(~is_valid()).select(letter, F.lit("invalid").alias("outcome"), "reason")
+    return invalid.unionByName(judged.select(*valid.columns, outcome.alias("outcome")), allowMissingColumns=True)
 
 
 def fault_patterns(letters: DataFrame) -> DataFrame:
@@ -83,10 +83,9 @@ def fault_clusters(patterns: DataFrame) -> DataFrame:
         .select("example_letter_id", "whole", F.posexplode(hashes).alias("place", "word"))
         .select("example_letter_id", "place", F.col("whole").bitwiseXOR(F.col("word")).alias("template"))
     )
-    shared = offers.groupBy("template").agg(F.count("*").alias("support")).where(F.col("support") > 1)
     open_places = (
-        salted_lookup(offers, shared, ["template"], spread_by="example_letter_id")
-        .where(F.col("support").isNotNull())
+        with_group_values(offers, ["template"], F.count("*").alias("support"), spread_by="example_letter_id")
+        .where(F.col("support") > 1)
         .groupBy("example_letter_id")
         .agg(F.max(F.struct("support", "place"))["place"].alias("place"))
     )
@@ -127,14 +126,17 @@ def _message_shape() -> Column:
         F.when(body.startswith("{") & ~body.rlike(r"\}\s*\z"), "and is cut off"),
     )
 
-    def fault(name: str) -> Column:
-        sent = F.coalesce(json_type(F.col(f"{name}_type")), F.lit("absent"))
-        description = F.concat_ws(" ", F.lit(f"{name} is"), sent, _outline(F.col(f"{name}_text")))
-        return F.when(F.col(f"{name}_problem").isNotNull(), description)
+    def failure(field: Field) -> Column:
+        return F.when(field.fails, F.struct(F.lit(field.name).alias("name"), field.sent.alias("sent")))
+
+    def description(failed: Column) -> Column:
+        kind = F.coalesce(json_type(variant_type(failed["sent"])), F.lit("absent"))
+        scalar = F.when(~kind.isin("object", "array"), failed["sent"].try_cast("string"))
+        return F.concat_ws(" ", failed["name"], F.lit("is"), kind, _outline(scalar))
 
     faults = F.concat_ws(
         "; ",
-        *(fault(field.name) for field in FIELDS),
+        F.transform(F.array_compact(F.array(*map(failure, FIELDS.values()))), description),
         F.when(body.contains("\N{REPLACEMENT CHARACTER}"), "has replaced bytes"),
     )
     return F.when(F.col("syntax_error").isNotNull(), unparsed).when(faults != "", faults).otherwise("valid envelope")

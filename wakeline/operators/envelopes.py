@@ -11,13 +11,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions import json_values
 from wakeline.functions.json_texts import canonical_payloads
+from wakeline.functions.json_values import is_string, sealed_json, unsealed
 from wakeline.functions.text import trimmed, whole_number
 from wakeline.functions.times import in_calendar, instant, parse_time, utc_day, written_date
 from wakeline.operators.parsing import computed_once
@@ -28,99 +28,143 @@ DEFAULT_SCHEMA_VERSION = 1
 
 
 @dataclass(frozen=True)
-class Field:
-    """The rule for one key of an envelope.
-
-    ``read`` turns the member's type name and scalar text into its value, or null if it has none.
-    ``accepts`` may refuse that value.
-    """
+class Kind:
+    """A kind of value: the type that it is cast to, and how that cast and the JSON value are then read."""
 
-    name: str
+    cast_to: str
     read: Callable[[Column, Column], Column]
-    accepts: Callable[[Column], Column] = F.isnotnull
-    may_be_absent: bool = False
-    may_be_null: bool = False
 
 
-def _string(type_name: Column, text: Column) -> Column:
-    return F.when(type_name == "STRING", text)
+def _read_whole(text: Column, sent: Column) -> Column:
+    # Booleans and numbers with an exponent are not spelled in digits. Their cast cuts any fraction off.
+    cut = sent.try_cast("bigint")
+    return F.coalesce(whole_number(text), F.when(~is_string(sent) & (cut == sent.try_cast("double")), cut))
+
 
+# Any JSON value can be cast to a string, but only a string to binary and only an object to a struct.
+STRING = Kind("binary", lambda content, _: content.cast("string"))
+TRIMMED_STRING = Kind("binary", lambda content, _: trimmed(content.cast("string")))
+OBJECT = Kind("struct<>", lambda marker, _: marker)
+TIME = Kind("string", lambda text, sent: parse_time(text, is_string(sent)))
+WHOLE = Kind("string", _read_whole)
 
-def _trimmed_string(type_name: Column, text: Column) -> Column:
-    return trimmed(_string(type_name, text))
 
+@dataclass(frozen=True)
+class Field:
+    """The rule for one key of an envelope: its kind, and which values of that kind it ``accepts``.
+
+    The properties are expressions on the rows of ``inspect``. They are cached because building them
+    takes many calls to the JVM.
+    """
 
-def _time(_: Column, text: Column) -> Column:
-    return parse_time(text)
+    name: str
+    kind: Kind
+    accepts: Callable[[Column], Column] = F.isnotnull
+    may_be_absent: bool = False
+    may_be_null: bool = False
 
+    @cached_property
+    def sent(self) -> Column:
+        """The key's JSON value, whatever it is; SQL null if the key is absent."""
+        return unsealed(F.col("sealed"), key=self.name)
 
-def _object(type_name: Column, _: Column) -> Column:
-    return F.when(type_name == "OBJECT", True)
+    @cached_property
+    def text(self) -> Column:
+        """A string, time or number as it was spelled."""
+        return F.col("casts")[self.name].cast("string")
 
+    @cached_property
+    def value(self) -> Column:
+        """The typed value; null if what was sent is not of the field's kind."""
+        return self.kind.read(F.col("casts")[self.name], self.sent)
 
-def _whole(type_name: Column, text: Column) -> Column:
-    return F.when(type_name == "BOOLEAN", (text == "true").cast("bigint")).otherwise(whole_number(text))
+    @cached_property
+    def fails(self) -> Column:
+        """Whether the envelope breaks this rule."""
+        passes = self.accepts(F.col(self.name))
+        if self.may_be_absent:
+            passes |= self.sent.isNull()
+        if self.may_be_null:
+            passes |= F.is_variant_null(self.sent)
+        return ~passes.eqNullSafe(True)
 
 
 # In the order in which they are tested: the first failure is an envelope's reason.
-FIELDS = (
-    Field("event_id", _string),
-    Field("event_timestamp", _time, in_calendar),
-    Field("ingested_at", _time, in_calendar, may_be_absent=True, may_be_null=True),
-    Field("source_table", _string),
-    Field("business_key", _trimmed_string, lambda key: key != ""),
-    Field("operation", _string, lambda operation: operation.isin(*OPERATIONS)),
-    Field("payload", _object, may_be_absent=True),
-    Field("payload_before", _object, may_be_absent=True, may_be_null=True),
-    Field("schema_version", _whole, may_be_absent=True),
-)
+FIELDS = {
+    field.name: field
+    for field in (
+        Field("event_id", STRING),
+        Field("event_timestamp", TIME, in_calendar),
+        Field("ingested_at", TIME, in_calendar, may_be_absent=True, may_be_null=True),
+        Field("source_table", STRING),
+        Field("business_key", TRIMMED_STRING, lambda key: key != ""),
+        Field("operation", STRING, lambda operation: operation.isin(*OPERATIONS)),
+        Field("payload", OBJECT, may_be_absent=True),
+        Field("payload_before", OBJECT, may_be_absent=True, may_be_null=True),
+        Field("schema_version", WHOLE, may_be_absent=True),
+    )
+}
 
 
 def inspect(messages: DataFrame) -> DataFrame:
-    """Apply every test to the ``body`` column, which may hold bytes or text.
+    """Parse the ``body`` column, which may hold bytes or text, without judging its fields yet.
 
-    Adds ``syntax_error`` (utf8, json or null) and, for each field, ``<field>_type`` and
-    ``<field>_text`` as it was sent, ``<field>`` as it was read, and ``<field>_problem`` (absent,
-    null, bad, or null if there is none).
+    Adds ``syntax_error`` (utf8, json or null) and each field's value under the field's name.
     """
-    parsed = computed_once(messages, "sealed", json_values.sealed_json(F.col("body").cast("string")))
-    types, texts, values, problems = zip(*map(_field_columns, FIELDS))
-    sent = computed_once(parsed.select("*", *types).select("*", *texts), "syntax_error", _syntax_error())
-    return sent.select("*", *values).select("*", *problems)
-
-
-def decode(messages: DataFrame, *details: str) -> DataFrame:
+    casts = ", ".join(f"{name} {field.kind.cast_to}" for name, field in FIELDS.items())
+    rows = computed_once(messages, "sealed", sealed_json(_body_text()))
+    rows = rows.withColumn("casts", unsealed(F.col("sealed"), casts))
+    # Each time gets a step, and so a generated method, of its own. In one method the fields would
+    # come to about 8,000 bytes, beyond which the JVM only interprets code.
+    for name, field in FIELDS.items():
+        if field.kind is TIME:
+            rows = computed_once(rows, name, field.value)
+    others = {name: field.value for name, field in FIELDS.items() if field.kind is not TIME}
+    syntax_error = F.when(~F.is_valid_utf8(_body_text()), "utf8").when(F.isnull("casts"), "json")
+    return rows.withColumns({"syntax_error": syntax_error, **others})
+
+
+def decode(messages: DataFrame, *details: Column) -> DataFrame:
     """Add the envelope's typed fields, except its payloads, to every row.
 
     A valid row has a null ``reason``. An invalid row has the name of the first test that it fails,
-    and its fields mean nothing. ``details`` names further columns of ``inspect`` to keep.
+    and its fields mean nothing. ``details`` are further expressions on the rows of ``inspect``.
     """
     judged = computed_once(inspect(messages), "reason", _reason())
     return judged.select(*messages.columns, *EVENT_HEADER, *_derived_columns(), "reason", *details)
 
 
+def is_valid() -> Column:
+    """Whether a row of ``decode`` holds a valid envelope."""
+    return F.col("reason").isNull()
+
+
 def valid_envelopes(decoded: DataFrame) -> DataFrame:
     """The valid rows of ``decode``."""
-    return decoded.where("reason IS NULL").drop("reason")
+    return decoded.where(is_valid())
 
 
-def with_payloads(envelopes: DataFrame) -> DataFrame:
-    """Replace the ``body`` of valid envelopes with their two payloads, in the raw table's spelling.
+def with_payloads(decoded: DataFrame) -> DataFrame:
+    """Add the two payloads of each valid row of ``decode``, in the raw table's spelling.
 
-    This is the costliest step of decoding, so jobs that keep few rows select those first.
+    This is the one step that runs in Python. Spark leaves it out of a plan that uses no payload.
     """
-    spelled = envelopes.withColumn("payloads", canonical_payloads(F.col("body").cast("string")))
-    return spelled.select("*", "payloads.*").drop("body", "payloads")
+    spelled = decoded.withColumn("payloads", canonical_payloads(F.when(is_valid(), _body_text())))
+    return spelled.select("*", "payloads.*").drop("payloads")
+
 
+def to_raw(decoded: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Give the valid rows of ``decode`` the raw table's columns in place of their body; leave the others.
 
-def to_raw(envelopes: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Valid envelopes as the raw table stores them. An unknown arrival becomes the run time."""
-    return with_payloads(envelopes).withColumn("ingested_at", F.coalesce("ingested_at", instant(run_time)))
+    An unknown arrival becomes the run time.
+    """
+    arrival, body = F.coalesce("ingested_at", instant(run_time)), F.when(~is_valid(), F.col("body"))
+    return with_payloads(decoded).withColumns({"ingested_at": arrival, "body": body})
 
 
 def raw_events(decoded: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """All valid rows of ``decode`` as the raw table stores them."""
-    return to_raw(valid_envelopes(decoded), run_time)
+    """The valid rows of ``decode`` as the raw table stores them."""
+    return to_raw(valid_envelopes(decoded), run_time).drop("body", "reason")
 
 
 def rejects(decoded: DataFrame, *identifiers: str, run_time: datetime | None = None) -> DataFrame:
@@ -128,56 +172,24 @@ def rejects(decoded: DataFrame, *identifiers: str, run_time: datetime | None = N
 
     The text has U+FFFD in place of bytes that are not UTF-8.
     """
-    return decoded.where("reason IS NOT NULL").select(
-        *identifiers,
-        F.make_valid_utf8(F.col("body").cast("string")).alias("raw_text"),
-        "reason",
-        instant(run_time).alias("failed_at"),
-    )
-
-
-# The expressions below are cached because building them takes thousands of calls to the JVM.
-
-
-@cache
-def _field_columns(field: Field) -> tuple[Column, Column, Column, Column]:
-    """A field's type, text, value and problem. Each names those before it, so nothing is computed twice."""
-    sealed, path = F.col("sealed"), f"{json_values.SEALED_VALUE}.{field.name}"
-    type_name, text = F.col(f"{field.name}_type"), F.col(f"{field.name}_text")
-    sent_type = json_values.variant_type(json_values.member(sealed, path))
-    if field.read is _object:
-        # Taking the type of a payload would copy and describe all of it.
-        sent_type = F.when(json_values.is_object(sealed, path), "OBJECT").otherwise(sent_type)
-    problem = (
-        F.when(field.accepts(F.col(field.name)), None)
-        .when(type_name.isNull(), None if field.may_be_absent else "absent")
-        .when(type_name == "VOID", None if field.may_be_null else "null")
-        .otherwise("bad")
-    )
-    return (
-        sent_type.alias(f"{field.name}_type"),
-        json_values.scalar_text(sealed, path, type_name).alias(f"{field.name}_text"),
-        field.read(type_name, text).alias(field.name),
-        problem.alias(f"{field.name}_problem"),
+    return decoded.where(~is_valid()).select(
+        *identifiers, F.make_valid_utf8(_body_text()).alias("raw_text"), "reason", instant(run_time).alias("failed_at")
     )
 
 
-@cache
-def _syntax_error() -> Column:
-    sealed = F.col("sealed")
-    is_one_object = json_values.is_intact(sealed) & json_values.is_object(sealed, json_values.SEALED_VALUE)
-    return F.when(~F.is_valid_utf8(F.col("body").cast("string")), "utf8").when(~is_one_object, "json")
+def _body_text() -> Column:
+    return F.col("body").cast("string")
 
 
 @cache
 def _reason() -> Column:
-    return F.coalesce("syntax_error", *(F.when(F.isnotnull(f"{field.name}_problem"), field.name) for field in FIELDS))
+    return F.coalesce("syntax_error", *(F.when(field.fails, name) for name, field in FIELDS.items()))
 
 
 @cache
 def _derived_columns() -> tuple[Column, ...]:
     return (
         F.coalesce("schema_version", F.lit(DEFAULT_SCHEMA_VERSION)).alias("schema_version"),
-        written_date(F.col("event_timestamp_text"), F.col("event_timestamp")).alias("partition_date"),
+        written_date(FIELDS["event_timestamp"].text, F.col("event_timestamp")).alias("partition_date"),
         utc_day("event_timestamp").alias("event_date"),
     )

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import floor_time, time_form, utc_day, written_date
-from wakeline.operators.envelopes import FIELDS, decode, inspect, valid_envelopes
-from wakeline.operators.skew import salted_lookup
-from wakeline.operators.versions import DEDUP_WINDOW, latest
+from wakeline.operators.envelopes import FIELDS, Field, decode, inspect, is_valid, valid_envelopes
+from wakeline.operators.parsing import computed_once
+from wakeline.operators.skew import with_group_values
+from wakeline.operators.versions import DEDUP_WINDOW, version
 
 COUNTERS = (
     "envelopes_decoded_ok",
@@ -26,14 +27,19 @@ def field_violations(messages: DataFrame) -> DataFrame:
     """How many messages fail each test in each way, and how many of those fail nothing else."""
 
     def violation(test_name: Column, problem: Column) -> Column:
-        return F.when(problem.isNotNull(), F.struct(test_name.alias("test_name"), problem.alias("problem")))
+        return F.struct(test_name.alias("test_name"), problem.alias("problem"))
+
+    def of_field(field: Field) -> Column:
+        problem = F.when(field.sent.isNull(), "absent").when(F.is_variant_null(field.sent), "null").otherwise("bad")
+        return F.when(field.fails, violation(F.lit(field.name), problem))
 
     syntax_error = F.col("syntax_error")
-    of_fields = F.array(*(violation(F.lit(field.name), F.col(f"{field.name}_problem")) for field in FIELDS))
+    of_fields = F.array(*map(of_field, FIELDS.values()))
     found = F.when(syntax_error.isNull(), of_fields).otherwise(F.array(violation(syntax_error, F.lit("bad"))))
     return (
-        inspect(messages)
-        .select(F.explode(F.array(F.array_compact(found))).alias("violations"))
+        decode(messages, found.alias("found"))
+        .where(~is_valid())
+        .transform(computed_once, "violations", F.array_compact("found"))
         .select((F.size("violations") == 1).alias("is_sole"), F.inline("violations"))
         .groupBy("test_name", "problem")
         .agg(F.count("*").alias("row_count"), F.count_if("is_sole").alias("sole_count"))
@@ -42,7 +48,7 @@ def field_violations(messages: DataFrame) -> DataFrame:
 
 def event_times(messages: DataFrame) -> DataFrame:
     """For each message that is a JSON object: how its event time is spelled and what it stands for."""
-    text, valid = F.col("event_timestamp_text"), F.col("event_timestamp_problem").isNull()
+    text, valid = FIELDS["event_timestamp"].text, ~FIELDS["event_timestamp"].fails
     time = F.when(valid, F.col("event_timestamp"))
     return (
         inspect(messages)
@@ -59,9 +65,9 @@ def event_times(messages: DataFrame) -> DataFrame:
 
 def padded_keys(messages: DataFrame) -> DataFrame:
     """The business keys that some valid message sends with white space around them."""
-    spelling = F.col("business_key_text")
+    spelling = F.col("spelling")
     return (
-        valid_envelopes(decode(messages, "business_key_text"))
+        valid_envelopes(decode(messages, FIELDS["business_key"].text.alias("spelling")))
         .groupBy("business_key")
         .agg(
             F.count("*").alias("row_count"),
@@ -74,7 +80,7 @@ def padded_keys(messages: DataFrame) -> DataFrame:
 
 def file_summaries(lines: DataFrame) -> DataFrame:
     """Per export file: its lines, how many are valid, and the events and time range that they cover."""
-    valid = F.col("reason").isNull()
+    valid = is_valid()
     time = F.when(valid, F.col("event_timestamp"))
     return (
         decode(lines)
@@ -110,12 +116,11 @@ def distinct_changes(messages: DataFrame, window: timedelta = DEDUP_WINDOW) -> D
 def superseded(changes: DataFrame) -> DataFrame:
     """The ``distinct_changes`` that lose their window to another event, with the winner and the cause."""
     group = ["window_start", "business_key"]
-    version = F.struct("event_timestamp", "event_id")
-    contested = latest(changes, group, through="event_id").where(F.col("copies") > 1)
+    rank = version(through="event_id")
     same_time = F.col("event_timestamp") == F.col("winner.event_timestamp")
     return (
-        salted_lookup(changes, contested.select(*group, version.alias("winner")), group, spread_by="message_id")
-        .where(version < F.col("winner"))
+        with_group_values(changes, group, F.max(rank).alias("winner"), spread_by="message_id")
+        .where(rank < F.col("winner"))
         .select(
             "message_id",
             *group,
@@ -129,15 +134,18 @@ def superseded(changes: DataFrame) -> DataFrame:
 
 
 def ingest_counters(decoded: DataFrame, keys: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The ``COUNTERS`` of a load that keeps one envelope for each value of ``keys``.
+    """The ``COUNTERS`` of a load that would keep one envelope for each value of ``keys``.
 
     One row in all, or one for each value of ``per``; on a stream, ``per`` must be its window.
     """
-    valid = F.col("reason").isNull()
-    groups = decoded.groupBy(
-        *per, valid.alias("valid"), *(F.when(valid, F.col(key)).alias(key) for key in keys)
-    ).agg(F.count("*").alias("copies"), F.bool_and(F.col("partition_date").isNull()).alias("undated"))
-    valid, copies = F.col("valid"), F.col("copies")
+    groups = decoded.groupBy(*per, "reason", *(F.when(is_valid(), F.col(key)).alias(key) for key in keys))
+    counted = groups.agg(F.count("*").alias("copies"), F.max("partition_date").alias("partition_date"))
+    return counted.groupBy(*per).agg(*counter_totals())
+
+
+def counter_totals() -> list[Column]:
+    """The ``COUNTERS`` as aggregates over kept and invalid rows, each of which stands for ``copies`` rows."""
+    valid, copies = is_valid(), F.col("copies")
 
     def total(condition: Column, amount: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
@@ -147,6 +155,6 @@ def ingest_counters(decoded: DataFrame, keys: Sequence[str], per: Sequence[str]
         total(~valid, copies),
         F.count_if(valid),
         total(valid, copies - 1),
-        F.count_if(valid & F.col("undated")),
+        F.count_if(valid & F.col("partition_date").isNull()),
     )
-    return groups.groupBy(*per).agg(*(count.alias(name) for name, count in zip(COUNTERS, counts)))
+    return [count.alias(name) for name, count in zip(COUNTERS, counts)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import SEALED_VALUE, is_intact, member, sealed_json
+from wakeline.functions.json_values import sealed_json, unsealed
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -17,8 +17,6 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json(rows: DataFrame, name: str, text_column: str) -> DataFrame:
-    """Add a VARIANT column parsed from a text column; null unless the text is exactly one JSON value."""
-    sealed = F.col(name)
-    parsed = computed_once(rows, name, sealed_json(F.col(text_column)))
-    return computed_once(parsed, name, F.when(is_intact(sealed), member(sealed, SEALED_VALUE)))
+def with_json(rows: DataFrame, name: str, text: Column | str, data_type: str = "variant") -> DataFrame:
+    """Add a column parsed from a text; null unless the text is exactly one JSON value that fits the type."""
+    return rows.withColumn(name, sealed_json(text)).withColumn(name, unsealed(F.col(name), data_type))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import CHANGE_KINDS, member_changes
-from wakeline.functions.json_values import is_object, json_type, members, variant_type
-from wakeline.operators.parsing import with_json
+from wakeline.functions.json_values import json_type, variant_type
+from wakeline.operators.parsing import computed_once, with_json
 
 
 def field_changes(raw: DataFrame) -> DataFrame:
@@ -24,11 +24,12 @@ def field_changes(raw: DataFrame) -> DataFrame:
 def observed_schema(raw: DataFrame) -> DataFrame:
     """Per source table and schema version: each top-level key's JSON types, how common, and since when."""
     version = ["source_table", "schema_version"]
-    payload = F.col("payload")
+    members = F.col("members")
     fields = (
-        with_json(raw, "payload", "payload_json")
-        .where(is_object(payload) & F.col("source_table").isNotNull() & F.col("schema_version").isNotNull())
-        .select(*version, "event_timestamp", F.posexplode_outer(members(payload)).alias("place", "field", "value"))
+        with_json(raw, "members", "payload_json", "map<string,variant>")
+        .transform(computed_once, "members", members)
+        .where(members.isNotNull() & F.col("source_table").isNotNull() & F.col("schema_version").isNotNull())
+        .select(*version, "event_timestamp", F.posexplode_outer(members).alias("place", "field", "value"))
     )
     # A payload is counted at its first key, or at the null key that an empty object gets. The
     # measures share one struct so that both uses below need all of them, and reuse one shuffle.

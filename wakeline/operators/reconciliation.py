@@ -36,13 +36,17 @@ def daily_totals(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def event_contents(events: DataFrame) -> DataFrame:
+    """Each change with a digest of its payload's value as ``content``, which is null if that is not JSON."""
+    return events.select("event_date", *CHANGE, value_digest("payload_json").alias("content"))
+
+
 def event_differences(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The events that are missing, unexpected or altered in the target, on the source's days.
+    """Of two ``event_contents``: the events missing, unexpected or altered in the target, on the source's days.
 
     An event is altered if none of its rows agree across the sides on time, operation and payload.
     """
-    rows = _side_by_side(source, target, *CHANGE, "payload_json")
-    contents = rows.groupBy(*CHANGE, value_digest("payload_json").alias("content")).agg(*_presence())
+    contents = _side_by_side(source, target, *CHANGE, "content").groupBy(*CHANGE, "content").agg(*_presence())
     events = contents.groupBy(*EVENT).agg(
         F.bool_or(F.col("source") & F.col("target") & F.col("content").isNotNull()).alias("agrees"),
         *(F.min(F.when(F.col(side), F.col("event_timestamp"))).alias(f"{side}_timestamp") for side in SIDES),

@@ -1,4 +1,4 @@
-"""Ordered scans and lookups that stay parallel when one key holds much of the table."""
+"""Ordered scans and group aggregates that stay parallel when one key holds much of the table."""
 
 from __future__ import annotations
 
@@ -74,15 +74,16 @@ class Timelines:
         )
 
 
-def salted_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Left join ``rows`` to ``facts``, which has one row per key, spreading each key over many tasks.
+def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: str) -> DataFrame:
+    """Add aggregates over each row's whole group, as a window would, but with no group in a single task.
 
-    Rows are salted by the ``spread_by`` column, and a fact is repeated only for the salts that its
-    key really has. Adaptive execution cannot split such a join itself when ``facts`` is an aggregate.
+    Rows are salted by the ``spread_by`` column, and a group's values are repeated only for the salts
+    that it really has. ``rows`` is read twice, and its ``keys`` must never be null.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), shuffle_width(rows.sparkSession) * SLICES_PER_TASK))
-    repeated = salted.select(*keys, "salt").distinct().join(facts, list(keys))
-    return salted.join(repeated, [*keys, "salt"], "left").drop("salt")
+    salts = min(shuffle_width(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("salt").alias("salt"))
+    return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
 def _cuts_in_busy_keys(positions: DataFrame) -> list[dict]:

@@ -31,7 +31,7 @@ def with_target_dates(requests: DataFrame) -> DataFrame:
     That is the day before the request unless the body names one, and null if what it names is no date.
     """
     body = F.col("parsed_body")
-    target = F.when(member(body, "$.target_date").isNull(), F.date_sub(utc_day("requested_at"), 1)).otherwise(
+    target = F.when(member(body, "target_date").isNull(), F.date_sub(utc_day("requested_at"), 1)).otherwise(
         parse_date(field_text(body, "target_date"))
     )
     return with_json(requests, "parsed_body", "body").select("request_id", "requested_at", target.alias("target_date"))

@@ -31,9 +31,12 @@ VERSION_ORDER = (
 
 DEDUP_WINDOW = timedelta(seconds=600)
 
-# A row of the source database. Ingestion resolves by business key alone unless told otherwise.
+# A row of the source database.
 ROW_KEY = ("source_table", "business_key")
 
+# What ingestion resolves by unless told otherwise. Tables that share a key then overwrite each other.
+INGEST_KEY = ("business_key",)
+
 
 def time_window(column: str, length: timedelta, step: timedelta | None = None) -> Column:
     """The epoch-aligned window, end excluded, that holds a row's time. With ``step``, windows overlap."""

@@ -7,16 +7,16 @@ invalid line to JSON-lines error files under ``error_prefix``.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import floor_time
-from wakeline.operators.envelopes import decode, raw_events, rejects
-from wakeline.operators.ingest_audits import ingest_counters
-from wakeline.operators.versions import latest, with_event_date, with_new_ids
+from wakeline.operators.envelopes import decode, is_valid, rejects, to_raw, valid_envelopes
+from wakeline.operators.ingest_audits import counter_totals
+from wakeline.operators.versions import INGEST_KEY, latest, with_event_date, with_new_ids
 from wakeline.schemas import RAW
 from wakeline.session import cached, run_together
 from wakeline.sources.exports import read_exports
@@ -32,7 +32,7 @@ def backfill(
     raw_path: str,
     error_prefix: str,
     *,
-    keys: Sequence[str] = ("business_key",),
+    keys: Sequence[str] = INGEST_KEY,
     window: timedelta | None = None,
     run_time: datetime | None = None,
 ) -> dict[str, int]:
@@ -41,17 +41,10 @@ def backfill(
     Add ``source_table`` to ``keys`` if tables share business keys. With ``window``, the last write
     in each such period of event time is kept, and not only the last one overall.
     """
-    decoded = decode(read_exports(spark, input_pattern))
+    lines = decode(read_exports(spark, input_pattern))
     if window:
-        decoded, keys = decoded.withColumn("window_start", floor_time("event_timestamp", window)), ["window_start", *keys]
-    with cached(decoded):
-        append_records(rejects(decoded, run_time=run_time), error_prefix)
-        winners = with_event_date(latest(raw_events(decoded, run_time), keys))
-        counters, _ = run_together(
-            spark, lambda: ingest_counters(decoded, keys).first(), lambda: Table(spark, raw_path, RAW).append(winners)
-        )
-    log.info("backfilled %s: %s", input_pattern, counters.asDict())
-    return counters.asDict()
+        lines, keys = lines.withColumn("window_start", floor_time("event_timestamp", window)), [*keys, "window_start"]
+    return _load(lines, keys, Table(spark, raw_path, RAW).append, error_prefix, run_time)
 
 
 def reload_days(
@@ -61,18 +54,17 @@ def reload_days(
     error_prefix: str,
     days: Collection[date],
     *,
-    keys: Sequence[str] = ("business_key",),
+    keys: Sequence[str] = INGEST_KEY,
     run_time: datetime | None = None,
 ) -> None:
     """Replace the chosen UTC days with each key's last write of that day. Running it again changes no row.
 
     A chosen day that the files do not cover ends up empty. Other days' files are not touched.
     """
-    decoded = decode(read_exports(spark, input_pattern))
+    raw = Table(spark, raw_path, RAW)
     is_chosen = F.col("event_date").isin([day.isoformat() for day in days])
-    with cached(decoded.where(is_chosen | F.col("reason").isNotNull())) as wanted:
-        append_records(rejects(wanted, run_time=run_time), error_prefix)
-        Table(spark, raw_path, RAW).replace(latest(raw_events(wanted, run_time), ["event_date", *keys]), days)
+    lines = decode(read_exports(spark, input_pattern)).where(is_chosen | ~is_valid())
+    _load(lines, [*keys, "event_date"], lambda winners: raw.replace(winners, days), error_prefix, run_time)
 
 
 def merge_missing(
@@ -80,7 +72,27 @@ def merge_missing(
 ) -> None:
     """Append one row for each event id that the table lacks. Running it again adds nothing."""
     raw = Table(spark, raw_path, RAW)
-    with cached(decode(read_exports(spark, input_pattern))) as decoded:
-        append_records(rejects(decoded, run_time=run_time), error_prefix)
-        candidates = latest(raw_events(decoded, run_time), ["event_id"])
-        raw.append(with_event_date(with_new_ids(candidates, raw.read())))
+    lines = decode(read_exports(spark, input_pattern))
+    _load(lines, ["event_id"], lambda winners: raw.append(with_new_ids(winners, raw.read())), error_prefix, run_time)
+
+
+def _load(
+    lines: DataFrame,
+    keys: Sequence[str],
+    store: Callable[[DataFrame], None],
+    error_prefix: str,
+    run_time: datetime | None,
+) -> dict[str, int]:
+    """Hand each key's last write among decoded lines to ``store``, write the error files, and count."""
+    # An invalid line passes through the aggregate as a group of its own, so that one pass serves both
+    # outputs and only they are cached. A retried task reads the same split and numbers it the same.
+    rows = to_raw(lines, run_time).withColumn("line", F.when(~is_valid(), F.monotonically_increasing_id()))
+    with cached(latest(rows, [*keys, "line", "reason", "body"])) as resolved:
+        counters = resolved.agg(*counter_totals()).first().asDict()
+        run_together(
+            lines.sparkSession,
+            lambda: store(with_event_date(valid_envelopes(resolved).drop("line", "body"))),
+            lambda: append_records(rejects(resolved, run_time=run_time), error_prefix),
+        )
+    log.info("loaded export files: %s", counters)
+    return counters

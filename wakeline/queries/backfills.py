@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import floor_time
 from wakeline.operators.envelopes import decode, raw_events, rejects
 from wakeline.operators.ingest_audits import file_summaries
-from wakeline.operators.reconciliation import CHANGE, event_differences, order_differences
+from wakeline.operators.reconciliation import event_contents, event_differences, order_differences
 from wakeline.operators.silver import current_orders
 from wakeline.operators.versions import DEDUP_WINDOW, ROW_KEY, latest
 from wakeline.plans.backfill import backfill, merge_missing, reload_days
@@ -90,8 +90,8 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_event_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events behind reconciliation mismatches: missing, unexpected or altered in the raw table."""
     data = Dataset(spark, data_dir)
-    source = raw_events(decode(data.export_lines())).select("event_date", *CHANGE, "payload_json")
-    return event_differences(materialize(source, "exported-events"), data.raw_events(spread=True))
+    source = materialize(event_contents(raw_events(decode(data.export_lines()))), "exported-events")
+    return event_differences(source, event_contents(data.raw_events(spread=True)))
 
 
 def reconcile_orders_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
