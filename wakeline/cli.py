@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import schemas
 from wakeline.operators.validation import Thresholds
-from wakeline.operators.versions import DEDUP_WINDOW, ROW_KEY
-from wakeline.plans import backfill, checks, compaction, replay
+from wakeline.operators.versions import DEDUP_WINDOW, INGEST_KEY, ROW_KEY
+from wakeline.plans import backfill, checks, compaction, replay, reports
 from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import Warehouse
 from wakeline.session import build_session
@@ -53,14 +53,27 @@ def run_fill(spark: SparkSession, args: Namespace) -> None:
 
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Append the valid dead letters that the raw table lacks."""
-    letters = spark.read.schema(schemas.ddl(schemas.DEAD_LETTER)).parquet(args.input)
+    if args.format == "json":
+        letters = replay.error_records_as_letters(spark, args.input)
+    else:
+        letters = spark.read.schema(schemas.ddl(schemas.DEAD_LETTER)).parquet(args.input)
     outcomes = replay.replay_dead_letters(letters, args.raw, args.errors)
     log.info("replay outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files in the raw table's partitions."""
+    """Merge the small files in the partitions of the raw table, and of bronze if a warehouse is given."""
     compaction.compact(_raw(spark, args), args.days)
+    if args.warehouse:
+        compaction.compact(Warehouse(spark, args.warehouse).bronze, args.days)
+
+
+def run_unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that later writes have replaced, for a retention job to remove."""
+    mart = OrdersMart(spark, args.warehouse)
+    for table in (_raw(spark, args), *Warehouse(spark, args.warehouse).tables, mart.state, mart.gold):
+        for folder in table.replaced_folders():
+            print(folder)
 
 
 def run_models(spark: SparkSession, args: Namespace) -> None:
@@ -70,11 +83,19 @@ def run_models(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def run_catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Reload the days on which bronze no longer equals the raw table."""
+    drift = Warehouse(spark, args.warehouse).catch_up_bronze(_raw(spark, args).read(), args.since)
+    log.info("reloaded %d days", drift.where("drifted").count())
+
+
 def run_validate(spark: SparkSession, args: Namespace) -> None:
     """Check a day's row count and duplicates, and the last hour's freshness."""
-    thresholds = Thresholds(args.max_deviation, args.max_lag_minutes)
-    results = checks.validate(_raw(spark, args).read(), args.alerts, args.target_date, thresholds)
-    log.info("validation result: %s", results.first().asDict())
+    thresholds = Thresholds(args.max_deviation, args.max_lag_minutes, args.max_table_deviation)
+    request, raw = checks.single_request(spark, args.target_date), _raw(spark, args).read()
+    log.info("validation result: %s", checks.validate_requests(request, raw, args.alerts, thresholds).first().asDict())
+    if args.by_table:
+        checks.validate_tables(request, raw, args.alerts, thresholds)
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +104,17 @@ def run_reconcile(spark: SparkSession, args: Namespace) -> None:
     log.info("%d combinations of day and source table do not match", totals.where("NOT matched").count())
 
 
+def run_report(spark: SparkSession, args: Namespace) -> None:
+    """Write a report on the raw table to a new Parquet folder."""
+    reports.REPORTS[args.name](_raw(spark, args).read(args.days)).write.parquet(args.output)
+
+
+def run_sql(spark: SparkSession, args: Namespace) -> None:
+    """Write the result of a query over the four layers to a new Parquet folder."""
+    reports.create_views(_raw(spark, args), Warehouse(spark, args.warehouse))
+    spark.sql(args.query).write.parquet(args.output)
+
+
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream bus messages into the raw table and the dead letters."""
     messages = _messages(spark, args)
@@ -121,7 +153,8 @@ def build_parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Command, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        options = commands.add_parser(run.__name__.removeprefix("run_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.removeprefix("run_").replace("_", "-")
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(command=run)
         for add_to in option_groups:
             add_to(options)
@@ -133,22 +166,38 @@ def build_parser() -> ArgumentParser:
     )
     command(run_reload, _input, _raw_table, _errors, _keys).add_argument("--days", required=True, **days)
     command(run_fill, _input, _raw_table, _errors)
-    command(run_replay, _input, _raw_table, _errors)
-    command(run_compact, _raw_table).add_argument("--days", help="default: all", **days)
+    command(run_replay, _input, _raw_table, _errors).add_argument(
+        "--format", default="parquet", choices=("parquet", "json"), help="a queue's letters, or a job's error records"
+    )
+
+    options = command(run_compact, _raw_table)
+    options.add_argument("--warehouse", help="folder of the bronze, silver and gold tables")
+    options.add_argument("--days", help="default: all", **days)
+    command(run_unused, _raw_table, _warehouse)
 
     options = command(run_models, _raw_table, _warehouse)
     options.add_argument("--full-refresh", action="store_true", help="reload bronze instead of appending to it")
     options.add_argument("--lookback", type=seconds, metavar="SECONDS", help="catch late events; keeps ids unique")
     options.add_argument("--strict", action="store_true", help="fail if a current order's amount is not a number")
+    command(run_catch_up, _raw_table, _warehouse).add_argument(
+        "--since", type=date.fromisoformat, default=date.min, metavar="YYYY-MM-DD", help="first day to compare"
+    )
 
     options = command(run_validate, _raw_table, _alerts)
     options.add_argument("--target-date", type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: yesterday")
     options.add_argument("--max-deviation", type=float, default=Thresholds.max_deviation)
     options.add_argument("--max-lag-minutes", type=int, default=Thresholds.max_lag_minutes)
+    options.add_argument("--by-table", action="store_true", help="also check each source table's row count")
+    options.add_argument("--max-table-deviation", type=float, default=Thresholds.max_table_deviation)
     command(run_reconcile, _input, _raw_table, _alerts)
 
+    options = command(run_report, _raw_table, _output)
+    options.add_argument("name", choices=reports.REPORTS)
+    options.add_argument("--days", help="read only these event days; default: all", **days)
+    command(run_sql, _raw_table, _warehouse, _output).add_argument("query")
+
     command(run_ingest, _bus, _raw_table, _errors, _keys, _stream)
-    command(run_monitor, _bus, _stream).add_argument("--output", required=True, help="folder for the records")
+    command(run_monitor, _bus, _stream, _output)
     command(run_watch, _input, _raw_table, _errors, _stream, _batch_size)
     command(run_follow, _raw_table, _warehouse, _stream, _batch_size)
 
@@ -169,6 +218,10 @@ def _input(options: ArgumentParser) -> None:
     options.add_argument("--input", required=True, metavar="PATTERN", help="files to read")
 
 
+def _output(options: ArgumentParser) -> None:
+    options.add_argument("--output", required=True, help="folder for the result")
+
+
 def _raw_table(options: ArgumentParser) -> None:
     options.add_argument("--raw", required=True, help="folder of the raw table")
 
@@ -191,7 +244,7 @@ def _keys(options: ArgumentParser) -> None:
         dest="keys",
         action="store_const",
         const=ROW_KEY,
-        default=("business_key",),
+        default=INGEST_KEY,
         help="resolve conflicts per source table and business key, not per business key alone",
     )
 

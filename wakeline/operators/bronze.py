@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import instant, utc_day
+from wakeline.functions.times import HOUR, instant, shifted, utc_day
 from wakeline.operators.parsing import with_json
-from wakeline.schemas import BRONZE
+from wakeline.schemas import BRONZE, EVENT_HEADER
+
+# From none to two weeks.
+LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168, 336)
 
 
 def to_bronze(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -18,25 +22,17 @@ def to_bronze(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
     return parsed.withColumn("bronze_loaded_at", instant(run_time)).select(*BRONZE.columns)
 
 
-def newer_than(raw: DataFrame, mark: Column) -> DataFrame:
-    """The rows after a constant instant. The condition on the day lets the scan skip older partitions."""
+def newer_than(raw: DataFrame, epoch_micros: int) -> DataFrame:
+    """The rows after an instant. The condition on the day lets the scan skip older partitions."""
+    mark = F.timestamp_micros(F.lit(epoch_micros))
     return raw.where((F.col("event_date") >= utc_day(mark)) & (F.col("event_timestamp") > mark))
 
 
 def daily_run_losses(raw: DataFrame) -> DataFrame:
     """What a high-water-mark load after each day of arrivals would take, and what it would skip for good."""
-    arrivals = raw.select(utc_day("ingested_at").alias("run_day"), "event_timestamp", "operation")
-    # A skipped row is never above the mark, so the mark is a running maximum over all arrivals.
-    # There is one row per calendar day, which bounds both the window and the broadcast.
-    runs = Window.orderBy("run_day")
-    newest = F.max(F.max("event_timestamp"))
-    marks = arrivals.groupBy("run_day").agg(
-        newest.over(runs.rowsBetween(Window.unboundedPreceding, -1)).alias("mark_before"),
-        newest.over(runs).alias("mark_after"),
-    )
     skipped = F.col("event_timestamp") <= F.col("mark_before")
     return (
-        arrivals.join(F.broadcast(marks), "run_day")
+        _with_daily_marks(raw)
         .groupBy("run_day", "mark_before")
         .agg(
             F.count("*").alias("rows_arrived"),
@@ -48,6 +44,42 @@ def daily_run_losses(raw: DataFrame) -> DataFrame:
     )
 
 
+def lookback_coverage(raw: DataFrame, hours: Sequence[int] = LOOKBACK_HOURS) -> DataFrame:
+    """For each length of lookback: the rows that daily loads would still find too late to consider."""
+
+    def coverage(length: int) -> Column:
+        missed = F.col("event_timestamp") <= shifted("mark_before", -length * HOUR)
+        return F.struct(
+            F.lit(length).alias("lookback_hours"),
+            F.count("*").alias("row_count"),
+            F.count_if(missed).alias("rows_missed"),
+            F.count_if(missed & (F.col("operation") == "delete")).alias("deletes_missed"),
+            F.try_divide(F.count_if(missed), F.count("*")).alias("missed_share"),
+        )
+
+    return _with_daily_marks(raw).agg(F.array(*map(coverage, hours)).alias("lengths")).select(F.inline("lengths"))
+
+
+def daily_drift(raw: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Per day: ``raw_rows``, ``bronze_rows``, and whether the two differ in count or checksum. No payload is read."""
+
+    def side(events: DataFrame, sign: int) -> DataFrame:
+        fingerprint = F.xxhash64(*EVENT_HEADER).cast("decimal(20,0)")
+        return events.select("event_date", F.lit(sign).alias("sign"), (fingerprint * sign).alias("fingerprint"))
+
+    sign = F.col("sign")
+    return (
+        side(raw, 1)
+        .union(side(bronze, -1))
+        .groupBy("event_date")
+        .agg(
+            F.count_if(sign > 0).alias("raw_rows"),
+            F.count_if(sign < 0).alias("bronze_rows"),
+            ((F.sum(sign) != 0) | (F.sum("fingerprint") != 0)).alias("drifted"),
+        )
+    )
+
+
 def load_profile(bronze: DataFrame) -> DataFrame:
     """Per day and source table: rows, those that arrived on a later day, and those that did not parse."""
     return bronze.groupBy("event_date", "source_table").agg(
@@ -56,3 +88,17 @@ def load_profile(bronze: DataFrame) -> DataFrame:
         F.count_if(F.col("payload").isNull()).alias("unparsed_payloads"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
+
+
+def _with_daily_marks(raw: DataFrame) -> DataFrame:
+    """Add the ``run_day`` after which a daily load first sees a row, and bronze's mark before and after that run."""
+    arrivals = raw.withColumn("run_day", utc_day("ingested_at"))
+    # A skipped row is never above the mark, so the mark is a running maximum over all arrivals.
+    # There is one row per calendar day, which bounds both the window and the broadcast.
+    runs = Window.orderBy("run_day")
+    newest = F.max(F.max("event_timestamp"))
+    marks = arrivals.groupBy("run_day").agg(
+        newest.over(runs.rowsBetween(Window.unboundedPreceding, -1)).alias("mark_before"),
+        newest.over(runs).alias("mark_after"),
+    )
+    return arrivals.join(F.broadcast(marks), "run_day")

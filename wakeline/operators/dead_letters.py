@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.json_values import json_type, variant_type
 from wakeline.functions.text import digest
 from wakeline.functions.times import utc_day
-from wakeline.operators.envelopes import FIELDS, Field, inspect, is_valid, valid_envelopes
+from wakeline.operators.envelopes import failed_fields, inspect, is_valid, valid_envelopes
 from wakeline.operators.parsing import computed_once
 from wakeline.operators.skew import with_group_values
 from wakeline.operators.versions import known_ids
@@ -126,9 +126,6 @@ def _message_shape() -> Column:
         F.when(body.startswith("{") & ~body.rlike(r"\}\s*\z"), "and is cut off"),
     )
 
-    def failure(field: Field) -> Column:
-        return F.when(field.fails, F.struct(F.lit(field.name).alias("name"), field.sent.alias("sent")))
-
     def description(failed: Column) -> Column:
         kind = F.coalesce(json_type(variant_type(failed["sent"])), F.lit("absent"))
         scalar = F.when(~kind.isin("object", "array"), failed["sent"].try_cast("string"))
@@ -136,7 +133,7 @@ def _message_shape() -> Column:
 
     faults = F.concat_ws(
         "; ",
-        F.transform(F.array_compact(F.array(*map(failure, FIELDS.values()))), description),
+        F.transform(failed_fields(), description),
         F.when(body.contains("\N{REPLACEMENT CHARACTER}"), "has replaced bytes"),
     )
     return F.when(F.col("syntax_error").isNotNull(), unparsed).when(faults != "", faults).otherwise("valid envelope")

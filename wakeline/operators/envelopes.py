@@ -134,6 +134,15 @@ def decode(messages: DataFrame, *details: Column) -> DataFrame:
     return judged.select(*messages.columns, *EVENT_HEADER, *_derived_columns(), "reason", *details)
 
 
+def failed_fields() -> Column:
+    """On the rows of ``inspect``: every field that breaks its rule, as an array of ``name`` and what was ``sent``."""
+
+    def failure(field: Field) -> Column:
+        return F.when(field.fails, F.struct(F.lit(field.name).alias("name"), field.sent.alias("sent")))
+
+    return F.array_compact(F.array(*map(failure, FIELDS.values())))
+
+
 def is_valid() -> Column:
     """Whether a row of ``decode`` holds a valid envelope."""
     return F.col("reason").isNull()
@@ -144,6 +153,12 @@ def valid_envelopes(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_valid())
 
 
+def with_sent_payloads(envelopes: DataFrame) -> DataFrame:
+    """Add ``payload`` and ``payload_before`` to valid rows, as JSON text with the sender's order of keys."""
+    names = ("payload", "payload_before")
+    return envelopes.select("*", F.json_tuple(_body_text(), *names).alias(*names)).fillna({"payload": "{}"})
+
+
 def with_payloads(decoded: DataFrame) -> DataFrame:
     """Add the two payloads of each valid row of ``decode``, in the raw table's spelling.
 

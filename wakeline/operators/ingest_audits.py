@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import floor_time, time_form, utc_day, written_date
-from wakeline.operators.envelopes import FIELDS, Field, decode, inspect, is_valid, valid_envelopes
-from wakeline.operators.parsing import computed_once
+from wakeline.operators.envelopes import FIELDS, decode, failed_fields, inspect, is_valid, valid_envelopes
 from wakeline.operators.skew import with_group_values
 from wakeline.operators.versions import DEDUP_WINDOW, version
 
@@ -29,18 +28,17 @@ def field_violations(messages: DataFrame) -> DataFrame:
     def violation(test_name: Column, problem: Column) -> Column:
         return F.struct(test_name.alias("test_name"), problem.alias("problem"))
 
-    def of_field(field: Field) -> Column:
-        problem = F.when(field.sent.isNull(), "absent").when(F.is_variant_null(field.sent), "null").otherwise("bad")
-        return F.when(field.fails, violation(F.lit(field.name), problem))
+    def of_field(failed: Column) -> Column:
+        problem = F.when(failed["sent"].isNull(), "absent").when(F.is_variant_null(failed["sent"]), "null")
+        return violation(failed["name"], problem.otherwise("bad"))
 
     syntax_error = F.col("syntax_error")
-    of_fields = F.array(*map(of_field, FIELDS.values()))
+    of_fields = F.transform(failed_fields(), of_field)
     found = F.when(syntax_error.isNull(), of_fields).otherwise(F.array(violation(syntax_error, F.lit("bad"))))
     return (
-        decode(messages, found.alias("found"))
+        decode(messages, found.alias("violations"))
         .where(~is_valid())
-        .transform(computed_once, "violations", F.array_compact("found"))
-        .select((F.size("violations") == 1).alias("is_sole"), F.inline("violations"))
+        .select((F.size("violations") == 1).alias("is_sole"), F.inline_outer("violations"))
         .groupBy("test_name", "problem")
         .agg(F.count("*").alias("row_count"), F.count_if("is_sole").alias("sole_count"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import value_digest
 from wakeline.operators.silver import with_order_fields
+from wakeline.operators.versions import distinct_days
 from wakeline.schemas import AMOUNT
 
 EVENT = ("source_table", "business_key", "event_id")
@@ -78,9 +79,7 @@ def order_differences(snapshot: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def _side_by_side(source: DataFrame, target: DataFrame, *columns: str) -> DataFrame:
-    # The calendar bounds this list, and as a constant it lets the scan skip the target's other days.
-    days = [row.event_date for row in source.select(F.col("event_date").cast("string")).distinct().collect()]
-    target = target.where(F.col("event_date").isin(days))
+    target = target.where(F.col("event_date").isin(distinct_days(source, "event_date")))
     return source.select("event_date", *columns, F.lit("source").alias("side")).union(
         target.select("event_date", *columns, F.lit("target"))
     )

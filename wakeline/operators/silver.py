@@ -63,8 +63,11 @@ def current_rows(events: DataFrame) -> DataFrame:
 def with_order_fields(orders: DataFrame) -> DataFrame:
     """Add ``region``, ``status``, ``amount_text`` and the numeric ``amount``, each null where it has no value.
 
-    They come from the parsed ``payload`` if there is one, else from ``payload_json``.
+    They come from the parsed ``payload`` if there is one, else from ``payload_json``. Rows that have
+    been here before pass unchanged.
     """
+    if "amount_text" in orders.columns:
+        return orders
     parsed = orders if "payload" in orders.columns else with_json(orders, "payload", "payload_json")
     payload = F.col("payload")
     return computed_once(parsed, "amount_text", field_text(payload, "amount")).withColumns(

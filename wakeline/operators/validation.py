@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.json_values import field_text, member
 from wakeline.functions.times import HOUR, floor_time, parse_date, shifted, utc_day
 from wakeline.operators.freshness import MAX_LAG_MINUTES, lag_histogram, percentiles
-from wakeline.operators.parsing import with_json
-from wakeline.operators.volume import BASELINE_DAYS, MAX_DEVIATION, deviates, deviation
+from wakeline.operators.parsing import computed_once, with_json
+from wakeline.operators.volume import BASELINE_DAYS, MAX_DEVIATION, MAX_TABLE_DEVIATION, deviates, deviation
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ class Thresholds:
 
     max_deviation: float = MAX_DEVIATION
     max_lag_minutes: int = MAX_LAG_MINUTES
+    max_table_deviation: float = MAX_TABLE_DEVIATION
 
 
 def with_target_dates(requests: DataFrame) -> DataFrame:
@@ -30,11 +31,11 @@ def with_target_dates(requests: DataFrame) -> DataFrame:
 
     That is the day before the request unless the body names one, and null if what it names is no date.
     """
-    body = F.col("parsed_body")
-    target = F.when(member(body, "target_date").isNull(), F.date_sub(utc_day("requested_at"), 1)).otherwise(
-        parse_date(field_text(body, "target_date"))
-    )
-    return with_json(requests, "parsed_body", "body").select("request_id", "requested_at", target.alias("target_date"))
+    body, yesterday = F.col("parsed_body"), F.date_sub(utc_day("requested_at"), 1)
+    named = parse_date(field_text(body, "target_date"))
+    target = F.when(member(body, "target_date").isNull(), yesterday).otherwise(named)
+    dated = computed_once(with_json(requests, "parsed_body", "body"), "target_date", target)
+    return dated.select("request_id", "requested_at", "target_date")
 
 
 def run_checks(requests: DataFrame, raw: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -45,15 +46,11 @@ def run_checks(requests: DataFrame, raw: DataFrame, thresholds: Thresholds = Thr
     accepted = F.col("target_date").isNotNull()
     asked = requests.where(accepted)
     measured = requests.join(_volumes(asked, raw), "request_id", "left").join(_lags(asked, raw), "requested_at", "left")
-    n, duplicates = F.coalesce("n", F.lit(0)), F.coalesce("duplicate_count", F.lit(0))
-    baseline = F.col("baseline_rows"), F.col("baseline_days")
-    findings = {
-        "n": n,
-        "avg_n": F.try_divide(*baseline),
-        "deviation": deviation(n, *baseline),
+    duplicates = F.coalesce("duplicate_count", F.lit(0))
+    findings = _count_findings() | {
         "duplicate_count": duplicates,
         "p95_minutes": F.col("p95_minutes"),
-        "row_count_alert": deviates(n, *baseline, thresholds.max_deviation),
+        "row_count_alert": deviates(*_count_and_baseline(), thresholds.max_deviation),
         "duplicate_alert": duplicates > 0,
         "stale_alert": F.coalesce(F.col("p95_minutes") > thresholds.max_lag_minutes, F.lit(False)),
     }
@@ -65,56 +62,90 @@ def run_checks(requests: DataFrame, raw: DataFrame, thresholds: Thresholds = Thr
     )
 
 
+def run_table_checks(requests: DataFrame, raw: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """The row count check of each request, for each source table with rows on its target day or in its baseline.
+
+    A small table can fall silent without moving the day's total enough for ``run_checks`` to notice.
+    """
+    asked = requests.where(F.col("target_date").isNotNull())
+    group = ["request_id", "target_date", "source_table"]
+    seen = _rows_seen(asked, _on_days(raw, _asked_days(asked), "event_date"), "source_table")
+    alert = deviates(*_count_and_baseline(), thresholds.max_table_deviation)
+    measured = seen.groupBy(*group).agg(*_count_measures(F.col("rows")))
+    return measured.withColumns(_count_findings() | {"alert": alert}).select(*group, "n", "avg_n", "deviation", "alert")
+
+
 def to_alerts(results: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One alert for each failed check of ``run_checks``, with a JSON ``message`` for integrations."""
+    day, max_lag = F.col("target_date").alias("date"), thresholds.max_lag_minutes
+    alerts = {
+        "row_count_alert": _count_alert("row_count_deviation", thresholds.max_deviation),
+        "duplicate_alert": _alert("duplicate_event_ids", "duplicate_count", 0, day, "duplicate_count"),
+        "stale_alert": _alert("stale_pipeline", "p95_minutes", max_lag, "p95_minutes", _limit(max_lag)),
+    }
+    failed = F.array_compact(F.array(*(F.when(F.col(verdict), alert) for verdict, alert in alerts.items())))
+    return results.select("request_id", F.inline(failed))
 
-    def alert(failed: str, kind: str, observed: str, threshold: float, *details: Column | str) -> Column:
-        record = F.struct(
-            F.lit(kind).alias("kind"),
-            "target_date",
-            F.col(observed).cast("double").alias("observed"),
-            F.lit(float(threshold)).alias("threshold"),
-            F.to_json(F.struct(F.lit(kind).alias("kind"), *details)).alias("message"),
-        )
-        return F.when(F.col(failed), record)
 
-    day, share = F.col("target_date").alias("date"), F.col("deviation").alias("deviation_pct")
-    max_share, max_lag = thresholds.max_deviation, thresholds.max_lag_minutes
-    share_limit, lag_limit = F.lit(max_share).alias("threshold"), F.lit(max_lag).alias("threshold")
-    alerts = F.array(
-        alert("row_count_alert", "row_count_deviation", "deviation", max_share, day, "n", "avg_n", share, share_limit),
-        alert("duplicate_alert", "duplicate_event_ids", "duplicate_count", 0, day, "duplicate_count"),
-        alert("stale_alert", "stale_pipeline", "p95_minutes", max_lag, "p95_minutes", lag_limit),
+def to_table_alerts(results: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """One alert, in the form of ``to_alerts``, for each failed row of ``run_table_checks``."""
+    alert = _count_alert("table_count_deviation", thresholds.max_table_deviation, "source_table")
+    return results.where("alert").select("request_id", F.inline(F.array(alert)))
+
+
+def _alert(kind: str, observed: str, threshold: float, *details: Column | str) -> Column:
+    return F.struct(
+        F.lit(kind).alias("kind"),
+        "target_date",
+        F.col(observed).cast("double").alias("observed"),
+        _limit(float(threshold)),
+        F.to_json(F.struct(F.lit(kind).alias("kind"), *details)).alias("message"),
     )
-    return results.select("request_id", F.inline(F.array_compact(alerts)))
+
+
+def _count_alert(kind: str, threshold: float, *subject: str) -> Column:
+    day, share = F.col("target_date").alias("date"), F.col("deviation").alias("deviation_pct")
+    return _alert(kind, "deviation", threshold, *subject, day, "n", "avg_n", share, _limit(threshold))
+
+
+def _limit(threshold: float) -> Column:
+    return F.lit(threshold).alias("threshold")
+
+
+def _count_measures(rows: Column) -> list[Column]:
+    """Aggregates over ``_rows_seen``: the target day's rows, and the rows and days of its baseline."""
+    on_target, before = F.when(F.col("is_target"), rows), F.when(~F.col("is_target"), rows)
+    return [F.sum(on_target).alias("n"), F.sum(before).alias("baseline_rows"), F.count(before).alias("baseline_days")]
+
+
+def _count_and_baseline() -> tuple[Column, Column, Column]:
+    return F.coalesce("n", F.lit(0)), F.col("baseline_rows"), F.col("baseline_days")
+
+
+def _count_findings() -> dict[str, Column]:
+    n, *baseline = _count_and_baseline()
+    return {"n": n, "avg_n": F.try_divide(*baseline), "deviation": deviation(n, *baseline)}
 
 
 def _volumes(requests: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per request: the target day's rows and repeated ids, and the rows and days of its baseline."""
-    target = F.col("target_date")
-    asked_days = requests.withColumn("event_date", F.explode(F.sequence(F.date_sub(target, BASELINE_DAYS), target)))
+    """Per request: its ``_count_measures``, and the ids that are repeated within its target day."""
     # An id becomes a duplicate when its second row arrives. Spark applies the limit on the row number
     # before the shuffle too, so each task sends two rows of an id at most.
-    arrival_number = F.row_number().over(Window.partitionBy("event_date", "event_id").orderBy("ingested_at"))
+    arrival_number = F.row_number().over(Window.partitionBy("event_id", "event_date").orderBy("ingested_at"))
     second_rows = _on_days(raw, requests, "target_date").withColumn("nth", arrival_number).where(F.col("nth") == 2)
-    increments = _on_days(raw, asked_days, "event_date").select("event_date", "ingested_at", F.lit(True).alias("is_row"))
-    increments = increments.union(second_rows.select("event_date", "ingested_at", F.lit(False)))
-    steps = _with_first_seen(increments, requests).groupBy("event_date", "first_seen").agg(
-        F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("duplicates")
-    )
-    seen = (
-        asked_days.join(steps, "event_date")
-        .where(F.col("first_seen") <= F.col("requested_at"))
-        .groupBy("request_id", (F.col("event_date") == target).alias("is_target"), "event_date")
-        .agg(F.sum("rows").alias("rows"), F.sum("duplicates").alias("duplicates"))
-    )
-    is_target = F.col("is_target")
-    return seen.groupBy("request_id").agg(
-        F.sum(F.when(is_target, F.col("rows"))).alias("n"),
-        F.sum(F.when(is_target, F.col("duplicates"))).alias("duplicate_count"),
-        F.sum(F.when(~is_target, F.col("rows"))).alias("baseline_rows"),
-        F.count_if(~is_target).alias("baseline_days"),
+    all_rows = _on_days(raw, _asked_days(requests), "event_date")
+    arrivals = all_rows.select("event_date", "ingested_at", F.lit(False).alias("is_second")).union(
+        second_rows.select("event_date", "ingested_at", F.lit(True))
     )
+    is_second, rows = F.col("is_second"), F.col("rows")
+    duplicates = F.sum(F.when(is_second & F.col("is_target"), rows)).alias("duplicate_count")
+    seen = _rows_seen(requests, arrivals, "is_second")
+    return seen.groupBy("request_id").agg(*_count_measures(F.when(~is_second, rows)), duplicates)
+
+
+def _asked_days(requests: DataFrame) -> DataFrame:
+    target = F.col("target_date")
+    return requests.withColumn("event_date", F.explode(F.sequence(F.date_sub(target, BASELINE_DAYS), target)))
 
 
 def _on_days(raw: DataFrame, wanted: DataFrame, day_column: str) -> DataFrame:
@@ -123,6 +154,19 @@ def _on_days(raw: DataFrame, wanted: DataFrame, day_column: str) -> DataFrame:
     return raw.join(F.broadcast(days), "event_date", "left_semi")
 
 
+def _rows_seen(requests: DataFrame, arrivals: DataFrame, label: str) -> DataFrame:
+    """Per request, day that it asks about and value of ``label``: the ``rows`` that had arrived by then."""
+    steps = _with_first_seen(arrivals, requests).groupBy("event_date", "first_seen", label).count()
+    return (
+        _asked_days(requests)
+        .join(steps, "event_date")
+        .where(F.col("first_seen") <= F.col("requested_at"))
+        .groupBy("request_id", "target_date", "event_date", label)
+        .agg(F.sum("count").alias("rows"))
+        .withColumn("is_target", F.col("event_date") == F.col("target_date"))
+    )
+
+
 def _with_first_seen(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Round ``ingested_at`` up to the next request within its hour, or else to the end of the hour.
 
@@ -143,13 +187,15 @@ def _with_first_seen(rows: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _lags(requests: DataFrame, raw: DataFrame) -> DataFrame:
     """Per request time: the 95th percentile of lag over the hour before it, which touches two clock hours."""
-    now = F.col("requested_at")
+    now, arrival = F.col("requested_at"), F.col("ingested_at")
     since = shifted(now, -HOUR)
     hours = F.explode(F.array(floor_time(since, HOUR), floor_time(now, HOUR)))
+    # The bound reaches the scan, which then skips the files of earlier loads by their statistics.
     recent = (
-        raw.withColumn("hour", floor_time("ingested_at", HOUR))
+        raw.where(arrival >= requests.agg(F.min(since)).scalar())
+        .withColumn("hour", floor_time(arrival, HOUR))
         .join(requests.select(now).distinct().withColumn("hour", hours), "hour")
-        .where(F.col("ingested_at").between(since, now))
+        .where(arrival.between(since, now))
     )
     p95 = percentiles(lag_histogram(recent, now), ["requested_at"], [95])
     return p95.select(now, F.col("lag_minutes").alias("p95_minutes"))

@@ -48,6 +48,12 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_day("event_timestamp"))
 
 
+def distinct_days(rows: DataFrame, *columns: str) -> list[str]:
+    """The dates in some columns, as text. The calendar bounds the list, and as a constant it prunes partitions."""
+    days = rows.select(F.explode(F.array(*columns)).alias("day"))
+    return days.agg(F.sort_array(F.collect_set("day")).cast("array<string>")).first()[0]
+
+
 def version(through: str = VERSION_ORDER[-1], without: Sequence[str] = ()) -> Column:
     """A struct that sorts in version order, of the columns up to ``through`` that are not ``without``."""
     return F.struct(*(name for name in VERSION_ORDER[: VERSION_ORDER.index(through) + 1] if name not in without))

@@ -42,7 +42,9 @@ def daily_count_check(raw: DataFrame, per: Sequence[str] = (), limit: float = MA
     table's first to its last, so one that falls silent shows up with a count of 0.
     """
     counts = raw.groupBy(*per, "event_date").agg(F.count("*").alias("n"))
-    span = raw.agg(F.struct(F.min("event_date").alias("first"), F.max("event_date").alias("last"))).scalar()
+    # Naming n keeps it from being pruned, so the span reuses the shuffle of the counts and scans nothing.
+    day = F.when(F.col("n") > 0, F.col("event_date"))
+    span = counts.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
     # A group has one entry per calendar day at most, here and in the window below.
     calendars = counts.groupBy(*per).agg(F.map_from_entries(F.collect_list(F.struct("event_date", "n"))).alias("counts"))
     days = calendars.withColumn("span", span).withColumn("event_date", F.explode(F.sequence("span.first", "span.last")))

@@ -5,19 +5,30 @@ from __future__ import annotations
 import logging
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import epoch_micros, instant
+from wakeline.operators import validation
 from wakeline.operators.envelopes import decode, valid_envelopes
 from wakeline.operators.reconciliation import CHANGE, daily_totals
-from wakeline.operators.validation import Thresholds, run_checks, to_alerts, with_target_dates
+from wakeline.operators.validation import Thresholds
 from wakeline.session import cached, materialize
 from wakeline.sources.records import append_records
 
 log = logging.getLogger(__name__)
 
 
+def single_request(spark: SparkSession, target_date: date | None = None, now: datetime | None = None) -> DataFrame:
+    """A request to check one day, by default yesterday. Its id is its time in epoch microseconds."""
+    now = now or datetime.now(UTC)
+    return spark.range(1, numPartitions=1).select(
+        F.lit(epoch_micros(now)).cast("bigint").alias("request_id"),
+        instant(now).alias("requested_at"),
+        F.lit(f'{{"target_date": "{target_date}"}}' if target_date else "{}").alias("body"),
+    )
+
+
 def validate(
     raw: DataFrame,
     alerts_path: str,
@@ -26,13 +37,7 @@ def validate(
     now: datetime | None = None,
 ) -> DataFrame:
     """Check one day, by default yesterday, and the last hour's freshness. See ``validate_requests``."""
-    now = now or datetime.now(UTC)
-    request = raw.sparkSession.range(1, numPartitions=1).select(
-        F.lit(epoch_micros(now)).cast("bigint").alias("request_id"),
-        instant(now).alias("requested_at"),
-        F.lit(f'{{"target_date": "{target_date}"}}' if target_date else "{}").alias("body"),
-    )
-    return validate_requests(request, raw, alerts_path, thresholds)
+    return validate_requests(single_request(raw.sparkSession, target_date, now), raw, alerts_path, thresholds)
 
 
 def validate_requests(
@@ -42,11 +47,18 @@ def validate_requests(
 
     Each failed check is appended to ``alerts_path`` as a JSON record and logged as an error.
     """
-    results = materialize(run_checks(with_target_dates(requests), raw, thresholds), "validation")
-    alerts = to_alerts(results, thresholds)
-    append_records(alerts, alerts_path)
-    for request_id, message in alerts.select("request_id", "message").toLocalIterator():
-        log.error("check failed for request %s: %s", request_id, message)
+    results = materialize(validation.run_checks(validation.with_target_dates(requests), raw, thresholds), "validation")
+    _raise(validation.to_alerts(results, thresholds), alerts_path)
+    return results
+
+
+def validate_tables(
+    requests: DataFrame, raw: DataFrame, alerts_path: str, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """Check each source table's row count for every request; alerts are raised as in ``validate_requests``."""
+    checked = validation.run_table_checks(validation.with_target_dates(requests), raw, thresholds)
+    results = materialize(checked, "table-validation")
+    _raise(validation.to_table_alerts(results, thresholds), alerts_path)
     return results
 
 
@@ -57,3 +69,10 @@ def reconcile(export_lines: DataFrame, raw: DataFrame, alerts_path: str) -> Data
     mismatches = totals.where(~F.col("matched")).drop("matched")
     append_records(mismatches.select(F.lit("source_mismatch").alias("kind"), "*"), alerts_path)
     return totals
+
+
+def _raise(alerts: DataFrame, path: str) -> None:
+    append_records(alerts, path)
+    # Alerts grow with the requests and not with the table, and are fetched one partition at a time.
+    for request_id, message in alerts.select("request_id", "message").toLocalIterator():
+        log.error("check failed for request %s: %s", request_id, message)

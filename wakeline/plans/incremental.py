@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.gold import orders_daily
 from wakeline.operators.silver import live_orders, order_state
-from wakeline.operators.versions import ROW_KEY, version
+from wakeline.operators.versions import ROW_KEY, distinct_days, version
 from wakeline.schemas import GOLD, ORDER_STATE
 from wakeline.session import cached
 from wakeline.sources.tables import Table
@@ -44,8 +44,7 @@ class OrdersMart:
             if incoming.count() == 0:
                 return
             with cached(_contenders(incoming, self.state.read(at=start))) as contenders:
-                moves = contenders.select(F.explode(F.array("effective_date", "stored_date")).alias("day"))
-                if days := moves.agg(F.collect_set(F.col("day").cast("string"))).first()[0]:
+                if days := distinct_days(contenders, "effective_date", "stored_date"):
                     merged = order_state(contenders.drop("stored_date").unionByName(self.state.read(days, start)))
                     self.state.replace(merged, days, based_on=start)
 

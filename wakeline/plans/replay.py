@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.dead_letters import replay_outcomes
@@ -17,6 +17,12 @@ from wakeline.sources.tables import Table
 STILL_INVALID = {"letter_id": "bigint"} | REJECT
 
 
+def error_records_as_letters(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON records that any job wrote about invalid input, as letters: to replay once their text is corrected."""
+    texts = read_records(spark, path, {"raw_text": "string"})
+    return texts.select(F.xxhash64("raw_text").alias("letter_id"), "raw_text")
+
+
 def replay_dead_letters(
     letters: DataFrame, raw_path: str, still_invalid_path: str, *, run_time: datetime | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from wakeline import schemas
 from wakeline.functions.times import MICROSECOND, instant
 from wakeline.operators.assertions import CHECKS, violations
-from wakeline.operators.bronze import newer_than, to_bronze
+from wakeline.operators.bronze import daily_drift, newer_than, to_bronze
 from wakeline.operators.gold import amount_rejects, orders_daily
 from wakeline.operators.order_history import validity_intervals
-from wakeline.operators.silver import current_orders, current_rows
-from wakeline.operators.versions import first_arrivals, with_event_date, with_new_ids
-from wakeline.session import cached, run_together
+from wakeline.operators.silver import current_orders, current_rows, with_order_fields
+from wakeline.operators.versions import distinct_days, first_arrivals, with_event_date, with_new_ids
+from wakeline.session import cached, materialize
 from wakeline.sources.records import append_records, read_records
 from wakeline.sources.tables import Table
 
@@ -60,6 +60,7 @@ class Warehouse:
         self.order_history = Table(spark, f"{path}/silver/orders_history", schemas.ORDER_HISTORY)
         self.all_tables = Table(spark, f"{path}/silver/all_tables_current", schemas.ALL_TABLES_SILVER)
         self.gold = Table(spark, f"{path}/gold/orders_daily", schemas.GOLD)
+        self.tables = (self.bronze, self.silver, self.order_history, self.all_tables, self.gold)
         self._violations_path = f"{path}/quality/violations"
         self._amount_rejects_path = f"{path}/quality/amount_rejects"
 
@@ -99,14 +100,28 @@ class Warehouse:
         from_scratch = full_refresh or self.bronze.manifest().version == 0
         if not from_scratch:
             mark = self._high_water_mark()
-            if mark is not None or lookback is None:
-                raw = newer_than(raw, F.timestamp_micros(F.lit((mark or 0) - (lookback or timedelta()) // MICROSECOND)))
+            if lookback is None:
+                raw = newer_than(raw, mark or 0)
+            elif mark is not None:
+                raw = newer_than(raw, mark - lookback // MICROSECOND)
         if lookback is not None:
             raw = with_event_date(first_arrivals(raw))
             raw = raw if from_scratch else with_new_ids(raw, self.bronze.read())
-        # Parsing comes after the shuffle, which then carries each payload only as text.
-        rows = to_bronze(self.bronze.distribute(raw), run_time)
-        (self.bronze.replace if from_scratch else self.bronze.append)(rows, distributed=True)
+        write = self.bronze.replace if from_scratch else self.bronze.append
+        write(self._bronze_rows(raw, run_time), distributed=True)
+
+    def catch_up_bronze(self, raw: DataFrame, since: date = date.min, run_time: datetime | None = None) -> DataFrame:
+        """Reload the days on which bronze no longer equals raw, and return the ``daily_drift`` that was found.
+
+        This brings in what loads by high-water mark miss, late events and reloaded raw days, without
+        a full refresh. It does not suit a bronze table whose ids a ``lookback`` keeps unique.
+        """
+        start, is_recent = self.bronze.manifest(), F.col("event_date") >= since.isoformat()
+        drift = materialize(daily_drift(raw.where(is_recent), self.bronze.read(at=start).where(is_recent)), "drift")
+        if days := distinct_days(drift.where("drifted"), "event_date"):
+            rows = self._bronze_rows(raw.where(F.col("event_date").isin(days)), run_time)
+            self.bronze.replace(rows, days, based_on=start, distributed=True)
+        return drift
 
     def build_silver(self, events: DataFrame, run_time: datetime | None = None) -> None:
         """Replace the current orders with those of the given bronze or raw rows."""
@@ -129,18 +144,13 @@ class Warehouse:
 
         With ``strict``, any such order fails the build instead, and the old mart stays.
         """
-
-        def report() -> None:
-            self.report_amounts(silver, run_time)
-
-        if strict and not amount_rejects(silver).isEmpty():
-            report()
-            raise BadAmountError(f"some amounts are not numbers; see {self._amount_rejects_path}")
-        run_together(self.spark, report, lambda: self.gold.replace(orders_daily(silver, run_time)))
-
-    def report_amounts(self, silver: DataFrame, run_time: datetime | None = None) -> None:
-        """Record the current orders whose amount is present but not a number."""
-        append_records(amount_rejects(silver).withColumn("checked_at", instant(run_time)), self._amount_rejects_path)
+        # Payloads are read once for both outputs, and only the few values taken from them are cached.
+        with cached(with_order_fields(silver).drop("payload", "status")) as orders:
+            rejects = amount_rejects(orders).withColumn("checked_at", instant(run_time))
+            append_records(rejects, self._amount_rejects_path)
+            if strict and not rejects.isEmpty():
+                raise BadAmountError(f"some amounts are not numbers; see {self._amount_rejects_path}")
+            self.gold.replace(orders_daily(orders, run_time))
 
     def check(
         self,
@@ -166,6 +176,10 @@ class Warehouse:
         """The bad amounts that all runs found."""
         return read_records(self.spark, self._amount_rejects_path, AMOUNT_REJECT)
 
+    def _bronze_rows(self, raw: DataFrame, run_time: datetime | None) -> DataFrame:
+        # Parsing comes after the shuffle, which then carries each payload only as text.
+        return to_bronze(self.bronze.distribute(raw), run_time)
+
     def _high_water_mark(self) -> int | None:
         """Bronze's greatest event time in epoch microseconds. Only its last day is read."""
         last_day = sorted(self.bronze.manifest().partitions)[-1:]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators import dead_letters, ingest_audits
-from wakeline.operators.envelopes import decode, valid_envelopes, with_payloads
+from wakeline.operators.envelopes import decode, valid_envelopes, with_payloads, with_sent_payloads
 from wakeline.plans.replay import replay_dead_letters
 from wakeline.queries import RUN_TIME
 from wakeline.schemas import EVENT_HEADER, RAW
@@ -17,13 +17,8 @@ from wakeline.sources.tables import Table
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid delivery as a typed envelope, with defaults applied and unknown keys ignored."""
-    return with_payloads(valid_envelopes(decode(Dataset(spark, data_dir).bus_messages()))).select(
-        "message_id",
-        *EVENT_HEADER,
-        F.col("payload_json").alias("payload"),
-        F.col("payload_before_json").alias("payload_before"),
-        "schema_version",
-    )
+    envelopes = with_sent_payloads(valid_envelopes(decode(Dataset(spark, data_dir).bus_messages())))
+    return envelopes.select("message_id", *EVENT_HEADER, "payload", "payload_before", "schema_version")
 
 
 def canonical_payload(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import Warehouse
 from wakeline.queries import RUN_TIME
 from wakeline.schemas import EVENT_HEADER
-from wakeline.session import cached, materialize, run_together, scratch_folder
+from wakeline.session import materialize, scratch_folder
 from wakeline.sources.datasets import Dataset
 
 # When the runs before the last one take place, unless a caller says otherwise.
@@ -62,7 +61,7 @@ def bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.load_bronze(Dataset(spark, data_dir).raw_events(), run_time=RUN_TIME)
     return warehouse.bronze.read().select(
         *EVENT_HEADER,
-        F.to_json("payload").alias("payload"),
+        F.when(F.col("payload").isNotNull(), F.col("payload_json")).alias("payload"),
         F.to_json("payload_before").alias("payload_before"),
         "schema_version",
         "partition_date",
@@ -89,6 +88,23 @@ def bronze_skipped_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.daily_run_losses(Dataset(spark, data_dir).raw_events())
 
 
+def bronze_lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late events daily loads would still miss with lookbacks of up to two weeks, to choose one by."""
+    return bronze.lookback_coverage(Dataset(spark, data_dir).raw_events())
+
+
+def bronze_catch_up(spark: SparkSession, data_dir: str, first_run: datetime = EARLIER_RUN) -> DataFrame:
+    """After two loads by high-water mark, reload the days that lack late events; count each day before and after."""
+    raw, warehouse = Dataset(spark, data_dir).raw_events(), _new_warehouse(spark)
+    warehouse.load_bronze(raw.where(arrived_before(first_run)), run_time=first_run)
+    warehouse.load_bronze(raw, run_time=RUN_TIME)
+    drift = warehouse.catch_up_bronze(raw, run_time=RUN_TIME)
+    after = warehouse.bronze.read().groupBy("event_date").agg(F.count("*").alias("rows_after"))
+    return drift.join(after, "event_date").select(
+        "event_date", F.col("bronze_rows").alias("rows_before"), "rows_after", F.col("drifted").alias("reloaded")
+    )
+
+
 def silver_orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current state of every order that is not deleted, and return it."""
     warehouse = _new_warehouse(spark)
@@ -144,8 +160,7 @@ def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily orders mart and its report of bad amounts, and return the mart."""
     warehouse = _new_warehouse(spark)
-    with cached(silver.current_orders(Dataset(spark, data_dir).raw_events(), RUN_TIME)) as orders:
-        warehouse.build_gold(orders, run_time=RUN_TIME)
+    warehouse.build_gold(silver.current_orders(Dataset(spark, data_dir).raw_events(), RUN_TIME), run_time=RUN_TIME)
     return warehouse.gold.read()
 
 
@@ -176,32 +191,26 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str, first_run: date
 def assert_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three layers' unique-key assertions, and return the stored violations."""
     warehouse = _new_warehouse(spark)
-    with _layers(Dataset(spark, data_dir)) as tables:
-        warehouse.check(tables, (assertions.UNIQUE_KEY,), RUN_TIME)
+    warehouse.check(_layers(Dataset(spark, data_dir)), (assertions.UNIQUE_KEY,), RUN_TIME)
     return warehouse.stored_violations().select("layer", F.col("evidence").alias("key_value"), "row_count")
 
 
 def assert_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the three layers' non-null assertions, store the violating rows, and count the nulls per column."""
-    with _layers(Dataset(spark, data_dir)) as tables:
-        counts, _ = run_together(
-            spark,
-            lambda: materialize(assertions.null_counts(tables), "null-counts"),
-            lambda: _new_warehouse(spark).check(tables, (assertions.NOT_NULL,), RUN_TIME),
-        )
-    return counts
+    tables = _layers(Dataset(spark, data_dir))
+    _new_warehouse(spark).check(tables, (assertions.NOT_NULL,), RUN_TIME)
+    return assertions.null_counts(tables)
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
-@contextmanager
-def _layers(data: Dataset) -> Iterator[dict[str, DataFrame]]:
-    """The three models in full, without storing them."""
+def _layers(data: Dataset) -> dict[str, DataFrame]:
+    """The three models in full. Only silver is stored, because it is costly to build and read several times."""
     raw = data.raw_events()
-    with cached(silver.current_orders(raw, RUN_TIME)) as orders:
-        yield {"bronze": bronze.to_bronze(raw, RUN_TIME), "silver": orders, "gold": gold.orders_daily(orders, RUN_TIME)}
+    orders = materialize(silver.current_orders(raw, RUN_TIME), "silver")
+    return {"bronze": bronze.to_bronze(raw, RUN_TIME), "silver": orders, "gold": gold.orders_daily(orders, RUN_TIME)}
 
 
 def _bronze_after_runs(

@@ -62,11 +62,13 @@ WITH bronze_0 AS (SELECT {HEADER}, 0 AS load_run FROM raw_events WHERE false),
 {_lookback_run(4, "true")}
 SELECT * FROM bronze_4"""
 
-BRONZE_SKIPPED_EVENTS = f"""
-WITH arrivals AS (SELECT *, {day("ingested_at")} AS run_day FROM raw_events),
+_DAILY_RUNS = f"""arrivals AS (SELECT *, {day("ingested_at")} AS run_day FROM raw_events),
 runs AS (
     SELECT run_day, (SELECT max(event_timestamp) FROM arrivals a WHERE a.run_day < d.run_day) AS mark_before
-    FROM (SELECT DISTINCT run_day FROM arrivals) d)
+    FROM (SELECT DISTINCT run_day FROM arrivals) d)"""
+
+BRONZE_SKIPPED_EVENTS = f"""
+WITH {_DAILY_RUNS}
 SELECT run_day, mark_before, count(*) AS rows_arrived,
     count(*) FILTER (mark_before IS NULL OR event_timestamp > mark_before) AS rows_loaded,
     count(*) FILTER (event_timestamp <= mark_before) AS rows_skipped,
@@ -74,6 +76,25 @@ SELECT run_day, mark_before, count(*) AS rows_arrived,
     greatest(mark_before, max(event_timestamp)) AS mark_after
 FROM arrivals JOIN runs USING (run_day) GROUP BY run_day, mark_before"""
 
+BRONZE_LOOKBACK_COVERAGE = f"""
+WITH {_DAILY_RUNS},
+delays AS (
+    SELECT operation, epoch_us(mark_before) - epoch_us(event_timestamp) AS behind
+    FROM arrivals JOIN runs USING (run_day))
+SELECT *, rows_missed / nullif(row_count, 0) AS missed_share
+FROM (
+    SELECT length AS lookback_hours, (SELECT count(*) FROM delays) AS row_count,
+        (SELECT count(*) FROM delays WHERE behind >= length * 3600000000) AS rows_missed,
+        (SELECT count(*) FROM delays WHERE behind >= length * 3600000000 AND operation = 'delete') AS deletes_missed
+    FROM (VALUES (0), (1), (6), (24), (72), (168), (336)) lookbacks (length))"""
+
+BRONZE_CATCH_UP = f"""
+SELECT event_date, coalesce(rows_before, 0) AS rows_before, rows_after,
+    rows_before IS DISTINCT FROM rows_after AS reloaded
+FROM (SELECT {_EVENT_DATE} AS event_date, count(*) AS rows_after FROM raw_events GROUP BY ALL)
+LEFT JOIN (SELECT {_EVENT_DATE} AS event_date, count(*) AS rows_before FROM {_INCREMENTAL_BRONZE} GROUP BY ALL)
+    USING (event_date)"""
+
 SILVER_ORDERS_CURRENT = f"""
 SELECT business_key, operation, event_timestamp AS effective_at, event_id, payload, {RUN_TIME} AS silver_loaded_at
 FROM {current_orders()}"""

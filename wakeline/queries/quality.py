@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import freshness, volume
 from wakeline.operators.forecast import hourly_forecast
-from wakeline.plans.checks import validate_requests
+from wakeline.plans.checks import validate_requests, validate_tables
 from wakeline.schemas import VALIDATION_ALERT
 from wakeline.session import scratch_folder
 from wakeline.sources.datasets import Dataset
@@ -32,6 +32,12 @@ def validation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, alerts_path, VALIDATION_ALERT)
 
 
+def validation_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every validation request, check each source table's row count on its own, and raise its alerts."""
+    data = Dataset(spark, data_dir)
+    return validate_tables(data.validation_requests(), data.raw_events(), scratch_folder(spark, "alerts"))
+
+
 def row_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's row count against the mean of the seven days before; more than 30% off is an alert."""
     return volume.daily_count_check(Dataset(spark, data_dir).raw_events())

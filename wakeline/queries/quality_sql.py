@@ -4,14 +4,18 @@ from wakeline.queries.common_sql import day, floor_time, lag, strict_json
 
 _EVENTS = f"(SELECT *, {day('event_timestamp')} AS event_date, {lag()} AS lag FROM raw_events)"
 
-POST_LOAD_VALIDATION = rf"""
-WITH events AS MATERIALIZED (SELECT event_id, event_date, ingested_at, lag FROM {_EVENTS}),
-requests AS (
+_REQUESTS = rf"""(
     SELECT request_id, requested_at,
         CASE WHEN json_type(doc, '$.target_date') IS NULL THEN {day("requested_at")} - 1
             WHEN regexp_full_match(named, '\d{{4}}-\d\d-\d\d') AND named NOT LIKE '0000%' THEN TRY_CAST(named AS DATE)
         END AS target_date
-    FROM (SELECT *, {strict_json("body")} AS doc, json_extract_string(doc, '$.target_date') AS named FROM validation_requests)),
+    FROM (
+        SELECT *, {strict_json("body")} AS doc, json_extract_string(doc, '$.target_date') AS named
+        FROM validation_requests))"""
+
+POST_LOAD_VALIDATION = f"""
+WITH events AS MATERIALIZED (SELECT event_id, event_date, ingested_at, lag FROM {_EVENTS}),
+requests AS {_REQUESTS},
 seen AS (
     SELECT request_id, event_date, event_id, event_date = target_date AS is_target, count(*) AS copies
     FROM requests JOIN events ON ingested_at <= requested_at AND event_date BETWEEN target_date - 7 AND target_date
@@ -31,6 +35,17 @@ SELECT request_id, CASE WHEN target_date IS NULL THEN 'rejected' ELSE 'ok' END A
     duplicate_count > 0 AS duplicate_alert, CASE WHEN status = 'ok' THEN coalesce(p95_minutes > 30, false) END AS stale_alert
 FROM requests LEFT JOIN volumes USING (request_id) LEFT JOIN lags USING (request_id)"""
 
+VALIDATION_BY_TABLE = f"""
+SELECT request_id, target_date, source_table, n, earlier / nullif(days, 0) AS avg_n,
+    abs(n * days - earlier) / nullif(earlier, 0) AS deviation, abs(n * days - earlier) * 10 > 4 * earlier AS alert
+FROM (
+    SELECT request_id, target_date, source_table, count(*) FILTER (event_date = target_date) AS n,
+        count(*) FILTER (event_date < target_date) AS earlier,
+        count(DISTINCT event_date) FILTER (event_date < target_date) AS days
+    FROM {_REQUESTS}
+    JOIN {_EVENTS} ON ingested_at <= requested_at AND event_date BETWEEN target_date - 7 AND target_date
+    GROUP BY ALL)"""
+
 
 def _count_check(group: str, percent: int) -> str:
     return f"""(

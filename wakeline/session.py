@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,8 +21,14 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Of a key repeated in one JSON object the last value counts; Spark would reject the object.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM only interprets larger methods. Above this size Spark generates several small ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# For each session and setting: how many running blocks rely on a value that ``preferring`` set.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without ``master``, the one given to spark-submit is used."""
@@ -30,15 +38,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply ``settings`` within the block, except those that the session sets itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    """Apply ``settings`` within the block, except those that the session sets itself.
+
+    Blocks may overlap in several threads; a setting goes when the last of them ends.
+    """
+    with _holders_lock:
+        held = [name for name in settings if _holders[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            _holders[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in missing:
-            spark.conf.unset(name)
+        with _holders_lock:
+            for name in held:
+                _holders[spark, name] -= 1
+                if not _holders[spark, name]:
+                    del _holders[spark, name]
+                    spark.conf.unset(name)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -50,7 +72,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path inside the cluster's shared checkpoint folder."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="wakeline-"))
         shared = spark.sparkContext.getCheckpointDir()
@@ -68,7 +90,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached within the block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    # Without this, adaptive execution would neither merge nor split the partitions of a cached shuffle.
+    with preferring(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         yield rows
     finally:

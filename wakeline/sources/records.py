@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,19 @@ def append_records(records: DataFrame, path: str) -> None:
     records.write.options(**JSON_OPTIONS).mode("append").json(path)
 
 
+def append_records_once(records: DataFrame, path: str, load: str) -> None:
+    """Add the records of a named load all at once, unless an earlier attempt at that load already has."""
+    folder, staged = Folder(records.sparkSession, path), f"_staged-{uuid.uuid4().hex}"
+    if not folder.exists(f"load={load}"):
+        append_records(records, f"{folder.path}/{staged}")
+        folder.rename(staged, f"load={load}")
+
+
 def read_records(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Every record in the folder; none if nothing has been written there yet."""
     if not Folder(spark, path).exists():
         return no_rows(spark, columns)
-    return spark.read.schema(ddl(columns)).options(**JSON_OPTIONS, mode="FAILFAST").json(path)
+    return spark.read.schema(ddl(columns)).options(**JSON_OPTIONS, mode="FAILFAST").json(path).select(*columns)
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

@@ -29,6 +29,11 @@ from wakeline.sources.records import no_rows
 
 Partitions = Collection[str | date]
 
+_KINDS = _APPEND, _REWRITE = "append", "rewrite"
+
+# Enough that few of a write's days share a bucket. Adaptive execution sizes the tasks, not this number.
+WRITE_BUCKETS = 199
+
 WRITE_SETTINGS = {
     # The default, INT96, has no min/max statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -93,18 +98,25 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.layout.columns)).option("basePath", self.path)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(f"{self.path}/version=*/kind=append").select(*self.layout.columns)
+        return reader.parquet(f"{self.path}/version=*/kind={_APPEND}").select(*self.layout.columns)
 
     def folders(self, partitions: Partitions | None = None, at: Manifest | None = None) -> list[str]:
-        """The data folders in use. Any other may be removed once no running job reads an old version."""
+        """The data folders in use. They hold plain Parquet files, which any other tool can read."""
         stored = (at or self.manifest()).partitions
         names = stored if partitions is None else sorted(set(map(str, partitions)))
         column = self.layout.partition_by
         return [f"{self.path}/{write}/{column}={name}" for name in names for write in stored.get(name, [])]
 
+    def replaced_folders(self) -> list[str]:
+        """The data folders no longer in use. They may be removed once no job or stream still has to read them."""
+        current, column = self.manifest(), self.layout.partition_by
+        writes = (f"version={version}/kind={kind}" for version in range(1, current.version + 1) for kind in _KINDS)
+        written = {f"{self.path}/{write}/{name}" for write in writes for name in self._folder.names(f"{write}/{column}=*")}
+        return sorted(written - set(self.folders(at=current)))
+
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Bring each partition's rows together; adaptive execution splits a large one over many tasks."""
-        return rows.hint("rebalance", self.layout.partition_by)
+        return rows.hint("rebalance", WRITE_BUCKETS, self.layout.partition_by)
 
     def append(self, rows: DataFrame, *, progress: Mapping[str, int] | None = None, distributed: bool = False) -> None:
         """Add rows. Appends never conflict with other writers.
@@ -112,8 +124,8 @@ class Table:
         ``progress`` is published with the rows, so that a restarted writer can tell what it has
         already written. ``distributed`` says that the rows need no further shuffle.
         """
-        staged, written = self._stage(rows, "append", distributed)
-        self._publish(staged, "append", written, set(), Manifest(), progress)
+        staged, written = self._stage(rows, _APPEND, distributed)
+        self._publish(staged, _APPEND, written, set(), Manifest(), progress)
 
     def replace(
         self,
@@ -130,11 +142,11 @@ class Table:
         rows were derived from, by default the one current at this call.
         """
         based_on = based_on or self.manifest()
-        staged, written = self._stage(rows, "rewrite", distributed)
+        staged, written = self._stage(rows, _REWRITE, distributed)
         replaced = {*based_on.partitions, *written} if partitions is None else set(map(str, partitions))
         if strays := written - replaced:
             raise ValueError(f"rows for partitions that are not being replaced: {sorted(strays)}")
-        self._publish(staged, "rewrite", written, replaced, based_on, progress)
+        self._publish(staged, _REWRITE, written, replaced, based_on, progress)
 
     def _newest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last without listing them all."""

@@ -67,7 +67,7 @@ def resolve_by_event_time(
     deadline = shifted("window_start", window + allowed_lateness)
     events = events.select("*", deadline.alias("deadline", metadata=events.schema["publish_time"].metadata))
     on_time = F.col("publish_time") < F.col("deadline")
-    winners = latest(events.where(on_time).drop("publish_time"), ["deadline", "window_start", "business_key"])
+    winners = latest(events.where(on_time).drop("publish_time"), ["business_key", "deadline", "window_start"])
     job.append_to_table("winners", with_event_date(winners), Table(messages.sparkSession, winners_path, WINDOW_WINNERS))
     return job.append_records("late", events.where(~on_time).select(*LATE_EVENT), late_path)
 

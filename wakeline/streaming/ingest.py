@@ -8,12 +8,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.operators.envelopes import decode, raw_events, rejects
-from wakeline.operators.versions import DEDUP_WINDOW, latest, time_window, with_event_date
+from wakeline.operators.envelopes import decode, raw_events, rejects, to_raw, valid_envelopes
+from wakeline.operators.versions import DEDUP_WINDOW, INGEST_KEY, latest, time_window, with_event_date
 from wakeline.schemas import RAW, REJECT
+from wakeline.session import cached
 from wakeline.sources.bus import deliveries
 from wakeline.sources.tables import Table
-from wakeline.streaming.runner import StreamingJob
+from wakeline.streaming.runner import MicroBatch, StreamingJob
 
 BUS_REJECT = {"message_id": "bigint"} | REJECT
 
@@ -25,7 +26,7 @@ def ingest_messages(
     dead_letter_path: str,
     *,
     window: timedelta = DEDUP_WINDOW,
-    keys: Sequence[str] = ("business_key",),
+    keys: Sequence[str] = INGEST_KEY,
     run_time: datetime | None = None,
 ) -> StreamingJob:
     """Append each key's last write per window of publish time to the raw table; dead-letter the rest.
@@ -35,7 +36,7 @@ def ingest_messages(
     """
     decoded = decode(messages)
     events = raw_events(decoded, run_time).observe("decoded", F.count("*").alias("envelopes_decoded_ok"))
-    winners = latest(events.withColumn("window", time_window("publish_time", window)), ["window", *keys]).observe(
+    winners = latest(events.withColumn("window", time_window("publish_time", window)), [*keys, "window"]).observe(
         "resolved",
         F.count("*").alias("events_dedup_kept"),
         F.sum(F.col("copies") - 1).alias("events_dedup_dropped"),
@@ -55,6 +56,11 @@ def ingest_exports(
     job: StreamingJob, lines: DataFrame, raw_path: str, error_prefix: str, *, run_time: datetime | None = None
 ) -> StreamingJob:
     """Append every valid line of arriving export files to the raw table, without resolving conflicts."""
-    decoded = decode(lines)
-    job.append_to_table("raw", raw_events(decoded, run_time), Table(lines.sparkSession, raw_path, RAW))
-    return job.append_records("errors", rejects(decoded, run_time=run_time), error_prefix)
+    raw = Table(lines.sparkSession, raw_path, RAW)
+
+    def land(batch: MicroBatch) -> None:
+        with cached(batch.rows) as decoded:
+            batch.append_records(rejects(decoded, run_time=run_time), error_prefix)
+            batch.append_to_table(valid_envelopes(decoded), raw)
+
+    return job.apply_batches("exports", to_raw(decode(lines), run_time), land)

@@ -5,15 +5,20 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wakeline.operators.bronze import to_bronze
-from wakeline.operators.envelopes import decode, raw_events
-from wakeline.operators.silver import changes_of
+from wakeline.operators.envelopes import decode, is_valid, rejects, to_raw, valid_envelopes
+from wakeline.operators.silver import ORDERS, changes_of
 from wakeline.plans.incremental import OrdersMart
 from wakeline.schemas import EVENT_HEADER
+from wakeline.session import cached
 from wakeline.sources.tables import Table
-from wakeline.streaming.ingest import route_dead_letters
-from wakeline.streaming.runner import StreamingJob
+from wakeline.streaming.runner import MicroBatch, StreamingJob
+
+# All that a merge reads. Projections and filters inside a micro-batch do not reach the source, so
+# the jobs apply them to the stream.
+_MERGED_COLUMNS = (*EVENT_HEADER, "payload_json")
 
 
 def append_bronze(job: StreamingJob, raw: DataFrame, bronze: Table, *, run_time: datetime | None = None) -> StreamingJob:
@@ -25,21 +30,21 @@ def upsert_orders(
     job: StreamingJob, messages: DataFrame, mart: OrdersMart, dead_letter_path: str, *, run_time: datetime | None = None
 ) -> StreamingJob:
     """Merge the bus's order changes into the mart's state as they arrive; dead-letter invalid messages."""
-    decoded = decode(messages)
-    job.apply_batches("orders", _order_changes(raw_events(decoded, run_time)), mart.merge)
-    return route_dead_letters(job, decoded, dead_letter_path, run_time)
+
+    def apply(batch: MicroBatch) -> None:
+        with cached(batch.rows) as decoded:
+            batch.append_records(rejects(decoded, "message_id", run_time=run_time), dead_letter_path)
+            mart.merge(valid_envelopes(decoded))
+
+    wanted = to_raw(decode(messages).where(~is_valid() | (F.col("source_table") == ORDERS)), run_time)
+    return job.apply_batches("orders", wanted.select(*_MERGED_COLUMNS, "message_id", "body", "reason"), apply)
 
 
 def maintain_gold(job: StreamingJob, raw: DataFrame, mart: OrdersMart, *, run_time: datetime | None = None) -> StreamingJob:
     """Merge each increment of the raw stream into the mart, and recompute the gold days that it touches."""
 
-    def apply(batch: DataFrame) -> None:
-        mart.merge(batch)
+    def apply(batch: MicroBatch) -> None:
+        mart.merge(batch.rows)
         mart.refresh_gold(run_time)
 
-    return job.apply_batches("gold", _order_changes(raw), apply)
-
-
-def _order_changes(events: DataFrame) -> DataFrame:
-    # Filters and projections inside a micro-batch do not reach the source, so they are applied here.
-    return changes_of(events).select(*EVENT_HEADER, "payload_json")
+    return job.apply_batches("gold", changes_of(raw).select(*_MERGED_COLUMNS), apply)

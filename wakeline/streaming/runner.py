@@ -5,14 +5,15 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.functions.times import interval
-from wakeline.session import preferring
-from wakeline.sources.records import JSON_OPTIONS
+from wakeline.session import is_local, preferring
+from wakeline.sources.records import JSON_OPTIONS, append_records_once
 from wakeline.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,26 @@ LATE_GROUPS = "groups_behind_watermark"
 _POLL_SECONDS = 5
 
 
+@dataclass(frozen=True)
+class MicroBatch:
+    """One increment of a query. It runs again after a crash, and its methods then skip what was written."""
+
+    rows: DataFrame
+    query_id: str
+    number: int
+
+    def append_to_table(self, rows: DataFrame, table: Table, *, distributed: bool = False) -> bool:
+        """Append rows made from this batch, and say whether that was still to be done."""
+        writer = f"stream-{self.query_id}"
+        if is_new := self.number > table.manifest().progress.get(writer, -1):
+            table.append(rows, progress={writer: self.number}, distributed=distributed)
+        return is_new
+
+    def append_records(self, records: DataFrame, path: str) -> None:
+        """Append JSON records made from this batch."""
+        append_records_once(records, path, f"{self.query_id}-{self.number}")
+
+
 class StreamingJob:
     """The queries of one job, each with its own checkpoint under ``checkpoint_path``.
 
@@ -49,24 +70,25 @@ class StreamingJob:
     ) -> StreamingJob:
         """Append each micro-batch to ``table`` exactly once. ``finish`` is applied after the shuffle."""
 
-        def append(batch: DataFrame, batch_id: int) -> None:
-            writer = "stream-" + batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            if batch_id > table.manifest().progress.get(writer, -1):
-                table.append(finish(table.distribute(batch)), progress={writer: batch_id}, distributed=True)
-            else:
+        def append(batch: MicroBatch) -> None:
+            if not batch.append_to_table(finish(table.distribute(batch.rows)), table, distributed=True):
                 # Published before a crash. The batch still has to run for its state to be saved.
-                batch.write.format("noop").mode("append").save()
+                batch.rows.write.format("noop").mode("append").save()
 
-        return self._start(name, rows, rows.writeStream.foreachBatch(append))
+        return self.apply_batches(name, rows, append)
 
     def append_records(self, name: str, records: DataFrame, path: str, *partition_by: str) -> StreamingJob:
         """Write each row as a JSON line. The file sink's own log makes that exactly once."""
         writer = records.writeStream.format("json").options(**JSON_OPTIONS, path=path).partitionBy(*partition_by)
         return self._start(name, records, writer)
 
-    def apply_batches(self, name: str, rows: DataFrame, apply: Callable[[DataFrame], None]) -> StreamingJob:
+    def apply_batches(self, name: str, rows: DataFrame, apply: Callable[[MicroBatch], None]) -> StreamingJob:
         """Call ``apply`` with each micro-batch. After a crash it may get the last one again."""
-        return self._start(name, rows, rows.writeStream.foreachBatch(lambda batch, _: apply(batch)))
+
+        def run(batch: DataFrame, number: int) -> None:
+            apply(MicroBatch(batch, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+
+        return self._start(name, rows, rows.writeStream.foreachBatch(run))
 
     def wait(self) -> Counter[str]:
         """Wait until all queries end, and return the totals of their observed metrics for this run.
@@ -98,7 +120,7 @@ class StreamingJob:
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint_path}/{name}").trigger(**trigger)
         try:
-            with preferring(rows.sparkSession, STREAM_SETTINGS):
+            with preferring(rows.sparkSession, _stream_settings(rows.sparkSession)):
                 self.queries.append(writer.start())
         except Exception:
             self.stop()
@@ -106,6 +128,12 @@ class StreamingJob:
         return self
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    # Every state partition costs files in every batch, and adaptive execution cannot merge them.
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STREAM_SETTINGS | one_per_core if is_local(spark) else STREAM_SETTINGS
+
+
 def _add_metrics(totals: Counter[str], query: StreamingQuery, after: int) -> int:
     """Add the metrics of the query's batches after the given one, and return the last batch's number."""
     for progress in query.recentProgress:
