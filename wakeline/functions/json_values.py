@@ -23,13 +23,9 @@ def sealed_json(text: Column | str) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
 
 
-def unsealed(sealed: Column, data_type: str = "variant", key: str | None = None) -> Column:
-    """The value that ``sealed_json`` parsed, or one of its keys, cast to a type.
-
-    Null if the text was not exactly one JSON value, the key is absent, or the cast fails.
-    """
-    value = F.try_variant_get(sealed, "$[0]" if key is None else f'$[0]["{key}"]', data_type)
-    return F.when(F.try_variant_get(sealed, "$[1]", "string") == _SEAL, value)
+def unsealed(sealed: Column, data_type: str = "variant") -> Column:
+    """The value that ``sealed_json`` parsed, as a type; null unless the text was one JSON value that fits it."""
+    return F.when(F.try_variant_get(sealed, "$[1]", "string") == _SEAL, F.try_variant_get(sealed, "$[0]", data_type))
 
 
 def member(value: Column, key: str, data_type: str = "variant") -> Column:
@@ -37,9 +33,9 @@ def member(value: Column, key: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(value, f'$["{key}"]', data_type)
 
 
-def is_string(value: Column) -> Column:
-    """Whether a JSON value is a string."""
-    return F.schema_of_variant(value) == "STRING"
+def exactly(value: Column, data_type: str) -> Column:
+    """A JSON value that needs no conversion to be a ``string`` or a ``bigint``; null for any other."""
+    return F.when(F.schema_of_variant(value) == data_type.upper(), F.try_variant_get(value, "$", data_type))
 
 
 def variant_type(value: Column) -> Column:

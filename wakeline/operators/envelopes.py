@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import canonical_payloads
-from wakeline.functions.json_values import is_string, sealed_json, unsealed
+from wakeline.functions.json_values import exactly, sealed_json, unsealed
 from wakeline.functions.text import trimmed, whole_number
 from wakeline.functions.times import in_calendar, instant, parse_time, utc_day, written_date
 from wakeline.operators.parsing import computed_once
@@ -35,18 +35,19 @@ class Kind:
     read: Callable[[Column, Column], Column]
 
 
-def _read_whole(text: Column, sent: Column) -> Column:
+def _read_whole(sent: Column, _: Column) -> Column:
     # Booleans and numbers with an exponent are not spelled in digits. Their cast cuts any fraction off.
     cut = sent.try_cast("bigint")
-    return F.coalesce(whole_number(text), F.when(~is_string(sent) & (cut == sent.try_cast("double")), cut))
+    uncut = F.when(exactly(sent, "string").isNull() & (cut == sent.try_cast("double")), cut)
+    return F.coalesce(exactly(sent, "bigint"), whole_number(sent.try_cast("string")), uncut)
 
 
-# Any JSON value can be cast to a string, but only a string to binary and only an object to a struct.
-STRING = Kind("binary", lambda content, _: content.cast("string"))
-TRIMMED_STRING = Kind("binary", lambda content, _: trimmed(content.cast("string")))
+STRING = Kind("variant", lambda sent, _: exactly(sent, "string"))
+TRIMMED_STRING = Kind("variant", lambda sent, _: trimmed(exactly(sent, "string")))
+WHOLE = Kind("variant", _read_whole)
+TIME = Kind("string", lambda text, sent: parse_time(text, is_string=exactly(sent, "string").isNotNull()))
+# Only an object can be cast to a struct, and an empty struct copies nothing of it.
 OBJECT = Kind("struct<>", lambda marker, _: marker)
-TIME = Kind("string", lambda text, sent: parse_time(text, is_string(sent)))
-WHOLE = Kind("string", _read_whole)
 
 
 @dataclass(frozen=True)
@@ -66,12 +67,13 @@ class Field:
     @cached_property
     def sent(self) -> Column:
         """The key's JSON value, whatever it is; SQL null if the key is absent."""
-        return unsealed(F.col("sealed"), key=self.name)
+        # A path to the key would do, but Spark throws and catches an exception for each absent one.
+        return unsealed(F.col("sealed"), f"{self.name} variant")[self.name]
 
     @cached_property
     def text(self) -> Column:
         """A string, time or number as it was spelled."""
-        return F.col("casts")[self.name].cast("string")
+        return F.col("casts")[self.name].try_cast("string")
 
     @cached_property
     def value(self) -> Column:

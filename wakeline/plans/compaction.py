@@ -47,10 +47,10 @@ def compact(table: Table, partitions: Partitions | None = None, file_bytes: int
 
     if small := [partition.name for partition in fragmented if partition.bytes <= file_bytes]:
         rows = table.read(small, start).repartition(len(small), column)
-        table.replace(rows, small, based_on=start, distributed=True)
+        table.replace(table.sort(rows), small, based_on=start, arranged=True)
     for large in batched((p for p in fragmented if p.bytes > file_bytes), LARGE_PARTITIONS_PER_WRITE):
         rows = reduce(DataFrame.union, (_in_key_ranges(table, partition, start, file_bytes) for partition in large))
-        table.replace(rows, [partition.name for partition in large], based_on=start, distributed=True)
+        table.replace(table.sort(rows), [partition.name for partition in large], based_on=start, arranged=True)
 
 
 def _in_key_ranges(table: Table, partition: Row, at: Manifest, file_bytes: int) -> DataFrame:

@@ -108,7 +108,7 @@ class Warehouse:
             raw = with_event_date(first_arrivals(raw))
             raw = raw if from_scratch else with_new_ids(raw, self.bronze.read())
         write = self.bronze.replace if from_scratch else self.bronze.append
-        write(self._bronze_rows(raw, run_time), distributed=True)
+        write(self._bronze_rows(raw, run_time), arranged=True)
 
     def catch_up_bronze(self, raw: DataFrame, since: date = date.min, run_time: datetime | None = None) -> DataFrame:
         """Reload the days on which bronze no longer equals raw, and return the ``daily_drift`` that was found.
@@ -120,7 +120,7 @@ class Warehouse:
         drift = materialize(daily_drift(raw.where(is_recent), self.bronze.read(at=start).where(is_recent)), "drift")
         if days := distinct_days(drift.where("drifted"), "event_date"):
             rows = self._bronze_rows(raw.where(F.col("event_date").isin(days)), run_time)
-            self.bronze.replace(rows, days, based_on=start, distributed=True)
+            self.bronze.replace(rows, days, based_on=start, arranged=True)
         return drift
 
     def build_silver(self, events: DataFrame, run_time: datetime | None = None) -> None:
@@ -177,8 +177,8 @@ class Warehouse:
         return read_records(self.spark, self._amount_rejects_path, AMOUNT_REJECT)
 
     def _bronze_rows(self, raw: DataFrame, run_time: datetime | None) -> DataFrame:
-        # Parsing comes after the shuffle, which then carries each payload only as text.
-        return to_bronze(self.bronze.distribute(raw), run_time)
+        # Parsing comes after the shuffle and the sort, which then carry each payload only as text.
+        return to_bronze(self.bronze.arrange(raw), run_time)
 
     def _high_water_mark(self) -> int | None:
         """Bronze's greatest event time in epoch microseconds. Only its last day is read."""

@@ -1,8 +1,9 @@
 """Partitioned Parquet tables whose writes appear all at once or not at all.
 
-Spark's overwrite modes delete old files before the new ones are in place, and its append mode
-repeats the rows of a retried micro-batch. So every write here goes to a hidden folder and is then
-published by one rename, together with a manifest that lists the folders now in use::
+Spark's overwrite modes delete old files before the new ones are in place and cannot empty a
+partition, and its append mode repeats the rows of a retried micro-batch. So Spark's Parquet writer
+is pointed at a hidden folder, which one rename then publishes together with a manifest of the
+folders now in use::
 
     <table>/version=7/kind=append/event_date=2026-03-02/part-....parquet
     <table>/version=7/_manifest.json
@@ -19,6 +20,7 @@ from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +31,7 @@ from wakeline.sources.records import no_rows
 
 Partitions = Collection[str | date]
 
-_KINDS = _APPEND, _REWRITE = "append", "rewrite"
+APPEND, REWRITE = "kind=append", "kind=rewrite"
 
 # Enough that few of a write's days share a bucket. Adaptive execution sizes the tasks, not this number.
 WRITE_BUCKETS = 199
@@ -39,6 +41,22 @@ WRITE_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task opens its partitions' files one after another, so even a small write is spread out.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    # Shredding guesses a payload schema from a file's first rows, which all come from one source table.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
+
+# These values rarely repeat. Parquet would build a dictionary of them only to throw it away.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{column}": "false"
+    for column in (
+        "event_id",
+        "event_timestamp",
+        "ingested_at",
+        "payload_json",
+        "payload_before_json",
+        "payload.value",
+        "payload_before.value",
+    )
 }
 
 
@@ -98,34 +116,37 @@ class Table:
         reader = self.spark.readStream.schema(ddl(self.layout.columns)).option("basePath", self.path)
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(f"{self.path}/version=*/kind={_APPEND}").select(*self.layout.columns)
+        return reader.parquet(f"{self.path}/version=*/{APPEND}").select(*self.layout.columns)
 
     def folders(self, partitions: Partitions | None = None, at: Manifest | None = None) -> list[str]:
         """The data folders in use. They hold plain Parquet files, which any other tool can read."""
         stored = (at or self.manifest()).partitions
         names = stored if partitions is None else sorted(set(map(str, partitions)))
-        column = self.layout.partition_by
-        return [f"{self.path}/{write}/{column}={name}" for name in names for write in stored.get(name, [])]
+        return [self._data_folder(write, name) for name in names for write in stored.get(name, [])]
 
     def replaced_folders(self) -> list[str]:
-        """The data folders no longer in use. They may be removed once no job or stream still has to read them."""
-        current, column = self.manifest(), self.layout.partition_by
-        writes = (f"version={version}/kind={kind}" for version in range(1, current.version + 1) for kind in _KINDS)
-        written = {f"{self.path}/{write}/{name}" for write in writes for name in self._folder.names(f"{write}/{column}=*")}
+        """The data folders no longer in use. They may be removed once no job or stream has to read them."""
+        current = self.manifest()
+        writes = (f"version={number + 1}/{kind}" for number, kind in product(range(current.version), (APPEND, REWRITE)))
+        written = {self._data_folder(write, name) for write in writes for name in self._partitions_of(write)}
         return sorted(written - set(self.folders(at=current)))
 
-    def distribute(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together; adaptive execution splits a large one over many tasks."""
-        return rows.hint("rebalance", WRITE_BUCKETS, self.layout.partition_by)
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together and sort them. Adaptive execution splits a large partition."""
+        return self.sort(rows.hint("rebalance", WRITE_BUCKETS, self.layout.partition_by))
+
+    def sort(self, rows: DataFrame) -> DataFrame:
+        """Put each task's rows in the order in which they are stored."""
+        return rows.sortWithinPartitions(self.layout.partition_by, *self.layout.cluster_by)
 
-    def append(self, rows: DataFrame, *, progress: Mapping[str, int] | None = None, distributed: bool = False) -> None:
+    def append(self, rows: DataFrame, *, progress: Mapping[str, int] | None = None, arranged: bool = False) -> None:
         """Add rows. Appends never conflict with other writers.
 
         ``progress`` is published with the rows, so that a restarted writer can tell what it has
-        already written. ``distributed`` says that the rows need no further shuffle.
+        already written. ``arranged`` says that the rows need no further shuffle or sort.
         """
-        staged, written = self._stage(rows, _APPEND, distributed)
-        self._publish(staged, _APPEND, written, set(), Manifest(), progress)
+        staged, written = self._stage(rows, APPEND, arranged)
+        self._publish(staged, APPEND, written, set(), Manifest(), progress)
 
     def replace(
         self,
@@ -134,7 +155,7 @@ class Table:
         *,
         based_on: Manifest | None = None,
         progress: Mapping[str, int] | None = None,
-        distributed: bool = False,
+        arranged: bool = False,
     ) -> None:
         """Replace the whole table, or only ``partitions``; those that get no rows become empty.
 
@@ -142,11 +163,17 @@ class Table:
         rows were derived from, by default the one current at this call.
         """
         based_on = based_on or self.manifest()
-        staged, written = self._stage(rows, _REWRITE, distributed)
+        staged, written = self._stage(rows, REWRITE, arranged)
         replaced = {*based_on.partitions, *written} if partitions is None else set(map(str, partitions))
         if strays := written - replaced:
             raise ValueError(f"rows for partitions that are not being replaced: {sorted(strays)}")
-        self._publish(staged, _REWRITE, written, replaced, based_on, progress)
+        self._publish(staged, REWRITE, written, replaced, based_on, progress)
+
+    def _data_folder(self, write: str, partition: str) -> str:
+        return f"{self.path}/{write}/{self.layout.partition_by}={partition}"
+
+    def _partitions_of(self, write: str) -> set[str]:
+        return {name.partition("=")[2] for name in self._folder.names(f"{write}/{self.layout.partition_by}=*")}
 
     def _newest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last without listing them all."""
@@ -159,14 +186,13 @@ class Table:
             limit *= 2
         return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
 
-    def _stage(self, rows: DataFrame, kind: str, distributed: bool) -> tuple[str, set[str]]:
+    def _stage(self, rows: DataFrame, kind: str, arranged: bool) -> tuple[str, set[str]]:
         staged = f"_staged-{uuid.uuid4().hex}"
-        column = self.layout.partition_by
         rows = rows.select(*self.layout.columns)
-        rows = (rows if distributed else self.distribute(rows)).sortWithinPartitions(column, *self.layout.cluster_by)
+        writer = (rows if arranged else self.arrange(rows)).write.options(**PARQUET_OPTIONS)
         with preferring(rows.sparkSession, WRITE_SETTINGS):
-            rows.write.partitionBy(column).parquet(f"{self.path}/{staged}/kind={kind}")
-        return staged, {name.partition("=")[2] for name in self._folder.names(f"{staged}/kind={kind}/{column}=*")}
+            writer.partitionBy(self.layout.partition_by).parquet(f"{self.path}/{staged}/{kind}")
+        return staged, self._partitions_of(f"{staged}/{kind}")
 
     def _publish(
         self,
@@ -184,7 +210,7 @@ class Table:
                 raise ConcurrentWriteError(f"{self.path}: changed meanwhile: {sorted(clashes)}")
             target = f"version={current.version + 1}"
             partitions = {name: writes for name, writes in current.partitions.items() if name not in replaced}
-            partitions |= {name: [*partitions.get(name, []), f"{target}/kind={kind}"] for name in written}
+            partitions |= {name: [*partitions.get(name, []), f"{target}/{kind}"] for name in written}
             manifest = Manifest(current.version + 1, partitions, {**current.progress, **(progress or {})})
             self._folder.write_text(f"{location}/_manifest.json", json.dumps(asdict(manifest), sort_keys=True))
             self._folder.rename(location, target)

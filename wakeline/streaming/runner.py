@@ -41,11 +41,11 @@ class MicroBatch:
     query_id: str
     number: int
 
-    def append_to_table(self, rows: DataFrame, table: Table, *, distributed: bool = False) -> bool:
+    def append_to_table(self, rows: DataFrame, table: Table, *, arranged: bool = False) -> bool:
         """Append rows made from this batch, and say whether that was still to be done."""
         writer = f"stream-{self.query_id}"
         if is_new := self.number > table.manifest().progress.get(writer, -1):
-            table.append(rows, progress={writer: self.number}, distributed=distributed)
+            table.append(rows, progress={writer: self.number}, arranged=arranged)
         return is_new
 
     def append_records(self, records: DataFrame, path: str) -> None:
@@ -68,10 +68,10 @@ class StreamingJob:
     def append_to_table(
         self, name: str, rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> StreamingJob:
-        """Append each micro-batch to ``table`` exactly once. ``finish`` is applied after the shuffle."""
+        """Append each micro-batch to ``table`` exactly once. ``finish`` is applied after the sort."""
 
         def append(batch: MicroBatch) -> None:
-            if not batch.append_to_table(finish(table.distribute(batch.rows)), table, distributed=True):
+            if not batch.append_to_table(finish(table.arrange(batch.rows)), table, arranged=True):
                 # Published before a crash. The batch still has to run for its state to be saved.
                 batch.rows.write.format("noop").mode("append").save()
 
