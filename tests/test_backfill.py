@@ -50,7 +50,7 @@ def test_backfill_keeps_last_writes_counts_and_sets_bad_lines_aside(load, tmp_pa
         "events_dedup_dropped": 2,
         "events_invalid_timestamp": 0,
     }
-    records = [json.loads(line) for file in (tmp_path / "errors").glob("part-*") for line in file.read_bytes().splitlines()]
+    records = [json.loads(line) for file in (tmp_path / "errors").glob("*/part-*") for line in file.read_bytes().splitlines()]
     assert sorted(records, key=lambda record: record["raw_text"]) == [
         {"raw_text": text, "reason": reason, "failed_at": "2026-04-06T00:00:00.000000Z"}
         for text, reason in [("", "json"), (LINES[-1], "json"), ("\N{REPLACEMENT CHARACTER}", "utf8")]

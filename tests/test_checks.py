@@ -61,7 +61,7 @@ def test_reconciliation_alerts_on_equal_counts_of_different_changes(spark, tmp_p
         ("orders", 1, 1, True),
         ("shipments", 1, 1, False),
     ]
-    (alert,) = [json.loads(line) for file in tmp_path.glob("part-*") for line in file.read_text().splitlines()]
+    (alert,) = [json.loads(line) for file in tmp_path.glob("*/part-*") for line in file.read_text().splitlines()]
     assert (alert["kind"], alert["source_table"]) == ("source_mismatch", "shipments")
 
 

@@ -19,7 +19,7 @@ from wakeline.session import build_session
 from wakeline.sources import bus
 from wakeline.sources.exports import read_exports, watch_exports
 from wakeline.sources.tables import Table
-from wakeline.streaming import ingest, models, monitors
+from wakeline.streaming import deduplication, ingest, models, monitors
 from wakeline.streaming.runner import StreamingJob
 
 log = logging.getLogger(__name__)
@@ -83,6 +83,14 @@ def run_models(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def run_history(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the orders' version history and the current state of all source tables, from bronze."""
+    warehouse = Warehouse(spark, args.warehouse)
+    events = warehouse.bronze.read()
+    warehouse.build_order_history(events)
+    warehouse.build_all_tables(events)
+
+
 def run_catch_up(spark: SparkSession, args: Namespace) -> None:
     """Reload the days on which bronze no longer equals the raw table."""
     drift = Warehouse(spark, args.warehouse).catch_up_bronze(_raw(spark, args).read(), args.since)
@@ -121,6 +129,19 @@ def run_ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_messages(_job(args), messages, args.raw, args.errors, window=args.window, keys=args.keys).wait()
 
 
+def run_drop_resends(spark: SparkSession, args: Namespace) -> None:
+    """Stream the bus into a table of its events, without those that resend a recent event id."""
+    deduplication.drop_resends(_job(args), _messages(spark, args), args.output, within=args.window).wait()
+
+
+def run_event_windows(spark: SparkSession, args: Namespace) -> None:
+    """Stream each key's last write per window of event time into a table, and set late events aside."""
+    job, messages, lateness = _job(args), _messages(spark, args), args.allowed_lateness or timedelta(0)
+    deduplication.resolve_by_event_time(
+        job, messages, args.output, args.late, window=args.window, allowed_lateness=lateness
+    ).wait()
+
+
 def run_tick(spark: SparkSession, args: Namespace) -> None:
     """Declare how far the delivery of message files is complete, so that windows can close."""
     bus.BusClock(spark, args.clock).advance(args.through)
@@ -138,6 +159,11 @@ def run_follow(spark: SparkSession, args: Namespace) -> None:
     models.maintain_gold(job, appends, OrdersMart(spark, args.warehouse)).wait()
 
 
+def run_upsert(spark: SparkSession, args: Namespace) -> None:
+    """Apply the bus's order changes straight to the stored order state, without waiting for any window."""
+    models.upsert_orders(_job(args), _deliveries(spark, args), OrdersMart(spark, args.warehouse), args.errors).wait()
+
+
 def run_monitor(spark: SparkSession, args: Namespace) -> None:
     """Record the bus's freshness, traffic and ingest counters per window."""
     job, messages = _job(args), _messages(spark, args)
@@ -179,6 +205,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--full-refresh", action="store_true", help="reload bronze instead of appending to it")
     options.add_argument("--lookback", type=seconds, metavar="SECONDS", help="catch late events; keeps ids unique")
     options.add_argument("--strict", action="store_true", help="fail if a current order's amount is not a number")
+    command(run_history, _warehouse)
     command(run_catch_up, _raw_table, _warehouse).add_argument(
         "--since", type=date.fromisoformat, default=date.min, metavar="YYYY-MM-DD", help="first day to compare"
     )
@@ -196,8 +223,13 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--days", help="read only these event days; default: all", **days)
     command(run_sql, _raw_table, _warehouse, _output).add_argument("query")
 
-    command(run_ingest, _bus, _raw_table, _errors, _keys, _stream)
-    command(run_monitor, _bus, _stream, _output)
+    command(run_ingest, _bus, _windows, _raw_table, _errors, _keys, _stream)
+    command(run_monitor, _bus, _windows, _stream, _output)
+    command(run_drop_resends, _bus, _windows, _stream, _output)
+    options = command(run_event_windows, _bus, _windows, _stream, _output)
+    options.add_argument("--late", required=True, help="folder for late events")
+    options.add_argument("--allowed-lateness", type=seconds, metavar="SECONDS", help="default: none")
+    command(run_upsert, _bus, _warehouse, _errors, _stream)
     command(run_watch, _input, _raw_table, _errors, _stream, _batch_size)
     command(run_follow, _raw_table, _warehouse, _stream, _batch_size)
 
@@ -262,6 +294,9 @@ def _bus(options: ArgumentParser) -> None:
     source = options.add_mutually_exclusive_group(required=True)
     source.add_argument("--messages", metavar="PATTERN", help="Parquet files of bus messages")
     source.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="needs Spark's Kafka connector")
+
+
+def _windows(options: ArgumentParser) -> None:
     clock = options.add_mutually_exclusive_group(required=True)
     clock.add_argument("--clock", help="folder of ticks that close windows; see the tick command")
     clock.add_argument("--disorder", type=seconds, metavar="SECONDS", help="close windows this long after their end")
@@ -276,8 +311,13 @@ def _job(args: Namespace) -> StreamingJob:
     return StreamingJob(args.checkpoint, args.every)
 
 
+def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    return bus.watch_topic(spark, *args.kafka) if args.kafka else bus.watch_messages(spark, args.messages)
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
-    messages = bus.watch_topic(spark, *args.kafka) if args.kafka else bus.watch_messages(spark, args.messages)
+    """The bus with the clock that closes its windows."""
+    messages = _deliveries(spark, args)
     if args.clock:
         return bus.BusClock(spark, args.clock).attach(messages)
     return bus.allow_disorder(messages, args.disorder)

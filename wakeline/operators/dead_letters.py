@@ -9,9 +9,9 @@ from wakeline.functions.json_values import json_type, variant_type
 from wakeline.functions.text import digest
 from wakeline.functions.times import utc_day
 from wakeline.operators.envelopes import failed_fields, inspect, is_valid, valid_envelopes
+from wakeline.operators.lookups import stored_ids
 from wakeline.operators.parsing import computed_once
 from wakeline.operators.skew import with_group_values
-from wakeline.operators.versions import known_ids
 
 WILDCARD = "<*>"
 
@@ -41,7 +41,8 @@ def replay_outcomes(decoded: DataFrame, raw: DataFrame) -> DataFrame:
     letter = F.col("letter_id")
     valid = valid_envelopes(decoded).select(letter, "event_id", "business_key", "event_timestamp")
     # An id that is already stored joins its letters as a row without a letter.
-    claims = valid.unionByName(known_ids(valid, raw), allowMissingColumns=True)
+    known = stored_ids(raw, valid).join(valid.select("event_id").distinct(), "event_id")
+    claims = valid.unionByName(known, allowMissingColumns=True)
     of_id = F.bool_or(letter.isNull()).alias("is_stored"), F.min(letter).alias("first_letter")
     outcome = F.when(F.col("is_stored"), "present").when(letter > F.col("first_letter"), "repeat").otherwise("replayed")
     judged = with_group_values(claims, ["event_id"], *of_id, spread_by="letter_id").where(letter.isNotNull())

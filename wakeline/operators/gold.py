@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.amounts import mean
 from wakeline.functions.times import instant
+from wakeline.operators.parsing import computed_once
 from wakeline.operators.silver import with_order_fields
 
 GROUP = ("order_date", "region")
@@ -35,11 +36,9 @@ def orders_daily(silver: DataFrame, run_time: datetime | None = None) -> DataFra
 
 def amount_rejects(silver: DataFrame) -> DataFrame:
     """The current orders that have an amount which is not a number."""
-    return (
-        with_order_fields(silver)
-        .where(F.col("amount_text").isNotNull() & F.col("amount").isNull())
-        .select("business_key", "effective_at", "event_id", "amount_text")
-    )
+    is_bad = F.col("amount_text").isNotNull() & F.col("amount").isNull()
+    orders = computed_once(with_order_fields(silver), "is_bad", is_bad)
+    return orders.where("is_bad").select("business_key", "effective_at", "event_id", "amount_text")
 
 
 def region_trend(gold: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from wakeline.functions.json_texts import member_changes
 from wakeline.functions.text import digest
 from wakeline.functions.times import SECOND, elapsed, utc_day
 from wakeline.operators.envelopes import OPERATIONS
+from wakeline.operators.lookups import KeySieve
 from wakeline.operators.parsing import computed_once
 from wakeline.operators.skew import Timelines
 from wakeline.operators.versions import ROW_KEY, latest
@@ -49,22 +50,21 @@ def reused_event_ids(raw: DataFrame) -> DataFrame:
     """The event ids whose rows differ in more than their arrival, so that they are no mere redeliveries."""
     payloads = ("payload_json", "payload_before_json")
     others = [name for name in RAW_EVENT if name not in ("ingested_at", *payloads)]
-    # Few ids are reused. A narrow first pass finds them, and once they are stored Spark knows their
-    # size: it broadcasts them if they are few, and can otherwise split the join of a busy id.
+    # Usually few ids are reused, so a narrow first pass spares nearly all rows the exact comparison.
     fingerprint = F.xxhash64(*others, *payloads)
     ids = raw.groupBy("event_id").agg((F.min(fingerprint) < F.max(fingerprint)).alias("is_reused"))
-    reused = materialize(ids.where("is_reused").select("event_id"), "reused-ids")
-    variants = (
-        raw.join(reused, "event_id", "left_semi")
-        .groupBy(*others, *map(digest, payloads))
-        .agg(F.count("*").alias("copies"))
-    )
-    return variants.groupBy("event_id").agg(
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("variant_count"),
-        F.count_distinct(*ROW_KEY).alias("key_count"),
-        F.min("event_timestamp").alias("first_event"),
-        F.max("event_timestamp").alias("last_event"),
+    sieve = KeySieve(materialize(ids.where("is_reused"), "reused-ids"), "event_id")
+    variants = sieve.possible_matches(raw).groupBy(*others, *map(digest, payloads)).agg(F.count("*").alias("copies"))
+    return (
+        variants.groupBy("event_id")
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.count("*").alias("variant_count"),
+            F.count_distinct(*ROW_KEY).alias("key_count"),
+            F.min("event_timestamp").alias("first_event"),
+            F.max("event_timestamp").alias("last_event"),
+        )
+        .where(F.col("variant_count") > 1)
     )
 
 

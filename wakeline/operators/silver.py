@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.amounts import numeric_amount
 from wakeline.functions.json_values import field_text
 from wakeline.functions.times import instant, utc_day
-from wakeline.operators.parsing import computed_once, with_json
+from wakeline.operators.parsing import with_json
 from wakeline.operators.versions import ROW_KEY, latest, version
 from wakeline.schemas import ALL_TABLES_SILVER, ORDER_STATE, SILVER
 
@@ -70,7 +70,7 @@ def with_order_fields(orders: DataFrame) -> DataFrame:
         return orders
     parsed = orders if "payload" in orders.columns else with_json(orders, "payload", "payload_json")
     payload = F.col("payload")
-    return computed_once(parsed, "amount_text", field_text(payload, "amount")).withColumns(
+    return parsed.withColumn("amount_text", field_text(payload, "amount")).withColumns(
         {
             "region": field_text(payload, "region"),
             "status": field_text(payload, "status"),

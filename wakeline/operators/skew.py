@@ -80,16 +80,18 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column,
     Rows are salted by the ``spread_by`` column, and a group's values are repeated only for the salts
     that it really has. ``rows`` is read twice, and its ``keys`` must never be null.
     """
-    salts = min(shuffle_width(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), salts))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), _slice_count(rows)))
     groups = salted.groupBy(*keys).agg(*aggregates, F.collect_set("salt").alias("salt"))
     return salted.join(groups.withColumn("salt", F.explode("salt")), [*keys, "salt"]).drop("salt")
 
 
+def _slice_count(rows: DataFrame) -> int:
+    return min(shuffle_width(rows.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
+
+
 def _cuts_in_busy_keys(positions: DataFrame) -> list[dict]:
     """Evenly spaced positions, in ascending order, of the keys that are larger than one slice."""
-    slices = min(shuffle_width(positions.sparkSession) * SLICES_PER_TASK, MAX_SLICES)
-    fraction = min(1.0, slices * PROBES_PER_SLICE / max(positions.count(), 1))
+    fraction = min(1.0, _slice_count(positions) * PROBES_PER_SLICE / max(positions.count(), 1))
     cuts = sorted(positions.sample(fraction, seed=0).collect())[PROBES_PER_SLICE::PROBES_PER_SLICE]
     cuts_per_key = Counter(cut.key_hash for cut in cuts)
     return [cut.asDict() for cut in cuts if cuts_per_key[cut.key_hash] > 1]

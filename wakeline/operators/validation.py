@@ -5,7 +5,10 @@ A request sees the raw table as it was at its ``requested_at``, so past calls ca
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +19,10 @@ from wakeline.operators.freshness import MAX_LAG_MINUTES, lag_histogram, percent
 from wakeline.operators.parsing import computed_once, with_json
 from wakeline.operators.volume import BASELINE_DAYS, MAX_DEVIATION, MAX_TABLE_DEVIATION, deviates, deviation
 
+# The requests' times are broadcast, so that no busy hour of the raw table is shuffled to one task.
+# More requests than this are answered in several passes.
+REQUESTS_PER_PASS = 100_000
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -44,8 +51,11 @@ def run_checks(requests: DataFrame, raw: DataFrame, thresholds: Thresholds = Thr
     A request without a target date is ``rejected`` and has only nulls; it does not affect the others.
     """
     accepted = F.col("target_date").isNotNull()
-    asked = requests.where(accepted)
-    measured = requests.join(_volumes(asked, raw), "request_id", "left").join(_lags(asked, raw), "requested_at", "left")
+
+    def measure(some: DataFrame) -> DataFrame:
+        asked = some.where(accepted)
+        return some.join(_volumes(asked, raw), "request_id", "left").join(_lags(asked, raw), "requested_at", "left")
+
     duplicates = F.coalesce("duplicate_count", F.lit(0))
     findings = _count_findings() | {
         "duplicate_count": duplicates,
@@ -54,7 +64,7 @@ def run_checks(requests: DataFrame, raw: DataFrame, thresholds: Thresholds = Thr
         "duplicate_alert": duplicates > 0,
         "stale_alert": F.coalesce(F.col("p95_minutes") > thresholds.max_lag_minutes, F.lit(False)),
     }
-    return measured.select(
+    return _in_passes(requests, measure).select(
         "request_id",
         F.when(accepted, "ok").otherwise("rejected").alias("status"),
         "target_date",
@@ -67,11 +77,14 @@ def run_table_checks(requests: DataFrame, raw: DataFrame, thresholds: Thresholds
 
     A small table can fall silent without moving the day's total enough for ``run_checks`` to notice.
     """
-    asked = requests.where(F.col("target_date").isNotNull())
     group = ["request_id", "target_date", "source_table"]
-    seen = _rows_seen(asked, _on_days(raw, _asked_days(asked), "event_date"), "source_table")
+
+    def measure(asked: DataFrame) -> DataFrame:
+        seen = _rows_seen(asked, _on_days(raw, _asked_days(asked), "event_date"), "source_table")
+        return seen.groupBy(*group).agg(*_count_measures(F.col("rows")))
+
+    measured = _in_passes(requests.where(F.col("target_date").isNotNull()), measure)
     alert = deviates(*_count_and_baseline(), thresholds.max_table_deviation)
-    measured = seen.groupBy(*group).agg(*_count_measures(F.col("rows")))
     return measured.withColumns(_count_findings() | {"alert": alert}).select(*group, "n", "avg_n", "deviation", "alert")
 
 
@@ -93,6 +106,15 @@ def to_table_alerts(results: DataFrame, thresholds: Thresholds = Thresholds()) -
     return results.where("alert").select("request_id", F.inline(F.array(alert)))
 
 
+def _in_passes(requests: DataFrame, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Measure all requests, about ``REQUESTS_PER_PASS`` at a time."""
+    passes = math.ceil(requests.count() / REQUESTS_PER_PASS)
+    if passes <= 1:
+        return measure(requests)
+    turn = F.pmod(F.xxhash64("request_id"), passes)
+    return reduce(DataFrame.union, (measure(requests.where(turn == number)) for number in range(passes)))
+
+
 def _alert(kind: str, observed: str, threshold: float, *details: Column | str) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"),
@@ -181,7 +203,7 @@ def _with_first_seen(rows: DataFrame, requests: DataFrame) -> DataFrame:
     )
     arrival, hour = F.col("ingested_at"), floor_time("ingested_at", HOUR)
     within = (F.col("after").isNull() | (arrival > F.col("after"))) & (arrival <= F.col("until"))
-    matched = rows.join(spans, (hour == F.col("span_hour")) & within, "left")
+    matched = rows.join(F.broadcast(spans), (hour == F.col("span_hour")) & within, "left")
     return matched.withColumn("first_seen", F.coalesce("until", shifted(hour, HOUR)))
 
 
@@ -194,7 +216,7 @@ def _lags(requests: DataFrame, raw: DataFrame) -> DataFrame:
     recent = (
         raw.where(arrival >= requests.agg(F.min(since)).scalar())
         .withColumn("hour", floor_time(arrival, HOUR))
-        .join(requests.select(now).distinct().withColumn("hour", hours), "hour")
+        .join(F.broadcast(requests.select(now).distinct().withColumn("hour", hours)), "hour")
         .where(arrival.between(since, now))
     )
     p95 = percentiles(lag_histogram(recent, now), ["requested_at"], [95])

@@ -1,4 +1,4 @@
-"""Choosing among the versions of a row: last write wins, first arrival stays, or only new ids.
+"""Choosing among the versions of a row: last write wins, or first arrival stays.
 
 Everything here is a plain aggregate. Each task reduces a key to one row before the shuffle, so a
 key that holds much of the table costs no more than any other, and the same code runs on a stream.
@@ -74,20 +74,6 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     return _pick(events, ["event_id"], F.min(F.struct("ingested_at", *others)))
 
 
-def known_ids(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct event ids of ``candidates`` that also occur in ``stored``.
-
-    If Spark finds the candidates small enough to broadcast, it filters the stored ids during the
-    scan. Otherwise they are made distinct first, so that a much-repeated id swamps no task.
-    """
-    return stored.select("event_id").distinct().join(candidates.select("event_id"), "event_id", "left_semi")
-
-
-def with_new_ids(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates, one per event id, whose id occurs nowhere in ``stored``."""
-    return candidates.join(known_ids(candidates, stored), "event_id", "left_anti")
-
-
 def _pick(events: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
     grouped = events.groupBy(*keys).agg(choice.alias("chosen"), F.count("*").alias("copies"))
     return grouped.select(*keys, "chosen.*", "copies")

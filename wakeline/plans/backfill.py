@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import floor_time
 from wakeline.operators.envelopes import decode, is_valid, rejects, to_raw, valid_envelopes
 from wakeline.operators.ingest_audits import counter_totals
-from wakeline.operators.versions import INGEST_KEY, latest, with_event_date, with_new_ids
+from wakeline.operators.lookups import with_new_ids
+from wakeline.operators.versions import INGEST_KEY, latest, with_event_date
 from wakeline.schemas import RAW
 from wakeline.session import cached, run_together
 from wakeline.sources.exports import read_exports

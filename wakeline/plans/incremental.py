@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.operators.gold import orders_daily
+from wakeline.operators.lookups import KeySieve
 from wakeline.operators.silver import live_orders, order_state
 from wakeline.operators.versions import ROW_KEY, distinct_days, version
 from wakeline.schemas import GOLD, ORDER_STATE
 from wakeline.session import cached
-from wakeline.sources.tables import Table
+from wakeline.sources.tables import Manifest, Table
 
 _STATE_VERSION = "order-state-version"
 
@@ -35,18 +36,11 @@ class OrdersMart:
     def merge(self, events: DataFrame) -> None:
         """Insert, update and delete orders. A change older than the stored one has no effect."""
         start = self.state.manifest()
-        if not start.partitions:
+        if start.partitions:
+            with cached(order_state(events)) as incoming:
+                self._merge_into(start, incoming)
+        else:
             self.state.replace(order_state(events), based_on=start)
-            return
-        with cached(order_state(events)) as incoming:
-            # Counting fills the cache and tells Spark its size. If the keys are few it then
-            # broadcasts them, and the stored rows are filtered during the scan and not shuffled.
-            if incoming.count() == 0:
-                return
-            with cached(_contenders(incoming, self.state.read(at=start))) as contenders:
-                if days := distinct_days(contenders, "effective_date", "stored_date"):
-                    merged = order_state(contenders.drop("stored_date").unionByName(self.state.read(days, start)))
-                    self.state.replace(merged, days, based_on=start)
 
     def refresh_gold(self, run_time: datetime | None = None) -> set[str]:
         """Recompute the days on which the state changed since gold last saw it, and return them."""
@@ -56,6 +50,17 @@ class OrdersMart:
             self.gold.replace(rows, days, based_on=gold, progress={_STATE_VERSION: state.version})
         return days
 
+    def _merge_into(self, start: Manifest, incoming: DataFrame) -> None:
+        """Rewrite the days that orders enter or leave. Rows of other orders skip the shuffle by key."""
+        sieve = KeySieve(incoming, "business_key")
+        if not sieve.size:
+            return
+        with cached(_contenders(incoming, sieve.possible_matches(self.state.read(at=start)))) as contenders:
+            if days := distinct_days(contenders, "effective_date", "stored_date"):
+                stored = self.state.read(days, start)
+                settled = order_state(contenders.drop("stored_date").unionByName(sieve.possible_matches(stored)))
+                self.state.replace(settled.unionByName(sieve.others(stored)), days, based_on=start)
+
 
 def _contenders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming rows that may beat their order's stored row, with that row's day as ``stored_date``.
@@ -63,7 +68,7 @@ def _contenders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     No stored payload is read for this. If two rows differ only in payload, the merge decides.
     """
     rank = version(through="operation", without=ROW_KEY)
-    rivals = stored.join(incoming.select("business_key"), "business_key", "left_semi").select(
+    rivals = stored.select(
         "business_key",
         rank.alias("stored_rank"),
         F.col("payload_hash").alias("stored_hash"),

@@ -15,9 +15,10 @@ from wakeline.functions.times import MICROSECOND, instant
 from wakeline.operators.assertions import CHECKS, violations
 from wakeline.operators.bronze import daily_drift, newer_than, to_bronze
 from wakeline.operators.gold import amount_rejects, orders_daily
+from wakeline.operators.lookups import stored_ids
 from wakeline.operators.order_history import validity_intervals
 from wakeline.operators.silver import current_orders, current_rows, with_order_fields
-from wakeline.operators.versions import distinct_days, first_arrivals, with_event_date, with_new_ids
+from wakeline.operators.versions import distinct_days, first_arrivals, with_event_date
 from wakeline.session import cached, materialize
 from wakeline.sources.records import append_records, read_records
 from wakeline.sources.tables import Table
@@ -105,8 +106,8 @@ class Warehouse:
             elif mark is not None:
                 raw = newer_than(raw, mark - lookback // MICROSECOND)
         if lookback is not None:
-            raw = with_event_date(first_arrivals(raw))
-            raw = raw if from_scratch else with_new_ids(raw, self.bronze.read())
+            firsts = with_event_date(first_arrivals(raw))
+            raw = firsts if from_scratch else firsts.join(stored_ids(self.bronze.read(), raw), "event_id", "left_anti")
         write = self.bronze.replace if from_scratch else self.bronze.append
         write(self._bronze_rows(raw, run_time), arranged=True)
 

@@ -14,17 +14,16 @@ from wakeline.sources.folders import Folder
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
-def append_records(records: DataFrame, path: str) -> None:
-    """Add one JSON object per row to the folder."""
-    records.write.options(**JSON_OPTIONS).mode("append").json(path)
-
-
-def append_records_once(records: DataFrame, path: str, load: str) -> None:
-    """Add the records of a named load all at once, unless an earlier attempt at that load already has."""
-    folder, staged = Folder(records.sparkSession, path), f"_staged-{uuid.uuid4().hex}"
-    if not folder.exists(f"load={load}"):
-        append_records(records, f"{folder.path}/{staged}")
-        folder.rename(staged, f"load={load}")
+def append_records(records: DataFrame, path: str, load: str | None = None) -> None:
+    """Add one JSON object per row, all at once and in a subfolder of their own, so that jobs can share a folder.
+
+    A write that may be repeated names its ``load``, and is skipped if an earlier attempt succeeded.
+    """
+    folder, attempt = Folder(records.sparkSession, path), uuid.uuid4()
+    staged, published = f"_staged-{attempt}", f"load={load or attempt}"
+    if not folder.exists(published):
+        records.write.options(**JSON_OPTIONS).json(f"{folder.path}/{staged}")
+        folder.rename(staged, published)
 
 
 def read_records(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

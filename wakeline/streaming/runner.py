@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.functions.times import interval
 from wakeline.session import is_local, preferring
-from wakeline.sources.records import JSON_OPTIONS, append_records_once
+from wakeline.sources.records import JSON_OPTIONS, append_records
 from wakeline.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ class MicroBatch:
 
     def append_records(self, records: DataFrame, path: str) -> None:
         """Append JSON records made from this batch."""
-        append_records_once(records, path, f"{self.query_id}-{self.number}")
+        append_records(records, path, f"{self.query_id}-{self.number}")
 
 
 class StreamingJob:
