@@ -12,12 +12,17 @@ from decimal import Decimal
 
 from tests.support import ABSENT, at, envelope, event, message
 
-KEYS = ["O-hot"] * 12 + [f"O-{n}" for n in range(20)] + ["o-1", "C-1", "C-2", "鍵", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+KEYS = ["O-hot"] * 12 + [f"O-{n}" for n in range(20)]
+KEYS += ["o-1", "C-1", "C-2", "鍵", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
 TABLES = ["orders"] * 8 + ["customers"] * 3 + ["shipments", "Orders", "orders ", "", "a/b=c%"]
 OPERATIONS = ["insert", "update", "update", "update", "delete"]
 REGIONS = ["north", "north", "south", "North", "north ", "", None, 7, 1.5, True, {"code": "n"}, ["n"], ABSENT]
-AMOUNTS = [10, 12.5, 12.0, -3, "7.25", " 1e2 ", "0.0000000005", ".5", "n/a", "", "1.204,50", "1e40", True, None, [1], ABSENT]
-BROKEN_PAYLOADS = ["", "[]", "null", "7", '{"amount": 1', '{"amount": 1} x', '{"amount": 1,}', '{"amount": 1}{"amount": 2}']
+AMOUNTS = [
+    10, 12.5, 12.0, -3, "7.25", " 1e2 ", "0.0000000005", ".5", "n/a", "", "1.204,50", "1e40", True, None, [1], ABSENT
+]
+BROKEN_PAYLOADS = [
+    "", "[]", "null", "7", '{"amount": 1', '{"amount": 1} x', '{"amount": 1,}', '{"amount": 1}{"amount": 2}'
+]
 
 RAW_DAYS = ["03-02", "03-06", "03-08", "03-09", "03-11", "03-13", "03-16", "03-20", "03-21", "03-23", "03-28", "03-29"]
 STEPS = [timedelta(microseconds=n) for n in (-1, 0, 0, 0, 1)] + [timedelta(minutes=n) for n in (-60, 5, 10, 20, 30, 31)]
@@ -106,7 +111,9 @@ def awkward_tables() -> dict[str, list[dict]]:
             partition_date=time.date() + timedelta(days=pick([0, 0, -1, 1])),
         )
         twins = [row, row | {"ingested_at": time + pick(LAGS)}, row | {"payload_json": payload_text()}]
-        raw += [row, *pick([[], [], [pick(twins)], [row | {"payload_before_json": None}, row | {"operation": "delete"}]])]
+        raw += [
+            row, *pick([[], [], [pick(twins)], [row | {"payload_before_json": None}, row | {"operation": "delete"}]])
+        ]
 
     bus = [message(0, "04-02 12:00", b"\xff\xfe{}"), message(1, "04-02 12:00", b'{"a": "\xf0\x9f\x98"}')]
     for number in range(2, 260):
@@ -117,7 +124,9 @@ def awkward_tables() -> dict[str, list[dict]]:
     exported += [
         envelope(
             event_timestamp=row["event_timestamp"].isoformat(),
-            payload=json.loads(pick([row["payload_json"]] * 3 + ["{}"]) if row["payload_json"] not in BROKEN_PAYLOADS else "{}"),
+            payload=json.loads(
+                pick([row["payload_json"]] * 3 + ["{}"]) if row["payload_json"] not in BROKEN_PAYLOADS else "{}"
+            ),
             **{name: row[name] for name in ("event_id", "source_table", "business_key", "operation")},
         )
         for row in raw
@@ -130,10 +139,14 @@ def awkward_tables() -> dict[str, list[dict]]:
         error = pick([None, "", "gave up after 5 tries", "gave up after 12 tries", "bad field\n got 7", "\nlate"])
         failed_at = at(pick(["03-02", "03-03"]) + " 00:00") + pick(STEPS)
         text = pick([body(failed_at)] * 3 + [envelope(event_id="never loaded")])
-        letters += [{"letter_id": number, "failed_at": failed_at, "raw_text": text, "error_text": error}] * pick([1, 1, 2])
+        letter = {"letter_id": number, "failed_at": failed_at, "raw_text": text, "error_text": error}
+        letters += [letter] * pick([1, 1, 2])
 
-    named_days = ['"2026-03-09"', '"2026-03-21"', '"2026-02-30"', '"0000-01-01"', '"2026-03-09\\n"', '"2026-3-9"', "null", "9"]
-    request_bodies = [None, "", "{}", "[]", '{"target_date": "2026-03-09"} x'] + [f'{{"target_date": {day}}}' for day in named_days]
+    named_days = [
+        '"2026-03-09"', '"2026-03-21"', '"2026-02-30"', '"0000-01-01"', '"2026-03-09\\n"', '"2026-3-9"', "null", "9"
+    ]
+    request_bodies = [None, "", "{}", "[]", '{"target_date": "2026-03-09"} x']
+    request_bodies += [f'{{"target_date": {day}}}' for day in named_days]
     return {
         "raw_events": raw,
         "bus_messages": bus,

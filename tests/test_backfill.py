@@ -34,7 +34,9 @@ def load(spark, tmp_path, raw_table):
     (tmp_path / "unrelated.txt").write_text("never read")
 
     def run(job, *arguments, **options):
-        result = job(spark, f"{tmp_path}/*.jsonl*", raw_table.path, f"{tmp_path}/errors", *arguments, run_time=NOW, **options)
+        result = job(
+            spark, f"{tmp_path}/*.jsonl*", raw_table.path, f"{tmp_path}/errors", *arguments, run_time=NOW, **options
+        )
         return "".join(event_id for (event_id,) in tuples(raw_table.read(), "event_id")), result
 
     return run
@@ -50,7 +52,9 @@ def test_backfill_keeps_last_writes_counts_and_sets_bad_lines_aside(load, tmp_pa
         "events_dedup_dropped": 2,
         "events_invalid_timestamp": 0,
     }
-    records = [json.loads(line) for file in (tmp_path / "errors").glob("*/part-*") for line in file.read_bytes().splitlines()]
+    records = [
+        json.loads(line) for file in (tmp_path / "errors").glob("*/part-*") for line in file.read_bytes().splitlines()
+    ]
     assert sorted(records, key=lambda record: record["raw_text"]) == [
         {"raw_text": text, "reason": reason, "failed_at": "2026-04-06T00:00:00.000000Z"}
         for text, reason in [("", "json"), (LINES[-1], "json"), ("\N{REPLACEMENT CHARACTER}", "utf8")]
@@ -62,7 +66,9 @@ def test_backfill_appends_to_an_existing_table(spark, load, raw_table):
     assert load(backfill)[0] == "cdz"
 
 
-@pytest.mark.parametrize("options", [{"keys": ROW_KEY}, {"window": timedelta(minutes=10)}], ids=["per table", "windows"])
+@pytest.mark.parametrize(
+    "options", [{"keys": ROW_KEY}, {"window": timedelta(minutes=10)}], ids=["per table", "windows"]
+)
 def test_backfill_can_resolve_more_finely(load, options):
     stored, counters = load(backfill, **options)
     assert (stored, counters["events_dedup_kept"]) == ("bcd", 3)

@@ -1,18 +1,18 @@
 """Validation, reconciliation, estimates, the learned baseline and dead-letter clusters."""
 
 import json
-from datetime import date, timedelta
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import ABSENT, at, dicts, envelope, event, events_frame, frame, tuples
 from wakeline.functions.times import instant
-from wakeline.operators.dead_letters import fault_clusters, fault_patterns
+from wakeline.operators.fault_clusters import fault_clusters, fault_patterns
 from wakeline.operators.forecast import hourly_forecast
 from wakeline.operators.validation import Thresholds
 from wakeline.operators.volume import changed_key_counts, daily_count_check, hot_keys
-from wakeline.plans.checks import reconcile, validate
+from wakeline.plans.checks import reconcile, single_request, validate, validate_tables
 from wakeline.queries.quality import FORECAST_START
 from wakeline.schemas import DEAD_LETTER, VALIDATION_ALERT
 from wakeline.sources.datasets import Dataset
@@ -53,10 +53,30 @@ def test_validation_defaults_to_yesterday_and_runs_every_check(spark, tmp_path,
     assert read_records(spark, alerts, VALIDATION_ALERT).count() == 3
 
 
+def test_a_small_table_that_falls_silent_alerts_though_the_total_does_not(spark, tmp_path):
+    raw = events_frame(spark, [*rows_per_day({2: 10, 3: 14}), event("coupon", "03-02 10:00", source_table="coupons")])
+    alerts, now = str(tmp_path), at("03-04 08:00")
+    validate(raw, alerts, now=now)
+    results = validate_tables(single_request(spark, now=now), raw, alerts)
+    assert tuples(results, "source_table", "deviation", "alert") == [("coupons", 1, True), ("orders", 0.4, False)]
+    ((text,),) = tuples(read_records(spark, alerts, VALIDATION_ALERT), "message")
+    assert json.loads(text) == {
+        "kind": "table_count_deviation",
+        "source_table": "coupons",
+        "date": "2026-03-03",
+        "n": 0,
+        "avg_n": 1,
+        "deviation_pct": 1,
+        "threshold": 0.4,
+    }
+
+
 def test_reconciliation_alerts_on_equal_counts_of_different_changes(spark, tmp_path):
     lines = [envelope(event_id="a"), envelope(event_id="a"), envelope(event_id="b", source_table="shipments")]
     raw = [event(event_id="a", operation="insert"), event(event_id="c", source_table="shipments", operation="insert")]
-    totals = reconcile(frame(spark, [{"body": line} for line in lines], {"body": "string"}), events_frame(spark, raw), str(tmp_path))
+    totals = reconcile(
+        frame(spark, [{"body": line} for line in lines], {"body": "string"}), events_frame(spark, raw), str(tmp_path)
+    )
     assert tuples(totals, "source_table", "source_count", "target_count", "matched") == [
         ("orders", 1, 1, True),
         ("shipments", 1, 1, False),
@@ -115,10 +135,26 @@ def test_each_planted_fault_becomes_one_cluster(spark):
         lambda n: (envelope(event_id=f"e{n}"), f"gave up after {n} deliveries"),
     ]
     letters = [
-        dict(zip(DEAD_LETTER, (100 * kind + n, at("03-02 10:00"), *fault(n)))) for kind, fault in enumerate(faults) for n in range(12)
+        dict(zip(DEAD_LETTER, (100 * kind + n, at("03-02 10:00"), *fault(n))))
+        for kind, fault in enumerate(faults)
+        for n in range(12)
     ]
     clusters = fault_clusters(fault_patterns(frame(spark, letters + letters[:5], DEAD_LETTER)))
     found = tuples(clusters, "example_letter_id", "letter_count", "message_shape", "error_template")
     assert [row[:2] for row in found] == [(100 * kind, 12) for kind in range(len(faults))]
     assert found[2][2] == "event_timestamp is string #/#/#"
     assert found[6][2:] == ("valid envelope", "sink <*> busy for # s")
+
+
+def test_letters_without_an_error_join_their_shapes_cluster_only_if_it_is_clear(spark):
+    # The faulty messages and their error texts are made up for the test.
+    texts = [(envelope(event_id=7), "wrong type"), (envelope(event_id=8, operation="also wrong"), None)]
+    texts += [(envelope(), error) for error in ("timeout", "sink is busy", None)]
+    letters = [dict(zip(DEAD_LETTER, (number, at("03-02 10:00"), *text))) for number, text in enumerate(texts)]
+    clusters = fault_clusters(fault_patterns(frame(spark, letters, DEAD_LETTER)))
+    assert tuples(clusters, "example_letter_id", "letter_count", "error_template") == [
+        (0, 2, "wrong type"),
+        (2, 1, "timeout"),
+        (3, 1, "sink is busy"),
+        (4, 1, ""),
+    ]

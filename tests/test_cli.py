@@ -1,21 +1,33 @@
 """The commands, run one after another on one set of folders as an operator would."""
 
+import json
+import shlex
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, at, envelope, message, tuples
+from tests.support import arrow_table, at, envelope, event, events_frame, message, tuples
 from wakeline.cli import main
 from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import BUS_MESSAGE, DEAD_LETTER, VALIDATION_ALERT
 from wakeline.sources.records import read_records
+from wakeline.sources.tables import Table
+from wakeline.streaming.deduplication import FIRST_SENDS, LATE_EVENT
 from wakeline.streaming.monitors import TRAFFIC
 
 
-def test_from_exports_and_bus_to_gold(spark, tmp_path, raw_table):
-    def run(command):
-        assert main([word.replace("~", str(tmp_path)) for word in command.split()]) == 0
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a command in which ~ stands for the test's folder."""
+
+    def run_command(command):
+        assert main([word.replace("~", str(tmp_path)) for word in shlex.split(command)]) == 0
+
+    return run_command
 
+
+def test_from_exports_and_bus_to_gold(spark, tmp_path, raw_table, run):
     def order(name, amount):
         payload = {"region": "north", "amount": amount}
         return envelope(event_id=name, business_key=name, ingested_at="2026-03-02T10:01Z", payload=payload)
@@ -23,7 +35,9 @@ def test_from_exports_and_bus_to_gold(spark, tmp_path, raw_table):
     (tmp_path / "bus").mkdir()
     for name, amount in {"first": 1, "missed": 10, "watched": 100}.items():
         (tmp_path / f"{name}.jsonl").write_text(order(name, amount))
-    pq.write_table(arrow_table([message(1, "03-02 10:01", order("sent", 1000))], BUS_MESSAGE), tmp_path / "bus/0.parquet")
+    pq.write_table(
+        arrow_table([message(1, "03-02 10:01", order("sent", 1000))], BUS_MESSAGE), tmp_path / "bus/0.parquet"
+    )
     letter = {"letter_id": 1, "failed_at": at("03-02 10:01"), "raw_text": order("failed", 10000)}
     pq.write_table(arrow_table([letter], DEAD_LETTER), tmp_path / "letters.parquet")
 
@@ -49,6 +63,40 @@ def test_from_exports_and_bus_to_gold(spark, tmp_path, raw_table):
     assert tuples(read_records(spark, f"{tmp_path}/mismatches", {"target_count": "bigint"})) == [(5,)]
 
 
+def test_a_corrected_error_record_is_replayed_and_reaches_the_models(spark, tmp_path, raw_table, run, capsys):
+    raw_table.append(events_frame(spark, [event("newer", "03-02 11:00")]))
+    run("models --raw ~/raw --warehouse ~/built")
+    corrected = envelope(business_key="late", ingested_at="2026-03-02T12:00Z")
+    (tmp_path / "corrected.json").write_text(json.dumps({"raw_text": corrected, "reason": "json"}))
+    run("replay --input ~/corrected.json --format json --raw ~/raw --errors ~/still-invalid")
+    run("catch-up --raw ~/raw --warehouse ~/built")
+    run("history --warehouse ~/built")
+    run("sql --raw ~/raw --warehouse ~/built --output ~/keys 'SELECT business_key FROM bronze_events'")
+    run("report duplicates --raw ~/raw --output ~/report --days 2026-03-02")
+    run("validate --raw ~/raw --alerts ~/alerts --target-date 2026-03-03 --by-table --max-deviation 1")
+    run("unused --raw ~/raw --warehouse ~/built")
+
+    warehouse = Warehouse(spark, f"{tmp_path}/built")
+    for rows in (spark.read.parquet(f"{tmp_path}/keys"), warehouse.order_history.read(), warehouse.all_tables.read()):
+        assert tuples(rows, "business_key") == [("late",), ("newer",)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/report"), "row_count", "alert") == [(2, False)]
+    assert tuples(read_records(spark, f"{tmp_path}/alerts", VALIDATION_ALERT), "kind") == [("table_count_deviation",)]
+    assert capsys.readouterr().out.split() == warehouse.bronze.folders(at=warehouse.bronze.manifest(1))
+
+
+def test_the_other_jobs_on_the_bus(spark, tmp_path, run):
+    (tmp_path / "bus").mkdir()
+    sends = [message(1, "03-02 10:09"), message(2, "03-02 10:11")]
+    pq.write_table(arrow_table(sends, BUS_MESSAGE), tmp_path / "bus/0.parquet")
+    run("tick --clock ~/clock --through 2026-03-02T11:00")
+    run("drop-resends --messages ~/bus --clock ~/clock --output ~/firsts --checkpoint ~/resends")
+    run("event-windows --messages ~/bus --clock ~/clock --output ~/winners --late ~/late --checkpoint ~/windows")
+    run("upsert --messages ~/bus --warehouse ~/live --errors ~/dead-letters --checkpoint ~/upsert")
+    assert tuples(Table(spark, f"{tmp_path}/firsts", FIRST_SENDS).read(), "message_id", "copies") == [(1, 2)]
+    assert tuples(read_records(spark, f"{tmp_path}/late", LATE_EVENT), "message_id") == [(2,)]
+    assert tuples(OrdersMart(spark, f"{tmp_path}/live").current_orders(), "business_key") == [("O-1",)]
+
+
 @pytest.mark.parametrize("arguments", ["", "backfill --raw r", "backfill --input i --raw r --errors e --window 0"])
 def test_bad_arguments_start_nothing(arguments):
     with pytest.raises(SystemExit, match="2"):

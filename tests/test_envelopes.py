@@ -155,13 +155,16 @@ def test_payloads_take_one_spelling(spark, sent, stored):
 def test_randomly_damaged_envelopes_decode_as_plain_python_says(spark):
     chance, bodies = random.Random(3), []
     originals = [
-        with_literal("event_timestamp", time)[:-1] + f', "ingested_at": {time}, "schema_version": "2.0", "payload": {{"a": 1.5}}}}'
+        with_literal("event_timestamp", time)[:-1]
+        + f', "ingested_at": {time}, "schema_version": "2.0", "payload": {{"a": 1.5}}}}'
         for time in ACCEPTED_TIMES
     ]
     for _ in range(20_000):
         body = bytearray(chance.choice(originals).encode())
         place = chance.randrange(len(body) + 1)
-        body[place : place + chance.randrange(2)] = chance.choices(b'0123456789-+:.TZe_ "{}[],\n\xc3', k=chance.randrange(2))
+        body[place : place + chance.randrange(2)] = chance.choices(
+            b'0123456789-+:.TZe_ "{}[],\n\xc3', k=chance.randrange(2)
+        )
         bodies.append(bytes(body))
     for body, row in zip(bodies, decoded(spark, bodies), strict=True):
         assert row["reason"] == brute_force.reason(body), body

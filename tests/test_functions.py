@@ -23,7 +23,9 @@ def evaluate(spark, columns, inputs, expression, prepare=lambda rows: rows):
 
 def of_json(spark, texts, function):
     inputs = [[text] for text in texts]
-    return evaluate(spark, {"text": "string"}, inputs, function(F.col("value")), lambda rows: with_json(rows, "value", "text"))
+    return evaluate(
+        spark, {"text": "string"}, inputs, function(F.col("value")), lambda rows: with_json(rows, "value", "text")
+    )
 
 
 def test_field_text(spark):
@@ -86,8 +88,26 @@ def test_numeric_amount(spark):
         "0" * 60 + "7": "7",
         LARGEST: LARGEST,
     }
-    refused = ["", ".", "n/a", "NaN", "Infinity", "true", "1,5", "\t1", "1\n", "1d", "0x1", "1e29", "1e999999999", LARGEST + "5", None]
-    results = evaluate(spark, {"text": "string"}, [[text] for text in [*amounts, *refused]], numeric_amount(F.col("text")))
+    refused = [
+        "",
+        ".",
+        "n/a",
+        "NaN",
+        "Infinity",
+        "true",
+        "1,5",
+        "\t1",
+        "1\n",
+        "1d",
+        "0x1",
+        "1e29",
+        "1e999999999",
+        LARGEST + "5",
+        None,
+    ]
+    results = evaluate(
+        spark, {"text": "string"}, [[text] for text in [*amounts, *refused]], numeric_amount(F.col("text"))
+    )
     assert results == [*map(Decimal, amounts.values()), *[None] * len(refused)]
 
 

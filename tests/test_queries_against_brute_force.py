@@ -64,13 +64,16 @@ def test_stream_freshness_monitor_stays_within_one_percent_of_rank(spark, data_d
     for row in brute_force.valid_rows(read_table(data_dir, "bus_messages"), "body"):
         start = row["publish_time"] - (row["publish_time"] - brute_force.EPOCH) % step
         for steps in range(1, 7):
-            lags[start + steps * step].append(int((row["publish_time"] - row["event_timestamp"]) / timedelta(minutes=1)))
+            lags[start + steps * step].append(
+                int((row["publish_time"] - row["event_timestamp"]) / timedelta(minutes=1))
+            )
     windows = dicts(streams.stream_freshness_monitor(spark, data_dir))
     assert sorted(row["window_end"] for row in windows) == sorted(lags)
     for row in windows:
         ordered = sorted(lags[row["window_end"]])
         assert row["row_count"] == len(ordered)
-        assert row["p95_minutes"] in ordered[math.ceil(94 * len(ordered) / 100) - 1 : math.ceil(96 * len(ordered) / 100)]
+        lowest, highest = (math.ceil(percent * len(ordered) / 100) for percent in (94, 96))
+        assert row["p95_minutes"] in ordered[lowest - 1 : highest]
         assert row["stale"] == (row["p95_minutes"] > 30)
 
 
@@ -108,8 +111,8 @@ def test_reconcile_event_diff_names_every_difference(spark, data_dir):
 
 
 def test_before_image_breaks(spark, data_dir):
-    expected = []
-    for rows in grouped(read_table(data_dir, "raw_events"), lambda row: (row["source_table"], row["business_key"])).values():
+    raw, expected = read_table(data_dir, "raw_events"), []
+    for rows in grouped(raw, lambda row: (row["source_table"], row["business_key"])).values():
         rows.sort(key=lambda row: [(row[name] is not None, row[name]) for name in VERSION_ORDER])
         events = {(row["event_timestamp"], row["event_id"]): row for row in rows}
         for previous, row in pairwise(events.values()):
@@ -173,7 +176,9 @@ def test_validation_alerts_carry_the_failed_checks(spark, data_dir):
     assert sorted((alert["request_id"], alert["kind"]) for alert in alerts) == sorted(expected)
     for alert in alerts:
         day, observed, threshold, details = expected[alert["request_id"], alert["kind"]]
-        assert (alert["target_date"], alert["observed"], alert["threshold"]) == (day, pytest.approx(observed), threshold)
+        assert (alert["target_date"], alert["observed"], alert["threshold"]) == (
+            day, pytest.approx(observed), threshold
+        )
         assert json.loads(alert["message"]) == pytest.approx({"kind": alert["kind"]} | details)
 
 
@@ -193,7 +198,9 @@ def test_hot_keys_approx_finds_every_key_above_one_percent(spark, data_dir):
     raw = read_table(data_dir, "raw_events")
     tables = Counter(row["source_table"] for row in raw)
     keys = Counter((row["source_table"], row["business_key"]) for row in raw)
-    reported = {(row["source_table"], row["business_key"]): row for row in dicts(quality.hot_keys_approx(spark, data_dir))}
+    reported = {
+        (row["source_table"], row["business_key"]): row for row in dicts(quality.hot_keys_approx(spark, data_dir))
+    }
     assert {key for key, rows in keys.items() if rows * 100 >= tables[key[0]]} <= set(reported)
     for key, row in reported.items():
         assert row["table_rows"] == tables[key[0]]
@@ -202,7 +209,9 @@ def test_hot_keys_approx_finds_every_key_above_one_percent(spark, data_dir):
 
 def test_volume_baseline_learned_counts_every_hour(spark, data_dir):
     start, hour = quality.FORECAST_START, timedelta(hours=1)
-    counts = Counter((row["source_table"], (row["event_timestamp"] - start) // hour) for row in read_table(data_dir, "raw_events"))
+    counts = Counter(
+        (row["source_table"], (row["event_timestamp"] - start) // hour) for row in read_table(data_dir, "raw_events")
+    )
     trained = {table for table, number in counts if number < 0}
     rows = dicts(quality.volume_baseline_learned(spark, data_dir))
     assert sorted((row["source_table"], row["hour_start"]) for row in rows) == sorted(
@@ -211,7 +220,9 @@ def test_volume_baseline_learned_counts_every_hour(spark, data_dir):
     for row in rows:
         table, number, expected = row["source_table"], (row["hour_start"] - start) // hour, row["expected"]
         assert row["actual"] == counts[table, number]
-        assert row["hour_mean"] == pytest.approx(sum(counts[table, number % 24 - 24 * back] for back in range(1, 15)) / 14)
+        assert row["hour_mean"] == pytest.approx(
+            sum(counts[table, number % 24 - 24 * back] for back in range(1, 15)) / 14
+        )
         assert 0 <= expected < math.inf
         assert row["alert"] == (expected > 0 and abs(row["actual"] - expected) / expected > 0.4)
 

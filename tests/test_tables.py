@@ -38,7 +38,9 @@ def test_rows_are_partitioned_by_utc_day_and_clustered(spark, raw_table):
     stored = pq.ParquetFile(file).read()
     assert file.parent.name == "event_date=2026-03-02"
     assert stored.column_names == list(RAW_EVENT)
-    assert [row["source_table"] + row["business_key"] for row in stored.to_pylist()] == ["sa", "sb", "sc", "ta", "tb", "tc"]
+    assert [row["source_table"] + row["business_key"] for row in stored.to_pylist()] == [
+        "sa", "sb", "sc", "ta", "tb", "tc"
+    ]
 
 
 def test_days_at_the_ends_of_the_calendar_survive(spark, raw_table):
@@ -61,6 +63,7 @@ def test_replacing_days_empties_those_without_rows_and_keeps_old_readers_whole(s
     raw_table.replace(events_frame(spark, [event("new", "03-02 11:00")]), [MONDAY, TUESDAY])
     assert keys(raw_table.read()) == ["c", "new"]
     assert keys(earlier) == ["a", "b", "c"]
+    assert raw_table.replaced_folders() == raw_table.folders([MONDAY, TUESDAY], raw_table.manifest(1))
 
 
 def test_rows_outside_the_replaced_days_are_refused(spark, raw_table):
@@ -73,7 +76,9 @@ def test_a_failed_write_changes_nothing(spark, raw_table):
     rows = events_frame(spark, [event("a"), event("b", "03-03 10:00")])
     raw_table.append(rows)
     with pytest.raises(Exception, match="task lost"):
-        raw_table.replace(rows.withColumn("event_id", F.when(F.col("business_key") == "b", F.raise_error("task lost")).otherwise("x")))
+        raw_table.replace(
+            rows.withColumn("event_id", F.when(F.col("business_key") == "b", F.raise_error("task lost")).otherwise("x"))
+        )
     assert tuples(raw_table.read()) == tuples(rows)
 
 
@@ -126,7 +131,11 @@ def test_a_large_partition_is_compacted_into_even_key_ranges(fragmented):
     rows = tuples(fragmented.read())
     compact(fragmented, file_bytes=1)
     assert tuples(fragmented.read()) == rows
-    files = [pq.ParquetFile(file).read()["business_key"].to_pylist() for file in data_files(fragmented) if str(MONDAY) in str(file)]
+    files = [
+        pq.ParquetFile(file).read()["business_key"].to_pylist()
+        for file in data_files(fragmented)
+        if str(MONDAY) in str(file)
+    ]
     in_file_order = [key for file in files for key in file]
     assert len(files) == 4
     assert in_file_order == sorted(in_file_order)

@@ -5,6 +5,7 @@ import random
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import at, event, events_frame, tuples
@@ -47,7 +48,9 @@ def test_failed_assertions_are_stored_and_logged_but_stop_nothing(spark, warehou
     rows = [order("a", "03-02 10:00", 5)] * 2 + [order("b", "03-02 10:00", "n/a", region=None)]
     verdicts = warehouse.run(events_frame(spark, rows), run_time=NOW)
     assert len(verdicts) == 6
-    assert [(v.layer, v.assertion) for v in verdicts if not v.passed] == [("bronze", "unique_key"), ("gold", "not_null")]
+    assert [(v.layer, v.assertion) for v in verdicts if not v.passed] == [
+        ("bronze", "unique_key"), ("gold", "not_null")
+    ]
     assert sum(record.levelname == "ERROR" for record in caplog.records) == 2
     repeated, incomplete = tuples(warehouse.stored_violations(), "layer", "subject", "evidence", "row_count")
     assert repeated == ("bronze", "event_id", rows[0]["event_id"], 2)
@@ -89,6 +92,33 @@ def test_incremental_bronze_appends_once(spark, warehouse, lookback, loaded):
     assert warehouse.bronze.read().count() == len(rows)
 
 
+def test_bronze_files_are_clustered(spark, warehouse):
+    warehouse.load_bronze(events_frame(spark, [event(key, source_table=table) for key in "bca" for table in "ts"]))
+    (file,) = warehouse.bronze.read().inputFiles()
+    stored = pq.ParquetFile(file.removeprefix("file://")).read(["source_table", "business_key"]).to_pylist()
+    assert ["".join(row.values()) for row in stored] == ["sa", "sb", "sc", "ta", "tb", "tc"]
+
+
+def test_catching_up_reloads_exactly_the_days_that_drifted(spark, warehouse):
+    def rows(keys_by_day):
+        return events_frame(
+            spark, [event(key, f"03-0{day} 10:00") for day, keys in keys_by_day.items() for key in keys]
+        )
+
+    warehouse.load_bronze(rows({1: "a", 2: "ab", 3: "a", 4: "aab", 5: "a"}))
+    untouched = warehouse.bronze.folders([date(2026, 3, 1), date(2026, 3, 2)])
+    raw = rows({1: "ab", 2: "ba", 3: "aa", 4: "abb", 6: "a"})
+    drift = warehouse.catch_up_bronze(raw, since=date(2026, 3, 2))
+    assert [day.day for (day,) in tuples(drift.where("drifted"), "event_date")] == [3, 4, 5, 6]
+    assert warehouse.bronze.folders([date(2026, 3, 1), date(2026, 3, 2)]) == untouched
+
+    warehouse.catch_up_bronze(raw)
+    assert tuples(warehouse.bronze.read(), "event_id") == tuples(raw, "event_id")
+    settled = warehouse.bronze.manifest()
+    warehouse.catch_up_bronze(raw)
+    assert warehouse.bronze.manifest() == settled
+
+
 def test_each_source_table_can_be_read_alone(spark, warehouse):
     names = ["orders", "Orders", "orders ", "", "a/b"]
     warehouse.build_all_tables(events_frame(spark, [event(source_table=name) for name in names]))
@@ -114,7 +144,9 @@ def test_refresh_rewrites_only_touched_days_and_removes_empty_ones(spark, mart):
     change = events_frame(spark, [order("moves", "03-04 10:00", 7, "south")])
     mart.merge(change)
     assert mart.refresh_gold() == {"2026-03-02", "2026-03-04"}
-    assert tuples(mart.gold.read(), "order_date", "region") == [(date(2026, 3, 3), "north"), (date(2026, 3, 4), "south")]
+    assert tuples(mart.gold.read(), "order_date", "region") == [
+        (date(2026, 3, 3), "north"), (date(2026, 3, 4), "south")
+    ]
     assert mart.gold.folders([date(2026, 3, 3)]) == untouched
 
     settled = mart.state.manifest(), mart.gold.manifest()

@@ -26,6 +26,11 @@ def whole_number(text: Column) -> Column:
     return F.when(digits.rlike(WHOLE_NUMBER), F.substring_index(digits, ".", 1).try_cast("bigint"))
 
 
+def mask_numbers(text: Column) -> Column:
+    """``text`` with one # in place of each run of ASCII digits."""
+    return F.regexp_replace(text, "[0-9]+", "#")
+
+
 def digest(text: Column | str) -> Column:
     """SHA-256 of a text, to be shuffled and compared in its place."""
     return F.unhex(F.sha2(text, 256))

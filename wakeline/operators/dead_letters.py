@@ -1,27 +1,20 @@
-"""Making sense of stored dead letters, and deciding which of them to load after all."""
+"""Summarizing stored dead letters, and deciding which of them to load after all."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import json_type, variant_type
-from wakeline.functions.text import digest
+from wakeline.functions.text import digest, mask_numbers
 from wakeline.functions.times import utc_day
-from wakeline.operators.envelopes import failed_fields, inspect, is_valid, valid_envelopes
+from wakeline.operators.envelopes import is_valid, valid_envelopes
 from wakeline.operators.lookups import stored_ids
-from wakeline.operators.parsing import computed_once
 from wakeline.operators.skew import with_group_values
 
-WILDCARD = "<*>"
-
-# A word of an error text; a quoted value counts as one word.
-_WORD = r'"(?:[^"\\]++|\\.)*+"|\S++'
-
 
 def triage(letters: DataFrame) -> DataFrame:
     """Letters per day and error signature: the error's first line, with its numbers masked."""
-    signature = _mask_numbers(F.substring_index("error_text", "\n", 1))
+    signature = mask_numbers(F.substring_index("error_text", "\n", 1))
     once = letters.select("letter_id", "failed_at", signature.alias("signature"), digest("raw_text").alias("text"))
     return (
         once.distinct()
@@ -48,93 +41,3 @@ def replay_outcomes(decoded: DataFrame, raw: DataFrame) -> DataFrame:
     judged = with_group_values(claims, ["event_id"], *of_id, spread_by="letter_id").where(letter.isNotNull())
     invalid = decoded.where(~is_valid()).select(letter, F.lit("invalid").alias("outcome"), "reason")
     return invalid.unionByName(judged.select(*valid.columns, outcome.alias("outcome")), allowMissingColumns=True)
-
-
-def fault_patterns(letters: DataFrame) -> DataFrame:
-    """Letters counted by the ``shape`` of their message and the ``words`` of their error, numbers masked."""
-    described = inspect(letters.withColumnRenamed("raw_text", "body")).select(
-        "letter_id",
-        "failed_at",
-        _message_shape().alias("shape"),
-        F.regexp_extract_all(_mask_numbers(F.coalesce("error_text", F.lit(""))), F.lit(_WORD), 0).alias("words"),
-    )
-    return (
-        described.distinct()
-        .groupBy("shape", "words")
-        .agg(
-            F.count("*").alias("letter_count"),
-            F.min("failed_at").alias("first_failed_at"),
-            F.max("failed_at").alias("last_failed_at"),
-            F.min("letter_id").alias("example_letter_id"),
-        )
-    )
-
-
-def fault_clusters(patterns: DataFrame) -> DataFrame:
-    """Merge the ``fault_patterns`` that have one shape and errors that differ in a single word.
-
-    A pattern offers one template for each of its words, with that word left open, and joins the
-    template that most patterns offer. Similar patterns so meet by key and are never compared in pairs.
-    """
-    words, place = F.col("words"), F.col("place")
-    hashes = F.transform(words, lambda word, index: F.xxhash64(word, index))
-    whole = F.aggregate(hashes, F.xxhash64("shape", F.size(words)), lambda total, word: total.bitwiseXOR(word))
-    offers = (
-        computed_once(patterns.where(F.size(words) > 1), "whole", whole)
-        .select("example_letter_id", "whole", F.posexplode(hashes).alias("place", "word"))
-        .select("example_letter_id", "place", F.col("whole").bitwiseXOR(F.col("word")).alias("template"))
-    )
-    open_places = (
-        with_group_values(offers, ["template"], F.count("*").alias("support"), spread_by="example_letter_id")
-        .where(F.col("support") > 1)
-        .groupBy("example_letter_id")
-        .agg(F.max(F.struct("support", "place"))["place"].alias("place"))
-    )
-    template = F.array_join(F.transform(words, lambda word, index: F.when(index == place, WILDCARD).otherwise(word)), " ")
-    return (
-        patterns.join(open_places, "example_letter_id", "left")
-        .groupBy(F.col("shape").alias("message_shape"), template.alias("error_template"))
-        .agg(
-            F.sum("letter_count").alias("letter_count"),
-            F.count("*").alias("error_variants"),
-            F.min("first_failed_at").alias("first_failed_at"),
-            F.max("last_failed_at").alias("last_failed_at"),
-            F.min("example_letter_id").alias("example_letter_id"),
-        )
-        .select(F.xxhash64("message_shape", "error_template").alias("cluster_id"), "*")
-    )
-
-
-def _mask_numbers(text: Column) -> Column:
-    return F.regexp_replace(text, "[0-9]+", "#")
-
-
-def _outline(text: Column) -> Column:
-    """A value with its runs of digits and letters collapsed, so that 14/03/2026 becomes #/#/#."""
-    return F.regexp_replace(F.regexp_replace(_mask_numbers(text), r"\p{Lu}+", "A"), r"[\p{L}&&[^A]]+", "a")
-
-
-def _message_shape() -> Column:
-    """What is wrong with an inspected message, without anything that is particular to it."""
-    body = F.col("body")
-    unparsed = F.concat_ws(
-        " ",
-        F.lit("no JSON object:"),
-        F.when(body == "", "empty"),
-        F.when(body != "", F.concat(F.lit("starts "), _outline(F.regexp_extract(body, r"^\W*\w?", 0)))),
-        F.when(body.rlike(r"\}\s*\{"), "and holds several objects"),
-        F.when(body.rlike(r",\s*[\]}]"), "and has a trailing comma"),
-        F.when(body.startswith("{") & ~body.rlike(r"\}\s*\z"), "and is cut off"),
-    )
-
-    def description(failed: Column) -> Column:
-        kind = F.coalesce(json_type(variant_type(failed["sent"])), F.lit("absent"))
-        scalar = F.when(~kind.isin("object", "array"), failed["sent"].try_cast("string"))
-        return F.concat_ws(" ", failed["name"], F.lit("is"), kind, _outline(scalar))
-
-    faults = F.concat_ws(
-        "; ",
-        F.transform(failed_fields(), description),
-        F.when(body.contains("\N{REPLACEMENT CHARACTER}"), "has replaced bytes"),
-    )
-    return F.when(F.col("syntax_error").isNotNull(), unparsed).when(faults != "", faults).otherwise("valid envelope")

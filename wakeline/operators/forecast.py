@@ -83,5 +83,6 @@ def _hourly_grid(raw: DataFrame, start: datetime, hours: int) -> DataFrame:
     return (
         tables.where(F.col("first_hour") < 0)
         .withColumn("hour", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(hours - 1))))
-        .select("source_table", "first_hour", "hour", F.coalesce(F.try_element_at("counts", "hour"), F.lit(0)).alias("n"))
+        .withColumn("n", F.coalesce(F.try_element_at("counts", "hour"), F.lit(0)))
+        .drop("counts")
     )

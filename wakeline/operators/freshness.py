@@ -48,8 +48,8 @@ def hourly_freshness(raw: DataFrame, max_lag_minutes: int = MAX_LAG_MINUTES) ->
 def lag_distribution(raw: DataFrame) -> DataFrame:
     """Percentiles 0 to 100 of lag for each source table, and for all rows under a null table name."""
     table, lag = F.col("source_table"), F.col("lag_minutes")
-    histogram = lag_histogram(raw, table).groupingSets([[table, lag], [lag]], table, lag).agg(F.sum("rows").alias("rows"))
-    return percentiles(histogram, ["source_table"], range(101))
+    groups = lag_histogram(raw, table).groupingSets([[table, lag], [lag]], table, lag)
+    return percentiles(groups.agg(F.sum("rows").alias("rows")), ["source_table"], range(101))
 
 
 def lag_profile(raw: DataFrame, max_lag_minutes: int = MAX_LAG_MINUTES) -> DataFrame:

@@ -23,7 +23,9 @@ def orders_daily(silver: DataFrame, run_time: datetime | None = None) -> DataFra
     groups = (
         with_order_fields(silver)
         .groupBy(F.col("effective_date").alias("order_date"), "region")
-        .agg(F.count("*").alias("order_count"), F.sum("amount").alias("total_amount"), F.count("amount").alias("priced"))
+        .agg(
+            F.count("*").alias("order_count"), F.sum("amount").alias("total_amount"), F.count("amount").alias("priced")
+        )
     )
     return groups.select(
         *GROUP,
@@ -59,7 +61,7 @@ def restated_groups(old: DataFrame, new: DataFrame) -> DataFrame:
     """The groups whose count or total differs between two versions of the mart."""
 
     def side(gold: DataFrame, name: str) -> DataFrame:
-        return gold.select(*GROUP, F.col("order_count").alias(f"{name}_count"), F.col("total_amount").alias(f"{name}_total"))
+        return gold.withColumnsRenamed({"order_count": f"{name}_count", "total_amount": f"{name}_total"})
 
     return (
         side(old, "old")

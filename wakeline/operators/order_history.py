@@ -36,7 +36,7 @@ def state_as_of(raw: DataFrame, moment: datetime) -> DataFrame:
 def validity_intervals(raw: DataFrame) -> DataFrame:
     """One row per version of an order, valid from its change until the next one, if there is one."""
     orders = changes_of(raw)
-    versions = latest(orders, ["business_key", "event_timestamp"], through="payload_json")
+    versions = latest(orders, ["event_timestamp", "business_key"], through="payload_json")
     versions = with_order_fields(versions).select(
         "business_key", "event_timestamp", "operation", "event_id", "region", "amount"
     )
@@ -69,7 +69,8 @@ def daily_balance(raw: DataFrame) -> DataFrame:
     day_ends = with_order_fields(latest(orders, ["business_key", "event_date"], through="payload_json"))
     next_change = F.lead("event_date").over(Window.partitionBy("business_key").orderBy("event_date"))
     states = day_ends.withColumn("next_change", next_change).where(is_alive())
-    movements = states.select("region", "amount", F.posexplode(F.array("event_date", "next_change")).alias("leg", "day"))
+    legs = F.posexplode(F.array("event_date", "next_change")).alias("leg", "day")
+    movements = states.select("region", "amount", legs)
     enters = F.col("leg") == 0
     sign = F.when(enters, 1).otherwise(-1)
 
@@ -97,7 +98,8 @@ def daily_balance(raw: DataFrame) -> DataFrame:
     return (
         balances.where(F.col("live_orders") > 0)
         .withColumn("unchanged_until", F.coalesce("unchanged_until", last_day))
-        .select(F.explode(F.sequence("day", "unchanged_until")).alias("balance_date"), "region", "live_orders", "total_amount")
+        .withColumn("balance_date", F.explode(F.sequence("day", "unchanged_until")))
+        .select("balance_date", "region", "live_orders", "total_amount")
     )
 
 
@@ -109,7 +111,7 @@ def with_customer_state(raw: DataFrame) -> DataFrame:
     """
     is_order, payload = F.col("source_table") == ORDERS, F.col("payload")
     both = raw.where(F.col("source_table").isin(ORDERS, CUSTOMERS))
-    versions = latest(both, [*ROW_KEY, "event_timestamp"], through="payload_json").where(is_alive() | ~is_order)
+    versions = latest(both, ["event_timestamp", *ROW_KEY], through="payload_json").where(is_alive() | ~is_order)
     customer = F.struct(
         F.col("event_timestamp").alias("since"), is_alive().alias("exists"), field_text(payload, "tier").alias("tier")
     )

@@ -19,6 +19,8 @@ from wakeline.session import materialize
 # Within one source row, these identify an event; rows that share them are deliveries of it.
 EVENT_ORDER = ("event_timestamp", "event_id")
 
+_EVENT = ("source_table", "business_key", *EVENT_ORDER)
+
 
 def table_profile(raw: DataFrame) -> DataFrame:
     """Per day and source table: rows by operation, and the number and range of keys."""
@@ -86,7 +88,7 @@ def shared_keys(raw: DataFrame) -> DataFrame:
 
 def sequence_anomalies(raw: DataFrame) -> DataFrame:
     """The events whose operation cannot follow that of the event before them on the same row."""
-    events = latest(raw, [*ROW_KEY, *EVENT_ORDER], through="operation")
+    events = latest(raw, [*EVENT_ORDER, *ROW_KEY], through="operation")
     events = Timelines(raw, ROW_KEY, EVENT_ORDER).previous(events, "previous", "operation")
     previous, is_insert = F.col("previous.operation"), F.col("operation") == "insert"
     anomaly = (
@@ -94,14 +96,13 @@ def sequence_anomalies(raw: DataFrame) -> DataFrame:
         .when((previous != "delete") & is_insert, "insert_on_live")
         .when((previous == "delete") & ~is_insert, "change_after_delete")
     )
-    return events.select(
-        *ROW_KEY, *EVENT_ORDER, "operation", previous.alias("previous_operation"), anomaly.alias("anomaly")
-    ).where(F.col("anomaly").isNotNull())
+    judged = events.select(*_EVENT, "operation", previous.alias("previous_operation"), anomaly.alias("anomaly"))
+    return judged.where(F.col("anomaly").isNotNull())
 
 
 def broken_before_images(raw: DataFrame) -> DataFrame:
     """The events whose before image is not the state that the previous event left: a change was lost."""
-    events = latest(raw, [*ROW_KEY, *EVENT_ORDER], through="payload_before_json")
+    events = latest(raw, [*EVENT_ORDER, *ROW_KEY], through="payload_before_json")
     events = Timelines(raw, ROW_KEY, EVENT_ORDER).previous(events, "previous", "operation", "payload_json")
     # Equal texts are equal values, which leaves few pairs to parse.
     suspects = events.where(
@@ -109,13 +110,13 @@ def broken_before_images(raw: DataFrame) -> DataFrame:
         & (F.col("previous.operation") != "delete")
         & (F.col("payload_before_json") != F.col("previous.payload_json"))
     )
-    differences = F.array_remove(F.map_values(member_changes("previous.payload_json", "payload_before_json")), "unchanged")
+    changes = member_changes("previous.payload_json", "payload_before_json")
+    differences = F.array_remove(F.map_values(changes), "unchanged")
     return (
         computed_once(suspects, "differing_fields", F.array_size(differences).cast("bigint"))
         .where(F.col("differing_fields") > 0)
         .select(
-            *ROW_KEY,
-            *EVENT_ORDER,
+            *_EVENT,
             F.col("previous.event_id").alias("previous_event_id"),
             F.col("previous.event_timestamp").alias("previous_timestamp"),
             "differing_fields",

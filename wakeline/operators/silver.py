@@ -90,6 +90,6 @@ def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(event != F.col("earlier_event"), "updated")
         .otherwise("unchanged")
     )
-    return with_order_fields(after.join(earlier, "business_key", "left").where(was_alive | is_alive())).select(
-        "business_key", action.alias("merge_action"), F.col("event_timestamp").alias("effective_at"), "event_id", "amount"
-    )
+    orders = with_order_fields(after.join(earlier, "business_key", "left").where(was_alive | is_alive()))
+    effective_at = F.col("event_timestamp").alias("effective_at")
+    return orders.select("business_key", action.alias("merge_action"), effective_at, "event_id", "amount")

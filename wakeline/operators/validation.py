@@ -6,8 +6,9 @@ A request sees the raw table as it was at its ``requested_at``, so past calls ca
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +18,7 @@ from wakeline.functions.json_values import field_text, member
 from wakeline.functions.times import HOUR, floor_time, parse_date, shifted, utc_day
 from wakeline.operators.freshness import MAX_LAG_MINUTES, lag_histogram, percentiles
 from wakeline.operators.parsing import computed_once, with_json
+from wakeline.operators.versions import distinct_days
 from wakeline.operators.volume import BASELINE_DAYS, MAX_DEVIATION, MAX_TABLE_DEVIATION, deviates, deviation
 
 # The requests' times are broadcast, so that no busy hour of the raw table is shuffled to one task.
@@ -80,7 +82,7 @@ def run_table_checks(requests: DataFrame, raw: DataFrame, thresholds: Thresholds
     group = ["request_id", "target_date", "source_table"]
 
     def measure(asked: DataFrame) -> DataFrame:
-        seen = _rows_seen(asked, _on_days(raw, _asked_days(asked), "event_date"), "source_table")
+        seen = _rows_seen(asked, _on_days(raw, distinct_days(asked, "target_date"), BASELINE_DAYS), "source_table")
         return seen.groupBy(*group).agg(*_count_measures(F.col("rows")))
 
     measured = _in_passes(requests.where(F.col("target_date").isNotNull()), measure)
@@ -154,8 +156,9 @@ def _volumes(requests: DataFrame, raw: DataFrame) -> DataFrame:
     # An id becomes a duplicate when its second row arrives. Spark applies the limit on the row number
     # before the shuffle too, so each task sends two rows of an id at most.
     arrival_number = F.row_number().over(Window.partitionBy("event_id", "event_date").orderBy("ingested_at"))
-    second_rows = _on_days(raw, requests, "target_date").withColumn("nth", arrival_number).where(F.col("nth") == 2)
-    all_rows = _on_days(raw, _asked_days(requests), "event_date")
+    targets = distinct_days(requests, "target_date")
+    second_rows = _on_days(raw, targets).withColumn("nth", arrival_number).where(F.col("nth") == 2)
+    all_rows = _on_days(raw, targets, BASELINE_DAYS)
     arrivals = all_rows.select("event_date", "ingested_at", F.lit(False).alias("is_second")).union(
         second_rows.select("event_date", "ingested_at", F.lit(True))
     )
@@ -165,27 +168,23 @@ def _volumes(requests: DataFrame, raw: DataFrame) -> DataFrame:
     return seen.groupBy("request_id").agg(*_count_measures(F.when(~is_second, rows)), duplicates)
 
 
-def _asked_days(requests: DataFrame) -> DataFrame:
-    target = F.col("target_date")
-    return requests.withColumn("event_date", F.explode(F.sequence(F.date_sub(target, BASELINE_DAYS), target)))
-
-
-def _on_days(raw: DataFrame, wanted: DataFrame, day_column: str) -> DataFrame:
-    # The calendar bounds the broadcast, and Spark uses it to skip the other days' partitions.
-    days = wanted.select(F.col(day_column).alias("event_date")).distinct()
-    return raw.join(F.broadcast(days), "event_date", "left_semi")
+def _on_days(raw: DataFrame, targets: Sequence[str], days_before: int = 0) -> DataFrame:
+    """The rows of the target days and of the days just before each. No other partition is read."""
+    numbers = {date.fromisoformat(day).toordinal() - back for day in targets for back in range(days_before + 1)}
+    return raw.where(F.col("event_date").isin([str(date.fromordinal(number)) for number in numbers if number > 0]))
 
 
 def _rows_seen(requests: DataFrame, arrivals: DataFrame, label: str) -> DataFrame:
     """Per request, day that it asks about and value of ``label``: the ``rows`` that had arrived by then."""
     steps = _with_first_seen(arrivals, requests).groupBy("event_date", "first_seen", label).count()
+    target = F.col("target_date")
     return (
-        _asked_days(requests)
+        requests.withColumn("event_date", F.explode(F.sequence(F.date_sub(target, BASELINE_DAYS), target)))
         .join(steps, "event_date")
         .where(F.col("first_seen") <= F.col("requested_at"))
         .groupBy("request_id", "target_date", "event_date", label)
         .agg(F.sum("count").alias("rows"))
-        .withColumn("is_target", F.col("event_date") == F.col("target_date"))
+        .withColumn("is_target", F.col("event_date") == target)
     )
 
 

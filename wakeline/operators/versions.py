@@ -31,8 +31,8 @@ VERSION_ORDER = (
 
 DEDUP_WINDOW = timedelta(seconds=600)
 
-# A row of the source database.
-ROW_KEY = ("source_table", "business_key")
+# A row of the source database. Spark sorts faster with the more varied column first.
+ROW_KEY = ("business_key", "source_table")
 
 # What ingestion resolves by unless told otherwise. Tables that share a key then overwrite each other.
 INGEST_KEY = ("business_key",)

@@ -46,7 +46,8 @@ def daily_count_check(raw: DataFrame, per: Sequence[str] = (), limit: float = MA
     day = F.when(F.col("n") > 0, F.col("event_date"))
     span = counts.agg(F.struct(F.min(day).alias("first"), F.max(day).alias("last"))).scalar()
     # A group has one entry per calendar day at most, here and in the window below.
-    calendars = counts.groupBy(*per).agg(F.map_from_entries(F.collect_list(F.struct("event_date", "n"))).alias("counts"))
+    by_day = F.map_from_entries(F.collect_list(F.struct("event_date", "n")))
+    calendars = counts.groupBy(*per).agg(by_day.alias("counts"))
     days = calendars.withColumn("span", span).withColumn("event_date", F.explode(F.sequence("span.first", "span.last")))
     days = days.select(*per, "event_date", F.try_element_at("counts", "event_date").alias("rows"))
     before = Window.partitionBy(*per).orderBy("event_date").rowsBetween(-BASELINE_DAYS, -1)
@@ -122,7 +123,8 @@ def hot_keys(raw: DataFrame, share: float = 0.01) -> DataFrame:
     sketches are shuffled, however many keys there are.
     """
     tracked, reported = round(20 / share), round(2 / share)
-    partial = raw.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("source_table", "merge_group").agg(
+    grouped = raw.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    partial = grouped.groupBy("source_table", "merge_group").agg(
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(business_key, {tracked})").alias("sketch")
     )
     tables = partial.groupBy("source_table").agg(

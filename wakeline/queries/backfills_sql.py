@@ -19,9 +19,11 @@ BACKFILL_PER_TABLE_KEY = f"SELECT {RAW_COLUMNS} FROM {latest(VALID_LINES, 'sourc
 BACKFILL_ERROR_FILES = f"SELECT line_text AS raw_text, reason FROM {LINES} WHERE reason IS NOT NULL"
 
 BACKFILL_FILE_AUDIT = f"""
-SELECT file_name, count(*) AS line_count, count(*) FILTER (reason IS NULL) AS valid_count, count(reason) AS rejected_count,
+SELECT file_name, count(*) AS line_count, count(*) FILTER (reason IS NULL) AS valid_count,
+    count(reason) AS rejected_count,
     count(DISTINCT event_id) FILTER (reason IS NULL) AS distinct_events,
-    min(event_timestamp) FILTER (reason IS NULL) AS first_event, max(event_timestamp) FILTER (reason IS NULL) AS last_event
+    min(event_timestamp) FILTER (reason IS NULL) AS first_event,
+    max(event_timestamp) FILTER (reason IS NULL) AS last_event
 FROM {LINES} GROUP BY file_name"""
 
 BACKFILL_EVENT_WINDOWS = f"""
@@ -42,7 +44,8 @@ SELECT {RAW_COLUMNS} FROM {latest(VALID_LINES, "event_id", "event_id NOT IN (SEL
 
 RECONCILE_ORDERS_SNAPSHOT = f"""
 SELECT coalesce(s.order_key, c.business_key) AS order_key,
-    CASE WHEN c.business_key IS NULL THEN 'missing' WHEN s.order_key IS NULL THEN 'unexpected' ELSE 'different' END AS finding,
+    CASE WHEN c.business_key IS NULL THEN 'missing' WHEN s.order_key IS NULL THEN 'unexpected'
+        ELSE 'different' END AS finding,
     CASE WHEN finding = 'different' THEN concat_ws(',',
         CASE WHEN s.amount IS DISTINCT FROM c.amount THEN 'amount' END,
         CASE WHEN s.region IS DISTINCT FROM c.region THEN 'region' END,

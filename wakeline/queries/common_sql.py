@@ -42,7 +42,8 @@ def lag(arrival: str = "ingested_at") -> str:
 def strict_json(text: str) -> str:
     """The text if it is JSON, else null. DuckDB alone would let trailing commas and NaN pass."""
     outside_strings = rf"""regexp_replace({text}, '"(?:[^"\\]|\\.)*"', '""', 'g')"""
-    return rf"CASE WHEN json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf') THEN {text} END"
+    return rf"""CASE WHEN json_valid({text}) AND NOT regexp_matches({outside_strings}, '(?i),\s*[\]}}]|nan|inf')
+        THEN {text} END"""
 
 
 def field_text(document: str, key: str) -> str:
@@ -65,7 +66,8 @@ def with_order_fields(rows: str) -> str:
 
 def latest(rows: str, keys: str, where: str = "true") -> str:
     """The greatest version of each key."""
-    return f"(SELECT * FROM {rows} WHERE {where} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {NEWEST_FIRST}) = 1)"
+    return f"""(
+    SELECT * FROM {rows} WHERE {where} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {NEWEST_FIRST}) = 1)"""
 
 
 def latest_orders(rows: str = "raw_events", where: str = "true") -> str:
@@ -86,7 +88,8 @@ def daily_mart(rows: str = "raw_events", where: str = "true") -> str:
             * CAST(0.000000001 AS DECIMAL(9, 9)) AS avg_amount
     FROM (
         SELECT {day("event_timestamp")} AS order_date, region, count(*) AS order_count, sum(amount) AS total_amount,
-            nullif(count(amount), 0) AS priced, CAST(replace(CAST(sum(amount) AS VARCHAR), '.', '') AS HUGEINT) AS billionths
+            nullif(count(amount), 0) AS priced,
+            CAST(replace(CAST(sum(amount) AS VARCHAR), '.', '') AS HUGEINT) AS billionths
         FROM {current_orders(rows, where)} GROUP BY ALL))"""
 
 
@@ -136,7 +139,9 @@ def _problem(name: str) -> str:
 
 def decoded(table: str, text: str) -> str:
     """Every row with its envelope in raw form and its ``reason``. Payload texts keep the sender's key order."""
-    sent = ", ".join(f"json_type(doc, '$.{name}') AS {name}_type, {field_text('doc', name)} AS {name}_text" for name in FIELD_NAMES)
+    sent = ", ".join(
+        f"json_type(doc, '$.{name}') AS {name}_type, {field_text('doc', name)} AS {name}_text" for name in FIELD_NAMES
+    )
     first_failure = " ".join(f"WHEN {name}_problem IS NOT NULL THEN '{name}'" for name in FIELD_NAMES)
     return rf"""(
     WITH texts AS MATERIALIZED (SELECT *, {text} AS text FROM {table}),
@@ -146,7 +151,8 @@ def decoded(table: str, text: str) -> str:
             AS syntax_error, {sent}
         FROM documents),
     times AS MATERIALIZED (
-        SELECT *, {_time("event_timestamp_text")} AS event_micros, {_time("ingested_at_text")} AS arrival_micros FROM sent),
+        SELECT *, {_time("event_timestamp_text")} AS event_micros, {_time("ingested_at_text")} AS arrival_micros
+        FROM sent),
     typed AS MATERIALIZED (
         SELECT *, event_id_text AS event_id, source_table_text AS source_table, operation_text AS operation,
             {_instant("event_micros")} AS event_timestamp, {_instant("arrival_micros")} AS sent_ingested_at,

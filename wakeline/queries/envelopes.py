@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wakeline.operators import dead_letters, ingest_audits
 from wakeline.operators.envelopes import decode, valid_envelopes, with_payloads, with_sent_payloads
+from wakeline.operators.fault_clusters import fault_clusters, fault_patterns
 from wakeline.plans.replay import replay_dead_letters
 from wakeline.queries import RUN_TIME
 from wakeline.schemas import EVENT_HEADER, RAW
@@ -55,8 +55,8 @@ def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters grouped by what is wrong with the message and by similar error text; one row per group."""
-    patterns = dead_letters.fault_patterns(Dataset(spark, data_dir).dead_letters(spread=True))
-    return dead_letters.fault_clusters(materialize(patterns, "fault-patterns"))
+    patterns = fault_patterns(Dataset(spark, data_dir).dead_letters(spread=True))
+    return fault_clusters(materialize(patterns, "fault-patterns"))
 
 
 def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:

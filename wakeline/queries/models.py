@@ -37,7 +37,8 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def days(layer: str, *amount: str) -> DataFrame:
         table = getattr(warehouse, layer)
-        return table.read().select(F.lit(layer).alias("layer"), F.col(table.layout.partition_by).alias("table_day"), *amount)
+        day = F.col(table.layout.partition_by)
+        return table.read().select(F.lit(layer).alias("layer"), day.alias("table_day"), *amount)
 
     return (
         days("gold", "total_amount")

@@ -24,7 +24,8 @@ _INCREMENTAL_BRONZE = f"""(
     SELECT *, 1 AS load_run FROM raw_events WHERE ingested_at < {_FIRST_RUN}
     UNION ALL
     SELECT *, 2 FROM raw_events WHERE event_timestamp > (
-        SELECT coalesce(max(event_timestamp), {utc("1970-01-01 00:00:00")}) FROM raw_events WHERE ingested_at < {_FIRST_RUN}))"""
+        SELECT coalesce(max(event_timestamp), {utc("1970-01-01 00:00:00")}) FROM raw_events
+        WHERE ingested_at < {_FIRST_RUN}))"""
 
 WAREHOUSE_BUILD = f"""
 SELECT 'gold' AS layer, order_date AS table_day, count(*) AS row_count, sum(total_amount) AS total_amount
@@ -103,7 +104,8 @@ SILVER_ALL_TABLES_CURRENT = f"""
 SELECT source_table, business_key, operation, event_timestamp AS effective_at, event_id, payload_json,
     min(event_timestamp) OVER (PARTITION BY source_table, business_key) AS first_seen_at
 FROM raw_events
-QUALIFY row_number() OVER (PARTITION BY source_table, business_key ORDER BY {NEWEST_FIRST}) = 1 AND operation <> 'delete'"""
+QUALIFY row_number() OVER (PARTITION BY source_table, business_key ORDER BY {NEWEST_FIRST}) = 1
+    AND operation <> 'delete'"""
 
 SILVER_MERGE_UPSERT = f"""
 SELECT business_key,
@@ -111,7 +113,8 @@ SELECT business_key,
         WHEN earlier.event_timestamp <> later.event_timestamp OR earlier.event_id <> later.event_id THEN 'updated'
         ELSE 'unchanged' END AS merge_action,
     later.event_timestamp AS effective_at, later.event_id, later.amount
-FROM {latest_orders()} later LEFT JOIN {current_orders(where=f"ingested_at < {_FIRST_RUN}")} earlier USING (business_key)
+FROM {latest_orders()} later
+LEFT JOIN {current_orders(where=f"ingested_at < {_FIRST_RUN}")} earlier USING (business_key)
 WHERE earlier.event_id IS NOT NULL OR later.operation <> 'delete'"""
 
 ORDER_PAYLOAD_FIELDS = f"""
@@ -152,12 +155,14 @@ FROM states WHERE operation <> 'delete' GROUP BY ALL"""
 ORDERS_WITH_CUSTOMER_AS_OF = f"""
 WITH versions AS MATERIALIZED {with_order_fields(latest("raw_events", "source_table, business_key, event_timestamp"))},
 placed AS (
-    SELECT *, {field_text("payload", "customer")} AS customer_key FROM versions WHERE {_IS_ORDER} AND operation <> 'delete'),
+    SELECT *, {field_text("payload", "customer")} AS customer_key FROM versions WHERE {_IS_ORDER}
+        AND operation <> 'delete'),
 customers AS (SELECT *, {field_text("payload", "tier")} AS tier FROM versions WHERE source_table = 'customers')
 SELECT o.business_key, o.event_timestamp, o.event_id, customer_key,
     CASE WHEN c.operation <> 'delete' THEN c.event_timestamp END AS customer_effective_at,
     CASE WHEN c.operation <> 'delete' THEN c.tier END AS tier
-FROM placed o ASOF LEFT JOIN customers c ON o.customer_key = c.business_key AND o.event_timestamp >= c.event_timestamp"""
+FROM placed o ASOF LEFT JOIN customers c ON o.customer_key = c.business_key
+    AND o.event_timestamp >= c.event_timestamp"""
 
 GOLD_ORDERS_DAILY = f"SELECT *, {RUN_TIME} AS gold_loaded_at FROM {daily_mart()}"
 
@@ -180,10 +185,12 @@ FULL JOIN {daily_mart()} b ON a.order_date = b.order_date AND a.region IS NOT DI
 WHERE old_count <> new_count OR old_total IS DISTINCT FROM new_total"""
 
 ASSERT_UNIQUE_KEYS = """
-SELECT 'bronze' AS layer, event_id AS key_value, count(*) AS row_count FROM raw_events GROUP BY event_id HAVING count(*) > 1"""
+SELECT 'bronze' AS layer, event_id AS key_value, count(*) AS row_count FROM raw_events GROUP BY event_id
+HAVING count(*) > 1"""
 
 _NULL_COUNTS = " UNION ALL ".join(
-    f"""SELECT '{layer}' AS layer, '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count
+    f"""SELECT '{layer}' AS layer, '{name}' AS column_name, count(*) AS row_count,
+        count(*) - count({name}) AS null_count
     FROM {layer}"""
     for layer, names in {
         "bronze": ("event_id", "event_timestamp", "source_table", "business_key", "operation"),

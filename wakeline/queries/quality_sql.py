@@ -27,12 +27,14 @@ volumes AS (
     FROM requests LEFT JOIN seen USING (request_id) WHERE target_date IS NOT NULL GROUP BY request_id),
 lags AS (
     SELECT request_id, list(lag ORDER BY lag)[(95 * count(*) + 99) // 100] AS p95_minutes
-    FROM requests JOIN events ON epoch_us(ingested_at) BETWEEN epoch_us(requested_at) - 3600000000 AND epoch_us(requested_at)
+    FROM requests JOIN events ON epoch_us(ingested_at) BETWEEN epoch_us(requested_at) - 3600000000
+        AND epoch_us(requested_at)
     WHERE target_date IS NOT NULL GROUP BY request_id)
 SELECT request_id, CASE WHEN target_date IS NULL THEN 'rejected' ELSE 'ok' END AS status, target_date, n,
     earlier / nullif(days, 0) AS avg_n, duplicate_count, p95_minutes,
     CASE WHEN status = 'ok' THEN coalesce(abs(n * days - earlier) * 10 > 3 * earlier, false) END AS row_count_alert,
-    duplicate_count > 0 AS duplicate_alert, CASE WHEN status = 'ok' THEN coalesce(p95_minutes > 30, false) END AS stale_alert
+    duplicate_count > 0 AS duplicate_alert,
+    CASE WHEN status = 'ok' THEN coalesce(p95_minutes > 30, false) END AS stale_alert
 FROM requests LEFT JOIN volumes USING (request_id) LEFT JOIN lags USING (request_id)"""
 
 VALIDATION_BY_TABLE = f"""
@@ -52,7 +54,8 @@ def _count_check(group: str, percent: int) -> str:
     WITH counts AS (SELECT {group} AS name, event_date, count(*) AS n FROM {_EVENTS} GROUP BY ALL),
     grid AS (
         SELECT name, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS event_date
-        FROM (SELECT DISTINCT name, min(event_date) OVER () AS first_day, max(event_date) OVER () AS last_day FROM counts)),
+        FROM (SELECT DISTINCT name, min(event_date) OVER () AS first_day, max(event_date) OVER () AS last_day
+            FROM counts)),
     measured AS (
         SELECT g.name, g.event_date, coalesce(max(c.n) FILTER (c.event_date = g.event_date), 0) AS n,
             count(*) FILTER (c.event_date < g.event_date) AS baseline_days,
@@ -90,12 +93,15 @@ FROM (
     FROM {_EVENTS} GROUP BY hour_start)"""
 
 INGEST_LAG_PROFILE = f"""
-SELECT {day("ingested_at")} AS ingest_date, source_table, count(*) AS row_count, min(lag) AS min_lag, max(lag) AS max_lag,
-    avg(lag) AS avg_lag, count(*) FILTER (lag > 30) AS over_limit, count(*) FILTER (ingested_at < event_timestamp) AS early_rows
+SELECT {day("ingested_at")} AS ingest_date, source_table, count(*) AS row_count, min(lag) AS min_lag,
+    max(lag) AS max_lag,
+    avg(lag) AS avg_lag, count(*) FILTER (lag > 30) AS over_limit,
+    count(*) FILTER (ingested_at < event_timestamp) AS early_rows
 FROM {_EVENTS} GROUP BY ALL"""
 
 LAG_QUANTILES_APPROX = f"""
-SELECT source_table, CAST(pct AS INTEGER) AS pct, row_count, lags[greatest((pct * row_count + 99) // 100, 1)] AS lag_minutes
+SELECT source_table, CAST(pct AS INTEGER) AS pct, row_count,
+    lags[greatest((pct * row_count + 99) // 100, 1)] AS lag_minutes
 FROM (
     SELECT source_table, count(*) AS row_count, list(lag ORDER BY lag) AS lags, unnest(range(101)) AS pct
     FROM {_EVENTS} GROUP BY ROLLUP (source_table) HAVING count(*) > 0)"""

@@ -89,7 +89,7 @@ def _append_as_daily_loads(raw: Table, events: DataFrame) -> None:
     """
     events = events.withColumn("load_day", utc_day("ingested_at"))
     calendar = Window.orderBy("load_day")
-    share = F.col("count") / F.sum("count").over(calendar.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    share = F.col("count") / F.sum("count").over(Window.partitionBy())
     tasks = events.groupBy("load_day").count().withColumn("tasks", F.ceil(share * shuffle_width(raw.spark)))
     # One row per calendar day, which bounds both the window and the broadcast.
     with cached(tasks.withColumn("tasks_so_far", F.sum("tasks").over(calendar))) as tasks:

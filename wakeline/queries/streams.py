@@ -90,8 +90,8 @@ def stream_event_id_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_time_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's last write per window of event time, with the number of its on-time and late messages."""
     work = scratch_folder(spark, "event-time")
-    messages = _whole_bus(Dataset(spark, data_dir), work)
-    deduplication.resolve_by_event_time(_job(work), messages, f"{work}/winners", f"{work}/late", run_time=RUN_TIME).wait()
+    job, messages = _job(work), _whole_bus(Dataset(spark, data_dir), work)
+    deduplication.resolve_by_event_time(job, messages, f"{work}/winners", f"{work}/late", run_time=RUN_TIME).wait()
     winners = Table(spark, f"{work}/winners", deduplication.WINDOW_WINNERS).read()
     return deduplication.window_outcomes(winners, read_records(spark, f"{work}/late", deduplication.LATE_EVENT))
 
@@ -101,8 +101,8 @@ def stream_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     work, lines = scratch_folder(spark, "export-folder"), Dataset(spark, data_dir).export_lines()
     comes_first = F.xxhash64("file_name") < 0
     for arriving in (comes_first, ~comes_first):
-        pattern = write_exports(lines.where(arriving), f"{work}/exports")
-        ingest_exports(_job(work), watch_exports(spark, pattern), f"{work}/raw", f"{work}/errors", run_time=RUN_TIME).wait()
+        stream = watch_exports(spark, write_exports(lines.where(arriving), f"{work}/exports"))
+        ingest_exports(_job(work), stream, f"{work}/raw", f"{work}/errors", run_time=RUN_TIME).wait()
     return (
         Table(spark, f"{work}/raw", RAW)
         .read()
@@ -126,9 +126,9 @@ def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver from the raw table, apply the bus to it as a stream, and return the current orders."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "mart")
-    mart = OrdersMart(spark, work)
+    mart, messages = OrdersMart(spark, work), data.bus_messages(stream=True)
     mart.merge(data.raw_events())
-    models.upsert_orders(_job(work), data.bus_messages(stream=True), mart, f"{work}/dead-letters", run_time=RUN_TIME).wait()
+    models.upsert_orders(_job(work), messages, mart, f"{work}/dead-letters", run_time=RUN_TIME).wait()
     orders = with_order_fields(mart.current_orders())
     return orders.select("business_key", "operation", "effective_at", "event_id", "region", "amount")
 

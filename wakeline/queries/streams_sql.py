@@ -32,16 +32,19 @@ marked AS (
     SELECT *, coalesce(epoch_us(publish_time) - lag(epoch_us(publish_time))
         OVER (PARTITION BY event_id ORDER BY publish_time, message_id) > 600000000, true) AS kept
     FROM messages),
-runs AS (SELECT *, count(*) FILTER (kept) OVER (PARTITION BY event_id ORDER BY publish_time, message_id) AS run FROM marked),
+runs AS (SELECT *, count(*) FILTER (kept) OVER (PARTITION BY event_id ORDER BY publish_time, message_id) AS run
+    FROM marked),
 counted AS (SELECT *, CAST(sum(deliveries) OVER (PARTITION BY event_id, run) AS BIGINT) AS copies FROM runs)
 SELECT message_id, publish_time, event_id, event_timestamp, business_key, copies FROM counted WHERE kept"""
 
 _ON_TIME_WINNER = ", ".join(
-    f"first(e.{name} ORDER BY place) FILTER (on_time) AS {name}" for name in ("event_id", "event_timestamp", "operation")
+    f"first(e.{name} ORDER BY place) FILTER (on_time) AS {name}"
+    for name in ("event_id", "event_timestamp", "operation")
 )
 
 STREAM_EVENT_TIME_WINDOWS = f"""
-SELECT window_start, business_key, count(*) FILTER (on_time) AS on_time_count, count(*) FILTER (NOT on_time) AS late_count,
+SELECT window_start, business_key, count(*) FILTER (on_time) AS on_time_count,
+    count(*) FILTER (NOT on_time) AS late_count,
     {_ON_TIME_WINNER}
 FROM (
     SELECT *, {floor_time("event_timestamp", 600)} AS window_start,

@@ -18,9 +18,10 @@ from wakeline.sources.tables import Table
 from wakeline.streaming.runner import StreamingJob
 
 _DELIVERY = {"message_id": "bigint", "publish_time": "timestamp"}
+_KEPT_EVENT = RAW.columns | {"copies": "bigint"}
 
-FIRST_SENDS = Layout(_DELIVERY | RAW.columns | {"copies": "bigint"}, RAW.partition_by, RAW.cluster_by)
-WINDOW_WINNERS = Layout({"window_start": "timestamp"} | RAW.columns | {"copies": "bigint"}, RAW.partition_by, RAW.cluster_by)
+FIRST_SENDS = Layout(_DELIVERY | _KEPT_EVENT, RAW.partition_by, RAW.cluster_by)
+WINDOW_WINNERS = Layout({"window_start": "timestamp"} | _KEPT_EVENT, RAW.partition_by, RAW.cluster_by)
 LATE_EVENT = {"window_start": "timestamp"} | _DELIVERY | RAW_EVENT
 
 
@@ -39,7 +40,12 @@ def first_sends(events: DataFrame, within: timedelta = DEDUP_WINDOW) -> DataFram
 
 
 def drop_resends(
-    job: StreamingJob, messages: DataFrame, path: str, *, within: timedelta = DEDUP_WINDOW, run_time: datetime | None = None
+    job: StreamingJob,
+    messages: DataFrame,
+    path: str,
+    *,
+    within: timedelta = DEDUP_WINDOW,
+    run_time: datetime | None = None,
 ) -> StreamingJob:
     """Append the valid messages that are no resend of a recent event to a ``FIRST_SENDS`` table."""
     events = first_sends(raw_events(decode(messages), run_time), within)

@@ -46,10 +46,13 @@ def ingest_messages(
     return route_dead_letters(job, decoded, dead_letter_path, run_time)
 
 
-def route_dead_letters(job: StreamingJob, decoded: DataFrame, path: str, run_time: datetime | None = None) -> StreamingJob:
+def route_dead_letters(
+    job: StreamingJob, decoded: DataFrame, path: str, run_time: datetime | None = None
+) -> StreamingJob:
     """Write each invalid message as a ``BUS_REJECT`` record at once, without waiting for any window."""
     letters = rejects(deliveries(decoded), "message_id", run_time=run_time)
-    return job.append_records("dead-letters", letters.observe("rejected", F.count("*").alias("envelopes_decoded_fail")), path)
+    counted = letters.observe("rejected", F.count("*").alias("envelopes_decoded_fail"))
+    return job.append_records("dead-letters", counted, path)
 
 
 def ingest_exports(

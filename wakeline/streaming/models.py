@@ -21,7 +21,9 @@ from wakeline.streaming.runner import MicroBatch, StreamingJob
 _MERGED_COLUMNS = (*EVENT_HEADER, "payload_json")
 
 
-def append_bronze(job: StreamingJob, raw: DataFrame, bronze: Table, *, run_time: datetime | None = None) -> StreamingJob:
+def append_bronze(
+    job: StreamingJob, raw: DataFrame, bronze: Table, *, run_time: datetime | None = None
+) -> StreamingJob:
     """Append every row of the raw stream to bronze once. The checkpoint takes the high-water mark's place."""
     return job.append_to_table("bronze", raw, bronze, lambda rows: to_bronze(rows, run_time))
 
@@ -40,7 +42,9 @@ def upsert_orders(
     return job.apply_batches("orders", wanted.select(*_MERGED_COLUMNS, "message_id", "body", "reason"), apply)
 
 
-def maintain_gold(job: StreamingJob, raw: DataFrame, mart: OrdersMart, *, run_time: datetime | None = None) -> StreamingJob:
+def maintain_gold(
+    job: StreamingJob, raw: DataFrame, mart: OrdersMart, *, run_time: datetime | None = None
+) -> StreamingJob:
     """Merge each increment of the raw stream into the mart, and recompute the gold days that it touches."""
 
     def apply(batch: MicroBatch) -> None:

@@ -53,18 +53,22 @@ def monitor_freshness(
 
     Records go to ``<path>/kind=freshness``, and one alert per stale window to ``<path>/kind=stale_pipeline``.
     """
+    p95 = F.approx_percentile(lag_minutes("publish_time"), 0.95)
     windows = (
         valid_envelopes(decode(messages))
         .groupBy(time_window("publish_time", span, step))
-        .agg(F.count("*").alias("row_count"), F.approx_percentile(lag_minutes("publish_time"), 0.95).alias("p95_minutes"))
+        .agg(F.count("*").alias("row_count"), p95.alias("p95_minutes"))
     )
     stale = F.col("p95_minutes") > max_lag_minutes
     kinds = F.array_compact(F.array(F.lit(MEASUREMENT), F.when(stale, STALE_ALERT)))
-    records = windows.withColumns({"window_end": F.col("window.end"), "stale": stale, "threshold": F.lit(max_lag_minutes)})
-    return job.append_records("freshness", records.withColumn("kind", F.explode(kinds)).select(*FRESHNESS), path, "kind")
+    verdict = {"window_end": F.col("window.end"), "stale": stale, "threshold": F.lit(max_lag_minutes)}
+    records = windows.withColumns(verdict).withColumn("kind", F.explode(kinds))
+    return job.append_records("freshness", records.select(*FRESHNESS), path, "kind")
 
 
-def monitor_traffic(job: StreamingJob, messages: DataFrame, path: str, *, window: timedelta = DEDUP_WINDOW) -> StreamingJob:
+def monitor_traffic(
+    job: StreamingJob, messages: DataFrame, path: str, *, window: timedelta = DEDUP_WINDOW
+) -> StreamingJob:
     """Record deliveries, bytes, redeliveries and the share of invalid messages per window of publish time."""
     decoded = deliveries(decode(messages.withColumn("body_bytes", F.octet_length("body"))))
     # A stream has no exact distinct count, so rows are first counted per message.
@@ -76,10 +80,13 @@ def monitor_traffic(job: StreamingJob, messages: DataFrame, path: str, *, window
         (F.sum("deliveries") - F.count("*")).alias("redeliveries"),
         (F.sum("rejected") / F.sum("deliveries")).alias("reject_rate"),
     )
-    return job.append_records("traffic", windows.withColumn("window_start", F.col("window.start")).select(*TRAFFIC), path)
+    records = windows.withColumn("window_start", F.col("window.start"))
+    return job.append_records("traffic", records.select(*TRAFFIC), path)
 
 
-def monitor_ingest(job: StreamingJob, messages: DataFrame, path: str, *, window: timedelta = DEDUP_WINDOW) -> StreamingJob:
+def monitor_ingest(
+    job: StreamingJob, messages: DataFrame, path: str, *, window: timedelta = DEDUP_WINDOW
+) -> StreamingJob:
     """Record the ingest counters per window.
 
     The metrics that the ingest job reports start over with each run and may count a retried task
