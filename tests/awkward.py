@@ -13,16 +13,24 @@ from decimal import Decimal
 from tests.support import ABSENT, at, envelope, event, message
 
 KEYS = ["O-hot"] * 12 + [f"O-{n}" for n in range(20)]
-KEYS += ["o-1", "C-1", "C-2", "鍵", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
-TABLES = ["orders"] * 8 + ["customers"] * 3 + ["shipments", "Orders", "orders ", "", "a/b=c%"]
+KEYS += ["o-1", "C-1", "C-2", "鍵", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "a\0b"]
+TABLES = ["orders"] * 8 + ["customers"] * 3 + ["shipments", "Orders", "orders ", "", "a/b=c%", "\n"]
 OPERATIONS = ["insert", "update", "update", "update", "delete"]
 REGIONS = ["north", "north", "south", "North", "north ", "", None, 7, 1.5, True, {"code": "n"}, ["n"], ABSENT]
+REGIONS += ["é", "e\N{COMBINING ACUTE ACCENT}", "null", 100.0, 0.000125]
 AMOUNTS = [
     10, 12.5, 12.0, -3, "7.25", " 1e2 ", "0.0000000005", ".5", "n/a", "", "1.204,50", "1e40", True, None, [1], ABSENT
 ]
+AMOUNTS += [1e-7, 0, "+.5e1", "12345678901234567890123456.123456789", 123456789012345678, "\N{FULLWIDTH DIGIT ONE}"]
 BROKEN_PAYLOADS = [
     "", "[]", "null", "7", '{"amount": 1', '{"amount": 1} x', '{"amount": 1,}', '{"amount": 1}{"amount": 2}'
 ]
+BROKEN_PAYLOADS += ['"text"', "1,2", '{"a": 1}]', "\N{BYTE ORDER MARK}{}"]
+UNUSUAL_PAYLOADS = [
+    r'{"": 1, "Region": "x", "\u0072egion": "escaped", "AMOUNT": 3}',
+    ' \n{"amount": 2.50}\t',
+    '{"note": "' + "x" * 100_000 + '", "amount": 1E+2}',
+]
 
 RAW_DAYS = ["03-02", "03-06", "03-08", "03-09", "03-11", "03-13", "03-16", "03-20", "03-21", "03-23", "03-28", "03-29"]
 STEPS = [timedelta(microseconds=n) for n in (-1, 0, 0, 0, 1)] + [timedelta(minutes=n) for n in (-60, 5, 10, 20, 30, 31)]
@@ -48,6 +56,19 @@ BAD_TEXTS = [
     envelope(payload="{}"),
     envelope(payload_before=[]),
     envelope(schema_version=1.5),
+    envelope() + "]",
+    "\r",
+    "\0",
+]
+
+UNUSUAL_TEXTS = [
+    envelope() + "\r",
+    " " + envelope().replace("event_id", r"event\u005fid"),
+    envelope(payload={"a": "\N{GRINNING FACE}\N{LINE SEPARATOR}", "": {"b": [1e2, 10**30, 0.1]}}, payload_before={}),
+    envelope(event_timestamp="9999-12-31T23:59:59Z", business_key="far"),
+    envelope(event_timestamp="0001-01-01", business_key="old"),
+    envelope(event_timestamp=-1.5, schema_version=str(-(2**63))),
+    envelope(event_id="null", source_table="null"),
 ]
 
 
@@ -68,7 +89,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         return {name: value for name, value in fields.items() if value is not ABSENT}
 
     def payload_text() -> str:
-        return pick([json.dumps(payload())] * 6 + ["{}", pick(BROKEN_PAYLOADS)])
+        return pick([json.dumps(payload())] * 6 + ["{}", pick(BROKEN_PAYLOADS), pick(UNUSUAL_PAYLOADS)])
 
     def event_id() -> str:
         return pick(["", "e", "E"] + [f"e-{pick(range(400))}"] * 12)
@@ -93,7 +114,7 @@ def awkward_tables() -> dict[str, list[dict]]:
             payload_before=pick([payload(), None, ABSENT]),
             schema_version=pick([1, 2, "2.0", True, ABSENT]),
         )
-        return pick([valid] * 5 + [pick(BAD_TEXTS)])
+        return pick([valid] * 9 + [pick(BAD_TEXTS)] * 2 + [pick(UNUSUAL_TEXTS)])
 
     raw = []
     for _ in range(350):
@@ -116,6 +137,8 @@ def awkward_tables() -> dict[str, list[dict]]:
         ]
 
     bus = [message(0, "04-02 12:00", b"\xff\xfe{}"), message(1, "04-02 12:00", b'{"a": "\xf0\x9f\x98"}')]
+    bus += [message(-1, at("1969-12-31 23:55")), message(-2, at("1969-12-31 20:00"), "x")]
+    bus += [message(-3, at("1969-01-01 00:00")), message(2**63 - 1, at("2200-01-01 00:00"))]
     for number in range(2, 260):
         published = at(pick(["04-02 11:50", "04-02 12:00", "04-02 12:05", "04-05 23:40"])) + pick(STEPS)
         bus += [message(number, published, body(published - pick(LAGS)))] * pick([1, 1, 1, 3])
@@ -132,7 +155,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         for row in raw
         if row["event_timestamp"].day in (9, 16)
     ]
-    exported = ["\N{BYTE ORDER MARK}" + envelope()] * 20 + exported + exported[:20] + BAD_TEXTS
+    exported = ["\N{BYTE ORDER MARK}" + envelope()] * 20 + exported + exported[:20] + BAD_TEXTS + UNUSUAL_TEXTS
 
     letters = []
     for number in range(80):
@@ -145,6 +168,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     named_days = [
         '"2026-03-09"', '"2026-03-21"', '"2026-02-30"', '"0000-01-01"', '"2026-03-09\\n"', '"2026-3-9"', "null", "9"
     ]
+    named_days += ['"0001-01-02"', '"9999-12-31"', '["2026-03-09"]']
     request_bodies = [None, "", "{}", "[]", '{"target_date": "2026-03-09"} x']
     request_bodies += [f'{{"target_date": {day}}}' for day in named_days]
     return {

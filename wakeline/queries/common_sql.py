@@ -84,12 +84,13 @@ def daily_mart(rows: str = "raw_events", where: str = "true") -> str:
     """Current orders per day and region. The mean is rounded in whole billionths, to be exact."""
     return f"""(
     SELECT order_date, region, order_count, total_amount,
-        CAST(sign(billionths) * ((2 * abs(billionths) + priced) // (2 * priced)) AS DECIMAL(29, 0))
-            * CAST(0.000000001 AS DECIMAL(9, 9)) AS avg_amount
+        CAST(mean // 1000000000 AS DECIMAL(38, 9))
+            + CAST(mean % 1000000000 AS DECIMAL(9, 0)) * CAST(0.000000001 AS DECIMAL(9, 9)) AS avg_amount
     FROM (
         SELECT {day("event_timestamp")} AS order_date, region, count(*) AS order_count, sum(amount) AS total_amount,
             nullif(count(amount), 0) AS priced,
-            CAST(replace(CAST(sum(amount) AS VARCHAR), '.', '') AS HUGEINT) AS billionths
+            CAST(replace(CAST(sum(amount) AS VARCHAR), '.', '') AS HUGEINT) AS billionths,
+            sign(billionths) * ((2 * abs(billionths) + priced) // (2 * priced)) AS mean
         FROM {current_orders(rows, where)} GROUP BY ALL))"""
 
 

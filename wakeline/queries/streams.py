@@ -73,7 +73,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, stop_at: datetime
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus's invalid messages to the dead-letter output, and return the records as read back."""
     work = scratch_folder(spark, "dead-letters")
-    decoded = decode(Dataset(spark, data_dir).bus_messages(stream=True))
+    decoded = decode(Dataset(spark, data_dir).bus_stream())
     route_dead_letters(_job(work), decoded, f"{work}/dead-letters", RUN_TIME).wait()
     return read_records(spark, f"{work}/dead-letters", BUS_REJECT).drop("failed_at")
 
@@ -119,14 +119,14 @@ def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw table into bronze, late events included, and profile bronze."""
     work = scratch_folder(spark, "warehouse")
     bronze = Warehouse(spark, work).bronze
-    models.append_bronze(_job(work), Dataset(spark, data_dir).raw_events(stream=True), bronze, run_time=RUN_TIME).wait()
+    models.append_bronze(_job(work), Dataset(spark, data_dir).raw_stream(), bronze, run_time=RUN_TIME).wait()
     return load_profile(bronze.read())
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver from the raw table, apply the bus to it as a stream, and return the current orders."""
     data, work = Dataset(spark, data_dir), scratch_folder(spark, "mart")
-    mart, messages = OrdersMart(spark, work), data.bus_messages(stream=True)
+    mart, messages = OrdersMart(spark, work), data.bus_stream()
     mart.merge(data.raw_events())
     models.upsert_orders(_job(work), messages, mart, f"{work}/dead-letters", run_time=RUN_TIME).wait()
     orders = with_order_fields(mart.current_orders())
@@ -196,7 +196,7 @@ def _whole_bus(data: Dataset, work: str) -> DataFrame:
     """The captured messages as a stream. No more will come, so every window closes after the last one."""
     clock = BusClock(data.spark, f"{work}/clock")
     clock.close()
-    return clock.attach(data.bus_messages(stream=True))
+    return clock.attach(data.bus_stream(paced=False))
 
 
 def _ingest(messages: DataFrame, work: str) -> None:

@@ -1,8 +1,8 @@
 """The message bus: a stream of ``message_id``, ``publish_time`` and ``body``, and its clock.
 
-Windowed jobs close a window when the watermark of ``publish_time`` passes it. The source decides
-when that is, in one of two ways: ``BusClock.attach`` for any arrival order, or ``allow_disorder``
-for a live bus whose messages come nearly in order.
+Windowed jobs close a window when the bus's clock, the watermark of a column ``clock_time``, passes
+it. The source adds that column in one of two ways: ``BusClock.attach`` for any arrival order, or
+``allow_disorder`` for a live bus whose messages come nearly in order.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ import json
 import uuid
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import MICROSECOND, epoch_micros, interval
+from wakeline.functions.times import MICROSECOND, epoch_micros, interval, shifted
 from wakeline.schemas import BUS_MESSAGE, ddl
 from wakeline.sources.folders import Folder
 
 # Later than the end of any window that holds a valid time.
 END_OF_TIME = epoch_micros(datetime.max) + timedelta(days=36500) // MICROSECOND
 
+# Spark's watermarks start at 1970 and drop anything earlier, so the clock runs 2000 years ahead.
+_CLOCK_LEAD = datetime(3970, 1, 1) - datetime(1970, 1, 1)
+
 
 def watch_messages(spark: SparkSession, pattern: str) -> DataFrame:
     """A stream of the messages in matching Parquet files, as the files appear."""
@@ -42,9 +45,25 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
+def on_clock(time: Column | str) -> Column:
+    """What the bus's clock reads at an instant."""
+    return shifted(time, _CLOCK_LEAD)
+
+
+def off_clock(reading: Column | str) -> Column:
+    """The instant of a reading of the bus's clock, such as the start or end of a ``publish_window``."""
+    return shifted(reading, -_CLOCK_LEAD)
+
+
+def publish_window(length: timedelta, step: timedelta | None = None) -> Column:
+    """The epoch-aligned window, end excluded, in which a message was published. With ``step``, windows overlap."""
+    step = step or length
+    return F.window("clock_time", interval(length), interval(step), interval(_CLOCK_LEAD % step))
+
+
 def allow_disorder(messages: DataFrame, disorder: timedelta) -> DataFrame:
     """Let the messages drive the clock, which stays ``disorder`` behind the newest publish time."""
-    return messages.withWatermark("publish_time", interval(disorder))
+    return _with_clock_time(messages).withWatermark("clock_time", interval(disorder))
 
 
 def deliveries(decoded: DataFrame) -> DataFrame:
@@ -73,12 +92,17 @@ class BusClock:
         self._tick(END_OF_TIME)
 
     def attach(self, messages: DataFrame) -> DataFrame:
-        """The messages with this clock as their watermark."""
+        """The messages with this clock as their watermark. They must not be paced, or a tick could overtake them."""
         ticks = self._folder.spark.readStream.schema("through bigint").json(self._folder.path)
-        ticks = ticks.select(F.timestamp_micros("through").alias("publish_time"))
-        return ticks.withWatermark("publish_time", "0 seconds").unionByName(messages, allowMissingColumns=True)
+        readings = ticks.select(on_clock(F.timestamp_micros("through")).alias("clock_time"))
+        clock = readings.withWatermark("clock_time", "0 seconds")
+        return clock.unionByName(_with_clock_time(messages), allowMissingColumns=True)
 
     def _tick(self, micros: int) -> None:
         name = f"tick-{uuid.uuid4().hex}.json"
         self._folder.write_text(f"_{name}", json.dumps({"through": micros}))
         self._folder.rename(f"_{name}", name)
+
+
+def _with_clock_time(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("clock_time", on_clock("publish_time"))

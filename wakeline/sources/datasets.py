@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import schemas
-from wakeline.functions.times import utc_day
-from wakeline.sources.folders import Folder
+from wakeline.operators.versions import with_event_date
+from wakeline.sources.folders import Folder, paced_reader
 
 # Spark gives a scan task at least this many bytes, so a smaller table leaves cores idle.
 MIN_SPLIT_BYTES = 4 << 20
@@ -16,25 +16,32 @@ class Dataset:
     """Reads a dataset's tables with their declared schemas.
 
     ``spread`` is for work that parses every row: it repartitions a table that is too small to give
-    each core a split, and leaves any other alone. ``stream`` reads the table as a stream.
+    each core a split, and leaves any other alone. Messages and export lines are always parsed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
-    def raw_events(self, *, spread: bool = False, stream: bool = False) -> DataFrame:
+    def raw_events(self, *, spread: bool = False) -> DataFrame:
         """The raw table, with the ``event_date`` that partitions it when it is stored."""
-        events = self._read("raw_events", schemas.RAW_EVENT, spread, stream)
-        return events.withColumn("event_date", utc_day("event_timestamp"))
+        return with_event_date(self._read("raw_events", schemas.RAW_EVENT, spread))
 
-    def bus_messages(self, *, stream: bool = False) -> DataFrame:
+    def raw_stream(self) -> DataFrame:
+        """The ``raw_events`` as a stream."""
+        return with_event_date(self._watch("raw_events", schemas.RAW_EVENT, paced=True))
+
+    def bus_messages(self) -> DataFrame:
         """Deliveries from the message bus."""
-        return self._read("bus_messages", schemas.BUS_MESSAGE, True, stream)
+        return self._read("bus_messages", schemas.BUS_MESSAGE, spread=True)
+
+    def bus_stream(self, *, paced: bool = True) -> DataFrame:
+        """The ``bus_messages`` as a stream, in micro-batches of bounded size if ``paced``."""
+        return self._spread("bus_messages", self._watch("bus_messages", schemas.BUS_MESSAGE, paced))
 
     def export_lines(self) -> DataFrame:
         """The lines of the source's export files, each as a ``body``."""
-        return self._read("backfill_lines", schemas.EXPORT_LINE, True).withColumnRenamed("line_text", "body")
+        return self._read("backfill_lines", schemas.EXPORT_LINE, spread=True).withColumnRenamed("line_text", "body")
 
     def dead_letters(self, *, spread: bool = False) -> DataFrame:
         """Messages that failed during earlier loads."""
@@ -48,14 +55,16 @@ class Dataset:
         """Calls of the post-load validation."""
         return self._read("validation_requests", schemas.VALIDATION_REQUEST)
 
-    def _read(self, name: str, columns: schemas.Columns, spread: bool = False, stream: bool = False) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
-        if stream:
-            # A file stream takes a folder or a pattern; the pattern also finds a single file.
-            rows = self.spark.readStream.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{{{name}.parquet}}")
-        else:
-            rows = self.spark.read.schema(schemas.ddl(columns)).parquet(path)
+    def _read(self, name: str, columns: schemas.Columns, spread: bool = False) -> DataFrame:
+        rows = self.spark.read.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{name}.parquet")
+        return self._spread(name, rows) if spread else rows
+
+    def _watch(self, name: str, columns: schemas.Columns, paced: bool) -> DataFrame:
+        reader = paced_reader(self.spark) if paced else self.spark.readStream
+        # A file stream takes a folder or a pattern; the pattern also finds a single file.
+        return reader.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{{{name}.parquet}}")
+
+    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        if spread and Folder(self.spark, path).size() < cores * MIN_SPLIT_BYTES:
-            return rows.repartition(cores)
-        return rows
+        is_small = Folder(self.spark, f"{self.folder}/{name}.parquet").size() < cores * MIN_SPLIT_BYTES
+        return rows.repartition(cores) if is_small else rows

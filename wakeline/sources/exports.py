@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.sources.folders import paced_reader
+
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Only a line feed ends a line. A carriage return before it is white space to the JSON parser.
@@ -18,8 +20,7 @@ def read_exports(spark: SparkSession, pattern: str) -> DataFrame:
 
 def watch_exports(spark: SparkSession, pattern: str, max_files: int | None = None) -> DataFrame:
     """A stream of the lines of matching files, as the files appear."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
-    return reader.text(pattern, lineSep=LINE_END).select(F.col("value").alias("body"))
+    return paced_reader(spark, max_files).text(pattern, lineSep=LINE_END).select(F.col("value").alias("body"))
 
 
 def write_exports(lines: DataFrame, folder: str) -> str:

@@ -3,6 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+MAX_BATCH_BYTES = 256 << 30
+
+
+def paced_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+    """A reader that takes a backlog of files in bounded micro-batches, so that a failure repeats only one."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.options(**limit)
 
 
 class Folder:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schemas import Layout, ddl
 from wakeline.session import preferring
-from wakeline.sources.folders import Folder
+from wakeline.sources.folders import Folder, paced_reader
 from wakeline.sources.records import no_rows
 
 Partitions = Collection[str | date]
@@ -113,9 +113,7 @@ class Table:
 
     def read_appends(self, max_files: int | None = None) -> DataFrame:
         """A stream of every appended row. Rewrites, such as compactions, are not delivered again."""
-        reader = self.spark.readStream.schema(ddl(self.layout.columns)).option("basePath", self.path)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+        reader = paced_reader(self.spark, max_files).schema(ddl(self.layout.columns)).option("basePath", self.path)
         return reader.parquet(f"{self.path}/version=*/{APPEND}").select(*self.layout.columns)
 
     def folders(self, partitions: Partitions | None = None, at: Manifest | None = None) -> list[str]:

@@ -14,6 +14,7 @@ from wakeline.functions.times import floor_time, interval, shifted
 from wakeline.operators.envelopes import decode, raw_events
 from wakeline.operators.versions import DEDUP_WINDOW, latest, with_event_date
 from wakeline.schemas import RAW, RAW_EVENT, Layout
+from wakeline.sources.bus import on_clock
 from wakeline.sources.tables import Table
 from wakeline.streaming.runner import StreamingJob
 
@@ -32,8 +33,8 @@ def first_sends(events: DataFrame, within: timedelta = DEDUP_WINDOW) -> DataFram
     session window: unlike ``dropDuplicatesWithinWatermark`` it picks the same row in any arrival
     order, and it likewise forgets an id once the clock has passed the end of its run.
     """
-    others = [name for name in events.columns if name not in ("publish_time", "message_id", "event_id")]
-    runs = events.groupBy("event_id", F.session_window("publish_time", interval(within))).agg(
+    others = [name for name in events.columns if name not in ("clock_time", "publish_time", "message_id", "event_id")]
+    runs = events.groupBy("event_id", F.session_window("clock_time", interval(within))).agg(
         F.min(F.struct("publish_time", "message_id", *others)).alias("first"), F.count("*").alias("copies")
     )
     return runs.select("event_id", "first.*", "copies")
@@ -69,11 +70,11 @@ def resolve_by_event_time(
     written to ``late_path`` as ``LATE_EVENT`` records.
     """
     events = raw_events(decode(messages), run_time).withColumn("window_start", floor_time("event_timestamp", window))
-    # The deadline is read on the bus's clock, so it takes over the watermark of publish_time.
-    deadline = shifted("window_start", window + allowed_lateness)
-    events = events.select("*", deadline.alias("deadline", metadata=events.schema["publish_time"].metadata))
-    on_time = F.col("publish_time") < F.col("deadline")
-    winners = latest(events.where(on_time).drop("publish_time"), ["business_key", "deadline", "window_start"])
+    # The deadline is read on the bus's clock, so it takes over the watermark of clock_time.
+    deadline = on_clock(shifted("window_start", window + allowed_lateness))
+    events = events.select("*", deadline.alias("deadline", metadata=events.schema["clock_time"].metadata))
+    on_time = F.col("clock_time") < F.col("deadline")
+    winners = latest(events.where(on_time).drop("clock_time"), ["business_key", "deadline", "window_start"])
     job.append_to_table("winners", with_event_date(winners), Table(messages.sparkSession, winners_path, WINDOW_WINNERS))
     return job.append_records("late", events.where(~on_time).select(*LATE_EVENT), late_path)
 

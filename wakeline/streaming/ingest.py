@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.operators.envelopes import decode, raw_events, rejects, to_raw, valid_envelopes
-from wakeline.operators.versions import DEDUP_WINDOW, INGEST_KEY, latest, time_window, with_event_date
+from wakeline.operators.versions import DEDUP_WINDOW, INGEST_KEY, latest, with_event_date
 from wakeline.schemas import RAW, REJECT
 from wakeline.session import cached
-from wakeline.sources.bus import deliveries
+from wakeline.sources.bus import deliveries, publish_window
 from wakeline.sources.tables import Table
 from wakeline.streaming.runner import MicroBatch, StreamingJob
 
@@ -36,7 +36,7 @@ def ingest_messages(
     """
     decoded = decode(messages)
     events = raw_events(decoded, run_time).observe("decoded", F.count("*").alias("envelopes_decoded_ok"))
-    winners = latest(events.withColumn("window", time_window("publish_time", window)), [*keys, "window"]).observe(
+    winners = latest(events.withColumn("window", publish_window(window)), [*keys, "window"]).observe(
         "resolved",
         F.count("*").alias("events_dedup_kept"),
         F.sum(F.col("copies") - 1).alias("events_dedup_dropped"),

@@ -14,8 +14,8 @@ from wakeline.functions.times import HOUR, lag_minutes
 from wakeline.operators.envelopes import decode, valid_envelopes
 from wakeline.operators.freshness import MAX_LAG_MINUTES
 from wakeline.operators.ingest_audits import COUNTERS, ingest_counters
-from wakeline.operators.versions import DEDUP_WINDOW, time_window
-from wakeline.sources.bus import deliveries
+from wakeline.operators.versions import DEDUP_WINDOW
+from wakeline.sources.bus import deliveries, off_clock, publish_window
 from wakeline.streaming.runner import StreamingJob
 
 FRESHNESS = {
@@ -56,12 +56,12 @@ def monitor_freshness(
     p95 = F.approx_percentile(lag_minutes("publish_time"), 0.95)
     windows = (
         valid_envelopes(decode(messages))
-        .groupBy(time_window("publish_time", span, step))
+        .groupBy(publish_window(span, step))
         .agg(F.count("*").alias("row_count"), p95.alias("p95_minutes"))
     )
     stale = F.col("p95_minutes") > max_lag_minutes
     kinds = F.array_compact(F.array(F.lit(MEASUREMENT), F.when(stale, STALE_ALERT)))
-    verdict = {"window_end": F.col("window.end"), "stale": stale, "threshold": F.lit(max_lag_minutes)}
+    verdict = {"window_end": off_clock("window.end"), "stale": stale, "threshold": F.lit(max_lag_minutes)}
     records = windows.withColumns(verdict).withColumn("kind", F.explode(kinds))
     return job.append_records("freshness", records.select(*FRESHNESS), path, "kind")
 
@@ -72,7 +72,7 @@ def monitor_traffic(
     """Record deliveries, bytes, redeliveries and the share of invalid messages per window of publish time."""
     decoded = deliveries(decode(messages.withColumn("body_bytes", F.octet_length("body"))))
     # A stream has no exact distinct count, so rows are first counted per message.
-    per_message = decoded.groupBy(time_window("publish_time", window), "message_id").agg(
+    per_message = decoded.groupBy(publish_window(window), "message_id").agg(
         F.count("*").alias("deliveries"), F.sum("body_bytes").alias("body_bytes"), F.count("reason").alias("rejected")
     )
     windows = per_message.groupBy("window").agg(
@@ -80,7 +80,7 @@ def monitor_traffic(
         (F.sum("deliveries") - F.count("*")).alias("redeliveries"),
         (F.sum("rejected") / F.sum("deliveries")).alias("reject_rate"),
     )
-    records = windows.withColumn("window_start", F.col("window.start"))
+    records = windows.withColumn("window_start", off_clock("window.start"))
     return job.append_records("traffic", records.select(*TRAFFIC), path)
 
 
@@ -92,6 +92,7 @@ def monitor_ingest(
     The metrics that the ingest job reports start over with each run and may count a retried task
     twice. These records are exact.
     """
-    decoded = deliveries(decode(messages)).withColumn("window", time_window("publish_time", window))
+    decoded = deliveries(decode(messages)).withColumn("window", publish_window(window))
     counters = ingest_counters(decoded, ["business_key"], per=["window"])
-    return job.append_records("counters", counters.select(F.col("window.start").alias("window_start"), *COUNTERS), path)
+    records = counters.withColumn("window_start", off_clock("window.start"))
+    return job.append_records("counters", records.select(*WINDOW_COUNTERS), path)
