@@ -70,7 +70,7 @@ def histories(rows):
 def test_neighbours_are_exact_across_slices(spark, busy_events):
     events = events_frame(spark, busy_events)
     timelines = Timelines(events, ["business_key"], ORDER)
-    linked = timelines.following(timelines.previous(events, "before"), "after")
+    linked = Timelines(timelines.previous("before"), ["business_key"], ORDER).following("after")
     expected = []
     for history in histories(busy_events):
         ids = [row["event_id"] for row in history]
@@ -82,7 +82,7 @@ def test_neighbours_are_exact_across_slices(spark, busy_events):
 def test_running_max_carries_over_slices_without_values(spark, busy_events):
     events = events_frame(spark, busy_events)
     rare_value = F.when(F.col("schema_version") < 3000, F.col("schema_version"))
-    marked = Timelines(events, ["business_key"], ORDER).running_max(events, "best", rare_value)
+    marked = Timelines(events, ["business_key"], ORDER).running_max("best", rare_value)
     expected = []
     for history in histories(busy_events):
         values = [row["schema_version"] if row["schema_version"] < 3000 else -1 for row in history]
@@ -90,6 +90,15 @@ def test_running_max_carries_over_slices_without_values(spark, busy_events):
     assert tuples(marked.fillna({"best": -1}), "event_id", "best") == sorted(expected)
 
 
+def test_without_a_busy_key_collapsing_and_scanning_share_one_shuffle(spark, capsys):
+    events = events_frame(spark, [event(f"quiet-{number // 2}") for number in range(2000)])
+    timelines = Timelines(events, ["business_key"], ORDER, lambda rows: latest(rows, ["business_key", *ORDER]))
+    linked = timelines.previous("before")
+    linked.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert tuples(linked, "copies", "before") == [(2, None)] * 1000
+
+
 def test_no_slice_holds_much_of_a_busy_key(spark, busy_events):
     events = events_frame(spark, busy_events)
     slices = events.groupBy("business_key", Timelines(events, ["business_key"], ORDER).slice_number).count()

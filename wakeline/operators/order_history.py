@@ -35,14 +35,14 @@ def state_as_of(raw: DataFrame, moment: datetime) -> DataFrame:
 
 def validity_intervals(raw: DataFrame) -> DataFrame:
     """One row per version of an order, valid from its change until the next one, if there is one."""
-    orders = changes_of(raw)
-    versions = latest(orders, ["event_timestamp", "business_key"], through="payload_json")
-    versions = with_order_fields(versions).select(
-        "business_key", "event_timestamp", "operation", "event_id", "region", "amount"
-    )
+
+    def versions(changes: DataFrame) -> DataFrame:
+        winners = with_order_fields(latest(changes, ["event_timestamp", "business_key"], through="payload_json"))
+        return winners.select("business_key", "event_timestamp", "operation", "event_id", "region", "amount")
+
     return (
-        Timelines(orders, ["business_key"], ["event_timestamp"])
-        .following(versions, "next", "operation")
+        Timelines(changes_of(raw), ["business_key"], ["event_timestamp"], versions)
+        .following("next", "operation")
         .where(is_alive())
         .select(
             "business_key",
@@ -126,7 +126,7 @@ def with_customer_state(raw: DataFrame) -> DataFrame:
     timeline = materialize(timeline, "customer-timeline")
     return (
         Timelines(timeline, ["customer_key"], ["event_timestamp", "is_order", "business_key"])
-        .running_max(timeline, "match", F.col("customer"))
+        .running_max("match", F.col("customer"))
         .where(F.col("is_order") == 1)
         .select(
             "business_key",

@@ -88,8 +88,7 @@ def shared_keys(raw: DataFrame) -> DataFrame:
 
 def sequence_anomalies(raw: DataFrame) -> DataFrame:
     """The events whose operation cannot follow that of the event before them on the same row."""
-    events = latest(raw, [*EVENT_ORDER, *ROW_KEY], through="operation")
-    events = Timelines(raw, ROW_KEY, EVENT_ORDER).previous(events, "previous", "operation")
+    events = _event_timelines(raw, through="operation").previous("previous", "operation")
     previous, is_insert = F.col("previous.operation"), F.col("operation") == "insert"
     anomaly = (
         F.when(previous.isNull() & ~is_insert, "no_insert")
@@ -102,8 +101,7 @@ def sequence_anomalies(raw: DataFrame) -> DataFrame:
 
 def broken_before_images(raw: DataFrame) -> DataFrame:
     """The events whose before image is not the state that the previous event left: a change was lost."""
-    events = latest(raw, [*EVENT_ORDER, *ROW_KEY], through="payload_before_json")
-    events = Timelines(raw, ROW_KEY, EVENT_ORDER).previous(events, "previous", "operation", "payload_json")
+    events = _event_timelines(raw, through="payload_before_json").previous("previous", "operation", "payload_json")
     # Equal texts are equal values, which leaves few pairs to parse.
     suspects = events.where(
         F.col("operation").isin("update", "delete")
@@ -128,11 +126,19 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     """Per ingest day and source table: how many rows arrived after a newer change of their key."""
     # Rows that arrive together are taken oldest first, so none of them can make another look late.
     arrival_order = ("ingested_at", "event_timestamp")
-    arrivals = raw.groupBy(*ROW_KEY, *arrival_order).agg(F.count("*").alias("copies"))
-    marked = Timelines(raw, ROW_KEY, arrival_order).running_max(arrivals, "newest", F.col("event_timestamp"))
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*ROW_KEY, *arrival_order).agg(F.count("*").alias("copies"))
+
+    marked = Timelines(raw, ROW_KEY, arrival_order, counted).running_max("newest", F.col("event_timestamp"))
     is_behind = F.col("event_timestamp") < F.col("newest")
     return marked.groupBy(utc_day("ingested_at").alias("ingest_date"), "source_table").agg(
         F.sum("copies").alias("row_count"),
         F.sum(F.when(is_behind, F.col("copies")).otherwise(0)).alias("out_of_order"),
         F.max(F.when(is_behind, elapsed("event_timestamp", "newest", SECOND))).alias("max_behind_seconds"),
     )
+
+
+def _event_timelines(raw: DataFrame, through: str) -> Timelines:
+    """Each source row's events, the greatest delivery standing for each, with the columns up to ``through``."""
+    return Timelines(raw, ROW_KEY, EVENT_ORDER, lambda rows: latest(rows, [*ROW_KEY, *EVENT_ORDER], through))

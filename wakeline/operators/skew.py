@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,58 +20,66 @@ PROBES_PER_SLICE = 12
 class Timelines:
     """Looks at the rows before or after each row of a key, like ``lag`` and ``lead`` in a window.
 
-    A window puts all rows of a key in one task. Here the history of a busy key is cut into slices
-    of about equal size. Each slice is scanned on its own, and starts from a one-row summary of the
-    slices before it. Results are exact wherever the cuts fall; other keys stay in one piece.
+    A window puts all rows of a key in one task, so only ordinary keys get one. The history of a busy
+    key is cut into slices of about equal size. Each slice is scanned on its own, and starts from a
+    one-row summary of the slices before it. Results are exact wherever the cuts fall; they are chosen
+    from about ``MAX_SLICES * PROBES_PER_SLICE`` probes at most.
 
-    The cuts are chosen from about ``MAX_SLICES * PROBES_PER_SLICE`` probes at most, taken from
-    ``like``: the rows to be scanned, or cheaper ones with the same ``keys`` and ``order`` columns.
-    The order columns must be timestamps, integers or strings, and never null.
+    The ``order`` columns must be timestamps, integers or strings, and never null. Where rows can share
+    their keys and order, ``collapse`` must group them into one; for ordinary keys that adds no shuffle.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        collapse: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.keys, self.order = list(keys), list(order)
         key_hash = F.xxhash64(*keys)
-        times = {field.name for field in like.schema if isinstance(field.dataType, TimestampType)}
+        times = {field.name for field in rows.schema if isinstance(field.dataType, TimestampType)}
         position = [key_hash.alias("key_hash"), *(F.unix_micros(c).alias(c) if c in times else c for c in order)]
-        positions = like.select(*position)
+        positions = rows.select(*position)
         cuts = _cuts_in_busy_keys(positions)
-        self._any_cuts = bool(cuts)
-        self._is_cut = key_hash.isin(sorted({cut["key_hash"] for cut in cuts}))
         cut_list = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema))
-        self.slice_number = F.when(self._is_cut, _count_up_to(cut_list, len(cuts), F.struct(*position))).otherwise(0)
+        self.slice_number = _count_up_to(cut_list, len(cuts), F.struct(*position))
 
-    def running_max(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the greatest non-null ``value`` among the key's earlier rows."""
-        return self._scan(rows, name, value, backwards=False)
+        is_busy = key_hash.isin(sorted({cut["key_hash"] for cut in cuts}))
+        self._ordinary = collapse(rows.where(~is_busy).repartition(*keys))
+        self._busy = collapse(rows.where(is_busy))
 
-    def previous(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        """Add the order columns and ``columns`` of the row before as a struct; null for the first row."""
-        return self._scan(rows, name, F.struct(*self.order, *columns), backwards=False)
+    def running_max(self, name: str, value: Column) -> DataFrame:
+        """The rows with the greatest non-null ``value`` among their key's earlier rows."""
+        return self._scan(name, value, backwards=False)
 
-    def following(self, rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        """Add the order columns and ``columns`` of the row after as a struct; null for the last row."""
-        return self._scan(rows, name, F.struct(*self.order, *columns), backwards=True)
+    def previous(self, name: str, *columns: str) -> DataFrame:
+        """The rows with a struct of the order columns and ``columns`` of the row before; null for a key's first."""
+        return self._scan(name, F.struct(*self.order, *columns), backwards=False)
 
-    def _scan(self, rows: DataFrame, name: str, value: Column, backwards: bool) -> DataFrame:
+    def following(self, name: str, *columns: str) -> DataFrame:
+        """The rows with a struct of the order columns and ``columns`` of the row after; null for a key's last."""
+        return self._scan(name, F.struct(*self.order, *columns), backwards=True)
+
+    def _scan(self, name: str, value: Column, backwards: bool) -> DataFrame:
         extreme, combine, direction = (F.min, F.least, F.desc) if backwards else (F.max, F.greatest, F.asc)
 
         def so_far(of: Column | str, within: list[str], along: list[str]) -> Column:
             window = Window.partitionBy(*within).orderBy(*map(direction, along))
             return extreme(of).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-        if not self._any_cuts:
-            return rows.withColumn(name, so_far(value, self.keys, self.order))
-        slice_keys = [*self.keys, "slice"]
-        sliced = rows.withColumn("slice", self.slice_number)
-        summaries = sliced.where(self._is_cut).groupBy(*slice_keys).agg(extreme(value).alias("summary"))
-        carried = summaries.select(*slice_keys, so_far("summary", self.keys, ["slice"]).alias("carried"))
-        return (
-            sliced.withColumn(name, so_far(value, slice_keys, self.order))
-            .join(carried, slice_keys, "left")
+        # As a struct, a key is never null, so the join adds no filter and both sides share one shuffle.
+        place = ["slice", "busy_key"]
+        sliced = self._busy.withColumns({"slice": self.slice_number, "busy_key": F.struct(*self.keys)})
+        summaries = sliced.groupBy(*place).agg(extreme(value).alias("summary"))
+        carried = summaries.select(*place, so_far("summary", ["busy_key"], ["slice"]).alias("carried"))
+        busy = (
+            sliced.withColumn(name, so_far(value, place, self.order))
+            .join(carried, place, "left")
             .withColumn(name, combine(name, "carried"))
-            .drop("slice", "carried")
+            .drop(*place, "carried")
         )
+        return self._ordinary.withColumn(name, so_far(value, self.keys, self.order)).unionByName(busy)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: str) -> DataFrame:
@@ -100,8 +108,9 @@ def _cuts_in_busy_keys(positions: DataFrame) -> list[dict]:
 def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     steps = F.lit([1 << bit for bit in reversed(range(max(size.bit_length(), 1)))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.try_element_at(ascending, count + step) <= value, count + step).otherwise(count),
-    )
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(ascending, count + step) <= value, count + step).otherwise(count)
+
+    # It is never null, but Spark has to be told so.
+    return F.coalesce(F.aggregate(steps, F.lit(0), advance), F.lit(0))

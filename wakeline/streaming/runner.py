@@ -129,9 +129,16 @@ class StreamingJob:
 
 
 def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    # Every state partition costs files in every batch, and adaptive execution cannot merge them.
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return STREAM_SETTINGS | one_per_core if is_local(spark) else STREAM_SETTINGS
+    if not is_local(spark):
+        return STREAM_SETTINGS
+    return STREAM_SETTINGS | {
+        # Every state partition costs files in every batch, and adaptive execution cannot merge them.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # On a local disk, the default manager starts several processes for each rename.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
 
 
 def _add_metrics(totals: Counter[str], query: StreamingQuery, after: int) -> int:
