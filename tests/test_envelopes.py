@@ -11,7 +11,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import ABSENT, at, dicts, envelope, frame, message, tuples
-from wakeline.operators.envelopes import decode, raw_events, rejects, with_payloads
+from wakeline.operators.envelopes import FIELDS, decode, raw_events, rejects, with_payloads
 from wakeline.operators.ingest_audits import event_times
 from wakeline.schemas import BUS_MESSAGE, RAW_EVENT
 
@@ -60,7 +60,7 @@ REFUSED_VALUES = {
     "operation": [ABSENT, None, "upsert", "UPDATE", " delete", ["insert"]],
     "payload": [None, [], 0, "{}"],
     "payload_before": [[], False, ""],
-    "schema_version": [None, 1.5, "v2", "1e2", "true", "1.", "", 2**63, "9223372036854775808", [1]],
+    "schema_version": [None, 1.5, 2e10 + 0.5, "v2", "1e2", "true", "1.", "", 2**63, "9223372036854775808", [1]],
 }
 
 NOT_JSON_OBJECTS = [
@@ -68,6 +68,7 @@ NOT_JSON_OBJECTS = [
     *(envelope() + ending for ending in (" x", "}", "]", ",", ",1]", "\0", envelope())),
     *("\N{BYTE ORDER MARK}" + envelope(), envelope()[:-1] + ",}", envelope().replace('"', "'")),
     *(with_literal("payload", literal) for literal in ('{"a": 01}', '{"a": "\t"}', '{"a": 1 /* note */}')),
+    *(with_literal("event_id", '"' + "\\" * count + 'u00İİ"') for count in (1, 3)),
 ]
 
 NOT_UTF8 = [b"\xff\xfe{}", envelope().encode().replace(b"O-1", b"\xf0\x9f\x98"), b"\xed\xa0\x80", b"\xc0\xaf"]
@@ -152,6 +153,16 @@ def test_payloads_take_one_spelling(spark, sent, stored):
     assert decoded(spark, [with_literal("payload", sent)])[0]["payload_json"] == stored
 
 
+def test_an_escaped_backslash_starts_no_escape(spark):
+    assert decoded(spark, [with_literal("event_id", r'"\\u00İİ"')])[0]["event_id"] == r"\u00İİ"
+
+
+def test_deep_nesting_in_any_field_stops_nothing(spark):
+    deep = '{"a":' * 990 + "1" + "}" * 990
+    rows = decoded(spark, [with_literal(name, deep) for name in FIELDS] * 20)
+    assert [row["reason"] for row in rows] == [None if name.startswith("payload") else name for name in FIELDS] * 20
+
+
 def test_randomly_damaged_envelopes_decode_as_plain_python_says(spark):
     chance, bodies = random.Random(3), []
     originals = [

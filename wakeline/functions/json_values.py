@@ -1,4 +1,8 @@
-"""Reading JSON texts strictly, through Spark's VARIANT type."""
+"""Reading JSON texts strictly, through Spark's VARIANT type.
+
+Nothing here asks Spark for the text or the type name of an object or array. Both are recursive, and
+one deeply nested value would overflow the stack and end the executor.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +11,27 @@ import secrets
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Any JSON value can be cast to a string. These types take one kind each, and the last two copy nothing.
+ONLY_STRINGS, ONLY_OBJECTS, ONLY_ARRAYS = "binary", "struct<>", "array<struct<>>"
+
 # Random, so that no sender can end a text with it. It never shows in a result.
 _SEAL = secrets.token_hex(8)
 
+# A Unicode escape without four hex digits. Spark's parser takes some non-ASCII letters for digits.
+_BAD_ESCAPE = r"\\(?<!\\\\)(?:\\\\)*+u(?![0-9A-Fa-f]{4})"
+
 # Enough optional fraction digits to print any double without an exponent.
 _PLAIN_DECIMALS = "0." + "#" * 340
 
 
-def sealed_json(text: Column | str) -> Column:
+def sealed_json(text: Column) -> Column:
     """Parse ``text`` as the first element of an array whose second element is a seal; see ``unsealed``.
 
     Spark's parser stops after the first value and ignores what follows it. The seal ends up in
     second place only if the text is exactly one value, so no second pass has to check that.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]')))
+    has_bad_escape = text.contains(r"\u") & text.rlike(_BAD_ESCAPE)
+    return F.when(~has_bad_escape, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))))
 
 
 def unsealed(sealed: Column, data_type: str = "variant") -> Column:
@@ -33,22 +44,27 @@ def member(value: Column, key: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(value, f'$["{key}"]', data_type)
 
 
-def exactly(value: Column, data_type: str) -> Column:
-    """A JSON value that needs no conversion to be a ``string`` or a ``bigint``; null for any other."""
-    return F.when(F.schema_of_variant(value) == data_type.upper(), F.try_variant_get(value, "$", data_type))
+def is_string(value: Column) -> Column:
+    """Whether a JSON value is a string."""
+    return value.try_cast(ONLY_STRINGS).isNotNull()
 
 
-def variant_type(value: Column) -> Column:
-    """Spark's name for the type of a JSON value, such as STRING, VOID, DOUBLE or OBJECT."""
-    return F.substring_index(F.schema_of_variant(value), "<", 1)
+def scalar_text(value: Column) -> Column:
+    """A string's content, or a number or boolean as Spark prints it; null for any other JSON value."""
+    is_scalar = value.try_cast(ONLY_OBJECTS).isNull() & value.try_cast(ONLY_ARRAYS).isNull()
+    return F.when(is_scalar, value.try_cast("string"))
 
 
-def json_type(type_name: Column) -> Column:
-    """The JSON name of a ``variant_type``: string, number, boolean, null, object or array."""
+def json_type(value: Column) -> Column:
+    """The type of a JSON value: string, number, boolean, null, object or array."""
+    scalar_type = F.schema_of_variant(value)
     return (
-        F.when(type_name == "VOID", "null")
-        .when(type_name.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(type_name))
-        .when(type_name.isNotNull(), "number")
+        F.when(value.try_cast(ONLY_OBJECTS).isNotNull(), "object")
+        .when(value.try_cast(ONLY_ARRAYS).isNotNull(), "array")
+        .when(F.is_variant_null(value), "null")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
     )
 
 
@@ -57,8 +73,9 @@ def field_text(payload: Column, key: str) -> Column:
 
     Null for JSON null, an object, an array, an absent key, or a payload that is no object.
     """
-    type_name = variant_type(member(payload, key))
-    # Only a number sent with an exponent is a double. Adding zero turns -0.0 into 0.0.
-    plain = F.call_function("format_number", member(payload, key, "double") + 0.0, F.lit(_PLAIN_DECIMALS))
-    as_sent = F.when(~type_name.isin("OBJECT", "ARRAY", "DOUBLE"), member(payload, key, "string"))
-    return as_sent.when(type_name == "DOUBLE", plain)
+    number = member(payload, key, "double")
+    # Only a number sent with an exponent is held as a double. Adding zero turns -0.0 into 0.0.
+    plain = F.call_function("format_number", number + 0.0, F.lit(_PLAIN_DECIMALS))
+    is_double = F.schema_of_variant(member(payload, key)) == "DOUBLE"
+    number_or_boolean = F.when(number.isNotNull(), F.when(is_double, plain).otherwise(member(payload, key, "string")))
+    return F.coalesce(member(payload, key, ONLY_STRINGS).cast("string"), number_or_boolean)

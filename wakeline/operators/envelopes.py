@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import canonical_payloads
-from wakeline.functions.json_values import exactly, sealed_json, unsealed
+from wakeline.functions.json_values import ONLY_OBJECTS, ONLY_STRINGS, is_string, scalar_text, sealed_json, unsealed
 from wakeline.functions.text import trimmed, whole_number
 from wakeline.functions.times import in_calendar, instant, parse_time, utc_day, written_date
 from wakeline.operators.parsing import computed_once
@@ -29,25 +29,28 @@ DEFAULT_SCHEMA_VERSION = 1
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of value: the type that it is cast to, and how that cast and the JSON value are then read."""
+    """A kind of value: the type that it is cast to, the text of that cast, and how the two are read."""
 
     cast_to: str
+    text: Callable[[Column], Column]
     read: Callable[[Column, Column], Column]
 
 
-def _read_whole(sent: Column, _: Column) -> Column:
+def _content(string: Column) -> Column:
+    return string.cast("string")
+
+
+def _read_whole(sent: Column, text: Column) -> Column:
     # Booleans and numbers with an exponent are not spelled in digits. Their cast cuts any fraction off.
     cut = sent.try_cast("bigint")
-    uncut = F.when(exactly(sent, "string").isNull() & (cut == sent.try_cast("double")), cut)
-    return F.coalesce(exactly(sent, "bigint"), whole_number(sent.try_cast("string")), uncut)
+    return F.coalesce(whole_number(text), F.when(~is_string(sent) & (cut == sent.try_cast("decimal(38,19)")), cut))
 
 
-STRING = Kind("variant", lambda sent, _: exactly(sent, "string"))
-TRIMMED_STRING = Kind("variant", lambda sent, _: trimmed(exactly(sent, "string")))
-WHOLE = Kind("variant", _read_whole)
-TIME = Kind("string", lambda text, sent: parse_time(text, is_string=exactly(sent, "string").isNotNull()))
-# Only an object can be cast to a struct, and an empty struct copies nothing of it.
-OBJECT = Kind("struct<>", lambda marker, _: marker)
+STRING = Kind(ONLY_STRINGS, _content, lambda _, text: text)
+TRIMMED_STRING = Kind(ONLY_STRINGS, _content, lambda _, text: trimmed(text))
+OBJECT = Kind(ONLY_OBJECTS, _content, lambda marker, _: marker)
+TIME = Kind("variant", scalar_text, lambda sent, text: parse_time(text, is_string(sent)))
+WHOLE = Kind("variant", scalar_text, _read_whole)
 
 
 @dataclass(frozen=True)
@@ -73,12 +76,12 @@ class Field:
     @cached_property
     def text(self) -> Column:
         """A string, time or number as it was spelled."""
-        return F.col("casts")[self.name].try_cast("string")
+        return F.col(f"{self.name}_text")
 
     @cached_property
     def value(self) -> Column:
         """The typed value; null if what was sent is not of the field's kind."""
-        return self.kind.read(F.col("casts")[self.name], self.sent)
+        return self.kind.read(F.col("casts")[self.name], self.text)
 
     @cached_property
     def fails(self) -> Column:
@@ -115,7 +118,7 @@ def inspect(messages: DataFrame) -> DataFrame:
     """
     casts = ", ".join(f"{name} {field.kind.cast_to}" for name, field in FIELDS.items())
     rows = computed_once(messages, "sealed", sealed_json(_body_text()))
-    rows = rows.withColumn("casts", unsealed(F.col("sealed"), casts))
+    rows = rows.withColumn("casts", unsealed(F.col("sealed"), casts)).select("*", *_texts())
     # Each time gets a step, and so a generated method, of its own. In one method the fields would
     # come to about 8,000 bytes, beyond which the JVM only interprets code.
     for name, field in FIELDS.items():
@@ -198,6 +201,11 @@ def _body_text() -> Column:
     return F.col("body").cast("string")
 
 
+@cache
+def _texts() -> tuple[Column, ...]:
+    return tuple(field.kind.text(F.col("casts")[name]).alias(f"{name}_text") for name, field in FIELDS.items())
+
+
 @cache
 def _reason() -> Column:
     return F.coalesce("syntax_error", *(F.when(field.fails, name) for name, field in FIELDS.items()))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import json_type, variant_type
+from wakeline.functions.json_values import json_type
 from wakeline.functions.text import mask_numbers
 from wakeline.operators.envelopes import failed_fields, inspect
 from wakeline.operators.parsing import computed_once
@@ -109,7 +109,7 @@ def _message_shape(first_failure: Column) -> Column:
         F.when(body.rlike(r",\s*[\]}]"), "and has a trailing comma"),
         F.when(body.startswith("{") & ~body.rlike(r"\}\s*\z"), "and is cut off"),
     )
-    kind = F.coalesce(json_type(variant_type(sent)), F.lit("absent"))
+    kind = F.coalesce(json_type(sent), F.lit("absent"))
     spelling = F.when(kind.isin("string", "number"), _outline(sent.try_cast("string")))
     return (
         F.when(F.col("syntax_error").isNotNull(), unparsed)

@@ -17,6 +17,6 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json(rows: DataFrame, name: str, text: Column | str, data_type: str = "variant") -> DataFrame:
-    """Add a column parsed from a text; null unless the text is exactly one JSON value that fits the type."""
-    return rows.withColumn(name, sealed_json(text)).withColumn(name, unsealed(F.col(name), data_type))
+def with_json(rows: DataFrame, name: str, text: str, data_type: str = "variant") -> DataFrame:
+    """Add a column parsed from a text column; null unless that is exactly one JSON value that fits the type."""
+    return rows.withColumn(name, sealed_json(F.col(text))).withColumn(name, unsealed(F.col(name), data_type))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import CHANGE_KINDS, member_changes
-from wakeline.functions.json_values import json_type, variant_type
+from wakeline.functions.json_values import json_type
 from wakeline.operators.parsing import computed_once, with_json
 
 
@@ -41,7 +41,7 @@ def observed_schema(raw: DataFrame) -> DataFrame:
     )
     groups = [*version, "field", "json_type"]
     counts = (
-        fields.withColumn("json_type", json_type(variant_type(F.col("value"))))
+        fields.withColumn("json_type", json_type(F.col("value")))
         .groupBy(*groups)
         .agg(measures.alias("measures"))
         .select(*groups, F.inline(F.array("measures")))
