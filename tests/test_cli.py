@@ -10,7 +10,7 @@ from tests.support import arrow_table, at, envelope, event, events_frame, messag
 from wakeline.cli import main
 from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import Warehouse
-from wakeline.schemas import BUS_MESSAGE, DEAD_LETTER, VALIDATION_ALERT
+from wakeline.schemas import BUS_MESSAGE, DEAD_LETTER, SOURCE_ORDER, VALIDATION_ALERT
 from wakeline.sources.records import read_records
 from wakeline.sources.tables import Table
 from wakeline.streaming.deduplication import FIRST_SENDS, LATE_EVENT
@@ -84,6 +84,14 @@ def test_a_corrected_error_record_is_replayed_and_reaches_the_models(spark, tmp_
     assert capsys.readouterr().out.split() == warehouse.bronze.folders(at=warehouse.bronze.manifest(1))
 
 
+def test_repairs(spark, tmp_path, raw_table, run):
+    raw_table.append(events_frame(spark, [event("purged")] * 2))
+    pq.write_table(arrow_table([], SOURCE_ORDER), tmp_path / "snapshot.parquet")
+    run("drop-redeliveries --raw ~/raw")
+    run("repair --input ~/snapshot.parquet --taken-at 2026-03-30 --raw ~/raw")
+    assert tuples(raw_table.read(), "operation") == [("delete",), ("update",)]
+
+
 def test_the_other_jobs_on_the_bus(spark, tmp_path, run):
     (tmp_path / "bus").mkdir()
     sends = [message(1, "03-02 10:09"), message(2, "03-02 10:11")]

@@ -9,9 +9,9 @@ from itertools import pairwise
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, json_value, read_table, run_sql
+from tests.support import assert_same_rows, dicts, json_value, read_table, run_sql, write_dataset
 from wakeline.operators.versions import VERSION_ORDER
-from wakeline.queries import backfills, envelopes, quality, quality_sql, raw_table, streams
+from wakeline.queries import backfills, backfills_sql, envelopes, quality, quality_sql, raw_table, streams
 
 
 def grouped(rows, key):
@@ -110,6 +110,21 @@ def test_reconcile_event_diff_names_every_difference(spark, data_dir):
     assert_same_rows(dicts(backfills.reconcile_event_diff(spark, data_dir)), expected)
 
 
+def test_orders_snapshot_repair_settles_every_difference_with_one_change(spark, data_dir, tmp_path):
+    operations = {"missing": "insert", "different": "update", "unexpected": "delete"}
+    findings = run_sql(data_dir, backfills_sql.RECONCILE_ORDERS_SNAPSHOT).to_pylist()
+    changes = dicts(backfills.orders_snapshot_repair(spark, data_dir))
+    assert sorted((row["business_key"], row["operation"]) for row in changes) == sorted(
+        (row["order_key"], operations[row["finding"]]) for row in findings
+    )
+    repaired = write_dataset(
+        tmp_path,
+        raw_events=read_table(data_dir, "raw_events") + changes,
+        source_orders=read_table(data_dir, "source_orders"),
+    )
+    assert run_sql(repaired, backfills_sql.RECONCILE_ORDERS_SNAPSHOT).num_rows == 0
+
+
 def test_before_image_breaks(spark, data_dir):
     raw, expected = read_table(data_dir, "raw_events"), []
     for rows in grouped(raw, lambda row: (row["source_table"], row["business_key"])).values():

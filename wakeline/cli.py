@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeline import schemas
 from wakeline.operators.validation import Thresholds
 from wakeline.operators.versions import DEDUP_WINDOW, INGEST_KEY, ROW_KEY
-from wakeline.plans import backfill, checks, compaction, replay, reports
+from wakeline.plans import backfill, checks, compaction, repairs, replay, reports
 from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import Warehouse
 from wakeline.session import build_session
@@ -61,6 +61,17 @@ def run_replay(spark: SparkSession, args: Namespace) -> None:
     log.info("replay outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
 
 
+def run_repair(spark: SparkSession, args: Namespace) -> None:
+    """Append the changes that make the captured orders match a Parquet snapshot of the source's table."""
+    snapshot = spark.read.schema(schemas.ddl(schemas.SOURCE_ORDER)).parquet(args.input)
+    repairs.apply_snapshot(snapshot, args.taken_at, _raw(spark, args))
+
+
+def run_drop_redeliveries(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite the days of the raw table that hold an event more than once."""
+    log.info("rewrote the days %s", repairs.drop_redeliveries(_raw(spark, args), args.days))
+
+
 def run_compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files in the partitions of the raw table, and of bronze if a warehouse is given."""
     compaction.compact(_raw(spark, args), args.days)
@@ -196,6 +207,10 @@ def build_parser() -> ArgumentParser:
         "--format", default="parquet", choices=("parquet", "json"), help="a queue's letters, or a job's error records"
     )
 
+    command(run_repair, _input, _raw_table).add_argument(
+        "--taken-at", required=True, type=datetime.fromisoformat, help="ISO time of the snapshot; UTC by default"
+    )
+    command(run_drop_redeliveries, _raw_table).add_argument("--days", help="default: all", **days)
     options = command(run_compact, _raw_table)
     options.add_argument("--warehouse", help="folder of the bronze, silver and gold tables")
     options.add_argument("--days", help="default: all", **days)

@@ -12,8 +12,7 @@ from wakeline.operators.envelopes import OPERATIONS
 from wakeline.operators.lookups import KeySieve
 from wakeline.operators.parsing import computed_once
 from wakeline.operators.skew import Timelines
-from wakeline.operators.versions import ROW_KEY, latest
-from wakeline.schemas import RAW_EVENT
+from wakeline.operators.versions import EVENT_CONTENT, ROW_KEY, latest
 from wakeline.session import materialize
 
 # Within one source row, these identify an event; rows that share them are deliveries of it.
@@ -51,9 +50,9 @@ def partition_date_shifts(raw: DataFrame) -> DataFrame:
 def reused_event_ids(raw: DataFrame) -> DataFrame:
     """The event ids whose rows differ in more than their arrival, so that they are no mere redeliveries."""
     payloads = ("payload_json", "payload_before_json")
-    others = [name for name in RAW_EVENT if name not in ("ingested_at", *payloads)]
+    others = [name for name in EVENT_CONTENT if name not in payloads]
     # Usually few ids are reused, so a narrow first pass spares nearly all rows the exact comparison.
-    fingerprint = F.xxhash64(*others, *payloads)
+    fingerprint = F.xxhash64(*EVENT_CONTENT)
     ids = raw.groupBy("event_id").agg((F.min(fingerprint) < F.max(fingerprint)).alias("is_reused"))
     sieve = KeySieve(materialize(ids.where("is_reused"), "reused-ids"), "event_id")
     variants = sieve.possible_matches(raw).groupBy(*others, *map(digest, payloads)).agg(F.count("*").alias("copies"))

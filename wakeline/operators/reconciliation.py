@@ -1,17 +1,23 @@
 """Comparing what was captured with what the source says.
 
-Sides are stacked and aggregated, not joined, so repeats collapse before the shuffle on either side.
+Events are stacked and aggregated, not joined, so repeats collapse before the shuffle on either side.
+Orders are joined, since both sides then have one row per key.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_texts import value_digest
-from wakeline.operators.silver import with_order_fields
+from wakeline.functions.json_texts import canonical_payloads, value_digest
+from wakeline.functions.times import epoch_micros, instant, utc_day
+from wakeline.operators.envelopes import DEFAULT_SCHEMA_VERSION
+from wakeline.operators.parsing import with_json
+from wakeline.operators.silver import ORDERS, is_alive, with_order_fields
 from wakeline.operators.versions import distinct_days
-from wakeline.schemas import AMOUNT
+from wakeline.schemas import AMOUNT, SOURCE_ORDER
 
 EVENT = ("source_table", "business_key", "event_id")
 CHANGE = (*EVENT, "event_timestamp", "operation")
@@ -58,24 +64,63 @@ def event_differences(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def order_differences(snapshot: DataFrame, silver: DataFrame) -> DataFrame:
     """The orders that a snapshot of the source and silver do not both hold with the same values."""
-    source = snapshot.withColumn("amount", F.col("amount").cast(AMOUNT))
-    source = source.select("order_key", F.struct(*SNAPSHOT_FIELDS).alias("source"))
-    captured = with_order_fields(silver).select(
-        F.col("business_key").alias("order_key"), F.struct(*SNAPSHOT_FIELDS).alias("silver")
-    )
-    ours, theirs = F.col("silver"), F.col("source")
+    ours, theirs = F.col("captured"), F.col("source")
     unequal = (F.when(~ours[name].eqNullSafe(theirs[name]), name) for name in SNAPSHOT_FIELDS)
-    return (
-        source.join(captured, "order_key", "full")
-        .where(~ours.eqNullSafe(theirs))
-        .select(
-            "order_key",
-            _finding(theirs, ours, "different"),
-            F.when(ours.isNotNull() & theirs.isNotNull(), F.concat_ws(",", *unequal)).alias("differing"),
-            theirs["amount"].alias("source_amount"),
-            ours["amount"].alias("silver_amount"),
-        )
+    return _disagreements(snapshot, silver).select(
+        F.col("business_key").alias("order_key"),
+        _finding(theirs, ours, "different"),
+        F.when(ours.isNotNull() & theirs.isNotNull(), F.concat_ws(",", *unequal)).alias("differing"),
+        theirs["amount"].alias("source_amount"),
+        ours["amount"].alias("silver_amount"),
+    )
+
+
+def corrections(
+    snapshot: DataFrame, taken_at: datetime, state: DataFrame, run_time: datetime | None = None
+) -> DataFrame:
+    """Raw events, dated ``taken_at``, that bring an ``order_state`` in line with a snapshot of the source.
+
+    An order that has changed since then is left alone. An update keeps the payload's other keys.
+    """
+    moment, key, source = instant(taken_at), F.col("business_key"), F.col("source")
+    outdated = _disagreements(snapshot, state).where(F.coalesce(F.col("event_timestamp") < moment, F.lit(True)))
+    parsed = with_json(outdated, "members", "payload_json", "map<string,variant>")
+    before = F.when(F.col("captured").isNotNull(), F.col("members"))
+    after = F.when(source.isNotNull(), _with_snapshot_values(before))
+    images = canonical_payloads(F.to_json(F.struct(after.alias("payload"), before.alias("payload_before"))))
+    return parsed.withColumn("images", images).select(
+        F.concat(F.lit(f"snapshot-{epoch_micros(taken_at)}-"), key).alias("event_id"),
+        moment.alias("event_timestamp"),
+        instant(run_time).alias("ingested_at"),
+        F.lit(ORDERS).alias("source_table"),
+        key,
+        F.when(source.isNull(), "delete").when(F.isnull("captured"), "insert").otherwise("update").alias("operation"),
+        "images.*",
+        F.lit(DEFAULT_SCHEMA_VERSION).cast("bigint").alias("schema_version"),
+        *(utc_day(moment).alias(name) for name in ("partition_date", "event_date")),
+    )
+
+
+def _disagreements(snapshot: DataFrame, orders: DataFrame) -> DataFrame:
+    """The keys whose ``source`` and ``captured`` values differ. Either struct is null if that side has no order."""
+    values = F.struct(*SNAPSHOT_FIELDS)
+    source = snapshot.withColumn("amount", F.col("amount").cast(AMOUNT)).select(
+        F.col("order_key").alias("business_key"), "customer_key", values.alias("source")
     )
+    captured = with_order_fields(orders).withColumn("captured", F.when(is_alive(), values))
+    return source.join(captured, "business_key", "full").where(~F.col("captured").eqNullSafe(F.col("source")))
+
+
+def _with_snapshot_values(members: Column) -> Column:
+    """A payload's members, if it has any, overlaid with what the snapshot says."""
+    amount = F.col("source.amount").cast(SOURCE_ORDER["amount"])
+    # Payload numbers are doubles, which hold 15 digits. A longer amount stays exact as text.
+    spelled = F.when(F.abs(amount) < 10**13, amount.cast("variant")).otherwise(amount.cast("string").cast("variant"))
+    texts = {"id": "business_key", "customer": "customer_key", "region": "source.region", "status": "source.status"}
+    values = F.array(spelled, *(F.col(column).cast("variant") for column in texts.values()))
+    fresh = F.map_from_arrays(F.lit(["amount", *texts]), values)
+    kept = F.map_filter(members, lambda name, _: ~name.isin("amount", *texts))
+    return F.coalesce(F.map_concat(kept, fresh), fresh)
 
 
 def _side_by_side(source: DataFrame, target: DataFrame, *columns: str) -> DataFrame:

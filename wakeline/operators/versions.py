@@ -29,6 +29,9 @@ VERSION_ORDER = (
     "partition_date",
 )
 
+# Rows that are equal in these are deliveries of one event.
+EVENT_CONTENT = tuple(name for name in VERSION_ORDER if name != "ingested_at")
+
 DEDUP_WINDOW = timedelta(seconds=600)
 
 # A row of the source database. Spark sorts faster with the more varied column first.
@@ -69,6 +72,11 @@ def first_arrivals(events: DataFrame) -> DataFrame:
     return _pick(events, ["event_id"], F.min(F.struct("ingested_at", *others)))
 
 
+def without_redeliveries(events: DataFrame) -> DataFrame:
+    """Each event once, at its first arrival. Unlike ``first_arrivals``, this keeps all changes that share an id."""
+    return events.groupBy(*EVENT_CONTENT, "event_date").agg(F.min("ingested_at").alias("ingested_at"))
+
+
 def _pick(events: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
     grouped = events.groupBy(*keys).agg(choice.alias("chosen"), F.count("*").alias("copies"))
     return grouped.select(*keys, "chosen.*", "copies")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from wakeline.operators.silver import current_orders
 from wakeline.operators.versions import DEDUP_WINDOW, ROW_KEY, latest
 from wakeline.plans.backfill import backfill, merge_missing, reload_days
 from wakeline.plans.checks import reconcile
+from wakeline.plans.repairs import apply_snapshot
 from wakeline.queries import RUN_TIME
 from wakeline.schemas import EVENT_HEADER, RAW, RAW_EVENT, REJECT
 from wakeline.session import materialize, run_together, scratch_folder
@@ -24,7 +25,9 @@ from wakeline.sources.exports import read_exports, write_exports
 from wakeline.sources.records import append_records, read_records
 from wakeline.sources.tables import Table
 
+# The days to reload and the time of the source's snapshot, unless a caller says otherwise.
 OUTAGE_DAYS = (date(2026, 3, 11), date(2026, 3, 12), date(2026, 3, 13))
+SNAPSHOT_TIME = datetime(2026, 3, 30, tzinfo=UTC)
 
 
 def batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +103,15 @@ def reconcile_orders_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_differences(data.source_orders(), current_orders(data.raw_events()))
 
 
+def orders_snapshot_repair(spark: SparkSession, data_dir: str, taken_at: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Correct a copy of the raw table until its orders match the source's snapshot, and return the rows it gained."""
+    data, raw = Dataset(spark, data_dir), Table(spark, scratch_folder(spark, "raw"), RAW)
+    raw.append(data.raw_events())
+    before = raw.manifest()
+    apply_snapshot(data.source_orders(), taken_at, raw, RUN_TIME)
+    return raw.read(at=raw.manifest().added_since(before)).select(*RAW_EVENT)
+
+
 def restore_raw_and_exports(data: Dataset, work: str) -> tuple[Table, str]:
     """Store the dataset's raw table and export files under ``work``; return the table and the files' pattern."""
     raw = Table(data.spark, f"{work}/raw", RAW)

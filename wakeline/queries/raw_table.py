@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import utc_day
 from wakeline.operators import payloads, raw_audits
 from wakeline.operators.versions import ROW_KEY, first_arrivals
+from wakeline.operators.volume import daily_duplicate_check
 from wakeline.plans.compaction import compact, file_statistics
+from wakeline.plans.repairs import drop_redeliveries
 from wakeline.schemas import RAW, RAW_EVENT
 from wakeline.session import cached, scratch_folder, shuffle_width
 from wakeline.sources.datasets import Dataset
@@ -37,6 +39,17 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.join(before, "event_date").join(after, "event_date")
 
 
+def raw_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop redelivered events from a copy of the raw table; per day, its rows before and after and its reused ids."""
+    raw = Table(spark, scratch_folder(spark, "raw"), RAW)
+    raw.append(Dataset(spark, data_dir).raw_events())
+    before = raw.read().groupBy("event_date").agg(F.count("*").alias("rows_before"))
+    drop_redeliveries(raw)
+    return before.join(daily_duplicate_check(raw.read()), "event_date").select(
+        *before.columns, F.col("row_count").alias("rows_after"), F.col("duplicate_count").alias("reused_ids")
+    )
+
+
 def event_id_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each event id, unchanged, with the number of rows that carry the id."""
     return first_arrivals(Dataset(spark, data_dir).raw_events()).select(*RAW_EVENT, "copies")

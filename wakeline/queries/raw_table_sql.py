@@ -9,6 +9,14 @@ SELECT {day("event_timestamp")} AS event_date, source_table, count(*) AS row_cou
     min(business_key) AS min_key, max(business_key) AS max_key
 FROM raw_events GROUP BY ALL"""
 
+RAW_DROP_REDELIVERIES = f"""
+WITH stored AS (SELECT *, {day("event_timestamp")} AS event_date FROM raw_events),
+ids AS (
+    SELECT event_date, event_id, count(*) AS changes
+    FROM (SELECT DISTINCT * EXCLUDE (ingested_at) FROM stored) GROUP BY ALL)
+SELECT event_date, rows_before, CAST(sum(changes) AS BIGINT) AS rows_after, count(*) FILTER (changes > 1) AS reused_ids
+FROM ids JOIN (SELECT event_date, count(*) AS rows_before FROM stored GROUP BY ALL) USING (event_date) GROUP BY ALL"""
+
 EVENT_ID_DEDUP = f"""
 SELECT {RAW_COLUMNS}, count(*) OVER (PARTITION BY event_id) AS copies
 FROM raw_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {FIRST_ARRIVAL_FIRST}) = 1"""
