@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import schemas
-from wakeline.operators.versions import with_event_date
+from wakeline.functions.times import utc_day
 from wakeline.sources.folders import Folder, paced_reader
 
 # Spark gives a scan task at least this many bytes, so a smaller table leaves cores idle.
@@ -25,11 +25,11 @@ class Dataset:
 
     def raw_events(self, *, spread: bool = False) -> DataFrame:
         """The raw table, with the ``event_date`` that partitions it when it is stored."""
-        return with_event_date(self._read("raw_events", schemas.RAW_EVENT, spread))
+        return self._read("raw_events", schemas.RAW_EVENT, spread).withColumn("event_date", utc_day("event_timestamp"))
 
     def raw_stream(self) -> DataFrame:
         """The ``raw_events`` as a stream."""
-        return with_event_date(self._watch("raw_events", schemas.RAW_EVENT, paced=True))
+        return self._watch("raw_events", schemas.RAW_EVENT).withColumn("event_date", utc_day("event_timestamp"))
 
     def bus_messages(self) -> DataFrame:
         """Deliveries from the message bus."""
@@ -59,7 +59,7 @@ class Dataset:
         rows = self.spark.read.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{name}.parquet")
         return self._spread(name, rows) if spread else rows
 
-    def _watch(self, name: str, columns: schemas.Columns, paced: bool) -> DataFrame:
+    def _watch(self, name: str, columns: schemas.Columns, paced: bool = True) -> DataFrame:
         reader = paced_reader(self.spark) if paced else self.spark.readStream
         # A file stream takes a folder or a pattern; the pattern also finds a single file.
         return reader.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{{{name}.parquet}}")

@@ -37,6 +37,8 @@ APPEND, REWRITE = "kind=append", "kind=rewrite"
 WRITE_BUCKETS = 199
 
 WRITE_SETTINGS = {
+    # JSON payloads take less than half the space that Snappy leaves, at the same speed.
+    "spark.sql.parquet.compression.codec": "zstd",
     # The default, INT96, has no min/max statistics, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task opens its partitions' files one after another, so even a small write is spread out.

@@ -33,6 +33,9 @@ def ingest_messages(
 
     ``messages`` must have a clock (see ``wakeline.sources.bus``). The state is one row per key and
     open window, and a window is written when it closes. ``job.wait()`` returns the ingest counters.
+
+    Dead letters have a query of their own. That decodes the bus a second time, but they never wait
+    for a window, take no state, and cannot be too late.
     """
     decoded = decode(messages)
     events = raw_events(decoded, run_time).observe("decoded", F.count("*").alias("envelopes_decoded_ok"))

@@ -30,6 +30,7 @@ STREAM_SETTINGS = {
 
 LATE_GROUPS = "groups_behind_watermark"
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 5
 
 
@@ -84,9 +85,18 @@ class StreamingJob:
 
     def apply_batches(self, name: str, rows: DataFrame, apply: Callable[[MicroBatch], None]) -> StreamingJob:
         """Call ``apply`` with each micro-batch. After a crash it may get the last one again."""
+        adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
 
         def run(batch: DataFrame, number: int) -> None:
-            apply(MicroBatch(batch, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            # Spark plans a stateful query without adaptive execution. The batch is planned by now, and
+            # its writes need that back, or each state partition would leave a small file for each day.
+            spark = batch.sparkSession
+            for_planning = spark.conf.get(_ADAPTIVE)
+            spark.conf.set(_ADAPTIVE, adaptive)
+            try:
+                apply(MicroBatch(batch, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+            finally:
+                spark.conf.set(_ADAPTIVE, for_planning)
 
         return self._start(name, rows, rows.writeStream.foreachBatch(run))
 
