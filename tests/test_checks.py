@@ -158,3 +158,13 @@ def test_letters_without_an_error_join_their_shapes_cluster_only_if_it_is_clear(
         (3, 1, "sink is busy"),
         (4, 1, ""),
     ]
+
+
+def test_a_rare_error_is_noise_on_a_faulty_message_but_news_on_a_valid_one(spark):
+    # The faulty messages and their error texts are made up for the test.
+    texts = [
+        (body, error) for body in (envelope(event_id=7), envelope()) for error in ["refused"] * 9 + ["disk is full"]
+    ]
+    letters = [dict(zip(DEAD_LETTER, (number, at("03-02 10:00"), *text))) for number, text in enumerate(texts)]
+    clusters = fault_clusters(fault_patterns(frame(spark, letters, DEAD_LETTER)))
+    assert tuples(clusters, "example_letter_id", "letter_count") == [(0, 10), (10, 9), (19, 1)]

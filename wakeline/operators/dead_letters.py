@@ -38,6 +38,6 @@ def replay_outcomes(decoded: DataFrame, raw: DataFrame) -> DataFrame:
     claims = valid.unionByName(known, allowMissingColumns=True)
     of_id = F.bool_or(letter.isNull()).alias("is_stored"), F.min(letter).alias("first_letter")
     outcome = F.when(F.col("is_stored"), "present").when(letter > F.col("first_letter"), "repeat").otherwise("replayed")
-    judged = with_group_values(claims, ["event_id"], *of_id, spread_by="letter_id").where(letter.isNotNull())
+    labelled = with_group_values(claims, ["event_id"], *of_id, spread_by="letter_id").where(letter.isNotNull())
     invalid = decoded.where(~is_valid()).select(letter, F.lit("invalid").alias("outcome"), "reason")
-    return invalid.unionByName(judged.select(*valid.columns, outcome.alias("outcome")), allowMissingColumns=True)
+    return invalid.unionByName(labelled.select(*valid.columns, outcome.alias("outcome")), allowMissingColumns=True)

@@ -112,7 +112,7 @@ FIELDS = {
 
 
 def inspect(messages: DataFrame) -> DataFrame:
-    """Parse the ``body`` column, which may hold bytes or text, without judging its fields yet.
+    """Parse the ``body`` column, which may hold bytes or text, without testing its fields yet.
 
     Adds ``syntax_error`` (utf8, json or null) and each field's value under the field's name.
     """
@@ -135,8 +135,8 @@ def decode(messages: DataFrame, *details: Column) -> DataFrame:
     A valid row has a null ``reason``. An invalid row has the name of the first test that it fails,
     and its fields mean nothing. ``details`` are further expressions on the rows of ``inspect``.
     """
-    judged = computed_once(inspect(messages), "reason", _reason())
-    return judged.select(*messages.columns, *EVENT_HEADER, *_derived_columns(), "reason", *details)
+    tested = computed_once(inspect(messages), "reason", _reason())
+    return tested.select(*messages.columns, *EVENT_HEADER, *_derived_columns(), "reason", *details)
 
 
 def failed_fields() -> Column:

@@ -16,10 +16,14 @@ from wakeline.operators.parsing import computed_once
 from wakeline.operators.skew import with_group_values
 
 WILDCARD = "<*>"
+VALID_SHAPE = "valid envelope"
 
-# Letters without an error text join a cluster that has more than this share of their shape's other letters.
+# A cluster dominates its shape with more than this share of the letters that have an error text.
 DOMINANT_SHARE = 2 / 3
 
+# A cluster is a stray if it has at most this share of the dominant cluster's letters.
+STRAY_SHARE = 1 / 5
+
 # A word of an error text; a quoted value counts as one word.
 _WORD = r'"(?:[^"\\]++|\\.)*+"|\S++'
 
@@ -47,16 +51,20 @@ def fault_patterns(letters: DataFrame) -> DataFrame:
 
 
 def fault_clusters(patterns: DataFrame) -> DataFrame:
-    """Merge the ``fault_patterns`` that have one shape and errors that differ in a single word or are missing."""
+    """Merge the ``fault_patterns`` that have one shape and errors that differ in a single word.
+
+    Error texts are unreliable, so a shape's dominant cluster also takes the letters that have none,
+    and the strays. Strays among valid envelopes stay apart: their error is the only sign of a fault.
+    """
     clusters = _merged(_with_templates(patterns))
     template, letters = F.col("error_template"), F.col("letter_count")
-    dominant = (
-        clusters.where(template != "")
-        .groupBy("message_shape")
-        .agg(F.when(F.max(letters) > DOMINANT_SHARE * F.sum(letters), F.max_by(template, letters)).alias("dominant"))
-    )
-    adopted = F.coalesce(F.when(template == "", F.col("dominant")), template)
-    clusters = _merged(clusters.join(dominant, "message_shape", "left").withColumn("error_template", adopted))
+    described = F.when(template != "", F.struct(letters, template))
+    largest = F.max(described)
+    dominant = F.when(largest["letter_count"] > DOMINANT_SHARE * F.sum(described["letter_count"]), largest)
+    clusters = with_group_values(clusters, ["message_shape"], dominant.alias("dominant"), spread_by="example_letter_id")
+    is_stray = (F.col("message_shape") != VALID_SHAPE) & (letters <= STRAY_SHARE * F.col("dominant.letter_count"))
+    adopted = F.coalesce(F.when((template == "") | is_stray, F.col("dominant.error_template")), template)
+    clusters = _merged(clusters.withColumn("error_template", adopted))
     return clusters.select(F.xxhash64("message_shape", template).alias("cluster_id"), "*")
 
 
@@ -115,5 +123,5 @@ def _message_shape(first_failure: Column) -> Column:
         F.when(F.col("syntax_error").isNotNull(), unparsed)
         .when(first_failure.isNotNull(), F.concat_ws(" ", first_failure["name"], F.lit("is"), kind, spelling))
         .when(body.contains("\N{REPLACEMENT CHARACTER}"), "has replaced bytes")
-        .otherwise("valid envelope")
+        .otherwise(VALID_SHAPE)
     )

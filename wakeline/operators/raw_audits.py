@@ -94,8 +94,8 @@ def sequence_anomalies(raw: DataFrame) -> DataFrame:
         .when((previous != "delete") & is_insert, "insert_on_live")
         .when((previous == "delete") & ~is_insert, "change_after_delete")
     )
-    judged = events.select(*_EVENT, "operation", previous.alias("previous_operation"), anomaly.alias("anomaly"))
-    return judged.where(F.col("anomaly").isNotNull())
+    labelled = events.select(*_EVENT, "operation", previous.alias("previous_operation"), anomaly.alias("anomaly"))
+    return labelled.where(F.col("anomaly").isNotNull())
 
 
 def broken_before_images(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from wakeline.session import preferring
 from wakeline.sources.records import no_rows
 from wakeline.sources.tables import Manifest, Partitions, Table
 
@@ -18,6 +19,9 @@ MIN_FILE_BYTES = 4 << 20
 # Large partitions are published in groups of this many, so that an interrupted run keeps its progress.
 LARGE_PARTITIONS_PER_WRITE = 16
 
+# By default Spark counts 4 MB for opening a file, and so packs the largest small files into one task.
+READ_SETTINGS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def file_statistics(table: Table, partitions: Partitions | None = None, at: Manifest | None = None) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` in each partition. No file is opened."""
@@ -45,12 +49,15 @@ def compact(table: Table, partitions: Partitions | None = None, file_bytes: int
         per_core = sum(partition.bytes for partition in fragmented) // table.spark.sparkContext.defaultParallelism
         file_bytes = min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)
 
+    def rewrite(rows: DataFrame, names: Partitions) -> None:
+        with preferring(table.spark, READ_SETTINGS):
+            table.replace(table.sort(rows), names, based_on=start, arranged=True)
+
     if small := [partition.name for partition in fragmented if partition.bytes <= file_bytes]:
-        rows = table.read(small, start).repartition(len(small), column)
-        table.replace(table.sort(rows), small, based_on=start, arranged=True)
+        rewrite(table.read(small, start).repartition(len(small), column), small)
     for large in batched((p for p in fragmented if p.bytes > file_bytes), LARGE_PARTITIONS_PER_WRITE):
-        rows = reduce(DataFrame.union, (_in_key_ranges(table, partition, start, file_bytes) for partition in large))
-        table.replace(table.sort(rows), [partition.name for partition in large], based_on=start, arranged=True)
+        ranges = (_in_key_ranges(table, partition, start, file_bytes) for partition in large)
+        rewrite(reduce(DataFrame.union, ranges), [partition.name for partition in large])
 
 
 def _in_key_ranges(table: Table, partition: Row, at: Manifest, file_bytes: int) -> DataFrame:

@@ -163,14 +163,14 @@ def decoded(table: str, text: str) -> str:
                     schema_version_text, '^{_WHITE_SPACE}*([+-]?\d+)(\.0+)?{_WHITE_SPACE}*$', 1) AS BIGINT)
             END AS sent_schema_version
         FROM times),
-    judged AS (SELECT *, {", ".join(map(_problem, FIELD_NAMES))} FROM typed)
+    tested AS (SELECT *, {", ".join(map(_problem, FIELD_NAMES))} FROM typed)
     SELECT *, CASE WHEN syntax_error IS NOT NULL THEN syntax_error {first_failure} END AS reason,
         coalesce(sent_ingested_at, {RUN_TIME}) AS ingested_at, coalesce(sent_schema_version, 1) AS schema_version,
         coalesce(CAST(json_extract(doc, '$.payload') AS VARCHAR), '{{}}') AS payload_json,
         nullif(CAST(json_extract(doc, '$.payload_before') AS VARCHAR), 'null') AS payload_before_json,
         CASE WHEN event_timestamp IS NOT NULL AND event_timestamp_text LIKE '____-%'
             THEN TRY_CAST(event_timestamp_text[1:10] AS DATE) ELSE {day("event_timestamp")} END AS partition_date
-    FROM judged)"""
+    FROM tested)"""
 
 
 BUS = decoded("bus_messages", "try(decode(body))")

@@ -25,7 +25,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.schemas import Layout, ddl
-from wakeline.session import preferring
+from wakeline.session import is_local, preferring
 from wakeline.sources.folders import Folder, paced_reader
 from wakeline.sources.records import no_rows
 
@@ -47,6 +47,10 @@ WRITE_SETTINGS = {
     "spark.sql.variant.inferShreddingSchema": "false",
 }
 
+# Shuffled bytes per write task. A cluster wants large files; one machine wants a busy day on all its cores.
+_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+CLUSTER_TASK_BYTES, LOCAL_TASK_BYTES = "256m", "16m"
+
 # These values rarely repeat. Parquet would build a dictionary of them only to throw it away.
 PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{column}": "false"
@@ -190,7 +194,8 @@ class Table:
         staged = f"_staged-{uuid.uuid4().hex}"
         rows = rows.select(*self.layout.columns)
         writer = (rows if arranged else self.arrange(rows)).write.options(**PARQUET_OPTIONS)
-        with preferring(rows.sparkSession, WRITE_SETTINGS):
+        task_bytes = LOCAL_TASK_BYTES if is_local(self.spark) else CLUSTER_TASK_BYTES
+        with preferring(rows.sparkSession, WRITE_SETTINGS | {_TASK_BYTES: task_bytes}):
             writer.partitionBy(self.layout.partition_by).parquet(f"{self.path}/{staged}/{kind}")
         return staged, self._partitions_of(f"{staged}/{kind}")
 
