@@ -161,6 +161,7 @@ def test_deep_nesting_in_any_field_stops_nothing(spark):
     deep = '{"a":' * 990 + "1" + "}" * 990
     rows = decoded(spark, [with_literal(name, deep) for name in FIELDS] * 20)
     assert [row["reason"] for row in rows] == [None if name.startswith("payload") else name for name in FIELDS] * 20
+    assert {row["reason"] for row in decoded(spark, [f"{envelope()},{deep}"] * 20)} == {"json"}
 
 
 def test_randomly_damaged_envelopes_decode_as_plain_python_says(spark):

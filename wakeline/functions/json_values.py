@@ -36,7 +36,8 @@ def sealed_json(text: Column) -> Column:
 
 def unsealed(sealed: Column, data_type: str = "variant") -> Column:
     """The value that ``sealed_json`` parsed, as a type; null unless the text was one JSON value that fits it."""
-    return F.when(F.try_variant_get(sealed, "$[1]", "string") == _SEAL, F.try_variant_get(sealed, "$[0]", data_type))
+    is_intact = F.try_variant_get(sealed, "$[1]", ONLY_STRINGS) == _SEAL.encode()
+    return F.when(is_intact, F.try_variant_get(sealed, "$[0]", data_type))
 
 
 def member(value: Column, key: str, data_type: str = "variant") -> Column:
