@@ -25,7 +25,11 @@ def append_bronze(
     job: StreamingJob, raw: DataFrame, bronze: Table, *, run_time: datetime | None = None
 ) -> StreamingJob:
     """Append every row of the raw stream to bronze once. The checkpoint takes the high-water mark's place."""
-    return job.append_to_table("bronze", raw, bronze, lambda rows: to_bronze(rows, run_time))
+
+    def append(batch: MicroBatch) -> None:
+        batch.append_to_table(to_bronze(bronze.arrange(batch.rows), run_time), bronze, arranged=True)
+
+    return job.apply_batches("bronze", raw, append)
 
 
 def upsert_orders(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.functions.times import interval
-from wakeline.session import is_local, preferring
+from wakeline.session import cached, is_local, preferring
 from wakeline.sources.records import JSON_OPTIONS, append_records
 from wakeline.sources.tables import Table
 
@@ -42,12 +42,11 @@ class MicroBatch:
     query_id: str
     number: int
 
-    def append_to_table(self, rows: DataFrame, table: Table, *, arranged: bool = False) -> bool:
-        """Append rows made from this batch, and say whether that was still to be done."""
+    def append_to_table(self, rows: DataFrame, table: Table, *, arranged: bool = False) -> None:
+        """Append rows made from this batch."""
         writer = f"stream-{self.query_id}"
-        if is_new := self.number > table.manifest().progress.get(writer, -1):
+        if self.number > table.manifest().progress.get(writer, -1):
             table.append(rows, progress={writer: self.number}, arranged=arranged)
-        return is_new
 
     def append_records(self, records: DataFrame, path: str) -> None:
         """Append JSON records made from this batch."""
@@ -66,15 +65,15 @@ class StreamingJob:
         self.every = every
         self.queries: list[StreamingQuery] = []
 
-    def append_to_table(
-        self, name: str, rows: DataFrame, table: Table, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> StreamingJob:
-        """Append each micro-batch to ``table`` exactly once. ``finish`` is applied after the sort."""
+    def append_to_table(self, name: str, rows: DataFrame, table: Table) -> StreamingJob:
+        """Append the results of closing windows to ``table`` exactly once."""
 
         def append(batch: MicroBatch) -> None:
-            if not batch.append_to_table(finish(table.arrange(batch.rows)), table, arranged=True):
-                # Published before a crash. The batch still has to run for its state to be saved.
-                batch.rows.write.format("noop").mode("append").save()
+            # Most batches close no window and should leave nothing in the table. Unlike a test for
+            # emptiness, counting runs every partition, which a batch needs for its state to be saved.
+            with cached(batch.rows) as closed:
+                if closed.count():
+                    batch.append_to_table(closed, table)
 
         return self.apply_batches(name, rows, append)
 
