@@ -116,7 +116,7 @@ def awkward_tables() -> dict[str, list[dict]]:
         )
         return pick([valid] * 9 + [pick(BAD_TEXTS)] * 2 + [pick(UNUSUAL_TEXTS)])
 
-    raw = []
+    raw = [event("O-later", "04-30 00:00", {"amount": 1}, ingested_at=at("1969-12-31 23:59:59.5"))]
     for _ in range(350):
         time = at(pick(RAW_DAYS) + " 00:00") + pick(STEPS)
         row = event(

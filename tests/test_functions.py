@@ -51,6 +51,11 @@ def test_field_text(spark):
     assert of_json(spark, payloads, lambda value: field_text(value, "a.b")) == list(payloads.values())
 
 
+def test_values_too_deep_to_copy_are_not_parsed(spark):
+    texts = ['{"a":' * depth + "1" + "}" * depth for depth in (500, 501, 990)] * 20
+    assert of_json(spark, texts, F.to_json) == [texts[0], None, None] * 20
+
+
 def test_json_values_compare_by_value(spark):
     classes = [
         ["12", "12.0", "1.2e1", " 120E-1 "],

@@ -10,7 +10,7 @@ import pytest
 from tests.support import at, event, events_frame
 from wakeline.functions.times import epoch_micros
 from wakeline.operators.bronze import newer_than
-from wakeline.operators.envelopes import decode, raw_events, rejects
+from wakeline.operators.envelopes import decode, raw_events, rejects, to_raw
 from wakeline.operators.gold import amount_rejects
 from wakeline.operators.payloads import observed_schema
 from wakeline.operators.silver import current_orders
@@ -54,8 +54,9 @@ def test_python_runs_only_where_payloads_are_spelled(messages):
     assert "Python" not in plan(events.select(*EVENT_HEADER))
 
 
-def test_decoding_stays_small_enough_for_the_jvm_to_compile(messages):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(raw_events(decode(messages)), "codegen"))
+@pytest.mark.parametrize("output", [raw_events, rejects, to_raw, lambda decoded: decoded.drop("body")])
+def test_decoding_stays_small_enough_for_the_jvm_to_compile(messages, output):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(output(decode(messages)), "codegen"))
     assert max(map(int, sizes)) < LARGEST_COMPILED_METHOD
 
 

@@ -110,19 +110,22 @@ def test_reconcile_event_diff_names_every_difference(spark, data_dir):
     assert_same_rows(dicts(backfills.reconcile_event_diff(spark, data_dir)), expected)
 
 
-def test_orders_snapshot_repair_settles_every_difference_with_one_change(spark, data_dir, tmp_path):
+def test_orders_snapshot_repair_settles_every_older_difference_with_one_change(spark, data_dir, tmp_path):
     operations = {"missing": "insert", "different": "update", "unexpected": "delete"}
     findings = run_sql(data_dir, backfills_sql.RECONCILE_ORDERS_SNAPSHOT).to_pylist()
+    orders = [row for row in read_table(data_dir, "raw_events") if row["source_table"] == "orders"]
+    changed_since = {row["business_key"] for row in orders if row["event_timestamp"] >= backfills.SNAPSHOT_TIME}
     changes = dicts(backfills.orders_snapshot_repair(spark, data_dir))
     assert sorted((row["business_key"], row["operation"]) for row in changes) == sorted(
-        (row["order_key"], operations[row["finding"]]) for row in findings
+        (row["order_key"], operations[row["finding"]]) for row in findings if row["order_key"] not in changed_since
     )
     repaired = write_dataset(
         tmp_path,
         raw_events=read_table(data_dir, "raw_events") + changes,
         source_orders=read_table(data_dir, "source_orders"),
     )
-    assert run_sql(repaired, backfills_sql.RECONCILE_ORDERS_SNAPSHOT).num_rows == 0
+    remaining = run_sql(repaired, backfills_sql.RECONCILE_ORDERS_SNAPSHOT).to_pylist()
+    assert_same_rows(remaining, [row for row in findings if row["order_key"] in changed_since])
 
 
 def test_before_image_breaks(spark, data_dir):

@@ -1,8 +1,4 @@
-"""Reading JSON texts strictly, through Spark's VARIANT type.
-
-Nothing here asks Spark for the text or the type name of an object or array. Both are recursive, and
-one deeply nested value would overflow the stack and end the executor.
-"""
+"""Reading JSON texts strictly, through Spark's VARIANT type."""
 
 from __future__ import annotations
 
@@ -14,6 +10,10 @@ from pyspark.sql import functions as F
 # Any JSON value can be cast to a string. These types take one kind each, and the last two copy nothing.
 ONLY_STRINGS, ONLY_OBJECTS, ONLY_ARRAYS = "binary", "struct<>", "array<struct<>>"
 
+# Spark parses 1,000 levels, but copies and prints a VARIANT recursively. Near that depth one value
+# overflows the stack and ends the executor; at this depth none does.
+MAX_COPIED_DEPTH = 500
+
 # Random, so that no sender can end a text with it. It never shows in a result.
 _SEAL = secrets.token_hex(8)
 
@@ -37,7 +37,12 @@ def sealed_json(text: Column) -> Column:
 def unsealed(sealed: Column, data_type: str = "variant") -> Column:
     """The value that ``sealed_json`` parsed, as a type; null unless the text was one JSON value that fits it."""
     is_intact = F.try_variant_get(sealed, "$[1]", ONLY_STRINGS) == _SEAL.encode()
-    return F.when(is_intact, F.try_variant_get(sealed, "$[0]", data_type))
+    return F.when(is_intact, first_value(sealed, data_type))
+
+
+def first_value(sealed: Column, data_type: str) -> Column:
+    """Like ``unsealed``, for further looks at a value whose seal has been checked once."""
+    return F.try_variant_get(sealed, "$[0]", data_type)
 
 
 def member(value: Column, key: str, data_type: str = "variant") -> Column:
@@ -45,19 +50,16 @@ def member(value: Column, key: str, data_type: str = "variant") -> Column:
     return F.try_variant_get(value, f'$["{key}"]', data_type)
 
 
-def is_string(value: Column) -> Column:
-    """Whether a JSON value is a string."""
-    return value.try_cast(ONLY_STRINGS).isNotNull()
-
-
-def scalar_text(value: Column) -> Column:
-    """A string's content, or a number or boolean as Spark prints it; null for any other JSON value."""
-    is_scalar = value.try_cast(ONLY_OBJECTS).isNull() & value.try_cast(ONLY_ARRAYS).isNull()
-    return F.when(is_scalar, value.try_cast("string"))
+def is_too_deep(text: Column) -> Column:
+    """Whether a JSON text nests beyond ``MAX_COPIED_DEPTH``. Long text that is not JSON may count too."""
+    spare = 1000 - MAX_COPIED_DEPTH
+    padded = F.concat(F.lit("[" * spare), text, F.lit("]" * spare))
+    return (F.octet_length(text) > 2 * MAX_COPIED_DEPTH) & F.json_array_length(padded).isNull()
 
 
 def json_type(value: Column) -> Column:
     """The type of a JSON value: string, number, boolean, null, object or array."""
+    # Only scalars get as far as this, which would describe everything inside an object or array.
     scalar_type = F.schema_of_variant(value)
     return (
         F.when(value.try_cast(ONLY_OBJECTS).isNotNull(), "object")

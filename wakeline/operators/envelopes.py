@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import canonical_payloads
-from wakeline.functions.json_values import ONLY_OBJECTS, ONLY_STRINGS, is_string, scalar_text, sealed_json, unsealed
+from wakeline.functions.json_values import (
+    ONLY_ARRAYS,
+    ONLY_OBJECTS,
+    ONLY_STRINGS,
+    first_value,
+    is_too_deep,
+    sealed_json,
+    unsealed,
+)
 from wakeline.functions.text import trimmed, whole_number
 from wakeline.functions.times import in_calendar, instant, parse_time, utc_day, written_date
 from wakeline.operators.parsing import computed_once
@@ -29,28 +37,22 @@ DEFAULT_SCHEMA_VERSION = 1
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of value: the type that it is cast to, the text of that cast, and how the two are read."""
+    """A kind of value: the type that it is first cast to, and how a field of this kind is then read."""
 
     cast_to: str
-    text: Callable[[Column], Column]
-    read: Callable[[Column, Column], Column]
+    read: Callable[[Field], Column]
 
 
-def _content(string: Column) -> Column:
-    return string.cast("string")
+def _read_whole(field: Field) -> Column:
+    # As a decimal, a boolean is 1 or 0 and a number loses its exponent.
+    return whole_number(F.coalesce(field.cast.cast("string"), field.sent_as("decimal(38,19)").try_cast("string")))
 
 
-def _read_whole(sent: Column, text: Column) -> Column:
-    # Booleans and numbers with an exponent are not spelled in digits. Their cast cuts any fraction off.
-    cut = sent.try_cast("bigint")
-    return F.coalesce(whole_number(text), F.when(~is_string(sent) & (cut == sent.try_cast("decimal(38,19)")), cut))
-
-
-STRING = Kind(ONLY_STRINGS, _content, lambda _, text: text)
-TRIMMED_STRING = Kind(ONLY_STRINGS, _content, lambda _, text: trimmed(text))
-OBJECT = Kind(ONLY_OBJECTS, _content, lambda marker, _: marker)
-TIME = Kind("variant", scalar_text, lambda sent, text: parse_time(text, is_string(sent)))
-WHOLE = Kind("variant", scalar_text, _read_whole)
+STRING = Kind(ONLY_STRINGS, lambda field: field.cast.cast("string"))
+TRIMMED_STRING = Kind(ONLY_STRINGS, lambda field: trimmed(field.cast.cast("string")))
+TIME = Kind(ONLY_STRINGS, lambda field: parse_time(field.text, is_string=field.cast.isNotNull()))
+WHOLE = Kind(ONLY_STRINGS, _read_whole)
+OBJECT = Kind(ONLY_OBJECTS, lambda field: field.cast)
 
 
 @dataclass(frozen=True)
@@ -67,21 +69,32 @@ class Field:
     may_be_absent: bool = False
     may_be_null: bool = False
 
+    def sent_as(self, data_type: str) -> Column:
+        """The key's value cast to a type; null if it is absent or does not fit."""
+        # A path to the key would do, but Spark throws and catches an exception for each absent one.
+        return first_value(F.col("sealed"), f"{self.name} {data_type}")[self.name]
+
+    @cached_property
+    def cast(self) -> Column:
+        """The key's value as its kind's type. All fields get theirs in one step."""
+        return F.col("casts")[self.name]
+
     @cached_property
     def sent(self) -> Column:
-        """The key's JSON value, whatever it is; SQL null if the key is absent."""
-        # A path to the key would do, but Spark throws and catches an exception for each absent one.
-        return unsealed(F.col("sealed"), f"{self.name} variant")[self.name]
+        """The key's JSON value; SQL null if it is absent. An object or array too deep to copy comes empty."""
+        empty = F.when(self.sent_as(ONLY_OBJECTS).isNotNull(), F.parse_json(F.lit("{}")))
+        empty = empty.when(self.sent_as(ONLY_ARRAYS).isNotNull(), F.parse_json(F.lit("[]")))
+        return F.coalesce(F.when(F.col("is_deep"), empty), self.sent_as("variant"))
 
     @cached_property
     def text(self) -> Column:
-        """A string, time or number as it was spelled."""
+        """A string's content, or a number or boolean as Spark prints it."""
         return F.col(f"{self.name}_text")
 
     @cached_property
     def value(self) -> Column:
         """The typed value; null if what was sent is not of the field's kind."""
-        return self.kind.read(F.col("casts")[self.name], self.text)
+        return self.kind.read(self)
 
     @cached_property
     def fails(self) -> Column:
@@ -118,7 +131,8 @@ def inspect(messages: DataFrame) -> DataFrame:
     """
     casts = ", ".join(f"{name} {field.kind.cast_to}" for name, field in FIELDS.items())
     rows = computed_once(messages, "sealed", sealed_json(_body_text()))
-    rows = rows.withColumn("casts", unsealed(F.col("sealed"), casts)).select("*", *_texts())
+    rows = rows.withColumns({"casts": unsealed(F.col("sealed"), casts), "is_deep": is_too_deep(_body_text())})
+    rows = rows.select("*", *map(_text, FIELDS.values()))
     # Each time gets a step, and so a generated method, of its own. In one method the fields would
     # come to about 8,000 bytes, beyond which the JVM only interprets code.
     for name, field in FIELDS.items():
@@ -202,8 +216,9 @@ def _body_text() -> Column:
 
 
 @cache
-def _texts() -> tuple[Column, ...]:
-    return tuple(field.kind.text(F.col("casts")[name]).alias(f"{name}_text") for name, field in FIELDS.items())
+def _text(field: Field) -> Column:
+    number_or_boolean = F.when(field.sent_as("double").isNotNull(), field.sent_as("string"))
+    return F.coalesce(field.cast.cast("string"), number_or_boolean).alias(f"{field.name}_text")
 
 
 @cache

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import sealed_json, unsealed
+from wakeline.functions.json_values import is_too_deep, sealed_json, unsealed
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -18,5 +18,6 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_json(rows: DataFrame, name: str, text: str, data_type: str = "variant") -> DataFrame:
-    """Add a column parsed from a text column; null unless that is exactly one JSON value that fits the type."""
-    return rows.withColumn(name, sealed_json(F.col(text))).withColumn(name, unsealed(F.col(name), data_type))
+    """Add a column parsed from a text column; null unless that is one JSON value, of the type and not too deep."""
+    sealed = F.when(~is_too_deep(F.col(text)), sealed_json(F.col(text)))
+    return rows.withColumn(name, sealed).withColumn(name, unsealed(F.col(name), data_type))
