@@ -1,7 +1,7 @@
 """Validation, reconciliation, estimates, the learned baseline and dead-letter clusters."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,6 +115,19 @@ def test_forecast_beats_the_hourly_mean_on_the_held_out_week(spark, test_data, s
     assert errors["expected"] < errors["hour_mean"]
 
 
+def test_forecast_weighs_all_history_and_takes_a_stray_date_in_its_stride(spark):
+    def expected(old_rows_per_day, strays=()):
+        days = [FORECAST_START - timedelta(days=age, hours=14) for age in range(60)]
+        times = [day for age, day in enumerate(days) for _ in range(20 if age < 30 else old_rows_per_day)]
+        rows = events_frame(spark, [event(time=time) for time in [*times, *strays]])
+        return tuples(hourly_forecast(rows, FORECAST_START, hours=24).where("expected > 0"), "expected")
+
+    assert expected(20) == [(20,)]
+    # The silence after the stray row has the weight of all days older than sixty: a twentieth.
+    assert expected(20, [at("0001-01-01 10:00")]) == [(19,)]
+    assert expected(36) > [(21,)]
+
+
 def test_forecast_ignores_later_rows(spark, test_data):
     raw = Dataset(spark, test_data / "sf0.01").raw_events()
     training = raw.where(F.col("event_timestamp") < instant(FORECAST_START))

@@ -1,30 +1,37 @@
 """A learned baseline for each source table's hourly volume.
 
-The model is ``level x weekday factor x share of the hour``, fitted on recent ordinary days. Days of
-outage or surge are left out, since a baseline that absorbs them would hide the next one.
+The model is ``level x weekday factor x share of the hour``, fitted on all earlier days, of which
+recent ones weigh most. Days of outage or surge are left out, since a baseline that absorbs them
+would hide the next one.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import HOUR, MICROSECOND, elapsed, floor_time, instant
 from wakeline.operators.volume import MAX_TABLE_DEVIATION
 
-FITTED_DAYS = 28
+HALF_LIFE_DAYS = 14
 YARDSTICK_DAYS = 14
 
 # A day is ordinary within this share of the median day, plus three standard deviations of counting noise.
 _ORDINARY_SPREAD = 0.35
 
-# Weekday factors are drawn toward 1 as if one more average day, and this many rows, had been seen.
+# Weekday factors are drawn toward 1 as if an average day, and this many rows, had been seen a half-life ago.
 _PRIOR_ROWS = 50
 
 
-def hourly_forecast(raw: DataFrame, start: datetime, hours: int = 168, limit: float = MAX_TABLE_DEVIATION) -> DataFrame:
+def hourly_forecast(
+    raw: DataFrame,
+    start: datetime,
+    hours: int = 168,
+    limit: float = MAX_TABLE_DEVIATION,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
     """Forecast ``hours`` hours from ``start`` (a full hour) from earlier rows alone, and compare with what came.
 
     ``hour_mean``, the plain mean of that hour of day over the last two weeks, is given as a yardstick.
@@ -40,24 +47,23 @@ def hourly_forecast(raw: DataFrame, start: datetime, hours: int = 168, limit: fl
     def if_ordinary(value: Column) -> Column:
         return F.when(F.abs(day_rows - median_day) <= _ORDINARY_SPREAD * median_day + 3 * F.sqrt(median_day + 1), value)
 
-    is_training = (hour < 0) & (day >= F.floor(F.col("first_hour") / 24))
+    def weighted_sum(value: Column, among: WindowSpec) -> Column:
+        return F.coalesce(F.sum(if_ordinary(value * F.col("weight"))).over(among), F.lit(0.0))
+
     grid = (
-        _hourly_grid(raw, start, hours)
-        .withColumn("day_rows", F.when(is_training, F.sum(n).over(same_day)))
-        .withColumn("median_day", F.median(day_rows).over(table))
-    )
-    recency = if_ordinary(day + FITTED_DAYS + 1)
-    level = F.try_divide(F.sum(recency * day_rows).over(table), F.sum(recency).over(table))
-    mean_hour = F.avg(if_ordinary(n)).over(table)
-    prior = 24 * mean_hour + _PRIOR_ROWS
-    weekday_factor = (F.coalesce(F.sum(if_ordinary(n)).over(same_weekday), F.lit(0)) + prior) / (
-        F.count(if_ordinary(n)).over(same_weekday) * mean_hour + prior
+        _hourly_grid(raw, start, hours, 0.5 ** (1 / half_life_days))
+        .withColumn("day_rows", F.when(hour < 0, F.sum(n).over(same_day)))
+        .withColumn("median_day", F.percentile(day_rows, 0.5, F.ceil(F.col("weight") * 1e9)).over(table))
     )
-    hour_share = F.try_divide(F.sum(if_ordinary(n)).over(same_hour), F.sum(if_ordinary(n)).over(table))
+    mean_hour = F.try_divide(weighted_sum(n, table), weighted_sum(F.lit(1), table))
+    level, prior = 24 * mean_hour, (24 * mean_hour + _PRIOR_ROWS) / 2
+    weekday_hours = weighted_sum(F.lit(1), same_weekday)
+    weekday_factor = (weighted_sum(n, same_weekday) + prior) / (weekday_hours * mean_hour + prior)
+    hour_share = F.try_divide(weighted_sum(n, same_hour), weighted_sum(n, table))
     # The median of a Poisson count. It is 0 for an hour that is usually empty, which then cannot alert.
     expected = F.floor(F.coalesce(level * weekday_factor * hour_share, F.lit(0.0)) + 1 / 3).cast("double")
     hour_mean = F.sum(F.when(hour.between(-24 * YARDSTICK_DAYS, -1), n)).over(same_hour) / YARDSTICK_DAYS
-    forecast = grid.withColumns({"expected": expected, "hour_mean": hour_mean}).where(hour >= 0)
+    forecast = grid.withColumns({"expected": expected, "hour_mean": hour_mean}).where(hour.between(0, hours - 1))
     miss = F.try_divide(F.abs(n - F.col("expected")), F.col("expected"))
     return forecast.select(
         "source_table",
@@ -69,20 +75,26 @@ def hourly_forecast(raw: DataFrame, start: datetime, hours: int = 168, limit: fl
     )
 
 
-def _hourly_grid(raw: DataFrame, start: datetime, hours: int) -> DataFrame:
-    """For each table seen before ``start``: the count ``n`` of every fitted and forecast hour, ``start`` being 0.
+def _hourly_grid(raw: DataFrame, start: datetime, hours: int, decay: float) -> DataFrame:
+    """For each table seen before ``start``: the count ``n`` and the ``weight`` of its hours, ``start`` being 0.
 
-    A table has this fixed number of rows however large it is, which bounds the windows over it.
+    A day's weight falls by ``decay`` for each day of age. Of a silence, only the last two weeks get rows, and
+    those carry the weight of the same days before them, so one stray date adds few rows. The
+    calendar bounds a table's rows however large it is, and so the windows over them.
     """
-    first = -24 * FITTED_DAYS
-    hour = F.greatest(elapsed(instant(start), floor_time("event_timestamp", HOUR), HOUR), F.lit(first - 1))
-    counts = raw.where(hour < hours).groupBy("source_table", hour.alias("hour")).count()
-    tables = counts.groupBy("source_table").agg(
-        F.min("hour").alias("first_hour"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts")
-    )
-    return (
-        tables.where(F.col("first_hour") < 0)
-        .withColumn("hour", F.explode(F.sequence(F.lit(first).cast("bigint"), F.lit(hours - 1))))
-        .withColumn("n", F.coalesce(F.try_element_at("counts", "hour"), F.lit(0)))
-        .drop("counts")
-    )
+    hour, day, span = elapsed(instant(start), floor_time("event_timestamp", HOUR), HOUR), F.col("day"), YARDSTICK_DAYS
+    counts = raw.where(hour < hours).groupBy("source_table", hour.alias("hour")).agg(F.count("*").alias("n"))
+    active = counts.where("hour < 0").select("source_table", F.floor(F.col("hour") / 24).alias("active")).distinct()
+
+    active_day, next_active = F.col("active"), F.col("next_active")
+    silence = F.sequence(F.greatest(active_day, next_active - span), next_active - 1)
+    ahead = F.when(next_active == 0, F.sequence(next_active, F.lit((hours - 1) // 24))).otherwise(F.array())
+    following = F.lead("active", default=0).over(Window.partitionBy("source_table").orderBy("active"))
+    days = active.withColumn("next_active", following)
+    days = days.withColumn("day", F.explode(F.array_union(F.array(active_day), F.concat(silence, ahead))))
+
+    repeats = F.greatest(F.ceil((day - active_day) / span), F.lit(1))
+    weight = F.pow(F.lit(decay), -1 - day) * (1 - F.pow(F.lit(decay**span), repeats)) / (1 - decay**span)
+    hours_of_day = F.explode(F.sequence(day * 24, day * 24 + 23)).alias("hour")
+    grid = days.select("source_table", F.when(day < 0, weight).otherwise(0.0).alias("weight"), hours_of_day)
+    return grid.join(counts, ["source_table", "hour"], "left").fillna({"n": 0})
