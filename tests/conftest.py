@@ -53,10 +53,10 @@ def test_data() -> Path:
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory, test_data) -> str:
+def data_dir(request, tmp_path_factory) -> str:
     if request.param in BUILT_DATASETS:
         return write_dataset(tmp_path_factory.mktemp(request.param), **BUILT_DATASETS[request.param]())
-    return str(test_data / request.param)
+    return str(request.getfixturevalue("test_data") / request.param)
 
 
 @pytest.fixture

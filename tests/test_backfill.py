@@ -9,8 +9,8 @@ import pytest
 from tests.support import at, envelope, event, events_frame, frame, tuples
 from wakeline.operators.versions import ROW_KEY
 from wakeline.plans.backfill import backfill, merge_missing, reload_days
-from wakeline.plans.replay import STILL_INVALID, replay_dead_letters
-from wakeline.schemas import DEAD_LETTER
+from wakeline.plans.replay import replay_dead_letters
+from wakeline.schemas import DEAD_LETTER, REJECT
 from wakeline.sources.exports import read_exports, write_exports
 from wakeline.sources.records import read_records
 
@@ -55,10 +55,27 @@ def test_backfill_keeps_last_writes_counts_and_sets_bad_lines_aside(load, tmp_pa
     records = [
         json.loads(line) for file in (tmp_path / "errors").glob("*/part-*") for line in file.read_bytes().splitlines()
     ]
-    assert sorted(records, key=lambda record: record["raw_text"]) == [
-        {"raw_text": text, "reason": reason, "failed_at": "2026-04-06T00:00:00.000000Z"}
+    assert sorted((r["raw_text"], r["reason"], r["error_text"].split("\n")[0], r["failed_at"]) for r in records) == [
+        (text, reason, f"{reason}:bad", "2026-04-06T00:00:00.000000Z")
         for text, reason in [("", "json"), (LINES[-1], "json"), ("\N{REPLACEMENT CHARACTER}", "utf8")]
     ]
+    assert len({record["letter_id"] for record in records}) == 3
+
+
+def test_a_tie_in_all_but_the_payload_goes_to_the_greater_spelling(spark, tmp_path, raw_table):
+    payloads = [{"b": 1, "a": 1}, {"a": 3, "b": 0}, {"b": 9, "a": 2}, {"a": 3, "b": 0}]
+    older = envelope(event_timestamp="2026-03-01", payload={"a": 9})
+    (tmp_path / "ties.jsonl").write_text("\n".join([older, *(envelope(payload=payload) for payload in payloads)]))
+    backfill(spark, f"{tmp_path}/ties.jsonl", raw_table.path, f"{tmp_path}/errors")
+    assert tuples(raw_table.read(), "payload_json") == [('{"a": 3, "b": 0}',)]
+
+
+def test_a_very_long_bad_line_is_read_back_whole(spark, tmp_path, raw_table):
+    line = 'ñ"' + "x" * 20_000_000
+    (tmp_path / "long.jsonl").write_text(f"{line}\nshort")
+    backfill(spark, f"{tmp_path}/long.jsonl", raw_table.path, f"{tmp_path}/errors", run_time=NOW)
+    short, long = tuples(read_records(spark, f"{tmp_path}/errors", REJECT), "raw_text", "reason", "failed_at")
+    assert (short, long[0] == line, long[1:]) == (("short", "json", NOW), True, ("json", NOW))
 
 
 def test_backfill_appends_to_an_existing_table(spark, load, raw_table):
@@ -99,7 +116,8 @@ def test_replay_loads_each_missing_event_once(spark, tmp_path, raw_table):
         outcomes = replay_dead_letters(letters, raw_table.path, invalid_path, run_time=NOW)
         assert tuples(outcomes, "letter_id", "outcome") == list(enumerate(["present", "invalid", *later_outcomes], 1))
         assert tuples(raw_table.read(), "event_id", "business_key", "ingested_at")[1:] == [("new", "O-1", NOW)]
-        assert tuples(read_records(spark, invalid_path, STILL_INVALID)) == [(2, texts[2], "operation", NOW)]
+        kept = read_records(spark, invalid_path, REJECT).drop("error_text")
+        assert tuples(kept) == [(2, NOW, texts[2], "operation")]
 
 
 def test_lines_survive_the_round_trip_through_files(spark, tmp_path):

@@ -12,8 +12,8 @@ from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import Warehouse
 from wakeline.schemas import BUS_MESSAGE, DEAD_LETTER, SOURCE_ORDER, VALIDATION_ALERT
 from wakeline.sources.records import read_records
-from wakeline.sources.tables import Table
-from wakeline.streaming.deduplication import FIRST_SENDS, LATE_EVENT
+from wakeline.sources.topics import StoredTopic
+from wakeline.streaming.deduplication import LATE_EVENT, FirstSends
 from wakeline.streaming.monitors import TRAFFIC
 
 
@@ -45,9 +45,9 @@ def test_from_exports_and_bus_to_gold(spark, tmp_path, raw_table, run):
     run("reload --input ~/first.jsonl --raw ~/raw --errors ~/errors --days 2026-03-02")
     run("fill --input ~/{first,missed}.jsonl --raw ~/raw --errors ~/errors")
     run("watch --input ~/watched*.jsonl --raw ~/raw --errors ~/watch-errors --checkpoint ~/watch")
-    run("tick --clock ~/clock --through 2026-03-02T10:10")
-    run("ingest --messages ~/bus --clock ~/clock --raw ~/raw --errors ~/dead-letters --checkpoint ~/ingest")
-    run("monitor --messages ~/bus --clock ~/clock --output ~/monitors --checkpoint ~/monitor")
+    run("tick --messages ~/bus --through 2026-03-02T10:10")
+    run("ingest --messages ~/bus --ticks --raw ~/raw --errors ~/dead-letters --checkpoint ~/ingest")
+    run("monitor --messages ~/bus --ticks --output ~/monitors --checkpoint ~/monitor")
     run("replay --input ~/letters.parquet --raw ~/raw --errors ~/still-invalid")
     run("compact --raw ~/raw")
     run("validate --raw ~/raw --alerts ~/alerts --target-date 2026-03-03")
@@ -71,6 +71,9 @@ def test_a_corrected_error_record_is_replayed_and_reaches_the_models(spark, tmp_
     run("replay --input ~/corrected.json --format json --raw ~/raw --errors ~/still-invalid")
     run("catch-up --raw ~/raw --warehouse ~/built")
     run("history --warehouse ~/built")
+    run("replicas --warehouse ~/built")
+    run("demand --warehouse ~/built")
+    run("refused --raw ~/raw --output ~/refused")
     run("sql --raw ~/raw --warehouse ~/built --output ~/keys 'SELECT business_key FROM bronze_events'")
     run("report duplicates --raw ~/raw --output ~/report --days 2026-03-02")
     run("validate --raw ~/raw --alerts ~/alerts --target-date 2026-03-03 --by-table --max-deviation 1")
@@ -84,6 +87,23 @@ def test_a_corrected_error_record_is_replayed_and_reaches_the_models(spark, tmp_
     assert capsys.readouterr().out.split() == warehouse.bronze.folders(at=warehouse.bronze.manifest(1))
 
 
+def test_the_ingest_jobs_own_letters_can_be_triaged_clustered_and_published(spark, tmp_path, run):
+    (tmp_path / "bus").mkdir()
+    # The faulty messages are made up for the test.
+    sends = [message(n, "03-02 10:00", operation="merge") for n in (1, 2, 2)] + [message(3, "03-02 10:00", "")]
+    pq.write_table(arrow_table(sends, BUS_MESSAGE), tmp_path / "bus/0.parquet")
+    run("ingest --messages ~/bus --ticks --raw ~/raw --errors ~/letters --late ~/late --checkpoint ~/ingest")
+    run("triage --input ~/letters --format json --output ~/triage")
+    run("clusters --input ~/letters --format json --output ~/clusters")
+    run("recover --raw ~/raw --late ~/late")
+    run("ingest --messages ~/bus --ticks --raw ~/raw --errors ~/topics --topic failed --checkpoint ~/publish")
+    triage = spark.read.parquet(f"{tmp_path}/triage")
+    assert tuples(triage, "signature", "letter_count") == [("json:bad", 1), ("operation:bad", 2)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/clusters"), "letter_count") == [(1,), (2,)]
+    records = StoredTopic("failed", f"{tmp_path}/topics").read(spark)
+    assert tuples(records, "key") == [(b"1",), (b"2",), (b"2",), (b"3",)]
+
+
 def test_repairs(spark, tmp_path, raw_table, run):
     raw_table.append(events_frame(spark, [event("purged")] * 2))
     pq.write_table(arrow_table([], SOURCE_ORDER), tmp_path / "snapshot.parquet")
@@ -96,11 +116,11 @@ def test_the_other_jobs_on_the_bus(spark, tmp_path, run):
     (tmp_path / "bus").mkdir()
     sends = [message(1, "03-02 10:09"), message(2, "03-02 10:11")]
     pq.write_table(arrow_table(sends, BUS_MESSAGE), tmp_path / "bus/0.parquet")
-    run("tick --clock ~/clock --through 2026-03-02T11:00")
-    run("drop-resends --messages ~/bus --clock ~/clock --output ~/firsts --checkpoint ~/resends")
-    run("event-windows --messages ~/bus --clock ~/clock --output ~/winners --late ~/late --checkpoint ~/windows")
+    run("tick --messages ~/bus --through 2026-03-02T11:00")
+    run("drop-resends --messages ~/bus --ticks --output ~/firsts --checkpoint ~/resends")
+    run("event-windows --messages ~/bus --ticks --output ~/winners --late ~/late --checkpoint ~/windows")
     run("upsert --messages ~/bus --warehouse ~/live --errors ~/dead-letters --checkpoint ~/upsert")
-    assert tuples(Table(spark, f"{tmp_path}/firsts", FIRST_SENDS).read(), "message_id", "copies") == [(1, 2)]
+    assert tuples(FirstSends(spark, f"{tmp_path}/firsts").read(), "message_id", "copies") == [(1, 2)]
     assert tuples(read_records(spark, f"{tmp_path}/late", LATE_EVENT), "message_id") == [(2,)]
     assert tuples(OrdersMart(spark, f"{tmp_path}/live").current_orders(), "business_key") == [("O-1",)]
 

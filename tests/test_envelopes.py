@@ -85,8 +85,8 @@ def as_messages(spark, bodies):
     return frame(spark, [message(number, "04-01 00:00", body) for number, body in enumerate(bodies)], BUS_MESSAGE)
 
 
-def decoded(spark, bodies):
-    return dicts(with_payloads(decode(as_messages(spark, bodies))).orderBy("message_id"))
+def decoded(spark, bodies, exact=True):
+    return dicts(with_payloads(decode(as_messages(spark, bodies)), exact=exact).orderBy("message_id"))
 
 
 def test_minimal_envelope_takes_the_defaults(spark):
@@ -109,7 +109,7 @@ def test_minimal_envelope_takes_the_defaults(spark):
 
 def test_refused_messages_name_their_first_failure_and_keep_their_text(spark):
     letters = rejects(decode(as_messages(spark, [body for body, _ in REFUSED])), "message_id")
-    assert tuples(letters, "message_id", "raw_text", "reason") == [
+    assert tuples(letters, "letter_id", "raw_text", "reason") == [
         (number, body if isinstance(body, str) else body.decode(errors="replace"), reason)
         for number, (body, reason) in enumerate(REFUSED)
     ]
@@ -129,6 +129,50 @@ def test_whole_schema_versions(spark):
     assert [row["schema_version"] for row in rows] == list(versions.values())
 
 
+def test_no_fraction_of_a_schema_version_is_too_small_to_count(spark):
+    fractions = ["1.00000000000000000001", "1e-30", "1." + "0" * 60 + "1", "1.000000000000000000001e0", "1e-999999999"]
+    wholes = {"1." + "0" * 1500: 1, "9.223372036854775807e18": 2**63 - 1}
+    rows = decoded(spark, [with_literal("schema_version", literal) for literal in [*fractions, *wholes]])
+    assert [row["reason"] or row["schema_version"] for row in rows] == ["schema_version"] * 5 + [*wholes.values()]
+
+
+def test_numbers_keep_their_value_and_payloads_stay_strict_json(spark):
+    stored = {
+        "1234567890123456.78": ("1234567890123456.78", "1234567890123456.8"),
+        "1e400": ("1e400", "1e400"),
+        "-1e-400": ("-1e-400", "-0.0"),
+        "12.50": ("12.5", "12.5"),
+        "7" * 5000: ("7" * 5000, "7" * 5000),
+    }
+    bodies = [with_literal("payload", f'{{"b":{number},"a":1e2}}') for number in stored]
+    for exact, numbers in zip((True, False), zip(*stored.values())):
+        payloads = [row["payload_json"] for row in decoded(spark, bodies, exact)]
+        assert payloads == [f'{{"a": 100.0, "b": {number}}}' for number in numbers]
+
+
+def test_envelopes_beyond_the_limits_of_sparks_parser_are_decoded(spark):
+    payloads = ['{"a": ' + "[" * 30_000 + "]" * 30_000 + "}", json.dumps({"k" * 50_001: 1})]
+    long_id, ignored = "e" * 20_000_001, with_literal("origin", "[" * 1001 + "]" * 1001)
+    valid = [*(with_literal("payload", payload) for payload in payloads), ignored, envelope(event_id=long_id)]
+    stray_comma = valid[0].replace("[]", "[,]")
+    invalid = [ignored[:-1], ignored.replace("[]", "[NaN]"), ignored.replace('"e-1"', "1"), stray_comma]
+    rows = decoded(spark, valid + invalid)
+    assert [row["reason"] for row in rows] == [None] * 4 + ["json", "json", "event_id", "json"]
+    assert [row["payload_json"] for row in rows[:4]] == [*payloads, "{}", "{}"]
+    assert len(rows[3]["event_id"]) == len(long_id)
+
+
+def test_a_dead_letter_lists_every_violation_and_the_rule_behind_it(spark):
+    body = envelope(event_id=ABSENT, operation="merge", payload=None)
+    assert tuples(rejects(decode(as_messages(spark, [body, b"\xff"]))), "error_text") == [
+        (
+            "event_id:absent,operation:bad,payload:null\nevent_id must be a string.\n"
+            "operation must be insert, update or delete.\npayload must be an object or absent.",
+        ),
+        ("utf8:bad\nThe message must be UTF-8.",),
+    ]
+
+
 def test_keys_lose_outer_white_space_and_nothing_else(spark):
     blanks = "".join(filter(str.isspace, map(chr, range(0x10000))))
     kept = ["a b", "\N{ZERO WIDTH SPACE}k", "\N{BYTE ORDER MARK}k", "K\0"]
@@ -150,7 +194,7 @@ def test_keys_lose_outer_white_space_and_nothing_else(spark):
     ids=["layout", "floats", "long numbers", "escapes", "key order", "lone surrogate", "deep nesting"],
 )
 def test_payloads_take_one_spelling(spark, sent, stored):
-    assert decoded(spark, [with_literal("payload", sent)])[0]["payload_json"] == stored
+    assert decoded(spark, [with_literal("payload", sent)], exact=False)[0]["payload_json"] == stored
 
 
 def test_an_escaped_backslash_starts_no_escape(spark):

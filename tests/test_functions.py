@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tests.support import at, dicts, frame
 from wakeline.functions.amounts import difference, mean, numeric_amount
 from wakeline.functions.json_texts import value_digest
-from wakeline.functions.json_values import field_text
 from wakeline.functions.times import HOUR, floor_time, lag_minutes, utc_day
-from wakeline.operators.parsing import with_json
+from wakeline.operators.parsing import with_fields
 from wakeline.schemas import AMOUNT
 
 LARGEST = "9" * 29 + "." + "9" * 9
@@ -21,11 +20,9 @@ def evaluate(spark, columns, inputs, expression, prepare=lambda rows: rows):
     return [row["result"] for row in dicts(prepare(rows).select(expression.alias("result")))]
 
 
-def of_json(spark, texts, function):
+def fields_of(spark, texts, key):
     inputs = [[text] for text in texts]
-    return evaluate(
-        spark, {"text": "string"}, inputs, function(F.col("value")), lambda rows: with_json(rows, "value", "text")
-    )
+    return evaluate(spark, {"text": "string"}, inputs, F.col("it"), lambda rows: with_fields(rows, "text", it=key))
 
 
 def test_field_text(spark):
@@ -42,18 +39,25 @@ def test_field_text(spark):
         "0.00000001": "0.00000001",
         "1e40": "1" + "0" * 40,
         "12345678901234567890.123456789": "12345678901234567890.123456789",
+        "12345678901234567890.1234567890123456789": "12345678901234567890.1234567890123456789",
+        "1234567890" * 4: "1234567890" * 4,
+        "1e400": "1" + "0" * 400,
+        "1.234567890123456789e2": "123.4567890123456789",
+        "1e-999999999": "1e-999999999",
         "null": None,
         "{}": None,
         "[1]": None,
     }
     payloads = {f'{{"a.b": {literal}}}': text for literal, text in values.items()}
     payloads |= dict.fromkeys(['{"A.b": 1}', '{"a": {"b": 1}}', '[{"a.b": 1}]', '{"a.b": 1', '{"a.b": 1}}', "", None])
-    assert of_json(spark, payloads, lambda value: field_text(value, "a.b")) == list(payloads.values())
+    assert fields_of(spark, payloads, "a.b") == list(payloads.values())
 
 
-def test_values_too_deep_to_copy_are_not_parsed(spark):
-    texts = ['{"a":' * depth + "1" + "}" * depth for depth in (500, 501, 990)] * 20
-    assert of_json(spark, texts, F.to_json) == [texts[0], None, None] * 20
+def test_values_of_any_depth_are_parsed(spark):
+    texts = ['{"b": 7, "a":' * depth + "1" + "}" * depth for depth in (500, 501, 990, 1001, 20_000)] * 10
+    assert fields_of(spark, texts, "b") == ["7"] * 50
+    assert fields_of(spark, texts, "a") == [None] * 50
+    assert fields_of(spark, [text[:-1] for text in texts[:5]], "b") == [None] * 5
 
 
 def test_json_values_compare_by_value(spark):

@@ -6,12 +6,23 @@ from datetime import date
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, event, events_frame
+from wakeline.functions import json_values
 from wakeline.functions.times import epoch_micros
 from wakeline.operators.bronze import newer_than
-from wakeline.operators.envelopes import decode, raw_events, rejects, to_raw
+from wakeline.operators.envelopes import (
+    decode,
+    raw_events,
+    rejects,
+    spelled_last_writes,
+    to_raw,
+    valid_envelopes,
+    with_arrival,
+)
 from wakeline.operators.gold import amount_rejects
+from wakeline.operators.parsing import with_sealed
 from wakeline.operators.payloads import observed_schema
 from wakeline.operators.silver import current_orders
 from wakeline.operators.validation import run_checks, with_target_dates
@@ -48,10 +59,26 @@ def test_each_text_is_parsed_once_however_it_is_filtered(messages, raw):
         assert plan(rows).count("parseJson") == 1
 
 
-def test_python_runs_only_where_payloads_are_spelled(messages):
+def test_payloads_are_spelled_only_where_they_are_used(messages):
     events = raw_events(decode(messages))
-    assert "ArrowEvalPython" in plan(events)
-    assert "Python" not in plan(events.select(*EVENT_HEADER))
+    assert "spell_payloads" in plan(events)
+    assert "spell_payloads" not in plan(events.select(*EVENT_HEADER))
+
+
+def test_losing_versions_are_dropped_before_python_spells_payloads(messages):
+    winners = spelled_last_writes(with_arrival(valid_envelopes(decode(messages))), ["business_key"])
+    above, below = plan(winners, "simple").split("spell_payloads")
+    assert "Join" not in above
+    assert "Join" in below and "partial_max" in below
+
+
+def test_only_texts_that_the_jvm_cannot_read_exactly_are_handed_to_python(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "outline", lambda text, *_: F.when(text.isNotNull(), F.parse_json(F.lit("0"))))
+    usual = ['{"a": 1.5}', '{"a": "1e2", "b": 1e2}', f'{{"a": "{"x" * 5000}"}}', "{"]
+    unusual = ['{"a": 1e2}', "[" * 2000]
+    texts = spark.createDataFrame([(text,) for text in usual + unusual], "text string")
+    parsed = with_sealed(texts, ["a"], ["a"], sealed=F.col("text"))
+    assert [row.text for row in parsed.where("to_json(sealed) = '0'").select("text").collect()] == unusual
 
 
 @pytest.mark.parametrize("output", [raw_events, rejects, to_raw, lambda decoded: decoded.drop("body")])

@@ -2,8 +2,10 @@
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Context, Decimal, localcontext
 from itertools import pairwise
 
 import pytest
@@ -11,7 +13,18 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, dicts, json_value, read_table, run_sql, write_dataset
 from wakeline.operators.versions import VERSION_ORDER
-from wakeline.queries import backfills, backfills_sql, envelopes, quality, quality_sql, raw_table, streams
+from wakeline.queries import (
+    backfills,
+    backfills_sql,
+    common_sql,
+    envelopes,
+    models,
+    models_sql,
+    quality,
+    quality_sql,
+    raw_table,
+    streams,
+)
 
 
 def grouped(rows, key):
@@ -251,3 +264,62 @@ def test_dead_letter_clusters_account_for_every_letter_once(spark, data_dir):
     assert sum(cluster["letter_count"] for cluster in clusters) == len(letters)
     assert len({cluster["cluster_id"] for cluster in clusters}) == len(clusters)
     assert {cluster["example_letter_id"] for cluster in clusters} <= letters
+
+
+def test_ingest_failure_diagnosis(spark, data_dir):
+    failures = ", ".join(f"'{name}:' || {name}_problem" for name in common_sql.FIELD_NAMES)
+    sql = f"""SELECT DISTINCT message_id, body, coalesce(syntax_error || ':bad', concat_ws(',', {failures})) AS failures
+        FROM {common_sql.BUS} WHERE reason IS NOT NULL ORDER BY message_id"""
+    groups = grouped(run_sql(data_dir, sql).to_pylist(), lambda row: re.sub("[0-9]+", "#", row["failures"]))
+    expected = [
+        {
+            "signature": signature,
+            "letter_count": len(letters),
+            "distinct_texts": len({letter["body"].decode(errors="replace") for letter in letters}),
+            "first_letter_id": letters[0]["message_id"],
+            "first_raw_text": letters[0]["body"].decode(errors="replace"),
+            "first_error_text": letters[0]["failures"],
+        }
+        for signature, letters in groups.items()
+    ]
+    rows = dicts(streams.ingest_failure_diagnosis(spark, data_dir))
+    assert_same_rows([row | {"first_error_text": row["first_error_text"].split("\n")[0]} for row in rows], expected)
+
+
+def test_failure_topics_publish(spark, data_dir):
+    topics = grouped(dicts(streams.failure_topics_publish(spark, data_dir)), lambda row: row["topic"])
+    letters, alerts = topics["cdc-events-dlq"], topics["cdc-validation-alerts"]
+    assert Counter((row["record_key"], row["label"], row["raw_text"]) for row in letters) == Counter(
+        (str(row["message_id"]), reason, row["body"].decode(errors="replace"))
+        for row in read_table(data_dir, "bus_messages")
+        if (reason := brute_force.reason(row["body"]))
+    )
+    assert all(json.loads(row["record_value"]).keys() == {"raw", "error", "ts"} for row in letters)
+    published = Counter((row["record_key"], row["record_value"], row["label"], row["observed"]) for row in alerts)
+    assert published == Counter(
+        (str(row["request_id"]), row["message"], row["kind"], row["observed"])
+        for row in dicts(quality.validation_alerts(spark, data_dir))
+    )
+
+
+def test_typed_replica_tables(spark, data_dir):
+    def is_number(value, places, limit):
+        return isinstance(value, Decimal) and -limit <= value < limit and value == round(value, places)
+
+    types = {
+        "boolean": lambda value: isinstance(value, bool),
+        "bigint": lambda value: is_number(value, 0, 2**63),
+        "decimal": lambda value: is_number(value, 9, 10**29),
+    }
+    current, expected = run_sql(data_dir, models_sql.SILVER_ALL_TABLES_CURRENT).to_pylist(), []
+    for table, rows in grouped(current, lambda row: row["source_table"]).items():
+        texts = [row["payload_json"] for row in rows if members(row["payload_json"])]
+        objects = [json.loads(text, parse_int=Decimal, parse_float=Decimal) for text in texts]
+        for field in set().union(*objects):
+            values = [payload[field] for payload in objects if payload.get(field) is not None]
+            with localcontext(Context(prec=80)):
+                kind = next((name for name, fits in types.items() if values and all(map(fits, values))), "string")
+                total = None if kind == "string" else sum(values)
+            expected.append((table, field, kind, len(rows), len(values), total))
+    profiles = dicts(models.typed_replica_tables(spark, data_dir))
+    assert Counter(tuple(row.values()) for row in profiles) == Counter(expected)

@@ -50,3 +50,17 @@ def test_a_snapshot_corrects_older_states_once_and_keeps_other_keys(spark, raw_t
             '{"amount": 1, "lines": [2], "region": "north"}',
         ),
     ]
+
+
+def test_a_snapshot_leaves_matching_deep_payloads_alone_and_keeps_the_depth_of_others(spark, raw_table):
+    def payload(amount, depth, more=""):
+        return f'{{"amount": {amount}, {more}"x": {"[" * depth}{"]" * depth}}}'
+
+    orders = {f"{amount}-{depth}": payload(amount, depth) for amount in (5, 6) for depth in (501, 990)}
+    raw_table.append(events_frame(spark, [event(key, payload=text) for key, text in orders.items()]))
+    snapshot = frame(spark, [{"order_key": key, "amount": Decimal(5)} for key in orders], SOURCE_ORDER)
+    apply_snapshot(snapshot, at("03-05 00:00"), raw_table)
+    assert tuples(raw_table.read([date(2026, 3, 5)]), "payload_json") == [
+        (payload(5, depth, f'"customer": null, "id": "6-{depth}", "region": null, "status": null, '),)
+        for depth in (501, 990)
+    ]

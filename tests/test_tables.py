@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import at, event, events_frame, tuples
@@ -13,7 +14,7 @@ from wakeline.plans.compaction import compact, file_statistics
 from wakeline.schemas import RAW, RAW_EVENT
 from wakeline.session import run_together
 from wakeline.sources.folders import Folder
-from wakeline.sources.tables import ConcurrentWriteError, Table
+from wakeline.sources.tables import ConcurrentWriteError, SchemaError, Table
 
 MONDAY, TUESDAY = date(2026, 3, 2), date(2026, 3, 3)
 
@@ -63,7 +64,53 @@ def test_replacing_days_empties_those_without_rows_and_keeps_old_readers_whole(s
     raw_table.replace(events_frame(spark, [event("new", "03-02 11:00")]), [MONDAY, TUESDAY])
     assert keys(raw_table.read()) == ["c", "new"]
     assert keys(earlier) == ["a", "b", "c"]
-    assert raw_table.replaced_folders() == raw_table.folders([MONDAY, TUESDAY], raw_table.manifest(1))
+    assert raw_table.unused_folders() == raw_table.folders([MONDAY, TUESDAY], raw_table.manifest(1))
+
+
+def test_publishing_moves_no_data_and_an_abandoned_write_is_listed(spark, raw_table, crash_before_publishing):
+    with crash_before_publishing():
+        raw_table.append(events_frame(spark, [event("abandoned")]))
+    (abandoned,) = raw_table.unused_folders()
+    raw_table.append(events_frame(spark, [event("kept")]))
+    (published,) = raw_table.folders()
+    assert Path(abandoned).parents[1] == Path(published).parents[1]
+    assert (keys(spark.read.parquet(abandoned)), raw_table.unused_folders()) == (["abandoned"], [abandoned])
+
+
+def test_a_plain_read_fails_rather_than_return_replaced_rows(spark, raw_table):
+    for key in ("old", "new"):
+        raw_table.replace(events_frame(spark, [event(key)]))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(raw_table.path)
+
+
+def test_changes_tell_appends_from_reloads_and_ignore_compactions(spark, raw_table):
+    for key in "ab":
+        raw_table.append(events_frame(spark, [event(key), event(key, "03-03 10:00")]))
+    compact(raw_table)
+    raw_table.replace(None, [TUESDAY])
+    added, restated = raw_table.changes(1, raw_table.manifest())
+    assert tuples(raw_table.read(at=added), "business_key", "event_date") == [("b", MONDAY)]
+    assert restated == {"2026-03-03"}
+
+
+@pytest.mark.parametrize("write", [Table.append, Table.replace])
+def test_rows_with_a_null_in_a_required_column_are_refused_and_kept(spark, raw_table, write):
+    rows = [event("", event_id=""), event(business_key=None), event(event_timestamp=None, partition_date=None)]
+    write(raw_table, events_frame(spark, rows))
+    assert keys(raw_table.read()) == [""]
+    assert tuples(raw_table.read_refused(), "event_date", "missing_columns", "operation") == [
+        (None, "event_timestamp,partition_date", "update"),
+        (MONDAY, "business_key", "update"),
+    ]
+
+
+def test_an_absent_or_wrongly_typed_column_fails_the_whole_write(spark, raw_table):
+    rows = events_frame(spark, [event()])
+    for wrong in (rows.drop("schema_version"), rows.withColumn("schema_version", F.lit("1"))):
+        with pytest.raises(SchemaError, match="schema_version bigint"):
+            raw_table.append(wrong)
+    assert raw_table.manifest().version == 0
 
 
 def test_rows_outside_the_replaced_days_are_refused(spark, raw_table):
@@ -88,14 +135,12 @@ def test_concurrent_appends_all_land(spark, raw_table):
 
 
 def test_a_writer_that_loses_its_version_takes_the_next(spark, raw_table, monkeypatch):
-    rename = Folder.rename
-
     def let_a_rival_go_first(folder, name, new_name):
         monkeypatch.undo()
         Table(spark, raw_table.path, RAW).append(events_frame(spark, [event("rival")]))
-        rename(folder, name, new_name)
+        folder.rename_unless_taken(name, new_name)
 
-    monkeypatch.setattr(Folder, "rename", let_a_rival_go_first)
+    monkeypatch.setattr(Folder, "rename_unless_taken", let_a_rival_go_first)
     raw_table.append(events_frame(spark, [event("ours")]))
     assert (raw_table.manifest().version, keys(raw_table.read())) == (2, ["ours", "rival"])
 

@@ -13,6 +13,7 @@ from wakeline.operators.gold import orders_daily
 from wakeline.operators.silver import current_orders, order_state
 from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import BadAmountError, Warehouse
+from wakeline.schemas import ORDER_STATE
 
 NOW = at("04-06 00:00")
 GOLD_VALUES = ("order_date", "region", "order_count", "total_amount", "avg_amount")
@@ -149,10 +150,10 @@ def test_refresh_rewrites_only_touched_days_and_removes_empty_ones(spark, mart):
     ]
     assert mart.gold.folders([date(2026, 3, 3)]) == untouched
 
-    settled = mart.state.manifest(), mart.gold.manifest()
+    settled = mart.revisions.manifest(), mart.gold.manifest()
     mart.merge(change)
     mart.refresh_gold()
-    assert (mart.state.manifest(), mart.gold.manifest()) == settled
+    assert (mart.revisions.manifest(), mart.gold.manifest()) == settled
 
 
 def test_merges_in_any_order_and_with_crashes_equal_a_full_build(spark, mart, crash_before_publishing):
@@ -176,12 +177,86 @@ def test_merges_in_any_order_and_with_crashes_equal_a_full_build(spark, mart, cr
             mart.refresh_gold()
         if number != 1:
             mart.refresh_gold()
+        if number == 2:
+            mart.fold()
     everything = events_frame(spark, rows + [order(f"new-{number}", "03-10 10:00") for number in range(4)])
-    assert tuples(mart.state.read()) == tuples(order_state(everything))
+    assert tuples(mart.state(), *ORDER_STATE) == tuples(order_state(everything))
     assert tuples(mart.gold.read(), *GOLD_VALUES) == tuples(orders_daily(current_orders(everything)), *GOLD_VALUES)
 
 
 def test_a_merge_breaks_a_tie_by_payload(spark, mart):
     for amount in (2, 3, 1):
         mart.merge(events_frame(spark, [order("a", "03-02 10:00", amount)]))
-    assert tuples(mart.state.read(), "payload_json") == [('{"amount": 3, "region": "north"}',)]
+    assert tuples(mart.state(), "payload_json") == [('{"amount": 3, "region": "north"}',)]
+
+
+def test_a_merge_writes_one_row_per_changed_order_and_folding_clears_the_rest(spark, mart):
+    mart.merge(events_frame(spark, [order(f"O-{number}", "03-02 10:00") for number in range(300)]))
+    before = mart.revisions.manifest().version
+    changes = [order("O-1", "03-02 11:00", 5), order("O-1", "03-02 12:00", 7), order("O-2", "03-02 09:00", 9)]
+    mart.merge(events_frame(spark, [*changes, order("O-3", "03-03 10:00", operation="delete")]))
+    written, restated = mart.revisions.changes(before, mart.revisions.manifest())
+    assert (tuples(mart.revisions.read(at=written), "business_key"), restated) == ([("O-1",), ("O-3",)], set())
+
+    state = tuples(mart.state(), *ORDER_STATE)
+    mart.fold()
+    assert (mart.revisions.read().count(), tuples(mart.state(), *ORDER_STATE)) == (300, state)
+    assert not mart.refresh_gold()
+    assert tuples(mart.gold.read(), "order_count", "total_amount") == [(299, 305)]
+
+
+def test_deep_payloads_and_long_amounts_keep_their_values_through_every_layer(spark, warehouse):
+    amount = "12345678901234567890.1234567890123456789"
+    payloads = [f'{{"amount": {amount}, "region": "r"}}']
+    payloads += [f'{{"amount": 5, "region": "r", "x": {"[" * depth}{"]" * depth}}}' for depth in (501, 990, 20_000)]
+    rows = [event(f"O-{n}", payload=payload, payload_before_json=payload) for n, payload in enumerate(payloads)]
+    warehouse.run(events_frame(spark, rows))
+    assert tuples(warehouse.bronze.read(), "payload_parsed", "before_parsed") == [(True, True)] * 4
+    assert [payload for _, payload in tuples(warehouse.silver.read(), "business_key", "payload")] == payloads
+    assert tuples(warehouse.gold.read(), "region", "total_amount") == [("r", Decimal("12345678901234567905.123456789"))]
+
+
+def test_replicas_give_each_field_the_first_type_that_holds_it(spark, warehouse):
+    first = '{"b": true, "i": 12.0, "d": 9223372036854775808, "tiny": 1e-10, "mix": 1, "none": null, "o": {"k": [1]}}'
+    second = '{"b": null, "i": -3, "d": 0.5, "mix": "1", "I": "x", "a.b": 1, "business_key": "own"}'
+    rows = [event("1", payload=first), event("2", payload=second), event("3", payload="[]")]
+    warehouse.build_all_tables(events_frame(spark, [*rows, event(source_table="Orders")]))
+    warehouse.replicas.build(warehouse.all_tables.read())
+
+    replicas = warehouse.replicas.tables()
+    orders, fields = replicas["orders"]
+    stored = {f.field: (f.column_type, [v for _, v in tuples(orders, "business_key", f.column_name)]) for f in fields}
+    assert stored == {
+        "b": ("boolean", [True, None, None]),
+        "i": ("bigint", [12, -3, None]),
+        "d": ("decimal", [2**63, Decimal("0.5"), None]),
+        "tiny": ("string", ["0.0000000001", None, None]),
+        "mix": ("string", ["1", "1", None]),
+        "none": ("string", [None, None, None]),
+        "o": ("string", ['{"k": [1]}', None, None]),
+        "I": ("string", [None, "x", None]),
+        "a.b": ("bigint", [None, 1, None]),
+        "business_key": ("string", [None, "own", None]),
+    }
+    assert (replicas["Orders"][0].count(), replicas["Orders"][1]) == (1, [])
+
+
+def test_product_demand_counts_the_lines_of_current_orders_beside_current_stock(spark, warehouse):
+    line = {"sku": "A", "qty": 2}
+    rows = [
+        event("1", "03-02 09:00", {"lines": [{"sku": "superseded"}]}),
+        event("1", payload={"lines": [line, line, 7, {"sku": 1.50, "qty": "n/a"}]}),
+        event("2", payload={"lines": [{"sku": "A", "qty": " 0.5"}, {"sku": "B"}]}),
+        event("3", payload={"lines": [line]}, operation="delete"),
+        event("4", payload={"lines": line}),
+        event("A", payload={"on_hand": 9}, source_table="inventory"),
+        event("B", payload={"on_hand": 1}, source_table="inventory", operation="delete"),
+    ]
+    warehouse.build_product_demand(events_frame(spark, rows * 2))
+    assert tuples(warehouse.order_lines.read().where("business_key = '2'"), "line_no", "sku") == [(1, "A"), (2, "B")]
+    assert tuples(warehouse.product_demand.read().drop("loaded_date")) == [
+        (None, 1, 1, None, False, None),
+        ("1.5", 1, 1, None, False, None),
+        ("A", 3, 2, Decimal("4.5"), True, 9),
+        ("B", 1, 1, None, False, None),
+    ]

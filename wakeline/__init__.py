@@ -1,3 +1,3 @@
 """Change data capture on Spark: ingest change events, model them, and check the result."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,16 +10,22 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline import schemas
+from wakeline.operators import dead_letters
+from wakeline.operators.fault_clusters import fault_clusters, fault_patterns
 from wakeline.operators.validation import Thresholds
 from wakeline.operators.versions import DEDUP_WINDOW, INGEST_KEY, ROW_KEY
 from wakeline.plans import backfill, checks, compaction, repairs, replay, reports
 from wakeline.plans.incremental import OrdersMart
+from wakeline.plans.late_messages import LateMessages
 from wakeline.plans.warehouse import Warehouse
-from wakeline.session import build_session
+from wakeline.session import build_session, materialize
 from wakeline.sources import bus
 from wakeline.sources.exports import read_exports, watch_exports
+from wakeline.sources.folders import Folder
 from wakeline.sources.tables import Table
+from wakeline.sources.topics import FailureOutput, KafkaTopic, StoredTopic
 from wakeline.streaming import deduplication, ingest, models, monitors
+from wakeline.streaming.holding import holding_table
 from wakeline.streaming.runner import StreamingJob
 
 log = logging.getLogger(__name__)
@@ -53,14 +59,31 @@ def run_fill(spark: SparkSession, args: Namespace) -> None:
 
 def run_replay(spark: SparkSession, args: Namespace) -> None:
     """Append the valid dead letters that the raw table lacks."""
-    if args.format == "json":
-        letters = replay.error_records_as_letters(spark, args.input)
-    else:
-        letters = spark.read.schema(schemas.ddl(schemas.DEAD_LETTER)).parquet(args.input)
-    outcomes = replay.replay_dead_letters(letters, args.raw, args.errors)
+    outcomes = replay.replay_dead_letters(_letters(spark, args), args.raw, args.errors)
     log.info("replay outcomes: %s", dict(outcomes.groupBy("outcome").count().collect()))
 
 
+def run_triage(spark: SparkSession, args: Namespace) -> None:
+    """Write a summary of dead letters per day and kind of error, with an example of each, to a new Parquet folder."""
+    letters = _letters(spark, args)
+    dead_letters.with_first_letters(dead_letters.triage(letters), letters).write.parquet(args.output)
+
+
+def run_clusters(spark: SparkSession, args: Namespace) -> None:
+    """Write the groups of dead letters that show the same fault to a new Parquet folder."""
+    fault_clusters(materialize(fault_patterns(_letters(spark, args)), "fault-patterns")).write.parquet(args.output)
+
+
+def run_recover(spark: SparkSession, args: Namespace) -> None:
+    """Append the late messages that are newer than what their windows wrote to the raw table."""
+    LateMessages(spark, args.late).recover(_raw(spark, args), args.keys)
+
+
+def run_refused(spark: SparkSession, args: Namespace) -> None:
+    """Write the rows that the raw table refused, with their missing columns, to a new Parquet folder."""
+    _raw(spark, args).read_refused().write.parquet(args.output)
+
+
 def run_repair(spark: SparkSession, args: Namespace) -> None:
     """Append the changes that make the captured orders match a Parquet snapshot of the source's table."""
     snapshot = spark.read.schema(schemas.ddl(schemas.SOURCE_ORDER)).parquet(args.input)
@@ -73,17 +96,22 @@ def run_drop_redeliveries(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the small files in the partitions of the raw table, and of bronze if a warehouse is given."""
+    """Merge the small files in the partitions of raw; in a warehouse, those of bronze and the order revisions."""
     compaction.compact(_raw(spark, args), args.days)
     if args.warehouse:
         compaction.compact(Warehouse(spark, args.warehouse).bronze, args.days)
+        OrdersMart(spark, args.warehouse).fold()
 
 
 def run_unused(spark: SparkSession, args: Namespace) -> None:
-    """List the data folders that later writes have replaced, for a retention job to remove."""
+    """List the data folders that were replaced or never published, for a retention job to remove."""
     mart = OrdersMart(spark, args.warehouse)
-    for table in (_raw(spark, args), *Warehouse(spark, args.warehouse).tables, mart.state, mart.gold):
-        for folder in table.replaced_folders():
+    tables = [_raw(spark, args), *Warehouse(spark, args.warehouse).tables, mart.revisions, mart.gold]
+    for checkpoint in args.checkpoints:
+        queries = (name.removesuffix("-held") for name in Folder(spark, checkpoint).names("*-held"))
+        tables += [holding_table(spark, StreamingJob(checkpoint), name) for name in queries]
+    for table in tables:
+        for folder in table.unused_folders():
             print(folder)
 
 
@@ -102,6 +130,18 @@ def run_history(spark: SparkSession, args: Namespace) -> None:
     warehouse.build_all_tables(events)
 
 
+def run_replicas(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild a table with typed columns for each source table, from the current rows that history wrote."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.replicas.build(warehouse.all_tables.read())
+
+
+def run_demand(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the orders' line items and the mart of demand and stock per product, from bronze."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.build_product_demand(warehouse.bronze.read())
+
+
 def run_catch_up(spark: SparkSession, args: Namespace) -> None:
     """Reload the days on which bronze no longer equals the raw table."""
     drift = Warehouse(spark, args.warehouse).catch_up_bronze(_raw(spark, args).read(), args.since)
@@ -112,9 +152,10 @@ def run_validate(spark: SparkSession, args: Namespace) -> None:
     """Check a day's row count and duplicates, and the last hour's freshness."""
     thresholds = Thresholds(args.max_deviation, args.max_lag_minutes, args.max_table_deviation)
     request, raw = checks.single_request(spark, args.target_date), _raw(spark, args).read()
-    log.info("validation result: %s", checks.validate_requests(request, raw, args.alerts, thresholds).first().asDict())
+    alerts = _failure_output(args.alerts, args)
+    log.info("validation result: %s", checks.validate_requests(request, raw, alerts, thresholds).first().asDict())
     if args.by_table:
-        checks.validate_tables(request, raw, args.alerts, thresholds)
+        checks.validate_tables(request, raw, alerts, thresholds)
 
 
 def run_reconcile(spark: SparkSession, args: Namespace) -> None:
@@ -136,8 +177,16 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
 
 def run_ingest(spark: SparkSession, args: Namespace) -> None:
     """Stream bus messages into the raw table and the dead letters."""
-    messages = _messages(spark, args)
-    ingest.ingest_messages(_job(args), messages, args.raw, args.errors, window=args.window, keys=args.keys).wait()
+    ingest.ingest_messages(
+        _job(args),
+        _messages(spark, args),
+        args.raw,
+        _failure_output(args.errors, args),
+        late_path=args.late,
+        window=args.window,
+        allowed_lateness=args.allowed_lateness,
+        keys=args.keys,
+    ).wait()
 
 
 def run_drop_resends(spark: SparkSession, args: Namespace) -> None:
@@ -147,7 +196,7 @@ def run_drop_resends(spark: SparkSession, args: Namespace) -> None:
 
 def run_event_windows(spark: SparkSession, args: Namespace) -> None:
     """Stream each key's last write per window of event time into a table, and set late events aside."""
-    job, messages, lateness = _job(args), _messages(spark, args), args.allowed_lateness or timedelta(0)
+    job, messages, lateness = _job(args), _messages(spark, args), args.allowed_lateness
     deduplication.resolve_by_event_time(
         job, messages, args.output, args.late, window=args.window, allowed_lateness=lateness
     ).wait()
@@ -155,7 +204,7 @@ def run_event_windows(spark: SparkSession, args: Namespace) -> None:
 
 def run_tick(spark: SparkSession, args: Namespace) -> None:
     """Declare how far the delivery of message files is complete, so that windows can close."""
-    bus.BusClock(spark, args.clock).advance(args.through)
+    bus.Inbox(spark, args.messages).advance(args.through)
 
 
 def run_watch(spark: SparkSession, args: Namespace) -> None:
@@ -164,10 +213,9 @@ def run_watch(spark: SparkSession, args: Namespace) -> None:
 
 
 def run_follow(spark: SparkSession, args: Namespace) -> None:
-    """Keep bronze and the live orders mart current from the raw table's appends."""
-    job, appends = _job(args), _raw(spark, args).read_appends(args.max_files)
-    models.append_bronze(job, appends, Warehouse(spark, args.warehouse).bronze)
-    models.maintain_gold(job, appends, OrdersMart(spark, args.warehouse)).wait()
+    """Keep bronze and the live orders mart current from the raw table, its reloads and repairs included."""
+    bronze, mart = Warehouse(spark, args.warehouse).bronze, OrdersMart(spark, args.warehouse)
+    models.follow_raw(_job(args), _raw(spark, args), bronze, mart, versions_per_batch=args.max_writes).wait()
 
 
 def run_upsert(spark: SparkSession, args: Namespace) -> None:
@@ -203,9 +251,11 @@ def build_parser() -> ArgumentParser:
     )
     command(run_reload, _input, _raw_table, _errors, _keys).add_argument("--days", required=True, **days)
     command(run_fill, _input, _raw_table, _errors)
-    command(run_replay, _input, _raw_table, _errors).add_argument(
-        "--format", default="parquet", choices=("parquet", "json"), help="a queue's letters, or a job's error records"
-    )
+    command(run_replay, _letter_input, _raw_table, _errors)
+    command(run_triage, _letter_input, _output)
+    command(run_clusters, _letter_input, _output)
+    command(run_recover, _raw_table, _keys).add_argument("--late", required=True, help="as given to ingest")
+    command(run_refused, _raw_table, _output)
 
     command(run_repair, _input, _raw_table).add_argument(
         "--taken-at", required=True, type=datetime.fromisoformat, help="ISO time of the snapshot; UTC by default"
@@ -214,18 +264,22 @@ def build_parser() -> ArgumentParser:
     options = command(run_compact, _raw_table)
     options.add_argument("--warehouse", help="folder of the bronze, silver and gold tables")
     options.add_argument("--days", help="default: all", **days)
-    command(run_unused, _raw_table, _warehouse)
+    command(run_unused, _raw_table, _warehouse).add_argument(
+        "--checkpoints", nargs="+", default=[], metavar="FOLDER", help="also look at the rows that these streams held"
+    )
 
     options = command(run_models, _raw_table, _warehouse)
     options.add_argument("--full-refresh", action="store_true", help="reload bronze instead of appending to it")
     options.add_argument("--lookback", type=seconds, metavar="SECONDS", help="catch late events; keeps ids unique")
     options.add_argument("--strict", action="store_true", help="fail if a current order's amount is not a number")
     command(run_history, _warehouse)
+    command(run_replicas, _warehouse)
+    command(run_demand, _warehouse)
     command(run_catch_up, _raw_table, _warehouse).add_argument(
         "--since", type=date.fromisoformat, default=date.min, metavar="YYYY-MM-DD", help="first day to compare"
     )
 
-    options = command(run_validate, _raw_table, _alerts)
+    options = command(run_validate, _raw_table, _alerts, _topic)
     options.add_argument("--target-date", type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: yesterday")
     options.add_argument("--max-deviation", type=float, default=Thresholds.max_deviation)
     options.add_argument("--max-lag-minutes", type=int, default=Thresholds.max_lag_minutes)
@@ -238,18 +292,20 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--days", help="read only these event days; default: all", **days)
     command(run_sql, _raw_table, _warehouse, _output).add_argument("query")
 
-    command(run_ingest, _bus, _windows, _raw_table, _errors, _keys, _stream)
+    options = command(run_ingest, _bus, _windows, _lateness, _raw_table, _errors, _topic, _keys, _stream)
+    options.add_argument("--late", help="folder for late messages, to recover; default: they become dead letters")
     command(run_monitor, _bus, _windows, _stream, _output)
     command(run_drop_resends, _bus, _windows, _stream, _output)
-    options = command(run_event_windows, _bus, _windows, _stream, _output)
+    options = command(run_event_windows, _bus, _windows, _lateness, _stream, _output)
     options.add_argument("--late", required=True, help="folder for late events")
-    options.add_argument("--allowed-lateness", type=seconds, metavar="SECONDS", help="default: none")
     command(run_upsert, _bus, _warehouse, _errors, _stream)
     command(run_watch, _input, _raw_table, _errors, _stream, _batch_size)
-    command(run_follow, _raw_table, _warehouse, _stream, _batch_size)
+    command(run_follow, _raw_table, _warehouse, _stream).add_argument(
+        "--max-writes", type=int, default=models.VERSIONS_PER_BATCH, help="writes to raw per micro-batch"
+    )
 
     options = command(run_tick)
-    options.add_argument("--clock", required=True, help="folder of ticks")
+    options.add_argument("--messages", required=True, help="folder of message files")
     options.add_argument("--through", required=True, type=datetime.fromisoformat, help="ISO time; UTC by default")
     return parser
 
@@ -302,7 +358,7 @@ def _stream(options: ArgumentParser) -> None:
 
 
 def _batch_size(options: ArgumentParser) -> None:
-    options.add_argument("--max-files", type=int, help="files per micro-batch; default: all new ones")
+    options.add_argument("--max-files", type=int, help="files per micro-batch; default: bounded by size")
 
 
 def _bus(options: ArgumentParser) -> None:
@@ -313,11 +369,43 @@ def _bus(options: ArgumentParser) -> None:
 
 def _windows(options: ArgumentParser) -> None:
     clock = options.add_mutually_exclusive_group(required=True)
-    clock.add_argument("--clock", help="folder of ticks that close windows; see the tick command")
+    clock.add_argument("--ticks", action="store_true", help="close windows only as the tick command says")
     clock.add_argument("--disorder", type=seconds, metavar="SECONDS", help="close windows this long after their end")
     options.add_argument("--window", type=seconds, default=DEDUP_WINDOW, metavar="SECONDS", help="default: 600")
 
 
+def _lateness(options: ArgumentParser) -> None:
+    options.add_argument(
+        "--allowed-lateness", type=seconds, default=timedelta(0), metavar="SECONDS", help="default: none"
+    )
+
+
+def _letter_input(options: ArgumentParser) -> None:
+    _input(options)
+    options.add_argument(
+        "--format", default="parquet", choices=("parquet", "json"), help="a queue's letters, or a job's own records"
+    )
+
+
+def _topic(options: ArgumentParser) -> None:
+    options.add_argument("--topic", help="write failures as key and value records of this topic")
+    options.add_argument("--broker", metavar="SERVERS", help="send that topic's records to Kafka, not to the folder")
+
+
+def _failure_output(folder: str, args: Namespace) -> FailureOutput:
+    if args.broker and not args.topic:
+        raise SystemExit("--broker needs a --topic")
+    if not args.topic:
+        return folder
+    return KafkaTopic(args.topic, args.broker) if args.broker else StoredTopic(args.topic, folder)
+
+
+def _letters(spark: SparkSession, args: Namespace) -> DataFrame:
+    if args.format == "json":
+        return replay.read_letters(spark, args.input)
+    return spark.read.schema(schemas.ddl(schemas.DEAD_LETTER)).parquet(args.input)
+
+
 def _raw(spark: SparkSession, args: Namespace) -> Table:
     return Table(spark, args.raw, schemas.RAW)
 
@@ -333,6 +421,4 @@ def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     """The bus with the clock that closes its windows."""
     messages = _deliveries(spark, args)
-    if args.clock:
-        return bus.BusClock(spark, args.clock).attach(messages)
-    return bus.allow_disorder(messages, args.disorder)
+    return bus.follow_ticks(messages) if args.ticks else bus.allow_disorder(messages, args.disorder)

@@ -1,18 +1,24 @@
-"""Reading JSON texts strictly, through Spark's VARIANT type."""
+"""Reading JSON texts strictly, through Spark's VARIANT type.
+
+Spark copies a VARIANT recursively, and one that is nearly as deep as its parser allows overflows the
+stack. So objects and arrays are not taken out of a parsed text: scalars are read from where they are.
+"""
 
 from __future__ import annotations
 
 import secrets
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wakeline.functions.json_texts import outline
+
 # Any JSON value can be cast to a string. These types take one kind each, and the last two copy nothing.
 ONLY_STRINGS, ONLY_OBJECTS, ONLY_ARRAYS = "binary", "struct<>", "array<struct<>>"
 
-# Spark parses 1,000 levels, but copies and prints a VARIANT recursively. Near that depth one value
-# overflows the stack and ends the executor; at this depth none does.
-MAX_COPIED_DEPTH = 500
+# No text of this many bytes reaches a limit of Spark's parser, or is too deep to copy.
+SHORT_TEXT = 1000
 
 # Random, so that no sender can end a text with it. It never shows in a result.
 _SEAL = secrets.token_hex(8)
@@ -20,9 +26,6 @@ _SEAL = secrets.token_hex(8)
 # A Unicode escape without four hex digits. Spark's parser takes some non-ASCII letters for digits.
 _BAD_ESCAPE = r"\\(?<!\\\\)(?:\\\\)*+u(?![0-9A-Fa-f]{4})"
 
-# Enough optional fraction digits to print any double without an exponent.
-_PLAIN_DECIMALS = "0." + "#" * 340
-
 
 def sealed_json(text: Column) -> Column:
     """Parse ``text`` as the first element of an array whose second element is a seal; see ``unsealed``.
@@ -34,27 +37,42 @@ def sealed_json(text: Column) -> Column:
     return F.when(~has_bad_escape, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))))
 
 
-def unsealed(sealed: Column, data_type: str = "variant") -> Column:
-    """The value that ``sealed_json`` parsed, as a type; null unless the text was one JSON value that fits it."""
-    is_intact = F.try_variant_get(sealed, "$[1]", ONLY_STRINGS) == _SEAL.encode()
-    return F.when(is_intact, first_value(sealed, data_type))
+def without_limits(sealed: Column, text: Column, keys: Collection[str], numbers_as_text: Collection[str]) -> Column:
+    """``sealed``, unless Spark's parser could not do ``text`` justice: then its ``outline``, made in Python.
 
+    That concerns a long text that was refused, perhaps only for its depth or the length of a key, string
+    or number; and a number under one of the keys in ``numbers_as_text`` that was rounded to a double.
+    """
+    needs_python = (F.octet_length(text) > SHORT_TEXT) & ~is_intact(sealed)
+    for key in numbers_as_text:
+        is_number = member(sealed, key, ONLY_STRINGS).isNull() & member(sealed, key, "double").isNotNull()
+        needs_python |= is_number & (F.schema_of_variant(member(sealed, key, "variant")) == "DOUBLE")
+    return F.coalesce(outline(F.when(needs_python & F.is_valid_utf8(text), text), keys, numbers_as_text, _SEAL), sealed)
 
-def first_value(sealed: Column, data_type: str) -> Column:
-    """Like ``unsealed``, for further looks at a value whose seal has been checked once."""
-    return F.try_variant_get(sealed, "$[0]", data_type)
 
+def is_intact(sealed: Column) -> Column:
+    """Whether the text was exactly one JSON value."""
+    return F.try_variant_get(sealed, "$[1]", ONLY_STRINGS).eqNullSafe(_SEAL.encode())
 
-def member(value: Column, key: str, data_type: str = "variant") -> Column:
-    """A top-level key's value. As a VARIANT, SQL null means that it is absent, not that it is JSON null."""
-    return F.try_variant_get(value, f'$["{key}"]', data_type)
 
+def unsealed(sealed: Column, data_type: str) -> Column:
+    """The value that ``sealed_json`` parsed, as a type; null unless the text was one JSON value that fits it."""
+    return F.when(is_intact(sealed), F.try_variant_get(sealed, "$[0]", data_type))
 
-def is_too_deep(text: Column) -> Column:
-    """Whether a JSON text nests beyond ``MAX_COPIED_DEPTH``. Long text that is not JSON may count too."""
-    spare = 1000 - MAX_COPIED_DEPTH
-    padded = F.concat(F.lit("[" * spare), text, F.lit("]" * spare))
-    return (F.octet_length(text) > 2 * MAX_COPIED_DEPTH) & F.json_array_length(padded).isNull()
+
+def member(sealed: Column, key: str, data_type: str) -> Column:
+    """A top-level key's value as a type, without a look at the seal; null if it is absent or does not fit."""
+    # A path to the key would do, but Spark throws and catches an exception for each absent one.
+    return F.try_variant_get(sealed, "$[0]", f"`{key}` {data_type}")[key]
+
+
+def shallow_member(sealed: Column, key: str) -> Column:
+    """A top-level key's value as a VARIANT in which an object or array is empty; SQL null if it is absent."""
+    return (
+        F.when(member(sealed, key, ONLY_OBJECTS).isNotNull(), F.parse_json(F.lit("{}")))
+        .when(member(sealed, key, ONLY_ARRAYS).isNotNull(), F.parse_json(F.lit("[]")))
+        .otherwise(member(sealed, key, "variant"))
+    )
 
 
 def json_type(value: Column) -> Column:
@@ -71,14 +89,11 @@ def json_type(value: Column) -> Column:
     )
 
 
-def field_text(payload: Column, key: str) -> Column:
+def field_text(sealed: Column, key: str) -> Column:
     """A top-level scalar as text: a string's content, true, false, or a number in plain decimals.
 
-    Null for JSON null, an object, an array, an absent key, or a payload that is no object.
+    Null for JSON null, an object, an array, an absent key, or a text that is no JSON object. ``sealed``
+    must come from ``without_limits``, with the key among its ``numbers_as_text``.
     """
-    number = member(payload, key, "double")
-    # Only a number sent with an exponent is held as a double. Adding zero turns -0.0 into 0.0.
-    plain = F.call_function("format_number", number + 0.0, F.lit(_PLAIN_DECIMALS))
-    is_double = F.schema_of_variant(member(payload, key)) == "DOUBLE"
-    number_or_boolean = F.when(number.isNotNull(), F.when(is_double, plain).otherwise(member(payload, key, "string")))
-    return F.coalesce(member(payload, key, ONLY_STRINGS).cast("string"), number_or_boolean)
+    number_or_boolean = F.when(member(sealed, key, "double").isNotNull(), member(sealed, key, "string"))
+    return F.when(is_intact(sealed), F.coalesce(member(sealed, key, ONLY_STRINGS).cast("string"), number_or_boolean))

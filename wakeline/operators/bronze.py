@@ -8,8 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wakeline.functions.json_values import is_intact
 from wakeline.functions.times import HOUR, instant, shifted, utc_day
-from wakeline.operators.parsing import with_json
+from wakeline.operators.parsing import with_sealed
 from wakeline.schemas import BRONZE, EVENT_HEADER
 
 # From none to two weeks.
@@ -17,9 +18,11 @@ LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168, 336)
 
 
 def to_bronze(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Every raw row with its payloads parsed; a payload that is not JSON becomes null."""
-    parsed = with_json(with_json(raw, "payload", "payload_json"), "payload_before", "payload_before_json")
-    return parsed.withColumn("bronze_loaded_at", instant(run_time)).select(*BRONZE.columns)
+    """Every raw row, and whether each of its payloads parses as strict JSON."""
+    texts = {"payload_parsed": F.col("payload_json"), "before_parsed": F.col("payload_before_json")}
+    flags = {name: is_intact(F.col(name)) for name in texts}
+    parsed = with_sealed(raw, **texts).withColumns({**flags, "bronze_loaded_at": instant(run_time)})
+    return parsed.select(*BRONZE.columns)
 
 
 def newer_than(raw: DataFrame, epoch_micros: int) -> DataFrame:
@@ -85,7 +88,7 @@ def load_profile(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("event_date", "source_table").agg(
         F.count("*").alias("row_count"),
         F.count_if(utc_day("ingested_at") > F.col("event_date")).alias("late_rows"),
-        F.count_if(F.col("payload").isNull()).alias("unparsed_payloads"),
+        F.count_if(~F.col("payload_parsed")).alias("unparsed_payloads"),
         F.max("ingested_at").alias("last_ingested_at"),
     )
 

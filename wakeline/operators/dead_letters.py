@@ -29,6 +29,13 @@ def triage(letters: DataFrame) -> DataFrame:
     )
 
 
+def with_first_letters(summary: DataFrame, letters: DataFrame) -> DataFrame:
+    """Add ``first_raw_text`` and ``first_error_text`` to the rows of a ``triage``, as an example of each."""
+    names = ("letter_id", "raw_text", "error_text")
+    texts = letters.select(*(F.col(name).alias(f"first_{name}") for name in names))
+    return summary.join(texts.dropDuplicates(["first_letter_id"]), "first_letter_id")
+
+
 def replay_outcomes(decoded: DataFrame, raw: DataFrame) -> DataFrame:
     """What becomes of each distinct decoded letter: invalid, present in ``raw``, a repeat, or replayed."""
     letter = F.col("letter_id")

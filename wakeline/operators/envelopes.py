@@ -8,7 +8,7 @@ Batch and streaming jobs use the same three steps::
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cache, cached_property
@@ -17,18 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import canonical_payloads
-from wakeline.functions.json_values import (
-    ONLY_ARRAYS,
-    ONLY_OBJECTS,
-    ONLY_STRINGS,
-    first_value,
-    is_too_deep,
-    sealed_json,
-    unsealed,
-)
+from wakeline.functions.json_values import ONLY_OBJECTS, ONLY_STRINGS, SHORT_TEXT, member, shallow_member, unsealed
 from wakeline.functions.text import trimmed, whole_number
 from wakeline.functions.times import in_calendar, instant, parse_time, utc_day, written_date
-from wakeline.operators.parsing import computed_once
+from wakeline.operators.parsing import computed_once, with_sealed
+from wakeline.operators.versions import front_runners, latest
 from wakeline.schemas import EVENT_HEADER
 
 OPERATIONS = ("insert", "update", "delete")
@@ -44,8 +37,8 @@ class Kind:
 
 
 def _read_whole(field: Field) -> Column:
-    # As a decimal, a boolean is 1 or 0 and a number loses its exponent.
-    return whole_number(F.coalesce(field.cast.cast("string"), field.sent_as("decimal(38,19)").try_cast("string")))
+    is_boolean = field.cast.isNull() & field.text.isin("true", "false")
+    return F.when(is_boolean, (field.text == "true").cast("bigint")).otherwise(whole_number(field.text))
 
 
 STRING = Kind(ONLY_STRINGS, lambda field: field.cast.cast("string"))
@@ -57,7 +50,7 @@ OBJECT = Kind(ONLY_OBJECTS, lambda field: field.cast)
 
 @dataclass(frozen=True)
 class Field:
-    """The rule for one key of an envelope: its kind, and which values of that kind it ``accepts``.
+    """The rule for one key of an envelope: its kind, which values of that kind it ``accepts``, and that in words.
 
     The properties are expressions on the rows of ``inspect``. They are cached because building them
     takes many calls to the JVM.
@@ -65,14 +58,14 @@ class Field:
 
     name: str
     kind: Kind
+    must_be: str
     accepts: Callable[[Column], Column] = F.isnotnull
     may_be_absent: bool = False
     may_be_null: bool = False
 
     def sent_as(self, data_type: str) -> Column:
         """The key's value cast to a type; null if it is absent or does not fit."""
-        # A path to the key would do, but Spark throws and catches an exception for each absent one.
-        return first_value(F.col("sealed"), f"{self.name} {data_type}")[self.name]
+        return member(F.col("sealed"), self.name, data_type)
 
     @cached_property
     def cast(self) -> Column:
@@ -81,10 +74,8 @@ class Field:
 
     @cached_property
     def sent(self) -> Column:
-        """The key's JSON value; SQL null if it is absent. An object or array too deep to copy comes empty."""
-        empty = F.when(self.sent_as(ONLY_OBJECTS).isNotNull(), F.parse_json(F.lit("{}")))
-        empty = empty.when(self.sent_as(ONLY_ARRAYS).isNotNull(), F.parse_json(F.lit("[]")))
-        return F.coalesce(F.when(F.col("is_deep"), empty), self.sent_as("variant"))
+        """The key's JSON value; SQL null if it is absent. In a long text, an object or array comes empty."""
+        return F.when(F.col("is_long"), shallow_member(F.col("sealed"), self.name)).otherwise(self.sent_as("variant"))
 
     @cached_property
     def text(self) -> Column:
@@ -111,15 +102,15 @@ class Field:
 FIELDS = {
     field.name: field
     for field in (
-        Field("event_id", STRING),
-        Field("event_timestamp", TIME, in_calendar),
-        Field("ingested_at", TIME, in_calendar, may_be_absent=True, may_be_null=True),
-        Field("source_table", STRING),
-        Field("business_key", TRIMMED_STRING, lambda key: key != ""),
-        Field("operation", STRING, lambda operation: operation.isin(*OPERATIONS)),
-        Field("payload", OBJECT, may_be_absent=True),
-        Field("payload_before", OBJECT, may_be_absent=True, may_be_null=True),
-        Field("schema_version", WHOLE, may_be_absent=True),
+        Field("event_id", STRING, "a string"),
+        Field("event_timestamp", TIME, "an ISO or epoch time in the years 1 to 9999", in_calendar),
+        Field("ingested_at", TIME, "a time, null or absent", in_calendar, may_be_absent=True, may_be_null=True),
+        Field("source_table", STRING, "a string"),
+        Field("business_key", TRIMMED_STRING, "a string that is not blank", lambda key: key != ""),
+        Field("operation", STRING, "insert, update or delete", lambda operation: operation.isin(*OPERATIONS)),
+        Field("payload", OBJECT, "an object or absent", may_be_absent=True),
+        Field("payload_before", OBJECT, "an object, null or absent", may_be_absent=True, may_be_null=True),
+        Field("schema_version", WHOLE, "a whole number of 64 bits or absent", may_be_absent=True),
     )
 }
 
@@ -130,8 +121,11 @@ def inspect(messages: DataFrame) -> DataFrame:
     Adds ``syntax_error`` (utf8, json or null) and each field's value under the field's name.
     """
     casts = ", ".join(f"{name} {field.kind.cast_to}" for name, field in FIELDS.items())
-    rows = computed_once(messages, "sealed", sealed_json(_body_text()))
-    rows = rows.withColumns({"casts": unsealed(F.col("sealed"), casts), "is_deep": is_too_deep(_body_text())})
+    # Times and whole numbers may be sent as strings of digits, so an outline can give them exactly that way.
+    numeric = [name for name, field in FIELDS.items() if field.kind in (TIME, WHOLE)]
+    rows = with_sealed(messages, list(FIELDS), numeric, sealed=_body_text())
+    is_long = F.octet_length(_body_text()) > SHORT_TEXT
+    rows = rows.withColumns({"casts": unsealed(F.col("sealed"), casts), "is_long": is_long})
     rows = rows.select("*", *map(_text, FIELDS.values()))
     # Each time gets a step, and so a generated method, of its own. In one method the fields would
     # come to about 8,000 bytes, beyond which the JVM only interprets code.
@@ -146,13 +140,15 @@ def inspect(messages: DataFrame) -> DataFrame:
 def decode(messages: DataFrame, *details: Column) -> DataFrame:
     """Add the envelope's typed fields, except its payloads, to every row.
 
-    A valid row has a null ``reason``. An invalid row has the name of the first test that it fails,
-    and its fields mean nothing. ``details`` are further expressions on the rows of ``inspect``.
+    A valid row has a null ``reason``. An invalid row has the name of the first test that it fails, an
+    ``error_text`` about all of them, and fields that mean nothing. ``details`` are further expressions on
+    the rows of ``inspect``.
     """
     tested = computed_once(inspect(messages), "reason", _reason())
-    return tested.select(*messages.columns, *EVENT_HEADER, *_derived_columns(), "reason", *details)
+    return tested.select(*messages.columns, *EVENT_HEADER, *_derived_columns(), "reason", _error_text(), *details)
 
 
+@cache
 def failed_fields() -> Column:
     """On the rows of ``inspect``: every field that breaks its rule, as an array of ``name`` and what was ``sent``."""
 
@@ -162,6 +158,21 @@ def failed_fields() -> Column:
     return F.array_compact(F.array(*map(failure, FIELDS.values())))
 
 
+@cache
+def violations() -> Column:
+    """On the rows of ``inspect``: each failed test's ``test_name`` and ``problem``, which is absent, null or bad."""
+
+    def violation(test_name: Column, problem: Column) -> Column:
+        return F.struct(test_name.alias("test_name"), problem.alias("problem"))
+
+    def of_field(failed: Column) -> Column:
+        problem = F.when(failed["sent"].isNull(), "absent").when(F.is_variant_null(failed["sent"]), "null")
+        return violation(failed["name"], problem.otherwise("bad"))
+
+    unreadable = F.array(violation(F.col("syntax_error"), F.lit("bad")))
+    return F.when(F.isnull("syntax_error"), F.transform(failed_fields(), of_field)).otherwise(unreadable)
+
+
 def is_valid() -> Column:
     """Whether a row of ``decode`` holds a valid envelope."""
     return F.col("reason").isNull()
@@ -172,42 +183,52 @@ def valid_envelopes(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_valid())
 
 
-def with_sent_payloads(envelopes: DataFrame) -> DataFrame:
-    """Add ``payload`` and ``payload_before`` to valid rows, as JSON text with the sender's order of keys."""
-    names = ("payload", "payload_before")
-    return envelopes.select("*", F.json_tuple(_body_text(), *names).alias(*names)).fillna({"payload": "{}"})
-
-
-def with_payloads(decoded: DataFrame) -> DataFrame:
-    """Add the two payloads of each valid row of ``decode``, in the raw table's spelling.
+def with_payloads(decoded: DataFrame, *, exact: bool = True) -> DataFrame:
+    """Add the ``canonical_payloads`` of each valid row of ``decode``.
 
-    This is the one step that runs in Python. Spark leaves it out of a plan that uses no payload.
+    This is the one step that takes every text through Python. Spark leaves it out of a plan that uses no payload.
     """
-    spelled = decoded.withColumn("payloads", canonical_payloads(F.when(is_valid(), _body_text())))
+    spelled = decoded.withColumn("payloads", canonical_payloads(F.when(is_valid(), _body_text()), exact=exact))
     return spelled.select("*", "payloads.*").drop("payloads")
 
 
-def to_raw(decoded: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Give the valid rows of ``decode`` the raw table's columns in place of their body; leave the others.
+def with_arrival(decoded: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Let an unknown ``ingested_at`` be the run time."""
+    return decoded.withColumn("ingested_at", F.coalesce("ingested_at", instant(run_time)))
 
-    An unknown arrival becomes the run time.
-    """
-    arrival, body = F.coalesce("ingested_at", instant(run_time)), F.when(~is_valid(), F.col("body"))
-    return with_payloads(decoded).withColumns({"ingested_at": arrival, "body": body})
+
+def to_raw(decoded: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Give the valid rows of ``decode`` the raw table's columns in place of their body; leave the others."""
+    return with_payloads(with_arrival(decoded, run_time)).withColumn("body", F.when(~is_valid(), F.col("body")))
 
 
 def raw_events(decoded: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The valid rows of ``decode`` as the raw table stores them."""
-    return to_raw(valid_envelopes(decoded), run_time).drop("body", "reason")
+    return to_raw(valid_envelopes(decoded), run_time).drop("body", "reason", "error_text")
+
+
+def spelled_last_writes(envelopes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``latest`` of valid rows ``with_arrival``, in raw form. They are read twice, so they should be cached.
+
+    Only winners, and rows that tie with them in all but their payloads, have those spelled.
+    """
+    spelled = with_payloads(front_runners(envelopes, keys))
+    return latest(spelled, [*keys, "group_size"]).drop("copies").withColumnRenamed("group_size", "copies")
 
 
-def rejects(decoded: DataFrame, *identifiers: str, run_time: datetime | None = None) -> DataFrame:
-    """The invalid rows of ``decode`` as error records: text, reason and time of processing.
+def rejects(decoded: DataFrame, id_column: str | None = None, run_time: datetime | None = None) -> DataFrame:
+    """The invalid rows of ``decode`` as dead letters, with their ``reason``.
 
-    The text has U+FFFD in place of bytes that are not UTF-8.
+    The text has U+FFFD in place of bytes that are not UTF-8. Without an ``id_column``, a letter's id is a
+    hash of its text, its time and its place in the input.
     """
+    place = F.xxhash64("body", instant(run_time), F.monotonically_increasing_id())
     return decoded.where(~is_valid()).select(
-        *identifiers, F.make_valid_utf8(_body_text()).alias("raw_text"), "reason", instant(run_time).alias("failed_at")
+        (F.col(id_column) if id_column else place).alias("letter_id"),
+        instant(run_time).alias("failed_at"),
+        F.make_valid_utf8(_body_text()).alias("raw_text"),
+        "error_text",
+        "reason",
     )
 
 
@@ -226,6 +247,20 @@ def _reason() -> Column:
     return F.coalesce("syntax_error", *(F.when(field.fails, name) for name, field in FIELDS.items()))
 
 
+@cache
+def _error_text() -> Column:
+    """A first line that lists the ``violations``, and a line with the rule behind each."""
+    rules = {"utf8": "The message must be UTF-8.", "json": "The message must be exactly one JSON object."}
+    rules |= {name: f"{name} must be {field.must_be}." for name, field in FIELDS.items()}
+    rule_of = F.map_from_arrays(F.lit(list(rules)), F.lit(list(rules.values())))
+
+    def describe(found: Column) -> Column:
+        listed = F.array_join(F.transform(found, lambda one: F.concat_ws(":", one["test_name"], one["problem"])), ",")
+        return F.concat_ws("\n", listed, F.transform(found, lambda one: rule_of[one["test_name"]]))
+
+    return F.when(~is_valid(), F.transform(F.array(violations()), describe)[0]).alias("error_text")
+
+
 @cache
 def _derived_columns() -> tuple[Column, ...]:
     return (

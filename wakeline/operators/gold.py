@@ -4,36 +4,51 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.amounts import mean
+from wakeline.functions.amounts import difference, mean
 from wakeline.functions.times import instant
 from wakeline.operators.parsing import computed_once
 from wakeline.operators.silver import with_order_fields
 
 GROUP = ("order_date", "region")
 
+_MEASURES = ("order_count", "total_amount", "priced_count")
+
 
 def orders_daily(silver: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Count, total and mean amount of the current orders, per day of last change and region.
 
     An order without a numeric amount is counted, but left out of the total and the mean.
     """
-    groups = (
-        with_order_fields(silver)
-        .groupBy(F.col("effective_date").alias("order_date"), "region")
-        .agg(
-            F.count("*").alias("order_count"), F.sum("amount").alias("total_amount"), F.count("amount").alias("priced")
-        )
-    )
-    return groups.select(
-        *GROUP,
-        "order_count",
-        "total_amount",
-        mean(F.col("total_amount"), F.col("priced")).alias("avg_amount"),
-        instant(run_time).alias("gold_loaded_at"),
-    )
+    return _finished(daily_totals(silver), run_time).drop("priced_count")
+
+
+def daily_totals(orders: DataFrame) -> DataFrame:
+    """Per day and region, the measures that add up: ``order_count``, ``total_amount`` and ``priced_count``."""
+    groups = with_order_fields(orders).groupBy(F.col("effective_date").alias("order_date"), "region")
+    return groups.agg(F.count("*"), F.sum("amount"), F.count("amount")).toDF(*GROUP, *_MEASURES)
+
+
+def adjusted_totals(mart: DataFrame, gains: DataFrame, losses: DataFrame, run_time: datetime | None) -> DataFrame:
+    """A mart's groups after adding one set of ``daily_totals`` and taking away another. Emptied groups go."""
+
+    def signed(totals: DataFrame, sign: int) -> DataFrame:
+        return totals.select(*GROUP, *_MEASURES, F.lit(sign).alias("sign"))
+
+    def amounts_of(sign: int) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("sign") == sign, F.col("total_amount"))), F.lit(0))
+
+    orders, priced = (F.sum(F.col("sign") * F.col(name)) for name in ("order_count", "priced_count"))
+    groups = signed(mart, 1).union(signed(gains, 1)).union(signed(losses, -1)).groupBy(*GROUP)
+    totals = groups.agg(orders, F.when(priced > 0, difference(amounts_of(1), amounts_of(-1))), priced)
+    return _finished(totals.toDF(*GROUP, *_MEASURES).where("order_count > 0"), run_time)
+
+
+def _finished(totals: DataFrame, run_time: datetime | None) -> DataFrame:
+    average = mean(F.col("total_amount"), F.col("priced_count"))
+    return totals.withColumns({"avg_amount": average, "gold_loaded_at": instant(run_time)})
 
 
 def amount_rejects(silver: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import floor_time, time_form, utc_day, written_date
-from wakeline.operators.envelopes import FIELDS, decode, failed_fields, inspect, is_valid, valid_envelopes
+from wakeline.operators.envelopes import FIELDS, decode, inspect, is_valid, valid_envelopes, violations
 from wakeline.operators.skew import with_group_values
 from wakeline.operators.versions import DEDUP_WINDOW, version
 
@@ -24,19 +24,8 @@ COUNTERS = (
 
 def field_violations(messages: DataFrame) -> DataFrame:
     """How many messages fail each test in each way, and how many of those fail nothing else."""
-
-    def violation(test_name: Column, problem: Column) -> Column:
-        return F.struct(test_name.alias("test_name"), problem.alias("problem"))
-
-    def of_field(failed: Column) -> Column:
-        problem = F.when(failed["sent"].isNull(), "absent").when(F.is_variant_null(failed["sent"]), "null")
-        return violation(failed["name"], problem.otherwise("bad"))
-
-    syntax_error = F.col("syntax_error")
-    of_fields = F.transform(failed_fields(), of_field)
-    found = F.when(syntax_error.isNull(), of_fields).otherwise(F.array(violation(syntax_error, F.lit("bad"))))
     return (
-        decode(messages, found.alias("violations"))
+        decode(messages, violations().alias("violations"))
         .where(~is_valid())
         .select((F.size("violations") == 1).alias("is_sole"), F.inline_outer("violations"))
         .groupBy("test_name", "problem")
@@ -138,10 +127,10 @@ def ingest_counters(decoded: DataFrame, keys: Sequence[str], per: Sequence[str]
     """
     groups = decoded.groupBy(*per, "reason", *(F.when(is_valid(), F.col(key)).alias(key) for key in keys))
     counted = groups.agg(F.count("*").alias("copies"), F.max("partition_date").alias("partition_date"))
-    return counted.groupBy(*per).agg(*counter_totals())
+    return counted.groupBy(*per).agg(*_counter_totals())
 
 
-def counter_totals() -> list[Column]:
+def _counter_totals() -> list[Column]:
     """The ``COUNTERS`` as aggregates over kept and invalid rows, each of which stands for ``copies`` rows."""
     valid, copies = is_valid(), F.col("copies")
 

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeline.functions.amounts import difference
-from wakeline.functions.json_values import field_text
 from wakeline.functions.times import instant, utc_day
-from wakeline.operators.parsing import with_json
+from wakeline.operators.parsing import with_fields
 from wakeline.operators.silver import ORDERS, changes_of, is_alive, with_order_fields
 from wakeline.operators.skew import Timelines
 from wakeline.operators.versions import ROW_KEY, latest, version
@@ -109,14 +108,12 @@ def with_customer_state(raw: DataFrame) -> DataFrame:
     Both tables' versions are put on one timeline per customer, on which every order takes over the
     last customer version before it. No order is ever paired with more than one candidate.
     """
-    is_order, payload = F.col("source_table") == ORDERS, F.col("payload")
+    is_order = F.col("source_table") == ORDERS
     both = raw.where(F.col("source_table").isin(ORDERS, CUSTOMERS))
     versions = latest(both, ["event_timestamp", *ROW_KEY], through="payload_json").where(is_alive() | ~is_order)
-    customer = F.struct(
-        F.col("event_timestamp").alias("since"), is_alive().alias("exists"), field_text(payload, "tier").alias("tier")
-    )
-    timeline = with_json(versions, "payload", "payload_json").select(
-        F.when(is_order, field_text(payload, "customer")).otherwise(F.col("business_key")).alias("customer_key"),
+    customer = F.struct(F.col("event_timestamp").alias("since"), is_alive().alias("exists"), "tier")
+    timeline = with_fields(versions, "payload_json", tier="tier", buyer="customer").select(
+        F.when(is_order, F.col("buyer")).otherwise(F.col("business_key")).alias("customer_key"),
         "event_timestamp",
         is_order.cast("int").alias("is_order"),
         "business_key",

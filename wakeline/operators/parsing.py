@@ -1,11 +1,13 @@
-"""Parsing JSON columns strictly, and only once per row."""
+"""Parsing JSON columns strictly, only once per row, and whatever their depth or length."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import is_too_deep, sealed_json, unsealed
+from wakeline.functions.json_values import field_text, is_intact, sealed_json, without_limits
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -17,7 +19,18 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_json(rows: DataFrame, name: str, text: str, data_type: str = "variant") -> DataFrame:
-    """Add a column parsed from a text column; null unless that is one JSON value, of the type and not too deep."""
-    sealed = F.when(~is_too_deep(F.col(text)), sealed_json(F.col(text)))
-    return rows.withColumn(name, sealed).withColumn(name, unsealed(F.col(name), data_type))
+def with_sealed(
+    rows: DataFrame, keys: Collection[str] = (), numbers_as_text: Collection[str] = (), **texts: Column
+) -> DataFrame:
+    """Add a sealed VARIANT for each of the ``texts``, to read ``keys`` from; see ``without_limits``."""
+    parsed = rows.withColumns({name: sealed_json(text) for name, text in texts.items()})
+    complete = (without_limits(F.col(name), text, keys, numbers_as_text).alias(name) for name, text in texts.items())
+    return parsed.select(*(name for name in rows.columns if name not in texts), F.inline(F.array(F.struct(*complete))))
+
+
+def with_fields(rows: DataFrame, text: str, **keys: str) -> DataFrame:
+    """Add ``is_json`` for a text column, and under each name in ``keys`` the ``field_text`` of that key."""
+    wanted, sealed = list(keys.values()), F.col("sealed")
+    fields = {name: field_text(sealed, key) for name, key in keys.items()}
+    parsed = with_sealed(rows, wanted, wanted, sealed=F.col(text))
+    return parsed.withColumns({"is_json": is_intact(sealed), **fields}).drop("sealed")

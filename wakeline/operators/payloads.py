@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_texts import CHANGE_KINDS, member_changes
-from wakeline.functions.json_values import json_type
-from wakeline.operators.parsing import computed_once, with_json
+from wakeline.functions.json_texts import CHANGE_KINDS, member_changes, members
+from wakeline.functions.json_values import SHORT_TEXT, json_type, sealed_json, unsealed
+from wakeline.operators.parsing import computed_once
 
 
 def field_changes(raw: DataFrame) -> DataFrame:
@@ -24,12 +24,18 @@ def field_changes(raw: DataFrame) -> DataFrame:
 def observed_schema(raw: DataFrame) -> DataFrame:
     """Per source table and schema version: each top-level key's JSON types, how common, and since when."""
     version = ["source_table", "schema_version"]
-    members = F.col("members")
+    text, types = F.col("payload_json"), F.col("types")
+    # The JVM has to copy the members to type them, so it leaves long texts with many brackets to Python.
+    is_long = F.octet_length(text) > SHORT_TEXT
+    is_shallow = ~is_long | (F.regexp_count(text, F.lit(r"[\[{]")) <= SHORT_TEXT // 2)
+    values = unsealed(F.col("sealed"), "map<string,variant>")
+    typed = computed_once(raw, "sealed", F.when(is_shallow, sealed_json(text)))
+    typed = computed_once(typed, "types", F.transform_values(values, lambda _, value: json_type(value)))
+    typed = typed.withColumn("listed", members(F.when(types.isNull() & is_long, text)))
     fields = (
-        with_json(raw, "members", "payload_json", "map<string,variant>")
-        .transform(computed_once, "members", members)
-        .where(members.isNotNull() & F.col("source_table").isNotNull() & F.col("schema_version").isNotNull())
-        .select(*version, "event_timestamp", F.posexplode_outer(members).alias("place", "field", "value"))
+        computed_once(typed, "types", F.coalesce(types, F.map_from_arrays("listed.key", "listed.type")))
+        .where(types.isNotNull() & F.col("source_table").isNotNull() & F.col("schema_version").isNotNull())
+        .select(*version, "event_timestamp", F.posexplode_outer(types).alias("place", "field", "json_type"))
     )
     # A payload is counted at its first key, or at the null key that an empty object gets. The
     # measures share one struct so that both uses below need all of them, and reuse one shuffle.
@@ -40,12 +46,7 @@ def observed_schema(raw: DataFrame) -> DataFrame:
         F.max("event_timestamp").alias("last_seen"),
     )
     groups = [*version, "field", "json_type"]
-    counts = (
-        fields.withColumn("json_type", json_type(F.col("value")))
-        .groupBy(*groups)
-        .agg(measures.alias("measures"))
-        .select(*groups, F.inline(F.array("measures")))
-    )
+    counts = fields.groupBy(*groups).agg(measures.alias("measures")).select(*groups, F.inline(F.array("measures")))
     totals = counts.groupBy(*version).agg(F.sum("payloads").alias("total"))
     return (
         counts.join(totals, version)

@@ -11,10 +11,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_texts import canonical_payloads, value_digest
+from wakeline.functions.json_texts import overlaid, value_digest
 from wakeline.functions.times import epoch_micros, instant, utc_day
 from wakeline.operators.envelopes import DEFAULT_SCHEMA_VERSION
-from wakeline.operators.parsing import with_json
 from wakeline.operators.silver import ORDERS, is_alive, with_order_fields
 from wakeline.operators.versions import distinct_days
 from wakeline.schemas import AMOUNT, SOURCE_ORDER
@@ -84,18 +83,17 @@ def corrections(
     """
     moment, key, source = instant(taken_at), F.col("business_key"), F.col("source")
     outdated = _disagreements(snapshot, state).where(F.coalesce(F.col("event_timestamp") < moment, F.lit(True)))
-    parsed = with_json(outdated, "members", "payload_json", "map<string,variant>")
-    before = F.when(F.col("captured").isNotNull(), F.col("members"))
-    after = F.when(source.isNotNull(), _with_snapshot_values(before))
-    images = canonical_payloads(F.to_json(F.struct(after.alias("payload"), before.alias("payload_before"))))
-    return parsed.withColumn("images", images).select(
+    before = overlaid(F.when(F.col("captured").isNotNull(), F.col("payload_json")), F.lit("{}"))
+    after = overlaid(F.coalesce("payload_before_json", F.lit("{}")), F.when(source.isNotNull(), _snapshot_values()))
+    return outdated.withColumn("payload_before_json", before).select(
         F.concat(F.lit(f"snapshot-{epoch_micros(taken_at)}-"), key).alias("event_id"),
         moment.alias("event_timestamp"),
         instant(run_time).alias("ingested_at"),
         F.lit(ORDERS).alias("source_table"),
         key,
         F.when(source.isNull(), "delete").when(F.isnull("captured"), "insert").otherwise("update").alias("operation"),
-        "images.*",
+        F.coalesce(after, F.lit("{}")).alias("payload_json"),
+        "payload_before_json",
         F.lit(DEFAULT_SCHEMA_VERSION).cast("bigint").alias("schema_version"),
         *(utc_day(moment).alias(name) for name in ("partition_date", "event_date")),
     )
@@ -111,16 +109,14 @@ def _disagreements(snapshot: DataFrame, orders: DataFrame) -> DataFrame:
     return source.join(captured, "business_key", "full").where(~F.col("captured").eqNullSafe(F.col("source")))
 
 
-def _with_snapshot_values(members: Column) -> Column:
-    """A payload's members, if it has any, overlaid with what the snapshot says."""
+def _snapshot_values() -> Column:
+    """The members of a payload that the snapshot knows, as JSON."""
     amount = F.col("source.amount").cast(SOURCE_ORDER["amount"])
-    # Payload numbers are doubles, which hold 15 digits. A longer amount stays exact as text.
+    # Many readers take numbers as doubles, which hold 15 digits. A longer amount is safe as text.
     spelled = F.when(F.abs(amount) < 10**13, amount.cast("variant")).otherwise(amount.cast("string").cast("variant"))
     texts = {"id": "business_key", "customer": "customer_key", "region": "source.region", "status": "source.status"}
-    values = F.array(spelled, *(F.col(column).cast("variant") for column in texts.values()))
-    fresh = F.map_from_arrays(F.lit(["amount", *texts]), values)
-    kept = F.map_filter(members, lambda name, _: ~name.isin("amount", *texts))
-    return F.coalesce(F.map_concat(kept, fresh), fresh)
+    values = F.struct(spelled.alias("amount"), *(F.col(column).alias(key) for key, column in texts.items()))
+    return F.to_json(values, {"ignoreNullFields": "false"})
 
 
 def _side_by_side(source: DataFrame, target: DataFrame, *columns: str) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.amounts import numeric_amount
-from wakeline.functions.json_values import field_text
 from wakeline.functions.times import instant, utc_day
-from wakeline.operators.parsing import with_json
+from wakeline.operators.parsing import with_fields
 from wakeline.operators.versions import ROW_KEY, latest, version
 from wakeline.schemas import ALL_TABLES_SILVER, ORDER_STATE, SILVER
 
@@ -31,12 +30,13 @@ def order_state(events: DataFrame) -> DataFrame:
     """Each order's latest change. Deletes stay, so that an older change cannot revive an order later."""
     winners = latest(changes_of(events), ["business_key"], through="payload_json")
     derived = {"payload_hash": F.xxhash64("payload_json"), "effective_date": utc_day("event_timestamp")}
-    return winners.withColumns(derived).select(*ORDER_STATE.columns)
+    return winners.withColumns(derived).select(*ORDER_STATE)
 
 
 def live_orders(state: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """The silver rows of an ``order_state``: its orders that are not deleted, with parsed payloads."""
-    alive = with_json(state.where(is_alive()), "payload", "payload_json")
+    """The silver rows of an ``order_state``: its orders that are not deleted, with checked payloads."""
+    alive = with_order_fields(state.where(is_alive()))
+    alive = alive.withColumn("payload", F.when(F.col("is_json"), F.col("payload_json")))
     renamed = {"effective_at": F.col("event_timestamp"), "silver_loaded_at": instant(run_time)}
     return alive.withColumns(renamed).select(*SILVER.columns)
 
@@ -63,20 +63,12 @@ def current_rows(events: DataFrame) -> DataFrame:
 def with_order_fields(orders: DataFrame) -> DataFrame:
     """Add ``region``, ``status``, ``amount_text`` and the numeric ``amount``, each null where it has no value.
 
-    They come from the parsed ``payload`` if there is one, else from ``payload_json``. Rows that have
-    been here before pass unchanged.
+    They come from ``payload_json``, and ``is_json`` says whether that parses. Rows that have them pass unchanged.
     """
-    if "amount_text" in orders.columns:
+    if "amount" in orders.columns:
         return orders
-    parsed = orders if "payload" in orders.columns else with_json(orders, "payload", "payload_json")
-    payload = F.col("payload")
-    return parsed.withColumn("amount_text", field_text(payload, "amount")).withColumns(
-        {
-            "region": field_text(payload, "region"),
-            "status": field_text(payload, "status"),
-            "amount": numeric_amount(F.col("amount_text")),
-        }
-    )
+    fields = with_fields(orders, "payload_json", region="region", status="status", amount_text="amount")
+    return fields.withColumn("amount", numeric_amount(F.col("amount_text")))
 
 
 def merge_actions(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import field_text, member
+from wakeline.functions.json_values import field_text, is_intact, shallow_member
 from wakeline.functions.times import HOUR, floor_time, parse_date, shifted, utc_day
 from wakeline.operators.freshness import MAX_LAG_MINUTES, lag_histogram, percentiles
-from wakeline.operators.parsing import computed_once, with_json
+from wakeline.operators.parsing import computed_once, with_sealed
 from wakeline.operators.versions import distinct_days
 from wakeline.operators.volume import BASELINE_DAYS, MAX_DEVIATION, MAX_TABLE_DEVIATION, deviates, deviation
+from wakeline.session import materialize
 
 # The requests' times are broadcast, so that no busy hour of the raw table is shuffled to one task.
 # More requests than this are answered in several passes.
@@ -42,8 +43,8 @@ def with_target_dates(requests: DataFrame) -> DataFrame:
     """
     body, yesterday = F.col("parsed_body"), F.date_sub(utc_day("requested_at"), 1)
     named = parse_date(field_text(body, "target_date"))
-    target = F.when(member(body, "target_date").isNull(), yesterday).otherwise(named)
-    dated = computed_once(with_json(requests, "parsed_body", "body"), "target_date", target)
+    target = F.when(~is_intact(body) | shallow_member(body, "target_date").isNull(), yesterday).otherwise(named)
+    dated = computed_once(with_sealed(requests, ["target_date"], parsed_body=F.col("body")), "target_date", target)
     return dated.select("request_id", "requested_at", "target_date")
 
 
@@ -114,7 +115,9 @@ def _in_passes(requests: DataFrame, measure: Callable[[DataFrame], DataFrame]) -
     if passes <= 1:
         return measure(requests)
     turn = F.pmod(F.xxhash64("request_id"), passes)
-    return reduce(DataFrame.union, (measure(requests.where(turn == number)) for number in range(passes)))
+    # Each pass is finished before the next begins, so that only one's broadcasts are alive at a time.
+    measured = (materialize(measure(requests.where(turn == number)), "validation-pass") for number in range(passes))
+    return reduce(DataFrame.union, measured)
 
 
 def _alert(kind: str, observed: str, threshold: float, *details: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Choosing among the versions of a row: last write wins, or first arrival stays.
 
-Everything here is a plain aggregate. Each task reduces a key to one row before the shuffle, so a
+Every choice is a plain aggregate. Each task reduces a key to one row before the shuffle, so a
 key that holds much of the table costs no more than any other, and the same code runs on a stream.
 """
 
@@ -66,6 +66,17 @@ def latest(events: DataFrame, keys: Sequence[str], through: str = VERSION_ORDER[
     return _pick(events, keys, F.max(version(through, without=keys)))
 
 
+def front_runners(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that no other of their key beats without a look at payloads, with the key's ``group_size``.
+
+    ``events`` is read twice. The join is on whole versions, which spreads a busy key over all tasks.
+    """
+    group, rank = F.struct(*keys), version(through="operation", without=keys)
+    leaders = events.groupBy(*keys).agg(F.max(rank).alias("rank"), F.count("*").alias("group_size"))
+    leaders = leaders.select(group.alias("group"), "rank", "group_size")
+    return events.withColumns({"group": group, "rank": rank}).join(leaders, ["group", "rank"]).drop("group", "rank")
+
+
 def first_arrivals(events: DataFrame) -> DataFrame:
     """The row that arrived first for each event id, the least version on a tie, with its ``copies``."""
     others = (name for name in VERSION_ORDER if name not in ("event_id", "ingested_at"))
@@ -78,5 +89,6 @@ def without_redeliveries(events: DataFrame) -> DataFrame:
 
 
 def _pick(events: DataFrame, keys: Sequence[str], choice: Column) -> DataFrame:
-    grouped = events.groupBy(*keys).agg(choice.alias("chosen"), F.count("*").alias("copies"))
+    copies = F.sum("copies") if "copies" in events.columns else F.count("*")
+    grouped = events.groupBy(*keys).agg(choice.alias("chosen"), copies.alias("copies"))
     return grouped.select(*keys, "chosen.*", "copies")

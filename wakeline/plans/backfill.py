@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import floor_time
-from wakeline.operators.envelopes import decode, is_valid, rejects, to_raw, valid_envelopes
-from wakeline.operators.ingest_audits import counter_totals
+from wakeline.operators.envelopes import decode, is_valid, rejects, spelled_last_writes, valid_envelopes, with_arrival
+from wakeline.operators.ingest_audits import ingest_counters
 from wakeline.operators.lookups import with_new_ids
-from wakeline.operators.versions import INGEST_KEY, latest, with_event_date
+from wakeline.operators.versions import INGEST_KEY, with_event_date
 from wakeline.schemas import RAW
 from wakeline.session import cached, run_together
 from wakeline.sources.exports import read_exports
@@ -85,15 +85,12 @@ def _load(
     run_time: datetime | None,
 ) -> dict[str, int]:
     """Hand each key's last write among decoded lines to ``store``, write the error files, and count."""
-    # An invalid line passes through the aggregate as a group of its own, so that one pass serves both
-    # outputs and only they are cached. A retried task reads the same split and numbers it the same.
-    rows = to_raw(lines, run_time).withColumn("line", F.when(~is_valid(), F.monotonically_increasing_id()))
-    with cached(latest(rows, [*keys, "line", "reason", "body"])) as resolved:
-        counters = resolved.agg(*counter_totals()).first().asDict()
+    with cached(with_arrival(lines, run_time)) as decoded:
+        counters = ingest_counters(decoded, keys).first().asDict()
         run_together(
             lines.sparkSession,
-            lambda: store(with_event_date(valid_envelopes(resolved).drop("line", "body"))),
-            lambda: append_records(rejects(resolved, run_time=run_time), error_prefix),
+            lambda: store(with_event_date(spelled_last_writes(valid_envelopes(decoded), keys))),
+            lambda: append_records(rejects(decoded, run_time=run_time), error_prefix),
         )
     log.info("loaded export files: %s", counters)
     return counters

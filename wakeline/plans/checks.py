@@ -15,6 +15,7 @@ from wakeline.operators.reconciliation import CHANGE, daily_totals
 from wakeline.operators.validation import Thresholds
 from wakeline.session import cached, materialize
 from wakeline.sources.records import append_records
+from wakeline.sources.topics import FailureOutput, send_alerts
 
 log = logging.getLogger(__name__)
 
@@ -31,34 +32,34 @@ def single_request(spark: SparkSession, target_date: date | None = None, now: da
 
 def validate(
     raw: DataFrame,
-    alerts_path: str,
+    alerts: FailureOutput,
     target_date: date | None = None,
     thresholds: Thresholds = Thresholds(),
     now: datetime | None = None,
 ) -> DataFrame:
     """Check one day, by default yesterday, and the last hour's freshness. See ``validate_requests``."""
-    return validate_requests(single_request(raw.sparkSession, target_date, now), raw, alerts_path, thresholds)
+    return validate_requests(single_request(raw.sparkSession, target_date, now), raw, alerts, thresholds)
 
 
 def validate_requests(
-    requests: DataFrame, raw: DataFrame, alerts_path: str, thresholds: Thresholds = Thresholds()
+    requests: DataFrame, raw: DataFrame, alerts: FailureOutput, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Run all three checks for every request and return their results.
 
-    Each failed check is appended to ``alerts_path`` as a JSON record and logged as an error.
+    Each failed check is sent to ``alerts``, a folder or a topic, and logged as an error.
     """
     results = materialize(validation.run_checks(validation.with_target_dates(requests), raw, thresholds), "validation")
-    _raise(validation.to_alerts(results, thresholds), alerts_path)
+    _raise(validation.to_alerts(results, thresholds), alerts)
     return results
 
 
 def validate_tables(
-    requests: DataFrame, raw: DataFrame, alerts_path: str, thresholds: Thresholds = Thresholds()
+    requests: DataFrame, raw: DataFrame, alerts: FailureOutput, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """Check each source table's row count for every request; alerts are raised as in ``validate_requests``."""
     checked = validation.run_table_checks(validation.with_target_dates(requests), raw, thresholds)
     results = materialize(checked, "table-validation")
-    _raise(validation.to_table_alerts(results, thresholds), alerts_path)
+    _raise(validation.to_table_alerts(results, thresholds), alerts)
     return results
 
 
@@ -71,8 +72,8 @@ def reconcile(export_lines: DataFrame, raw: DataFrame, alerts_path: str) -> Data
     return totals
 
 
-def _raise(alerts: DataFrame, path: str) -> None:
-    append_records(alerts, path)
+def _raise(alerts: DataFrame, output: FailureOutput) -> None:
+    send_alerts(alerts, output)
     # Alerts grow with the requests and not with the table, and are fetched one partition at a time.
     for request_id, message in alerts.select("request_id", "message").toLocalIterator():
         log.error("check failed for request %s: %s", request_id, message)

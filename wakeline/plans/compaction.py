@@ -28,7 +28,7 @@ def file_statistics(table: Table, partitions: Partitions | None = None, at: Mani
     column = table.layout.partition_by
     column_type = table.layout.columns[column]
     if folders := table.folders(partitions, at):
-        files = table.spark.read.format("binaryFile").option("basePath", table.path).load(folders)
+        files = table.spark.read.format("binaryFile").option("basePath", table.data_path).load(folders)
     else:
         files = no_rows(table.spark, {column: column_type, "length": "bigint"})
     return files.groupBy(F.col(column).cast(column_type).alias(column)).agg(
@@ -51,7 +51,7 @@ def compact(table: Table, partitions: Partitions | None = None, file_bytes: int
 
     def rewrite(rows: DataFrame, names: Partitions) -> None:
         with preferring(table.spark, READ_SETTINGS):
-            table.replace(table.sort(rows), names, based_on=start, arranged=True)
+            table.replace(rows, names, based_on=start, gathered=True, same_content=True)
 
     if small := [partition.name for partition in fragmented if partition.bytes <= file_bytes]:
         rewrite(table.read(small, start).repartition(len(small), column), small)

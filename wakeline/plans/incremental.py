@@ -2,82 +2,131 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.operators.gold import orders_daily
+from wakeline.operators.gold import adjusted_totals, daily_totals
 from wakeline.operators.lookups import KeySieve
-from wakeline.operators.silver import live_orders, order_state
+from wakeline.operators.silver import changes_of, is_alive, live_orders, order_state, with_order_fields
 from wakeline.operators.versions import ROW_KEY, distinct_days, version
-from wakeline.schemas import GOLD, ORDER_STATE
+from wakeline.schemas import LIVE_GOLD, ORDER_REVISIONS, ORDER_STATE
 from wakeline.session import cached
-from wakeline.sources.tables import Manifest, Table
+from wakeline.sources.tables import Manifest, Partitions, Table
 
 _STATE_VERSION = "order-state-version"
 
+# What an order adds to the mart. A revision also records these of the state that it ends.
+_BOOKED = ("effective_date", "region", "amount")
+
 
 class OrdersMart:
     """Each order's latest change, deletes included, and the daily mart that follows it.
 
-    Both steps rewrite only the days that change and publish them at once. Either may be
-    interrupted or repeated: the result depends only on which changes have been merged.
+    A merge appends one revision for each order that it changes, and the mart moves by the differences
+    that those revisions record, so both write what the increment changes and no more. ``fold`` clears
+    out old revisions. Every step may be interrupted or repeated, by one job at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.state = Table(spark, f"{path}/silver/order_state", ORDER_STATE)
-        self.gold = Table(spark, f"{path}/gold/orders_daily_live", GOLD)
+        self.revisions = Table(spark, f"{path}/silver/order_revisions", ORDER_REVISIONS)
+        self.gold = Table(spark, f"{path}/gold/orders_daily_live", LIVE_GOLD)
+
+    def state(self) -> DataFrame:
+        """The ``order_state`` of all that has been merged, with the orders' fields."""
+        return _newest(self.revisions.read()).where(F.col("event_timestamp").isNotNull())
 
-    def current_orders(self) -> DataFrame:
+    def current_orders(self, run_time: datetime | None = None) -> DataFrame:
         """The orders that are not deleted, as silver rows."""
-        return live_orders(self.state.read())
+        return live_orders(self.state(), run_time)
 
-    def merge(self, events: DataFrame) -> None:
+    def merge(self, events: DataFrame, progress: Mapping[str, int] | None = None) -> None:
         """Insert, update and delete orders. A change older than the stored one has no effect."""
-        start = self.state.manifest()
-        if start.partitions:
-            with cached(order_state(events)) as incoming:
-                self._merge_into(start, incoming)
-        else:
-            self.state.replace(order_state(events), based_on=start)
+        start = self.revisions.manifest()
+        if not start.partitions:
+            self._append(order_state(events).withColumns(_nothing_ended()), start, progress)
+            return
+        with cached(order_state(events)) as incoming:
+            stored = KeySieve(incoming, "business_key").possible_matches(self.revisions.read(at=start))
+            rank, stored_rank = _rank(), F.col("stored_rank")
+            is_close_call = rank.eqNullSafe(stored_rank) & (F.col("payload_hash") != F.col("stored_hash"))
+            rivalled = incoming.join(_summaries(stored), "business_key", "left").withColumn("is_close", is_close_call)
+            with cached(rivalled.where(stored_rank.isNull() | (rank > stored_rank) | is_close_call)) as contenders:
+                clear, close = contenders.agg(F.count_if(~F.col("is_close")), F.count_if("is_close")).first()
+                if clear or close or progress:
+                    self._append(self._by_payload(contenders, start) if close else contenders, start, progress)
+
+    def restate(self, days: Partitions, events: DataFrame) -> None:
+        """Take in that the changes of some days were replaced. ``events`` are all that remain, of every day.
+
+        An order that was last changed on one of those days may fall back to an older state, or to none.
+        """
+        start, names = self.revisions.manifest(), sorted(map(str, days))
+        concerned = self.revisions.read(days, start), changes_of(events).where(F.col("event_date").isin(names))
+        with cached(concerned[0].select("business_key").union(concerned[1].select("business_key")).distinct()) as keys:
+            sieve = KeySieve(keys, "business_key")
+            stored = _summaries(sieve.possible_matches(self.revisions.read(at=start)))
+            orders = keys.join(order_state(sieve.possible_matches(events)), "business_key", "left")
+            # An order without any change left gets a delete of no time, which every real change beats.
+            without_change = {
+                "operation": F.coalesce("operation", F.lit("delete")),
+                "effective_date": F.coalesce("effective_date", F.lit(names[0]).cast("date")),
+            }
+            orders = orders.withColumns(without_change).join(stored, "business_key", "left")
+            is_same = _rank().eqNullSafe(F.col("stored_rank")) & F.col("payload_hash").eqNullSafe(F.col("stored_hash"))
+            self._append(orders.where(~is_same), start, None)
 
     def refresh_gold(self, run_time: datetime | None = None) -> set[str]:
-        """Recompute the days on which the state changed since gold last saw it, and return them."""
-        state, gold = self.state.manifest(), self.gold.manifest()
-        if days := state.changed_since(self.state.manifest(gold.progress.get(_STATE_VERSION, 0))):
-            rows = orders_daily(live_orders(self.state.read(days, state)), run_time)
+        """Apply the revisions that gold has not seen yet, and return the days that they touch."""
+        state, gold = self.revisions.manifest(), self.gold.manifest()
+        unseen, _ = self.revisions.changes(gold.progress.get(_STATE_VERSION, 0), state)
+        revised = self.revisions.read(at=unseen)
+        entering = revised.where(is_alive()).select(*_BOOKED)
+        leaving = revised.where("ended_effective_date IS NOT NULL").select(*_nothing_ended()).toDF(*_BOOKED)
+        if days := distinct_days(entering.union(leaving), "effective_date"):
+            rows = adjusted_totals(self.gold.read(days, gold), daily_totals(entering), daily_totals(leaving), run_time)
             self.gold.replace(rows, days, based_on=gold, progress={_STATE_VERSION: state.version})
-        return days
+        return set(days)
 
-    def _merge_into(self, start: Manifest, incoming: DataFrame) -> None:
-        """Rewrite the days that orders enter or leave. Rows of other orders skip the shuffle by key."""
-        sieve = KeySieve(incoming, "business_key")
-        if not sieve.size:
-            return
-        with cached(_contenders(incoming, sieve.possible_matches(self.state.read(at=start)))) as contenders:
-            if days := distinct_days(contenders, "effective_date", "stored_date"):
-                stored = self.state.read(days, start)
-                settled = order_state(contenders.drop("stored_date").unionByName(sieve.possible_matches(stored)))
-                self.state.replace(settled.unionByName(sieve.others(stored)), days, based_on=start)
+    def fold(self) -> None:
+        """Keep only each order's newest revision. Gold is refreshed first, while it can still see the others."""
+        start = self.revisions.manifest()
+        self.refresh_gold()
+        if len({write for writes in start.partitions.values() for write in writes}) > 1:
+            newest = _newest(self.revisions.read(at=start)).withColumns(_nothing_ended())
+            self.revisions.replace(newest, based_on=start, same_content=True)
 
+    def _by_payload(self, contenders: DataFrame, start: Manifest) -> DataFrame:
+        """The contenders that win, where some differ from the stored state in nothing but the payload."""
+        close_calls = contenders.where("is_close")
+        stored = self.revisions.read(at=start).select("business_key", "revision", F.col("payload_json").alias("rival"))
+        rivals = _newest(KeySieve(close_calls, "business_key").possible_matches(stored))
+        decided = close_calls.join(rivals, "business_key").where("payload_json > rival")
+        return contenders.where("NOT is_close").union(decided.select(*contenders.columns))
 
-def _contenders(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming rows that may beat their order's stored row, with that row's day as ``stored_date``.
+    def _append(self, orders: DataFrame, start: Manifest, progress: Mapping[str, int] | None) -> None:
+        rows = orders.select(*ORDER_STATE, *_nothing_ended(), F.lit(start.version + 1).cast("bigint").alias("revision"))
+        self.revisions.append(with_order_fields(self.revisions.gather(rows)), progress=progress, gathered=True)
 
-    No stored payload is read for this. If two rows differ only in payload, the merge decides.
-    """
-    rank = version(through="operation", without=ROW_KEY)
-    rivals = stored.select(
-        "business_key",
-        rank.alias("stored_rank"),
-        F.col("payload_hash").alias("stored_hash"),
-        F.col("effective_date").alias("stored_date"),
-    )
-    stored_rank = F.col("stored_rank")
-    is_close_call = (rank == stored_rank) & (F.col("payload_hash") != F.col("stored_hash"))
-    return (
-        incoming.join(rivals, "business_key", "left")
-        .where(stored_rank.isNull() | (rank > stored_rank) | is_close_call)
-        .drop("stored_rank", "stored_hash")
-    )
+
+def _rank() -> Column:
+    return version(through="operation", without=ROW_KEY)
+
+
+def _nothing_ended() -> dict[str, Column]:
+    return {f"ended_{name}": F.lit(None).cast(ORDER_REVISIONS.columns[name]) for name in _BOOKED}
+
+
+def _newest(revisions: DataFrame) -> DataFrame:
+    others = [name for name in revisions.columns if name != "business_key"]
+    newest = revisions.groupBy("business_key").agg(F.max_by(F.struct(*others), "revision").alias("newest"))
+    return newest.select("business_key", "newest.*")
+
+
+def _summaries(revisions: DataFrame) -> DataFrame:
+    """Per order, without reading a payload: what a change has to beat, and what the mart then loses."""
+    ended = (F.when(is_alive(), F.col(name)).alias(f"ended_{name}") for name in _BOOKED)
+    to_beat = _rank().alias("stored_rank"), F.col("payload_hash").alias("stored_hash")
+    return _newest(revisions.select("business_key", "revision", *to_beat, *ended)).drop("revision")

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.dead_letters import replay_outcomes
 from wakeline.operators.envelopes import decode, raw_events, rejects
-from wakeline.schemas import RAW, REJECT
+from wakeline.schemas import DEAD_LETTER, RAW
 from wakeline.session import cached, materialize, run_together
 from wakeline.sources.records import append_records, read_records
 from wakeline.sources.tables import Table
 
-STILL_INVALID = {"letter_id": "bigint"} | REJECT
 
-
-def error_records_as_letters(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON records that any job wrote about invalid input, as letters: to replay once their text is corrected."""
-    texts = read_records(spark, path, {"raw_text": "string"})
-    return texts.select(F.xxhash64("raw_text").alias("letter_id"), "raw_text")
+def read_letters(spark: SparkSession, path: str) -> DataFrame:
+    """The JSON records that any job wrote about its input. A hand-written one needs only its ``raw_text``."""
+    letters = read_records(spark, path, DEAD_LETTER)
+    return letters.withColumn("letter_id", F.coalesce("letter_id", F.xxhash64("raw_text")))
 
 
 def replay_dead_letters(
@@ -35,8 +33,8 @@ def replay_dead_letters(
     with cached(decode(letters.select("letter_id", F.col("raw_text").alias("body")).distinct())) as decoded:
         outcomes = materialize(replay_outcomes(decoded, raw.read()), "replay-outcomes")
         replayed = outcomes.where(F.col("outcome") == "replayed").select("letter_id")
-        kept_before = read_records(spark, still_invalid_path, STILL_INVALID).select("letter_id")
+        kept_before = read_records(spark, still_invalid_path, DEAD_LETTER).select("letter_id")
         events = raw_events(decoded, run_time).join(replayed, "letter_id", "left_semi")
-        invalid = rejects(decoded, "letter_id", run_time=run_time).join(kept_before, "letter_id", "left_anti")
+        invalid = rejects(decoded, "letter_id", run_time).join(kept_before, "letter_id", "left_anti")
         run_together(spark, lambda: raw.append(events), lambda: append_records(invalid, still_invalid_path))
     return outcomes

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline import schemas
-from wakeline.functions.times import MICROSECOND, instant
+from wakeline.functions.times import MICROSECOND, instant, utc_day
 from wakeline.operators.assertions import CHECKS, violations
 from wakeline.operators.bronze import daily_drift, newer_than, to_bronze
 from wakeline.operators.gold import amount_rejects, orders_daily
 from wakeline.operators.lookups import stored_ids
 from wakeline.operators.order_history import validity_intervals
-from wakeline.operators.silver import current_orders, current_rows, with_order_fields
+from wakeline.operators.order_lines import current_stock, order_lines, product_demand
+from wakeline.operators.silver import current_orders, current_rows, order_state
 from wakeline.operators.versions import distinct_days, first_arrivals, with_event_date
+from wakeline.plans.replicas import Replicas
 from wakeline.session import cached, materialize
 from wakeline.sources.records import append_records, read_records
 from wakeline.sources.tables import Table
@@ -61,7 +63,10 @@ class Warehouse:
         self.order_history = Table(spark, f"{path}/silver/orders_history", schemas.ORDER_HISTORY)
         self.all_tables = Table(spark, f"{path}/silver/all_tables_current", schemas.ALL_TABLES_SILVER)
         self.gold = Table(spark, f"{path}/gold/orders_daily", schemas.GOLD)
-        self.tables = (self.bronze, self.silver, self.order_history, self.all_tables, self.gold)
+        self.order_lines = Table(spark, f"{path}/silver/order_lines", schemas.ORDER_LINES)
+        self.product_demand = Table(spark, f"{path}/gold/product_demand", schemas.PRODUCT_DEMAND)
+        self.tables = tuple(table for table in vars(self).values() if isinstance(table, Table))
+        self.replicas = Replicas(spark, f"{path}/replicas")
         self._violations_path = f"{path}/quality/violations"
         self._amount_rejects_path = f"{path}/quality/amount_rejects"
 
@@ -109,7 +114,7 @@ class Warehouse:
             firsts = with_event_date(first_arrivals(raw))
             raw = firsts if from_scratch else firsts.join(stored_ids(self.bronze.read(), raw), "event_id", "left_anti")
         write = self.bronze.replace if from_scratch else self.bronze.append
-        write(self._bronze_rows(raw, run_time), arranged=True)
+        write(self._bronze_rows(raw, run_time), gathered=True)
 
     def catch_up_bronze(self, raw: DataFrame, since: date = date.min, run_time: datetime | None = None) -> DataFrame:
         """Reload the days on which bronze no longer equals raw, and return the ``daily_drift`` that was found.
@@ -121,7 +126,7 @@ class Warehouse:
         drift = materialize(daily_drift(raw.where(is_recent), self.bronze.read(at=start).where(is_recent)), "drift")
         if days := distinct_days(drift.where("drifted"), "event_date"):
             rows = self._bronze_rows(raw.where(F.col("event_date").isin(days)), run_time)
-            self.bronze.replace(rows, days, based_on=start, arranged=True)
+            self.bronze.replace(rows, days, based_on=start, gathered=True)
         return drift
 
     def build_silver(self, events: DataFrame, run_time: datetime | None = None) -> None:
@@ -136,6 +141,12 @@ class Warehouse:
         """Replace the current state of all source tables."""
         self.all_tables.replace(current_rows(events))
 
+    def build_product_demand(self, events: DataFrame, run_time: datetime | None = None) -> None:
+        """Replace the current orders' line items, and from them the mart of demand and stock per product."""
+        self.order_lines.replace(order_lines(order_state(events)))
+        demand = product_demand(self.order_lines.read(), current_stock(events))
+        self.product_demand.replace(demand.withColumn("loaded_date", utc_day(instant(run_time))))
+
     def current_rows_of(self, source_table: str) -> DataFrame:
         """One source table's part of ``all_tables``. Only its own files are read."""
         return self.all_tables.read().where(F.col("table_digest") == F.md5(F.lit(source_table))).drop("table_digest")
@@ -145,8 +156,7 @@ class Warehouse:
 
         With ``strict``, any such order fails the build instead, and the old mart stays.
         """
-        # Payloads are read once for both outputs, and only the few values taken from them are cached.
-        with cached(with_order_fields(silver).drop("payload", "status")) as orders:
+        with cached(silver.drop("payload", "status")) as orders:
             rejects = amount_rejects(orders).withColumn("checked_at", instant(run_time))
             append_records(rejects, self._amount_rejects_path)
             if strict and not rejects.isEmpty():
@@ -178,8 +188,8 @@ class Warehouse:
         return read_records(self.spark, self._amount_rejects_path, AMOUNT_REJECT)
 
     def _bronze_rows(self, raw: DataFrame, run_time: datetime | None) -> DataFrame:
-        # Parsing comes after the shuffle and the sort, which then carry each payload only as text.
-        return to_bronze(self.bronze.arrange(raw), run_time)
+        # The shuffle comes first, since it also spreads the parsing evenly.
+        return to_bronze(self.bronze.gather(raw), run_time)
 
     def _high_water_mark(self) -> int | None:
         """Bronze's greatest event time in epoch microseconds. Only its last day is read."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import floor_time
-from wakeline.operators.envelopes import decode, raw_events, rejects
+from wakeline.operators.envelopes import decode, raw_events, rejects, spelled_last_writes, valid_envelopes, with_arrival
 from wakeline.operators.ingest_audits import file_summaries
 from wakeline.operators.reconciliation import event_contents, event_differences, order_differences
 from wakeline.operators.silver import current_orders
@@ -61,8 +61,8 @@ def backfill_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_per_table_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """A backfill in which tables that share a business key do not overwrite each other."""
-    events = raw_events(decode(Dataset(spark, data_dir).export_lines()), RUN_TIME)
-    return latest(events, ROW_KEY).select(*RAW_EVENT)
+    lines = with_arrival(valid_envelopes(decode(Dataset(spark, data_dir).export_lines())), RUN_TIME)
+    return spelled_last_writes(materialize(lines.drop("error_text"), "decoded-lines"), ROW_KEY).select(*RAW_EVENT)
 
 
 def backfill_partition_reload(spark: SparkSession, data_dir: str, days: Collection[date] = OUTAGE_DAYS) -> DataFrame:
@@ -81,7 +81,7 @@ def raw_merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     before = raw.manifest()
     for _ in range(2):
         merge_missing(spark, pattern, raw.path, f"{work}/errors", run_time=RUN_TIME)
-    return raw.read(at=raw.manifest().added_since(before)).select(*RAW_EVENT)
+    return raw.read(at=raw.changes(before.version, raw.manifest())[0]).select(*RAW_EVENT)
 
 
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def orders_snapshot_repair(spark: SparkSession, data_dir: str, taken_at: datetim
     raw.append(data.raw_events())
     before = raw.manifest()
     apply_snapshot(data.source_orders(), taken_at, raw, RUN_TIME)
-    return raw.read(at=raw.manifest().added_since(before)).select(*RAW_EVENT)
+    return raw.read(at=raw.changes(before.version, raw.manifest())[0]).select(*RAW_EVENT)
 
 
 def restore_raw_and_exports(data: Dataset, work: str) -> tuple[Table, str]:

@@ -53,11 +53,16 @@ def field_text(document: str, key: str) -> str:
         WHEN {kind} NOT IN ('OBJECT', 'ARRAY') THEN {text} END"""
 
 
+def numeric(text: str) -> str:
+    """Numeric text as an amount, else null."""
+    return rf"""CASE WHEN regexp_full_match({text}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        THEN TRY_CAST(trim({text}) AS DECIMAL(38, 9)) END"""
+
+
 def with_order_fields(rows: str) -> str:
     """The rows, with their parsed payload and the order fields in it."""
-    return rf"""(
-    SELECT *, CASE WHEN regexp_full_match(amount_text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
-        THEN TRY_CAST(trim(amount_text) AS DECIMAL(38, 9)) END AS amount
+    return f"""(
+    SELECT *, {numeric("amount_text")} AS amount
     FROM (
         SELECT *, {field_text("payload", "region")} AS region, {field_text("payload", "status")} AS status,
             {field_text("payload", "amount")} AS amount_text

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeline.operators import dead_letters, ingest_audits
-from wakeline.operators.envelopes import decode, valid_envelopes, with_payloads, with_sent_payloads
+from wakeline.operators.envelopes import decode, valid_envelopes, with_payloads
 from wakeline.operators.fault_clusters import fault_clusters, fault_patterns
 from wakeline.plans.replay import replay_dead_letters
 from wakeline.queries import RUN_TIME
@@ -17,13 +17,14 @@ from wakeline.sources.tables import Table
 
 def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid delivery as a typed envelope, with defaults applied and unknown keys ignored."""
-    envelopes = with_sent_payloads(valid_envelopes(decode(Dataset(spark, data_dir).bus_messages())))
+    envelopes = with_payloads(valid_envelopes(decode(Dataset(spark, data_dir).bus_messages())))
+    envelopes = envelopes.withColumnsRenamed({"payload_json": "payload", "payload_before_json": "payload_before"})
     return envelopes.select("message_id", *EVENT_HEADER, "payload", "payload_before", "schema_version")
 
 
 def canonical_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payloads of every valid delivery, spelled exactly as the raw table stores them."""
-    envelopes = with_payloads(valid_envelopes(decode(Dataset(spark, data_dir).bus_messages())))
+    """The payloads of every valid delivery, spelled as earlier loads did: every fraction as a double."""
+    envelopes = with_payloads(valid_envelopes(decode(Dataset(spark, data_dir).bus_messages())), exact=False)
     return envelopes.select("message_id", "payload_json", "payload_before_json")
 
 

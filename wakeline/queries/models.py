@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import DAY, instant
@@ -13,9 +13,10 @@ from wakeline.operators import assertions, bronze, gold, order_history, silver
 from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import Warehouse
 from wakeline.queries import RUN_TIME
-from wakeline.schemas import EVENT_HEADER
+from wakeline.schemas import AMOUNT, EVENT_HEADER, ORDER_FIELDS
 from wakeline.session import materialize, scratch_folder
 from wakeline.sources.datasets import Dataset
+from wakeline.sources.records import no_rows
 
 # When the runs before the last one take place, unless a caller says otherwise.
 EARLIER_RUN = datetime(2026, 3, 21, tzinfo=UTC)
@@ -57,18 +58,18 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str, first_run: dat
 
 
 def bronze_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write bronze and return it, with its parsed payloads as JSON text."""
+    """Write bronze and return it, with null for payloads that are not JSON."""
     warehouse = _new_warehouse(spark)
     warehouse.load_bronze(Dataset(spark, data_dir).raw_events(), run_time=RUN_TIME)
     return warehouse.bronze.read().select(
         *EVENT_HEADER,
-        F.when(F.col("payload").isNotNull(), F.col("payload_json")).alias("payload"),
-        F.to_json("payload_before").alias("payload_before"),
+        F.when(F.col("payload_parsed"), F.col("payload_json")).alias("payload"),
+        F.when(F.col("before_parsed"), F.col("payload_before_json")).alias("payload_before"),
         "schema_version",
         "partition_date",
         "bronze_loaded_at",
-        F.col("payload").isNotNull().alias("payload_parsed"),
-        F.col("payload_before").isNotNull().alias("before_parsed"),
+        "payload_parsed",
+        "before_parsed",
     )
 
 
@@ -110,7 +111,7 @@ def silver_orders_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the current state of every order that is not deleted, and return it."""
     warehouse = _new_warehouse(spark)
     warehouse.build_silver(Dataset(spark, data_dir).raw_events(), RUN_TIME)
-    return warehouse.silver.read().withColumn("payload", F.to_json("payload")).drop("effective_date")
+    return warehouse.silver.read().drop("effective_date", *ORDER_FIELDS)
 
 
 def silver_all_tables_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,9 +125,35 @@ def silver_merge_upsert(spark: SparkSession, data_dir: str, first_run: datetime
     """Store silver as of ``first_run``, merge the later arrivals into it, and say what happened to each order."""
     raw, mart = Dataset(spark, data_dir).raw_events(), OrdersMart(spark, scratch_folder(spark, "mart"))
     mart.merge(raw.where(arrived_before(first_run)))
-    before = mart.state.read()
+    before = mart.state()
     mart.merge(raw.where(~arrived_before(first_run)))
-    return silver.merge_actions(before, mart.state.read())
+    return silver.merge_actions(before, mart.state())
+
+
+def typed_replica_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every source table with a typed column per payload field, and profile each field as stored."""
+    replicas = _new_warehouse(spark).replicas
+    replicas.build(silver.current_rows(Dataset(spark, data_dir).raw_events()))
+
+    def profile(entry: Row) -> Column:
+        values = F.col(entry.column_name)
+        total = F.lit(None) if entry.column_type == "string" else F.try_sum(values.cast(AMOUNT))
+        described = map(F.lit, (entry.source_table, entry.field, entry.column_type))
+        return F.struct(*described, F.count("*"), F.count(values), total.cast(AMOUNT))
+
+    columns = dict.fromkeys(("source_table", "field", "column_type"), "string")
+    profiles = no_rows(spark, columns | {"row_count": "bigint", "filled_count": "bigint", "total": AMOUNT})
+    for rows, fields in replicas.tables().values():
+        if fields:
+            profiles = profiles.union(rows.agg(F.array(*map(profile, fields)).alias("all")).select(F.inline("all")))
+    return profiles
+
+
+def order_lines_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current orders' line items, and return the mart of each product's demand and stock."""
+    warehouse = _new_warehouse(spark)
+    warehouse.build_product_demand(Dataset(spark, data_dir).raw_events(), RUN_TIME)
+    return warehouse.product_demand.read().drop("loaded_date")
 
 
 def order_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from wakeline.queries.common_sql import (
     field_text,
     latest,
     latest_orders,
+    numeric,
     strict_json,
     utc,
     with_order_fields,
@@ -203,3 +204,16 @@ _NULL_COUNTS = " UNION ALL ".join(
 ASSERT_NOT_NULL = f"""
 WITH bronze AS (SELECT * FROM raw_events), silver AS ({SILVER_ORDERS_CURRENT}), gold AS {daily_mart()}
 SELECT *, null_count = 0 AS passed FROM ({_NULL_COUNTS})"""
+
+ORDER_LINES_MART = f"""
+WITH lines AS (
+    SELECT business_key, unnest(json_extract(payload, '$.lines[*]')) AS line FROM {current_orders()}),
+demand AS (
+    SELECT {field_text("line", "sku")} AS sku, count(*) AS line_count, count(DISTINCT business_key) AS order_count,
+        sum({numeric(field_text("line", "qty"))}) AS total_qty
+    FROM lines GROUP BY 1),
+stock AS (
+    SELECT business_key, {strict_json("payload_json")} AS item
+    FROM ({SILVER_ALL_TABLES_CURRENT}) WHERE source_table = 'inventory')
+SELECT demand.*, business_key IS NOT NULL AS in_inventory, {numeric(field_text("item", "on_hand"))} AS on_hand
+FROM demand LEFT JOIN stock ON sku = business_key"""

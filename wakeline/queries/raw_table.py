@@ -109,4 +109,4 @@ def _append_as_daily_loads(raw: Table, events: DataFrame) -> None:
         task_count = tasks.agg(F.max("tasks_so_far")).first()[0] or 1
         task = F.col("tasks_so_far") - 1 - F.pmod(F.xxhash64("position"), F.col("tasks"))
         placed = events.withColumn("position", F.col("_metadata.row_index")).join(F.broadcast(tasks), "load_day")
-        raw.append(raw.sort(placed.repartitionById(task_count, task.cast("int"))), arranged=True)
+        raw.append(placed.repartitionById(task_count, task.cast("int")), gathered=True)

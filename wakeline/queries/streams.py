@@ -3,33 +3,35 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import UTC, datetime
+from collections.abc import Collection, Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import MICROSECOND, instant
-from wakeline.operators import ingest_audits
+from wakeline.operators import dead_letters, ingest_audits
 from wakeline.operators.bronze import load_profile
 from wakeline.operators.envelopes import decode
-from wakeline.operators.silver import with_order_fields
-from wakeline.plans.backfill import backfill
-from wakeline.plans.checks import validate
+from wakeline.plans.backfill import backfill, reload_days
+from wakeline.plans.checks import validate, validate_requests
+from wakeline.plans.compaction import compact
 from wakeline.plans.incremental import OrdersMart
 from wakeline.plans.warehouse import Warehouse
 from wakeline.queries import RUN_TIME
-from wakeline.queries.backfills import restore_raw_and_exports
+from wakeline.queries.backfills import OUTAGE_DAYS, restore_raw_and_exports
 from wakeline.queries.models import arrived_before
-from wakeline.schemas import RAW, RAW_EVENT
+from wakeline.schemas import RAW, RAW_EVENT, REJECT
 from wakeline.session import run_together, scratch_folder
-from wakeline.sources.bus import BusClock, watch_messages
+from wakeline.sources.bus import Inbox, follow_ticks, watch_messages
 from wakeline.sources.datasets import Dataset
 from wakeline.sources.exports import watch_exports, write_exports
-from wakeline.sources.records import read_records
+from wakeline.sources.folders import MAX_BATCH_BYTES
+from wakeline.sources.records import read_records, with_record
 from wakeline.sources.tables import Table
+from wakeline.sources.topics import ALERT_TOPIC, DEAD_LETTER_TOPIC, FailureOutput, StoredTopic
 from wakeline.streaming import deduplication, models, monitors
-from wakeline.streaming.ingest import BUS_REJECT, ingest_exports, ingest_messages, route_dead_letters
+from wakeline.streaming.ingest import ingest_exports, ingest_messages, route_dead_letters
 from wakeline.streaming.runner import StreamingJob
 
 log = logging.getLogger(__name__)
@@ -49,21 +51,21 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_restart(spark: SparkSession, data_dir: str, stop_at: datetime = INGEST_STOP) -> DataFrame:
     """Ingest up to ``stop_at``, restart for the rest, restart with nothing new; count what both outputs hold."""
     work, bus = scratch_folder(spark, "ingest"), Dataset(spark, data_dir).bus_messages()
-    clock, inbox, early = BusClock(spark, f"{work}/clock"), f"{work}/inbox", F.col("publish_time") < instant(stop_at)
+    inbox, early = Inbox(spark, f"{work}/inbox"), F.col("publish_time") < instant(stop_at)
 
     def run() -> None:
-        _ingest(clock.attach(watch_messages(spark, inbox)), work)
+        _ingest(follow_ticks(watch_messages(spark, inbox.path)), work)
 
-    bus.where(early).write.parquet(inbox)
-    clock.advance(stop_at - MICROSECOND)
+    bus.where(early).write.mode("append").parquet(inbox.path)
+    inbox.advance(stop_at - MICROSECOND)
     run()
-    bus.where(~early).write.mode("append").parquet(inbox)
-    clock.close()
+    bus.where(~early).write.mode("append").parquet(inbox.path)
+    inbox.close()
     run()
     run()
 
     raw = Table(spark, f"{work}/raw", RAW).read()
-    letters = read_records(spark, f"{work}/dead-letters", BUS_REJECT)
+    letters = read_records(spark, f"{work}/dead-letters", REJECT)
     written = raw.select(F.lit("raw").alias("sink"), "event_date", F.col("source_table").alias("label")).unionByName(
         letters.select(F.lit("dead_letter").alias("sink"), F.col("reason").alias("label")), allowMissingColumns=True
     )
@@ -73,9 +75,41 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, stop_at: datetime
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the bus's invalid messages to the dead-letter output, and return the records as read back."""
     work = scratch_folder(spark, "dead-letters")
-    decoded = decode(Dataset(spark, data_dir).bus_stream())
-    route_dead_letters(_job(work), decoded, f"{work}/dead-letters", RUN_TIME).wait()
-    return read_records(spark, f"{work}/dead-letters", BUS_REJECT).drop("failed_at")
+    route_dead_letters(_job(work), Dataset(spark, data_dir).bus_stream(), f"{work}/dead-letters", RUN_TIME).wait()
+    letters = read_records(spark, f"{work}/dead-letters", REJECT)
+    return letters.select(F.col("letter_id").alias("message_id"), "raw_text", "reason")
+
+
+def ingest_failure_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the bus and triage the job's own dead letters: a row per combination of faults, with an example."""
+    work = scratch_folder(spark, "ingest")
+    _ingest(_whole_bus(Dataset(spark, data_dir), work), work)
+    letters = read_records(spark, f"{work}/dead-letters", REJECT)
+    return dead_letters.with_first_letters(dead_letters.triage(letters), letters).select(
+        "signature", "letter_count", "distinct_texts", "first_letter_id", "first_raw_text", "first_error_text"
+    )
+
+
+def failure_topics_publish(
+    spark: SparkSession, data_dir: str, letter_topic: str = DEAD_LETTER_TOPIC, alert_topic: str = ALERT_TOPIC
+) -> DataFrame:
+    """Ingest and validate with topics as failure outputs, and return the records as a consumer would read them."""
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "topics")
+    letters, alerts = StoredTopic(letter_topic, f"{work}/letters"), StoredTopic(alert_topic, f"{work}/alerts")
+    run_together(
+        spark,
+        lambda: _ingest(_whole_bus(data, work), work, letters),
+        lambda: validate_requests(data.validation_requests(), data.raw_events(), alerts),
+    )
+    texts = (F.col(name).cast("string").alias(f"record_{name}") for name in ("key", "value"))
+    records = letters.read(spark).union(alerts.read(spark)).select("topic", *texts)
+    measures = dict.fromkeys(("deviation_pct", "duplicate_count", "p95_minutes"), "double")
+    return with_record(records, "record_value", dict.fromkeys(("raw", "error", "kind"), "string") | measures).select(
+        *records.columns,
+        F.coalesce("kind", F.substring_index("error", ":", 1)).alias("label"),
+        F.col("raw").alias("raw_text"),
+        F.coalesce(*measures).alias("observed"),
+    )
 
 
 def stream_event_id_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +117,7 @@ def stream_event_id_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "first-sends")
     messages = _whole_bus(Dataset(spark, data_dir), work)
     deduplication.drop_resends(_job(work), messages, f"{work}/events", run_time=RUN_TIME).wait()
-    kept = Table(spark, f"{work}/events", deduplication.FIRST_SENDS).read()
+    kept = deduplication.FirstSends(spark, f"{work}/events").read()
     return kept.select("message_id", "publish_time", "event_id", "event_timestamp", "business_key", "copies")
 
 
@@ -129,8 +163,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     mart, messages = OrdersMart(spark, work), data.bus_stream()
     mart.merge(data.raw_events())
     models.upsert_orders(_job(work), messages, mart, f"{work}/dead-letters", run_time=RUN_TIME).wait()
-    orders = with_order_fields(mart.current_orders())
-    return orders.select("business_key", "operation", "effective_at", "event_id", "region", "amount")
+    return mart.current_orders().select("business_key", "operation", "effective_at", "event_id", "region", "amount")
 
 
 def stream_gold_daily(spark: SparkSession, data_dir: str, stops: Sequence[datetime] = GOLD_STOPS) -> DataFrame:
@@ -140,8 +173,35 @@ def stream_gold_daily(spark: SparkSession, data_dir: str, stops: Sequence[dateti
     for has_arrived in (*map(arrived_before, stops), F.lit(True)):
         raw.append(waiting.where(has_arrived))
         waiting = waiting.where(~has_arrived)
-        models.maintain_gold(_job(work), raw.read_appends(), mart, run_time=RUN_TIME).wait()
-    return mart.gold.read().drop("gold_loaded_at")
+        models.follow_raw(_job(work), raw, None, mart, run_time=RUN_TIME).wait()
+    return mart.gold.read().drop("gold_loaded_at", "priced_count")
+
+
+def reload_to_gold(spark: SparkSession, data_dir: str, days: Collection[date] = OUTAGE_DAYS) -> DataFrame:
+    """Repair an outage while all layers follow the raw table: reload ``days``, compact, and profile the layers."""
+    work = scratch_folder(spark, "lakehouse")
+    raw, pattern = restore_raw_and_exports(Dataset(spark, data_dir), work)
+    bronze, mart = Warehouse(spark, work).bronze, OrdersMart(spark, work)
+
+    def follow() -> None:
+        models.follow_raw(_job(work), raw, bronze, mart, run_time=RUN_TIME).wait()
+
+    follow()
+    reload_days(spark, pattern, raw.path, f"{work}/errors", days, run_time=RUN_TIME)
+    follow()
+    compact(raw)
+    follow()
+
+    def counted(layer: str, rows: DataFrame, day: str, label: str) -> DataFrame:
+        return rows.groupBy(day, label).count().select(F.lit(layer), "*", F.lit(None))
+
+    return (
+        mart.gold.read()
+        .select(F.lit("gold"), "order_date", "region", "order_count", "total_amount")
+        .union(counted("silver", mart.current_orders(), "effective_date", "operation"))
+        .union(counted("bronze", bronze.read(), "event_date", "source_table"))
+        .toDF("layer", "table_day", "label", "row_count", "total_amount")
+    )
 
 
 def stream_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,12 +253,18 @@ def _job(work: str) -> StreamingJob:
 
 
 def _whole_bus(data: Dataset, work: str) -> DataFrame:
-    """The captured messages as a stream. No more will come, so every window closes after the last one."""
-    clock = BusClock(data.spark, f"{work}/clock")
-    clock.close()
-    return clock.attach(data.bus_stream(paced=False))
+    """The captured messages as a stream, at whose end every window closes.
+
+    A capture of more than one micro-batch is replayed in order of publish time, so that windows close on the way.
+    """
+    inbox, slices = Inbox(data.spark, f"{work}/inbox"), data.size_of("bus_messages") // MAX_BATCH_BYTES + 1
+    if slices > 1:
+        return follow_ticks(inbox.replay(data.bus_messages(), slices))
+    inbox.close()
+    return follow_ticks(data.bus_stream(paced=False).union(watch_messages(data.spark, inbox.path)))
 
 
-def _ingest(messages: DataFrame, work: str) -> None:
-    totals = ingest_messages(_job(work), messages, f"{work}/raw", f"{work}/dead-letters", run_time=RUN_TIME).wait()
+def _ingest(messages: DataFrame, work: str, failures: FailureOutput | None = None) -> None:
+    failures = failures or f"{work}/dead-letters"
+    totals = ingest_messages(_job(work), messages, f"{work}/raw", failures, run_time=RUN_TIME).wait()
     log.info("ingested: %s", {name: totals[name] for name in ingest_audits.COUNTERS})

@@ -92,3 +92,15 @@ FROM (
 _ALL_LOADS = f"(SELECT {RAW_COLUMNS} FROM raw_events UNION ALL {BATCH_BACKFILL} UNION ALL {STREAM_INGEST})"
 
 CHANGES_TO_GOLD = f"SELECT * FROM {daily_mart(_ALL_LOADS)}"
+
+_IN_OUTAGE = f"{day('event_timestamp')} BETWEEN '2026-03-11' AND '2026-03-13'"
+
+RELOAD_TO_GOLD = f"""
+WITH repaired AS MATERIALIZED (
+    SELECT {RAW_COLUMNS} FROM raw_events WHERE NOT ({_IN_OUTAGE})
+    UNION ALL SELECT {RAW_COLUMNS} FROM {latest(VALID_LINES, f"{day('event_timestamp')}, business_key", _IN_OUTAGE)})
+SELECT 'gold' AS layer, order_date AS table_day, region AS label, order_count AS row_count, total_amount
+FROM {daily_mart("repaired")}
+UNION ALL SELECT 'silver', {day("event_timestamp")}, operation, count(*), NULL
+FROM {current_orders("repaired")} GROUP BY 2, 3
+UNION ALL SELECT 'bronze', {day("event_timestamp")}, source_table, count(*), NULL FROM repaired GROUP BY 2, 3"""

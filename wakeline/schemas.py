@@ -5,6 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from wakeline.functions.times import utc_day
+
 Columns = Mapping[str, str]
 
 AMOUNT = "decimal(38,9)"
@@ -29,10 +34,11 @@ BUS_MESSAGE = {"message_id": "bigint", "publish_time": "timestamp", "body": "bin
 
 EXPORT_LINE = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 
-REJECT = {"raw_text": "string", "reason": "string", "failed_at": "timestamp"}
-
 DEAD_LETTER = {"letter_id": "bigint", "failed_at": "timestamp", "raw_text": "string", "error_text": "string"}
 
+# What the jobs write about invalid input: a dead letter with the first test that it failed.
+REJECT = DEAD_LETTER | {"reason": "string"}
+
 SOURCE_ORDER = {
     "order_key": "string",
     "customer_key": "string",
@@ -70,54 +76,65 @@ def ddl(columns: Columns) -> str:
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the one that partitions it, and those that order the rows in a file."""
+    """A table's columns, the one that partitions it, and those that order the rows in a file.
+
+    A row with a null in a ``required`` column is refused. ``day_of`` names the time whose UTC day is the partition.
+    """
 
     columns: Columns
     partition_by: str
     cluster_by: tuple[str, ...]
+    required: tuple[str, ...] = ()
+    day_of: str | None = None
 
+    def partition_value(self) -> Column:
+        return utc_day(self.day_of) if self.day_of else F.col(self.partition_by)
 
-RAW = Layout(RAW_EVENT | {"event_date": "date"}, "event_date", ("source_table", "business_key"))
 
-# Bronze keeps the text of the after image next to its parsed value: the text breaks ties between
-# versions, and it is all there is to look at when a payload does not parse.
+RAW = Layout(
+    RAW_EVENT | {"event_date": "date"},
+    "event_date",
+    ("source_table", "business_key"),
+    required=tuple(name for name in RAW_EVENT if name != "payload_before_json"),
+    day_of="event_timestamp",
+)
+
+# Payloads stay text, which holds any depth and every digit. The flags say whether each is strict JSON.
 BRONZE = Layout(
-    {name: RAW_EVENT[name] for name in EVENT_HEADER}
-    | {
-        "payload": "variant",
-        "payload_before": "variant",
-        "payload_json": "string",
-        "schema_version": "bigint",
-        "partition_date": "date",
-        "bronze_loaded_at": "timestamp",
-        "event_date": "date",
-    },
+    RAW_EVENT
+    | {"payload_parsed": "boolean", "before_parsed": "boolean", "bronze_loaded_at": "timestamp", "event_date": "date"},
     "event_date",
     ("source_table", "business_key"),
 )
 
+ORDER_FIELDS = {"region": "string", "status": "string", "amount_text": "string", "amount": AMOUNT}
+
+# The payload is null unless it is strict JSON. Its main fields have columns, so that gold need not read it.
 SILVER = Layout(
-    {
-        "business_key": "string",
-        "operation": "string",
-        "effective_at": "timestamp",
-        "event_id": "string",
-        "payload": "variant",
-        "silver_loaded_at": "timestamp",
-        "effective_date": "date",
-    },
+    {"business_key": "string", "operation": "string", "effective_at": "timestamp", "event_id": "string"}
+    | {"payload": "string", **ORDER_FIELDS, "silver_loaded_at": "timestamp", "effective_date": "date"},
     "effective_date",
     ("business_key",),
 )
 
-# The form of silver that takes merges: each order's latest change, even if that is a delete.
-ORDER_STATE = Layout(
-    {name: RAW_EVENT[name] for name in EVENT_HEADER}
-    | {"payload_json": "string", "payload_hash": "bigint", "effective_date": "date"},
+# Each order's latest change, even if that is a delete.
+ORDER_STATE = {name: RAW_EVENT[name] for name in (*EVENT_HEADER, "payload_json")}
+ORDER_STATE |= {"payload_hash": "bigint", "effective_date": "date"}
+
+# The form of silver that takes merges: the states that orders went through, each with what the one before had booked.
+ORDER_REVISIONS = Layout(
+    {**ORDER_STATE, "is_json": "boolean", **ORDER_FIELDS, "revision": "bigint"}
+    | {"ended_effective_date": "date", "ended_region": "string", "ended_amount": AMOUNT},
     "effective_date",
     ("business_key",),
 )
 
+ORDER_LINES = Layout(
+    {"business_key": "string", "line_no": "int", "sku": "string", "quantity": AMOUNT, "effective_date": "date"},
+    "effective_date",
+    ("business_key", "line_no"),
+)
+
 # Table names may be empty or differ only in case, so a digest of the name is used as folder name.
 ALL_TABLES_SILVER = Layout(
     {
@@ -162,3 +179,13 @@ GOLD = Layout(
     "order_date",
     ("region",),
 )
+
+# With the number of orders that have an amount, the mean can be kept current too.
+LIVE_GOLD = Layout(GOLD.columns | {"priced_count": "bigint"}, GOLD.partition_by, GOLD.cluster_by)
+
+PRODUCT_DEMAND = Layout(
+    {"sku": "string", "line_count": "bigint", "order_count": "bigint", "total_qty": AMOUNT}
+    | {"in_inventory": "boolean", "on_hand": AMOUNT, "loaded_date": "date"},
+    "loaded_date",
+    ("sku",),
+)

@@ -8,7 +8,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -25,6 +25,18 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+WRITE_SETTINGS = {
+    # JSON payloads take less than half the space that Snappy leaves, at the same speed.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # The default, INT96, has no min/max statistics, so filters on time could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task opens its partitions' files one after another, so even a small write is spread out.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
+
+# Shuffled bytes per write task. A cluster wants large files; one machine wants a busy day on all its cores.
+CLUSTER_TASK_BYTES, LOCAL_TASK_BYTES = "256m", "16m"
+
 # For each session and setting: how many running blocks rely on a value that ``preferring`` set.
 _holders: Counter[tuple[SparkSession, str]] = Counter()
 _holders_lock = threading.Lock()
@@ -58,6 +70,12 @@ def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.unset(name)
 
 
+def writing_tables(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block with the settings for writing tables."""
+    task_bytes = LOCAL_TASK_BYTES if is_local(spark) else CLUSTER_TASK_BYTES
+    return preferring(spark, WRITE_SETTINGS | {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -100,7 +118,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    """Submit independent Spark actions at the same time and return their results in order.
+
+    All run with the settings for writing tables, so that no plan depends on when another step writes one.
+    """
+    with writing_tables(spark), ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -1,39 +1,48 @@
 """The message bus: a stream of ``message_id``, ``publish_time`` and ``body``, and its clock.
 
-Windowed jobs close a window when the bus's clock, the watermark of a column ``clock_time``, passes
-it. The source adds that column in one of two ways: ``BusClock.attach`` for any arrival order, or
-``allow_disorder`` for a live bus whose messages come nearly in order.
+Windowed jobs close a window when the bus's clock passes it. The source gets a clock in one of two
+ways: ``follow_ticks`` for any arrival order, or ``allow_disorder`` for a live bus whose messages come
+nearly in order. Either adds ``complete_until``, the time to which a row moves the clock, and
+``clock_time``, the publish time with the clock as its watermark.
 """
 
 from __future__ import annotations
 
-import json
+import io
+import time
 import uuid
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeline.functions.times import MICROSECOND, epoch_micros, interval, shifted
-from wakeline.schemas import BUS_MESSAGE, ddl
-from wakeline.sources.folders import Folder
+from wakeline.schemas import BUS_MESSAGE, Columns, ddl
+from wakeline.session import scratch_folder
+from wakeline.sources.folders import MAX_BATCH_BYTES, Folder, paced_reader
 
 # Later than the end of any window that holds a valid time.
 END_OF_TIME = epoch_micros(datetime.max) + timedelta(days=36500) // MICROSECOND
 
+MAX_BATCH_OFFSETS = 250_000_000
+
 # Spark's watermarks start at 1970 and drop anything earlier, so the clock runs 2000 years ahead.
 _CLOCK_LEAD = datetime(3970, 1, 1) - datetime(1970, 1, 1)
 
 
-def watch_messages(spark: SparkSession, pattern: str) -> DataFrame:
-    """A stream of the messages in matching Parquet files, as the files appear."""
-    return spark.readStream.schema(ddl(BUS_MESSAGE)).parquet(pattern)
+def watch_messages(
+    spark: SparkSession, pattern: str, max_bytes: int = MAX_BATCH_BYTES, columns: Columns = BUS_MESSAGE
+) -> DataFrame:
+    """A stream of the messages in matching Parquet files, oldest files first and ``max_bytes`` at a time."""
+    return paced_reader(spark, max_bytes=max_bytes).schema(ddl(columns)).parquet(pattern)
 
 
-def watch_topic(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def watch_topic(spark: SparkSession, servers: str, topic: str, max_offsets: int = MAX_BATCH_OFFSETS) -> DataFrame:
     """A stream of a Kafka topic's messages, from its start. Needs Spark's Kafka connector."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_kafka(spark.readStream.format("kafka").options(**options).load())
+    return from_kafka(spark.readStream.format("kafka").options(**options, maxOffsetsPerTrigger=max_offsets).load())
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
@@ -45,11 +54,6 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def on_clock(time: Column | str) -> Column:
-    """What the bus's clock reads at an instant."""
-    return shifted(time, _CLOCK_LEAD)
-
-
 def off_clock(reading: Column | str) -> Column:
     """The instant of a reading of the bus's clock, such as the start or end of a ``publish_window``."""
     return shifted(reading, -_CLOCK_LEAD)
@@ -63,25 +67,31 @@ def publish_window(length: timedelta, step: timedelta | None = None) -> Column:
 
 def allow_disorder(messages: DataFrame, disorder: timedelta) -> DataFrame:
     """Let the messages drive the clock, which stays ``disorder`` behind the newest publish time."""
-    return _with_clock_time(messages).withWatermark("clock_time", interval(disorder))
+    return _with_clock(messages, shifted("publish_time", -disorder))
+
+
+def follow_ticks(messages: DataFrame) -> DataFrame:
+    """Let only the ticks of an ``Inbox`` move the clock. Messages may then arrive in any order."""
+    return _with_clock(messages, F.when(F.col("message_id").isNull(), F.col("publish_time")))
 
 
 def deliveries(decoded: DataFrame) -> DataFrame:
-    """Decoded rows without the ticks of a ``BusClock``, which have no message id and fail decoding."""
+    """Decoded rows without the ticks, which have no message id and fail decoding."""
     # Naming the reason keeps this filter above the watermark, which has to see the ticks.
     return decoded.where(F.col("reason").isNull() | F.col("message_id").isNotNull())
 
 
-class BusClock:
-    """A folder of ticks, by which whoever delivers message files says how far delivery is complete.
+class Inbox:
+    """A folder of message files, among which whoever delivers them puts ticks to say how far delivery is complete.
 
-    Only ticks move the watermark. Messages may arrive in any order, in any number of micro-batches,
-    and none of them is late as long as it is delivered before the tick that covers it.
+    A tick is a message with nothing but a time. Files are read oldest first, so however the stream is
+    paced, a tick comes after the messages that were there before it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._folder.create()
+        self.path = self._folder.path
 
     def advance(self, through: datetime) -> None:
         """Declare that every message published at or before ``through`` has been delivered."""
@@ -91,18 +101,41 @@ class BusClock:
         """Declare that no more messages will come, so that every window closes."""
         self._tick(END_OF_TIME)
 
-    def attach(self, messages: DataFrame) -> DataFrame:
-        """The messages with this clock as their watermark. They must not be paced, or a tick could overtake them."""
-        ticks = self._folder.spark.readStream.schema("through bigint").json(self._folder.path)
-        readings = ticks.select(on_clock(F.timestamp_micros("through")).alias("clock_time"))
-        clock = readings.withWatermark("clock_time", "0 seconds")
-        return clock.unionByName(_with_clock_time(messages), allowMissingColumns=True)
+    def replay(self, capture: DataFrame, slices: int, order_by: str = "publish_time") -> DataFrame:
+        """Deliver captured messages in ``slices`` of time, each with its tick, and stream them a slice or so at a time.
+
+        Jobs then hold the windows of about one slice, not of the whole capture.
+        """
+        spark, micros = capture.sparkSession, F.unix_micros(order_by)
+        shares = [number / slices for number in range(1, slices + 1)]
+        ends = [*sorted(set(capture.agg(F.approx_percentile(micros, shares)).first()[0] or []))[:-1], END_OF_TIME]
+        staged, slice_end = scratch_folder(spark, "slices"), F.get(F.filter(F.lit(ends), lambda end: end >= micros), 0)
+        capture.withColumn("slice", slice_end).write.partitionBy("slice").parquet(staged)
+        largest = 1
+        for end in ends:
+            before = self._folder.size()
+            if Folder(spark, part := f"{staged}/slice={end}").exists():
+                spark.read.schema(capture.schema).parquet(part).write.mode("append").parquet(self.path)
+            self._tick(end)
+            largest = max(largest, self._folder.size() - before)
+        return watch_messages(spark, self.path, largest, dict(capture.dtypes))
 
     def _tick(self, micros: int) -> None:
-        name = f"tick-{uuid.uuid4().hex}.json"
-        self._folder.write_text(f"_{name}", json.dumps({"through": micros}))
+        name, content = f"tick-{uuid.uuid4().hex}.parquet", io.BytesIO()
+        pq.write_table(pa.table({"publish_time": pa.array([micros], pa.timestamp("us", "UTC"))}), content)
+        # File times are coarse. Waiting for the next one puts the tick strictly after all earlier files.
+        stamps: set[int] = set()
+        while len(stamps) < 2:
+            time.sleep(0.002)
+            self._folder.write_bytes(f"_{name}", content.getvalue())
+            stamps.add(self._folder.modified_at(f"_{name}"))
         self._folder.rename(f"_{name}", name)
 
 
-def _with_clock_time(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("clock_time", on_clock("publish_time"))
+def _with_clock(messages: DataFrame, complete_until: Column) -> DataFrame:
+    # The watermark is taken from the readings and handed on, in a column's metadata, to the publish time.
+    reading = F.coalesce(shifted("complete_until", _CLOCK_LEAD), F.timestamp_micros(F.lit(0)))
+    read = messages.withColumn("complete_until", complete_until).withColumn("clock_time", reading)
+    read = read.withWatermark("clock_time", "0 seconds")
+    published = shifted("publish_time", _CLOCK_LEAD).alias("clock_time", metadata=read.schema["clock_time"].metadata)
+    return read.select(*messages.columns, "complete_until", published)

@@ -55,6 +55,10 @@ class Dataset:
         """Calls of the post-load validation."""
         return self._read("validation_requests", schemas.VALIDATION_REQUEST)
 
+    def size_of(self, name: str) -> int:
+        """The bytes that a table's files take."""
+        return Folder(self.spark, f"{self.folder}/{name}.parquet").size()
+
     def _read(self, name: str, columns: schemas.Columns, spread: bool = False) -> DataFrame:
         rows = self.spark.read.schema(schemas.ddl(columns)).parquet(f"{self.folder}/{name}.parquet")
         return self._spread(name, rows) if spread else rows
@@ -66,5 +70,4 @@ class Dataset:
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = Folder(self.spark, f"{self.folder}/{name}.parquet").size() < cores * MIN_SPLIT_BYTES
-        return rows.repartition(cores) if is_small else rows
+        return rows.repartition(cores) if self.size_of(name) < cores * MIN_SPLIT_BYTES else rows

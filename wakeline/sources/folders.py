@@ -8,9 +8,11 @@ from pyspark.sql.streaming import DataStreamReader
 MAX_BATCH_BYTES = 256 << 30
 
 
-def paced_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+def paced_reader(
+    spark: SparkSession, max_files: int | None = None, max_bytes: int = MAX_BATCH_BYTES
+) -> DataStreamReader:
     """A reader that takes a backlog of files in bounded micro-batches, so that a failure repeats only one."""
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": max_bytes}
     return spark.readStream.options(**limit)
 
 
@@ -36,6 +38,10 @@ class Folder:
         """Bytes in all files at or below the path."""
         return self._files.getContentSummary(self._at("")).getLength()
 
+    def modified_at(self, name: str) -> int:
+        """A file's time in epoch milliseconds, by the file system's own clock."""
+        return self._files.getFileStatus(self._at(name)).getModificationTime()
+
     def names(self, pattern: str) -> list[str]:
         """The last name of each path that matches a glob pattern inside the folder."""
         return [match.getPath().getName() for match in self._files.globStatus(self._at(pattern)) or []]
@@ -48,12 +54,24 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._at(name))
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._at(name), self._at(new_name)):
             raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
+
+    def rename_unless_taken(self, name: str, new_name: str) -> None:
+        """Leave a file where it is if another has got the new name first."""
+        try:
+            if not self.exists(new_name):
+                self.rename(name, new_name)
+        except OSError:
+            if not self.exists(new_name):
+                raise

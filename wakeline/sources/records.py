@@ -3,34 +3,56 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeline.functions.json_texts import members
 from wakeline.schemas import Columns, ddl
 from wakeline.sources.folders import Folder
 
 # Spark's default format would cut times to milliseconds and print them in the session's zone.
 JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
+# The JVM's parser refuses a longer string.
+_LONGEST_STRING = 20_000_000
+
 
 def append_records(records: DataFrame, path: str, load: str | None = None) -> None:
-    """Add one JSON object per row, all at once and in a subfolder of their own, so that jobs can share a folder.
+    """Add one JSON object per row; see ``append_load``."""
+    append_load(Folder(records.sparkSession, path), records.write.options(**JSON_OPTIONS).json, load)
+
+
+def append_load(folder: Folder, write: Callable[[str], None], load: str | None = None) -> None:
+    """Add what ``write`` puts at a path, all at once and in a subfolder of its own, so that jobs can share a folder.
 
     A write that may be repeated names its ``load``, and is skipped if an earlier attempt succeeded.
     """
-    folder, attempt = Folder(records.sparkSession, path), uuid.uuid4()
+    attempt = uuid.uuid4()
     staged, published = f"_staged-{attempt}", f"load={load or attempt}"
     if not folder.exists(published):
-        records.write.options(**JSON_OPTIONS).json(f"{folder.path}/{staged}")
+        write(f"{folder.path}/{staged}")
         folder.rename(staged, published)
 
 
 def read_records(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
-    """Every record in the folder; none if nothing has been written there yet."""
+    """Every record in the folder, however long; none if nothing has been written there yet."""
     if not Folder(spark, path).exists():
         return no_rows(spark, columns)
-    return spark.read.schema(ddl(columns)).options(**JSON_OPTIONS, mode="FAILFAST").json(path).select(*columns)
+    lines = spark.read.schema("value string").text(path).where(F.trim("value") != "")
+    in_record = {name: kind for name, kind in columns.items() if name not in lines.columns}
+    return with_record(lines, "value", in_record).select(*columns)
+
+
+def with_record(rows: DataFrame, text: str, columns: Columns) -> DataFrame:
+    """Add the ``columns`` of the JSON record in a text column. A text that is no such record fails the job."""
+    is_long = F.octet_length(text) > _LONGEST_STRING
+    rows = rows.withColumn("long_record", members(F.when(is_long, F.col(text))))
+    usual = F.from_json(F.when(F.isnull("long_record"), F.col(text)), ddl(columns), JSON_OPTIONS | {"mode": "FAILFAST"})
+    texts = F.map_from_arrays("long_record.key", "long_record.text")
+    values = {name: F.coalesce(F.col("record")[name], texts[name].cast(kind)) for name, kind in columns.items()}
+    return rows.withColumn("record", usual).withColumns(values).drop("record", "long_record")
 
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:

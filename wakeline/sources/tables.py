@@ -1,95 +1,77 @@
 """Partitioned Parquet tables whose writes appear all at once or not at all.
 
 Spark's overwrite modes delete old files before the new ones are in place and cannot empty a
-partition, and its append mode repeats the rows of a retried micro-batch. So Spark's Parquet writer
-is pointed at a hidden folder, which one rename then publishes together with a manifest of the
-folders now in use::
+partition, and its append mode repeats the rows of a retried micro-batch. So Spark writes each load
+to a new folder, where it stays, and one small file then names the folders in use::
 
-    <table>/version=7/kind=append/event_date=2026-03-02/part-....parquet
-    <table>/version=7/_manifest.json
+    <table>/_data/write=<id>/event_date=2026-03-02/part-....parquet
+    <table>/_log/7.json
 
-Published files are never changed or deleted, so a DataFrame keeps showing the version that it was
-read from. Like a streaming checkpoint, a table needs a file system with an atomic rename.
+Both names are hidden from Parquet readers, so reading ``<table>`` directly cannot mix in replaced rows.
+Nothing is changed or deleted, so a DataFrame keeps showing the version that it was read from.
 """
 
 from __future__ import annotations
 
 import json
+import logging
+import threading
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
-from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeline.schemas import Layout, ddl
-from wakeline.session import is_local, preferring
-from wakeline.sources.folders import Folder, paced_reader
+from wakeline.session import writing_tables
+from wakeline.sources.folders import Folder
 from wakeline.sources.records import no_rows
 
-Partitions = Collection[str | date]
+log = logging.getLogger(__name__)
 
-APPEND, REWRITE = "kind=append", "kind=rewrite"
+Partitions = Collection[str | date]
 
 # Enough that few of a write's days share a bucket. Adaptive execution sizes the tasks, not this number.
 WRITE_BUCKETS = 199
 
-WRITE_SETTINGS = {
-    # JSON payloads take less than half the space that Snappy leaves, at the same speed.
-    "spark.sql.parquet.compression.codec": "zstd",
-    # The default, INT96, has no min/max statistics, so filters on time could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task opens its partitions' files one after another, so even a small write is spread out.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
-    # Shredding guesses a payload schema from a file's first rows, which all come from one source table.
-    "spark.sql.variant.inferShreddingSchema": "false",
-}
-
-# Shuffled bytes per write task. A cluster wants large files; one machine wants a busy day on all its cores.
-_TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
-CLUSTER_TASK_BYTES, LOCAL_TASK_BYTES = "256m", "16m"
-
 # These values rarely repeat. Parquet would build a dictionary of them only to throw it away.
 PARQUET_OPTIONS = {
     f"parquet.enable.dictionary#{column}": "false"
-    for column in (
-        "event_id",
-        "event_timestamp",
-        "ingested_at",
-        "payload_json",
-        "payload_before_json",
-        "payload.value",
-        "payload_before.value",
-    )
+    for column in ("event_id", "event_timestamp", "ingested_at", "payload", "payload_json", "payload_before_json")
 }
 
+# Where Spark puts rows without a partition value.
+_NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# HDFS refuses to rename onto an existing file. Elsewhere this keeps at least one application's writers apart.
+_publishing = threading.RLock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the partitions that were about to be replaced. Run the job again."""
 
 
+class SchemaError(TypeError):
+    """Rows lack a column of the table, or have one of another type. Nothing was written."""
+
+
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table: the writes that make up each partition, and how far each writer got."""
+    """One version of a table: the writes that make up each partition, and how far each writer got.
+
+    The last three say what this version did: the write that it ``appended``, the partitions whose rows it
+    ``restated``, and the write that had rows ``refused``. A compaction neither appends nor restates.
+    """
 
     version: int = 0
     partitions: Mapping[str, list[str]] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
-
-    def changed_since(self, earlier: Manifest) -> set[str]:
-        """The partitions that were added to, replaced or emptied after an earlier version."""
-        names = {*self.partitions, *earlier.partitions}
-        return {name for name in names if self.partitions.get(name) != earlier.partitions.get(name)}
-
-    def added_since(self, earlier: Manifest) -> Manifest:
-        """This version without the writes that an earlier one already had."""
-        added = {
-            name: [write for write in writes if write not in earlier.partitions.get(name, [])]
-            for name, writes in self.partitions.items()
-        }
-        return Manifest(self.version, added, self.progress)
+    appended: str | None = None
+    restated: Sequence[str] = ()
+    refused: str | None = None
 
 
 class Table:
@@ -100,125 +82,163 @@ class Table:
         self.layout = layout
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self.data_path = f"{self.path}/_data"
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The manifest of a version, by default the newest. Version 0 is the table before any write."""
         if version is None:
             version = self._newest_version()
-        if version == 0:
-            return Manifest()
-        return Manifest(**json.loads(self._folder.read_text(f"version={version}/_manifest.json")))
+        return Manifest(**json.loads(self._folder.read_text(f"_log/{version}.json"))) if version else Manifest()
+
+    def changes(self, since: int, until: Manifest) -> tuple[Manifest, set[str]]:
+        """What happened after a version: the appends to other partitions, to ``read`` at, and the restated ones."""
+        if not since:
+            return until, set()
+        added, restated = {}, set()
+        for step in map(self.manifest, range(since + 1, until.version + 1)):
+            restated.update(step.restated)
+            for name in (name for name, writes in step.partitions.items() if step.appended in writes):
+                added.setdefault(name, []).append(step.appended)
+        return Manifest(until.version, {name: added[name] for name in added.keys() - restated}), restated
 
     def read(self, partitions: Partitions | None = None, at: Manifest | None = None) -> DataFrame:
         """The rows of all or some partitions. Other partitions' folders are not even listed."""
         folders = self.folders(partitions, at)
         if not folders:
             return no_rows(self.spark, self.layout.columns)
-        reader = self.spark.read.schema(ddl(self.layout.columns)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.layout.columns)
+        reader = self.spark.read.schema(ddl({**self.layout.columns, "write": "string"}))
+        return reader.option("basePath", self.data_path).parquet(*folders).select(*self.layout.columns)
 
-    def read_appends(self, max_files: int | None = None) -> DataFrame:
-        """A stream of every appended row. Rewrites, such as compactions, are not delivered again."""
-        reader = paced_reader(self.spark, max_files).schema(ddl(self.layout.columns)).option("basePath", self.path)
-        return reader.parquet(f"{self.path}/version=*/{APPEND}").select(*self.layout.columns)
+    def read_refused(self) -> DataFrame:
+        """The rows that writes offered with a null in a required column, and their ``missing_columns``."""
+        columns = {**self.layout.columns, "missing_columns": "string"}
+        steps = map(self.manifest, range(self._newest_version() + 1))
+        folders = [f"{self.path}/_refused/{step.refused}" for step in steps if step.refused]
+        return self.spark.read.schema(ddl(columns)).parquet(*folders) if folders else no_rows(self.spark, columns)
+
+    def watch_versions(self, per_batch: int) -> DataFrame:
+        """A stream of the number of every ``version``. It lists no data files."""
+        reader = self.spark.readStream.schema("version bigint").option("maxFilesPerTrigger", per_batch)
+        return reader.json(f"{self.path}/_log/[0-9]*")
 
     def folders(self, partitions: Partitions | None = None, at: Manifest | None = None) -> list[str]:
         """The data folders in use. They hold plain Parquet files, which any other tool can read."""
         stored = (at or self.manifest()).partitions
-        names = stored if partitions is None else sorted(set(map(str, partitions)))
+        names = sorted(stored if partitions is None else set(map(str, partitions)))
         return [self._data_folder(write, name) for name in names for write in stored.get(name, [])]
 
-    def replaced_folders(self) -> list[str]:
-        """The data folders no longer in use. They may be removed once no job or stream has to read them."""
-        current = self.manifest()
-        writes = (f"version={number + 1}/{kind}" for number, kind in product(range(current.version), (APPEND, REWRITE)))
+    def unused_folders(self) -> list[str]:
+        """The data folders that were replaced, or never published. Remove only those older than any running job."""
+        writes = self._folder.names("_data/write=*")
         written = {self._data_folder(write, name) for write in writes for name in self._partitions_of(write)}
-        return sorted(written - set(self.folders(at=current)))
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together and sort them. Adaptive execution splits a large partition."""
-        return self.sort(rows.hint("rebalance", WRITE_BUCKETS, self.layout.partition_by))
+        return sorted(written - set(self.folders()))
 
-    def sort(self, rows: DataFrame) -> DataFrame:
-        """Put each task's rows in the order in which they are stored."""
-        return rows.sortWithinPartitions(self.layout.partition_by, *self.layout.cluster_by)
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together. Adaptive execution splits a large partition."""
+        return rows.hint("rebalance", WRITE_BUCKETS, self.layout.partition_by)
 
-    def append(self, rows: DataFrame, *, progress: Mapping[str, int] | None = None, arranged: bool = False) -> None:
-        """Add rows. Appends never conflict with other writers.
+    def append(
+        self, rows: DataFrame | None, *, progress: Mapping[str, int] | None = None, gathered: bool = False
+    ) -> bool:
+        """Add rows, and say whether there were any. Appends never conflict with other writers.
 
         ``progress`` is published with the rows, so that a restarted writer can tell what it has
-        already written. ``arranged`` says that the rows need no further shuffle or sort.
+        already written. ``gathered`` says that the rows need no further shuffle.
         """
-        staged, written = self._stage(rows, APPEND, arranged)
-        self._publish(staged, APPEND, written, set(), Manifest(), progress)
+        write, written = self._write(rows, gathered)
+        self._publish(write, written, progress)
+        return bool(written)
 
     def replace(
         self,
-        rows: DataFrame,
+        rows: DataFrame | None,
         partitions: Partitions | None = None,
         *,
         based_on: Manifest | None = None,
         progress: Mapping[str, int] | None = None,
-        arranged: bool = False,
+        gathered: bool = False,
+        same_content: bool = False,
     ) -> None:
         """Replace the whole table, or only ``partitions``; those that get no rows become empty.
 
-        Fails, publishing nothing, if one of them changed after ``based_on``: the version that the
-        rows were derived from, by default the one current at this call.
+        Fails, publishing nothing, if one of them changed after ``based_on``: the version that the rows were
+        derived from, by default the one current at this call. ``same_content`` tells followers to ignore it.
         """
         based_on = based_on or self.manifest()
-        staged, written = self._stage(rows, REWRITE, arranged)
+        write, written = self._write(rows, gathered, checked=same_content)
         replaced = {*based_on.partitions, *written} if partitions is None else set(map(str, partitions))
-        if strays := written - replaced:
+        if strays := written - replaced - {_NO_PARTITION}:
             raise ValueError(f"rows for partitions that are not being replaced: {sorted(strays)}")
-        self._publish(staged, REWRITE, written, replaced, based_on, progress)
+        expected = {name: based_on.partitions.get(name) for name in replaced - {_NO_PARTITION}}
+        self._publish(write, written, progress, expected, same_content)
 
     def _data_folder(self, write: str, partition: str) -> str:
-        return f"{self.path}/{write}/{self.layout.partition_by}={partition}"
+        return f"{self.data_path}/{write}/{self.layout.partition_by}={partition}"
 
     def _partitions_of(self, write: str) -> set[str]:
-        return {name.partition("=")[2] for name in self._folder.names(f"{write}/{self.layout.partition_by}=*")}
+        return {name.partition("=")[2] for name in self._folder.names(f"_data/{write}/{self.layout.partition_by}=*")}
 
     def _newest_version(self) -> int:
         """Versions are numbered without gaps, so a few probes find the last without listing them all."""
 
         def is_missing(version: int) -> bool:
-            return not self._folder.exists(f"version={version}")
+            return not self._folder.exists(f"_log/{version}.json")
 
         limit = 1
         while not is_missing(limit):
             limit *= 2
         return bisect_left(range(1, limit), True, lo=limit // 2, key=is_missing)
 
-    def _stage(self, rows: DataFrame, kind: str, arranged: bool) -> tuple[str, set[str]]:
-        staged = f"_staged-{uuid.uuid4().hex}"
+    def _missing_columns(self) -> Column:
+        return F.concat_ws(",", *(F.expr(f"if({name} IS NULL, '{name}', NULL)") for name in self.layout.required))
+
+    def _write(self, rows: DataFrame | None, gathered: bool, checked: bool = False) -> tuple[str, set[str]]:
+        """Write rows to a new folder. Refused rows take no partition, so that one pass sets them apart."""
+        write, partition_by = f"write={uuid.uuid4()}", self.layout.partition_by
+        if rows is None:
+            return write, set()
+        if unlike := sorted(self.layout.columns.items() - set(rows.dtypes)):
+            raise SchemaError(f"{self.path} needs the columns {ddl(dict(unlike))}")
         rows = rows.select(*self.layout.columns)
-        writer = (rows if arranged else self.arrange(rows)).write.options(**PARQUET_OPTIONS)
-        task_bytes = LOCAL_TASK_BYTES if is_local(self.spark) else CLUSTER_TASK_BYTES
-        with preferring(rows.sparkSession, WRITE_SETTINGS | {_TASK_BYTES: task_bytes}):
-            writer.partitionBy(self.layout.partition_by).parquet(f"{self.path}/{staged}/{kind}")
-        return staged, self._partitions_of(f"{staged}/{kind}")
+        if self.layout.required and not checked:
+            rows = rows.withColumn(partition_by, F.when(self._missing_columns() == "", self.layout.partition_value()))
+        rows = (rows if gathered else self.gather(rows)).sortWithinPartitions(partition_by, *self.layout.cluster_by)
+        with writing_tables(rows.sparkSession):
+            rows.write.options(**PARQUET_OPTIONS).partitionBy(partition_by).parquet(f"{self.data_path}/{write}")
+
+        written = self._partitions_of(write)
+        if _NO_PARTITION in written:
+            refused = self.read(at=Manifest(partitions={_NO_PARTITION: [write]}))
+            details = {partition_by: self.layout.partition_value(), "missing_columns": self._missing_columns()}
+            with writing_tables(self.spark):
+                refused.withColumns(details).write.parquet(f"{self.path}/_refused/{write}")
+            log.error("%s refused rows with a null in a required column; see _refused/%s", self.path, write)
+        return write, written
 
     def _publish(
         self,
-        staged: str,
-        kind: str,
+        write: str,
         written: set[str],
-        replaced: set[str],
-        based_on: Manifest,
         progress: Mapping[str, int] | None,
+        replaced: Mapping[str, list[str] | None] | None = None,
+        same_content: bool = False,
     ) -> None:
-        location = staged
-        while self._folder.exists(location):
-            current = self.manifest()
-            if clashes := replaced & current.changed_since(based_on):
-                raise ConcurrentWriteError(f"{self.path}: changed meanwhile: {sorted(clashes)}")
-            target = f"version={current.version + 1}"
-            partitions = {name: writes for name, writes in current.partitions.items() if name not in replaced}
-            partitions |= {name: [*partitions.get(name, []), f"{target}/{kind}"] for name in written}
-            manifest = Manifest(current.version + 1, partitions, {**current.progress, **(progress or {})})
-            self._folder.write_text(f"{location}/_manifest.json", json.dumps(asdict(manifest), sort_keys=True))
-            self._folder.rename(location, target)
-            # If another writer took this version first, the rename put our folder inside theirs,
-            # where it is still hidden, and the next turn moves it on.
-            location = f"{target}/{staged}"
+        """``replaced`` gives the writes that each partition to be replaced is expected to have."""
+        draft, target, dropped = f"_log/_{uuid.uuid4().hex}", None, replaced or {}
+        with _publishing:
+            while not target or self._folder.exists(draft):
+                current = self.manifest()
+                if clashes := sorted(name for name in dropped if current.partitions.get(name) != dropped[name]):
+                    raise ConcurrentWriteError(f"{self.path}: changed meanwhile: {clashes}")
+                partitions = {name: writes for name, writes in current.partitions.items() if name not in dropped}
+                manifest = Manifest(
+                    version=current.version + 1,
+                    partitions=partitions | {n: [*partitions.get(n, []), write] for n in written - {_NO_PARTITION}},
+                    progress={**current.progress, **(progress or {})},
+                    appended=write if replaced is None else None,
+                    restated=[] if same_content else sorted(dropped),
+                    refused=write if _NO_PARTITION in written else None,
+                )
+                target = f"_log/{manifest.version}.json"
+                self._folder.write_text(draft, json.dumps(asdict(manifest), sort_keys=True))
+                self._folder.rename_unless_taken(draft, target)

@@ -7,37 +7,39 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import floor_time, interval, shifted
-from wakeline.operators.envelopes import decode, raw_events
-from wakeline.operators.versions import DEDUP_WINDOW, latest, with_event_date
+from wakeline.functions.times import floor_time, interval, shifted, utc_day
+from wakeline.operators.envelopes import decode, raw_events, valid_envelopes, with_arrival
+from wakeline.operators.versions import DEDUP_WINDOW
 from wakeline.schemas import RAW, RAW_EVENT, Layout
-from wakeline.sources.bus import on_clock
+from wakeline.session import cached
 from wakeline.sources.tables import Table
+from wakeline.streaming.holding import CANDIDATE, Turn, close_windows, take_turns
 from wakeline.streaming.runner import StreamingJob
 
 _DELIVERY = {"message_id": "bigint", "publish_time": "timestamp"}
-_KEPT_EVENT = RAW.columns | {"copies": "bigint"}
 
-FIRST_SENDS = Layout(_DELIVERY | _KEPT_EVENT, RAW.partition_by, RAW.cluster_by)
-WINDOW_WINNERS = Layout({"window_start": "timestamp"} | _KEPT_EVENT, RAW.partition_by, RAW.cluster_by)
+WINDOW_WINNERS = Layout({"window_start": "timestamp", **RAW.columns, "copies": "bigint"}, "event_date", RAW.cluster_by)
 LATE_EVENT = {"window_start": "timestamp"} | _DELIVERY | RAW_EVENT
 
+# A message that waits for the clock, with its body; or, without one, the first message of a run that may go on.
+HELD_SEND = _DELIVERY | {"event_id": "string", "body": "binary", "copies": "bigint"}
 
-def first_sends(events: DataFrame, within: timedelta = DEDUP_WINDOW) -> DataFrame:
-    """The first row of each run of rows with one event id, with the run's length as ``copies``.
 
-    A row belongs to a run if it is published at most ``within`` after the row before it. That is a
-    session window: unlike ``dropDuplicatesWithinWatermark`` it picks the same row in any arrival
-    order, and it likewise forgets an id once the clock has passed the end of its run.
-    """
-    others = [name for name in events.columns if name not in ("clock_time", "publish_time", "message_id", "event_id")]
-    runs = events.groupBy("event_id", F.session_window("clock_time", interval(within))).agg(
-        F.min(F.struct("publish_time", "message_id", *others)).alias("first"), F.count("*").alias("copies")
-    )
-    return runs.select("event_id", "first.*", "copies")
+class FirstSends:
+    """The ``events`` that are no resends, and, once no more can follow, how many ``copies`` each had."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        counts = _DELIVERY | {"copies": "bigint", "publish_date": "date"}
+        self.events = Table(spark, f"{path}/events", Layout(_DELIVERY | RAW.columns, "event_date", RAW.cluster_by))
+        self.copies = Table(spark, f"{path}/copies", Layout(counts, "publish_date", ("message_id",)))
+
+    def read(self) -> DataFrame:
+        """The events with their ``copies``, which is null while resends may still come."""
+        totals = self.copies.read().groupBy("message_id").agg(F.sum("copies").alias("copies"))
+        return self.events.read().join(totals, "message_id", "left")
 
 
 def drop_resends(
@@ -48,9 +50,37 @@ def drop_resends(
     within: timedelta = DEDUP_WINDOW,
     run_time: datetime | None = None,
 ) -> StreamingJob:
-    """Append the valid messages that are no resend of a recent event to a ``FIRST_SENDS`` table."""
-    events = first_sends(raw_events(decode(messages), run_time), within)
-    return job.append_to_table("first-sends", events, Table(messages.sparkSession, path, FIRST_SENDS))
+    """Write the first of each run of valid messages with one event id to the ``FirstSends`` at ``path``.
+
+    A message belongs to a run if it is published at most ``within`` after the one before it. That is a
+    session window: unlike ``dropDuplicatesWithinWatermark`` it picks the same message in any arrival order.
+    The first is written as soon as the clock passes it, and its id is forgotten when the run ends.
+    A message behind the clock joins a run that is still open, and otherwise passes as a first send.
+    """
+    output = FirstSends(messages.sparkSession, path)
+
+    def play(turn: Turn) -> None:
+        columns = [*HELD_SEND, "deadline"]
+        sends = valid_envelopes(turn.batch.rows).select(*columns).union(turn.held().select(*columns))
+        has_come = F.unix_micros("publish_time") <= turn.now
+        first = F.min(F.struct(F.col("body").isNotNull(), "publish_time", "message_id", "body")).alias("first")
+        runs = sends.where(has_come).groupBy("event_id", F.session_window("deadline", interval(within)))
+        runs = runs.agg(first, F.sum("copies").alias("copies"), F.max("deadline").alias("deadline"))
+        with cached(runs.select("*", "first.*").select(*columns)) as runs:
+            begun, ended = runs.agg(F.count("body"), F.count_if(turn.is_due())).first()
+            if begun:
+                firsts = runs.where(F.col("body").isNotNull()).select(*_DELIVERY, "body")
+                turn.batch.append_to_table(raw_events(decode(firsts), run_time), output.events)
+            if ended:
+                counts = runs.where(turn.is_due()).withColumn("publish_date", utc_day("publish_time"))
+                turn.batch.append_to_table(counts, output.copies)
+            going_on = runs.where(~turn.is_due()).withColumn("body", F.lit(None).cast("binary"))
+            turn.finish(going_on.union(sends.where(~has_come)))
+
+    # Sessions are measured on the deadlines, which lie as far apart as the publish times.
+    timed = {"deadline": shifted("publish_time", within), "copies": F.lit(1).cast("bigint")}
+    decoded = decode(messages).withColumns(timed).select(*HELD_SEND, "deadline", "reason", "complete_until")
+    return take_turns(job, "first-sends", decoded, HELD_SEND, play)
 
 
 def resolve_by_event_time(
@@ -66,17 +96,29 @@ def resolve_by_event_time(
     """Append each key's last write per window of event time to a ``WINDOW_WINNERS`` table.
 
     A window takes messages until ``allowed_lateness`` after its end, by the bus's clock, so a
-    producer whose clock runs ahead cannot close others' windows. Messages published later are
-    written to ``late_path`` as ``LATE_EVENT`` records.
+    producer whose clock runs ahead cannot close others' windows. Messages published or delivered
+    later are written to ``late_path`` as ``LATE_EVENT`` records.
     """
-    events = raw_events(decode(messages), run_time).withColumn("window_start", floor_time("event_timestamp", window))
-    # The deadline is read on the bus's clock, so it takes over the watermark of clock_time.
-    deadline = on_clock(shifted("window_start", window + allowed_lateness))
-    events = events.select("*", deadline.alias("deadline", metadata=events.schema["clock_time"].metadata))
-    on_time = F.col("clock_time") < F.col("deadline")
-    winners = latest(events.where(on_time).drop("clock_time"), ["business_key", "deadline", "window_start"])
-    job.append_to_table("winners", with_event_date(winners), Table(messages.sparkSession, winners_path, WINDOW_WINNERS))
-    return job.append_records("late", events.where(~on_time).select(*LATE_EVENT), late_path)
+    winners, span = Table(messages.sparkSession, winners_path, WINDOW_WINNERS), window + allowed_lateness
+
+    def with_start(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_start", shifted("deadline", -span))
+
+    def play(turn: Turn) -> None:
+        events = valid_envelopes(turn.batch.rows)
+        is_late = (F.col("publish_time") >= F.col("deadline")) | turn.was_due()
+        late = with_start(raw_events(events.where(is_late))).select(*LATE_EVENT)
+        close_windows(
+            turn,
+            events.where(~is_late),
+            ["business_key"],
+            lambda closed: turn.batch.append_to_table(with_start(closed), winners),
+            lambda: turn.batch.append_records(late, late_path),
+        )
+
+    deadline = shifted(floor_time("event_timestamp", window), span)
+    decoded = with_arrival(decode(messages), run_time).withColumn("deadline", F.when(F.isnull("reason"), deadline))
+    return take_turns(job, "winners", decoded, CANDIDATE, play)
 
 
 def window_outcomes(winners: DataFrame, late: DataFrame) -> DataFrame:

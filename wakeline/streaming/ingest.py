@@ -2,60 +2,95 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wakeline.operators.envelopes import decode, raw_events, rejects, to_raw, valid_envelopes
-from wakeline.operators.versions import DEDUP_WINDOW, INGEST_KEY, latest, with_event_date
-from wakeline.schemas import RAW, REJECT
+from wakeline.functions.times import floor_time, shifted
+from wakeline.operators.envelopes import decode, is_valid, rejects, to_raw, valid_envelopes, with_arrival
+from wakeline.operators.versions import DEDUP_WINDOW, INGEST_KEY
+from wakeline.plans.late_messages import LateMessages
+from wakeline.schemas import RAW
 from wakeline.session import cached
-from wakeline.sources.bus import deliveries, publish_window
+from wakeline.sources.bus import deliveries
 from wakeline.sources.tables import Table
+from wakeline.sources.topics import FailureOutput
+from wakeline.streaming.holding import CANDIDATE, Turn, by_deadline, close_windows, take_turns
 from wakeline.streaming.runner import MicroBatch, StreamingJob
 
-BUS_REJECT = {"message_id": "bigint"} | REJECT
+log = logging.getLogger(__name__)
+
+LATE_MESSAGES = "messages_late"
 
 
 def ingest_messages(
     job: StreamingJob,
     messages: DataFrame,
     raw_path: str,
-    dead_letter_path: str,
+    dead_letters: FailureOutput,
     *,
+    late_path: str | None = None,
     window: timedelta = DEDUP_WINDOW,
+    allowed_lateness: timedelta = timedelta(0),
     keys: Sequence[str] = INGEST_KEY,
     run_time: datetime | None = None,
 ) -> StreamingJob:
-    """Append each key's last write per window of publish time to the raw table; dead-letter the rest.
+    """Append each key's last write per window of publish time to the raw table; dead-letter invalid messages.
 
-    ``messages`` must have a clock (see ``wakeline.sources.bus``). The state is one row per key and
-    open window, and a window is written when it closes. ``job.wait()`` returns the ingest counters.
+    ``messages`` must have a clock (see ``wakeline.sources.bus``). A window is written and forgotten when
+    the clock is ``allowed_lateness`` past its end. ``job.wait()`` returns the ingest counters.
 
-    Dead letters have a query of their own. That decodes the bus a second time, but they never wait
-    for a window, take no state, and cannot be too late.
+    A valid message that comes after that, or whose ``delivered_at`` says so if the bus has that column, is
+    late. It is kept whole: in the ``LateMessages`` at ``late_path``, or else as a dead letter to replay.
     """
-    decoded = decode(messages)
-    events = raw_events(decoded, run_time).observe("decoded", F.count("*").alias("envelopes_decoded_ok"))
-    winners = latest(events.withColumn("window", publish_window(window)), [*keys, "window"]).observe(
-        "resolved",
-        F.count("*").alias("events_dedup_kept"),
-        F.sum(F.col("copies") - 1).alias("events_dedup_dropped"),
-        F.count_if(F.col("partition_date").isNull()).alias("events_invalid_timestamp"),
-    )
-    job.append_to_table("raw", with_event_date(winners), Table(messages.sparkSession, raw_path, RAW))
-    return route_dead_letters(job, decoded, dead_letter_path, run_time)
+    spark = messages.sparkSession
+    raw, late_store = Table(spark, raw_path, RAW), late_path and LateMessages(spark, late_path)
+    deadline = shifted(floor_time("publish_time", window), window + allowed_lateness)
+    is_overdue = F.col("delivered_at") >= F.col("deadline") if "delivered_at" in messages.columns else F.lit(False)
+
+    def play(turn: Turn) -> None:
+        batch, rows = turn.batch, deliveries(turn.batch.rows)
+        is_late = is_valid() & (turn.was_due() | is_overdue.eqNullSafe(True))
+
+        def set_aside() -> None:
+            ok, failed, late = rows.agg(F.count_if(is_valid()), F.count_if(~is_valid()), F.count_if(is_late)).first()
+            job.count(envelopes_decoded_ok=ok, envelopes_decoded_fail=failed, **{LATE_MESSAGES: late})
+            if late:
+                log.error("%d messages came after their window had closed, and were set aside", late)
+            if late and late_store:
+                batch.append_to_table(by_deadline(rows.where(is_late)), late_store.messages)
+            if failed or late and not late_store:
+                failures = _as_failures(rows, is_late) if late and not late_store else rows
+                batch.send_letters(rejects(failures, "message_id", run_time), dead_letters)
+
+        def emit(winners: DataFrame) -> None:
+            counters = Observation()
+            counted = raw.gather(winners).observe(
+                counters,
+                F.count("*").alias("events_dedup_kept"),
+                F.sum(F.col("copies") - 1).alias("events_dedup_dropped"),
+                F.count_if(F.col("partition_date").isNull()).alias("events_invalid_timestamp"),
+            )
+            if batch.append_to_table(counted, raw, gathered=True):
+                job.count(**counters.get)
+            if late_store:
+                batch.append_to_table(by_deadline(winners), late_store.on_time)
+
+        close_windows(turn, rows.where(is_valid() & ~is_late), list(keys), emit, set_aside)
+
+    decoded = with_arrival(decode(messages), run_time).withColumn("deadline", deadline)
+    return take_turns(job, "raw", decoded, CANDIDATE, play)
 
 
 def route_dead_letters(
-    job: StreamingJob, decoded: DataFrame, path: str, run_time: datetime | None = None
+    job: StreamingJob, messages: DataFrame, output: FailureOutput, run_time: datetime | None = None
 ) -> StreamingJob:
-    """Write each invalid message as a ``BUS_REJECT`` record at once, without waiting for any window."""
-    letters = rejects(deliveries(decoded), "message_id", run_time=run_time)
-    counted = letters.observe("rejected", F.count("*").alias("envelopes_decoded_fail"))
-    return job.append_records("dead-letters", counted, path)
+    """Only write the invalid messages, as ``ingest_messages`` does, for a bus that something else loads."""
+    letters = rejects(deliveries(decode(messages)), "message_id", run_time)
+    return job.apply_batches("dead-letters", letters, lambda batch: batch.send_letters(batch.rows, output))
 
 
 def ingest_exports(
@@ -66,7 +101,12 @@ def ingest_exports(
 
     def land(batch: MicroBatch) -> None:
         with cached(batch.rows) as decoded:
-            batch.append_records(rejects(decoded, run_time=run_time), error_prefix)
+            batch.send_letters(rejects(decoded, run_time=run_time), error_prefix)
             batch.append_to_table(valid_envelopes(decoded), raw)
 
     return job.apply_batches("exports", to_raw(decode(lines), run_time), land)
+
+
+def _as_failures(decoded: DataFrame, is_late: Column) -> DataFrame:
+    verdict = {"reason": "late", "error_text": "late:window_closed\nThe message's window had already been written."}
+    return decoded.withColumns({name: F.when(is_late, text).otherwise(F.col(name)) for name, text in verdict.items()})

@@ -9,25 +9,74 @@ from pyspark.sql import functions as F
 
 from wakeline.operators.bronze import to_bronze
 from wakeline.operators.envelopes import decode, is_valid, rejects, to_raw, valid_envelopes
-from wakeline.operators.silver import ORDERS, changes_of
+from wakeline.operators.silver import ORDERS
 from wakeline.plans.incremental import OrdersMart
 from wakeline.schemas import EVENT_HEADER
-from wakeline.session import cached
-from wakeline.sources.tables import Table
+from wakeline.session import cached, run_together
+from wakeline.sources.bus import deliveries
+from wakeline.sources.tables import Manifest, Table
 from wakeline.streaming.runner import MicroBatch, StreamingJob
 
 # All that a merge reads. Projections and filters inside a micro-batch do not reach the source, so
-# the jobs apply them to the stream.
+# the job applies them to the stream.
 _MERGED_COLUMNS = (*EVENT_HEADER, "payload_json")
 
+VERSIONS_PER_BATCH = 500
+
+_RAW_VERSION = "raw-version"
+
+
+def follow_raw(
+    job: StreamingJob,
+    raw: Table,
+    bronze: Table | None,
+    mart: OrdersMart | None,
+    *,
+    versions_per_batch: int = VERSIONS_PER_BATCH,
+    run_time: datetime | None = None,
+) -> StreamingJob:
+    """Keep bronze and the orders mart equal to a full build from the raw table, whatever happens to that.
+
+    Appended rows are taken over, days that were reloaded or repaired are restated, and compactions are
+    passed over. Each target records the version of raw that it has reached, together with its rows.
+    """
+
+    def update_bronze(until: Manifest) -> None:
+        if bronze is None or (since := bronze.manifest().progress.get(_RAW_VERSION, 0)) >= until.version:
+            return
+        added, restated = raw.changes(since, until)
+        if restated:
+            bronze.replace(to_bronze(bronze.gather(raw.read(restated, until)), run_time), restated, gathered=True)
+        rows = to_bronze(bronze.gather(raw.read(at=added)), run_time) if added.partitions else None
+        bronze.append(rows, progress={_RAW_VERSION: until.version}, gathered=True)
+
+    def update_mart(until: Manifest) -> None:
+        if mart is None:
+            return
+        if (since := mart.revisions.manifest().progress.get(_RAW_VERSION, 0)) < until.version:
+            (added, restated), progress = raw.changes(since, until), {_RAW_VERSION: until.version}
+            if restated:
+                mart.restate(restated, raw.read(at=until))
+            if added.partitions:
+                mart.merge(raw.read(at=added), progress)
+            else:
+                mart.revisions.append(None, progress=progress)
+        mart.refresh_gold(run_time)
+
+    def apply(batch: MicroBatch) -> None:
+        until = raw.manifest(batch.rows.agg(F.max("version")).first()[0] or 0)
+        run_together(raw.spark, lambda: update_bronze(until), lambda: update_mart(until))
+
+    return job.apply_batches("follow", raw.watch_versions(versions_per_batch), apply)
+
 
 def append_bronze(
     job: StreamingJob, raw: DataFrame, bronze: Table, *, run_time: datetime | None = None
 ) -> StreamingJob:
-    """Append every row of the raw stream to bronze once. The checkpoint takes the high-water mark's place."""
+    """Append every row of a stream of raw events to bronze once. The checkpoint takes the high-water mark's place."""
 
     def append(batch: MicroBatch) -> None:
-        batch.append_to_table(to_bronze(bronze.arrange(batch.rows), run_time), bronze, arranged=True)
+        batch.append_to_table(to_bronze(bronze.gather(batch.rows), run_time), bronze, gathered=True)
 
     return job.apply_batches("bronze", raw, append)
 
@@ -39,20 +88,9 @@ def upsert_orders(
 
     def apply(batch: MicroBatch) -> None:
         with cached(batch.rows) as decoded:
-            batch.append_records(rejects(decoded, "message_id", run_time=run_time), dead_letter_path)
+            batch.send_letters(rejects(deliveries(decoded), "message_id", run_time), dead_letter_path)
             mart.merge(valid_envelopes(decoded))
 
     wanted = to_raw(decode(messages).where(~is_valid() | (F.col("source_table") == ORDERS)), run_time)
-    return job.apply_batches("orders", wanted.select(*_MERGED_COLUMNS, "message_id", "body", "reason"), apply)
-
-
-def maintain_gold(
-    job: StreamingJob, raw: DataFrame, mart: OrdersMart, *, run_time: datetime | None = None
-) -> StreamingJob:
-    """Merge each increment of the raw stream into the mart, and recompute the gold days that it touches."""
-
-    def apply(batch: MicroBatch) -> None:
-        mart.merge(batch.rows)
-        mart.refresh_gold(run_time)
-
-    return job.apply_batches("gold", changes_of(raw).select(*_MERGED_COLUMNS), apply)
+    wanted = wanted.select(*_MERGED_COLUMNS, "message_id", "body", "reason", "error_text")
+    return job.apply_batches("orders", wanted, apply)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakeline.functions.times import interval
-from wakeline.session import cached, is_local, preferring
+from wakeline.session import is_local, preferring
 from wakeline.sources.records import JSON_OPTIONS, append_records
 from wakeline.sources.tables import Table
+from wakeline.sources.topics import FailureOutput, send_letters
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +32,6 @@ STREAM_SETTINGS = {
 
 LATE_GROUPS = "groups_behind_watermark"
 
-_ADAPTIVE = "spark.sql.adaptive.enabled"
 _POLL_SECONDS = 5
 
 
@@ -42,11 +43,16 @@ class MicroBatch:
     query_id: str
     number: int
 
-    def append_to_table(self, rows: DataFrame, table: Table, *, arranged: bool = False) -> None:
-        """Append rows made from this batch."""
-        writer = f"stream-{self.query_id}"
-        if self.number > table.manifest().progress.get(writer, -1):
-            table.append(rows, progress={writer: self.number}, arranged=arranged)
+    def append_to_table(self, rows: DataFrame, table: Table, *, gathered: bool = False) -> bool:
+        """Append rows made from this batch, and say whether that added any."""
+        writer, before = f"stream-{self.query_id}", table.manifest()
+        if self.number <= before.progress.get(writer, -1):
+            return False
+        return table.append(rows, progress={writer: self.number}, gathered=gathered)
+
+    def send_letters(self, letters: DataFrame, output: FailureOutput) -> None:
+        """Write this batch's dead letters."""
+        send_letters(letters, output, f"{self.query_id}-{self.number}")
 
     def append_records(self, records: DataFrame, path: str) -> None:
         """Append JSON records made from this batch."""
@@ -64,18 +70,13 @@ class StreamingJob:
         self.checkpoint_path = checkpoint_path
         self.every = every
         self.queries: list[StreamingQuery] = []
+        self._totals: Counter[str] = Counter()
+        self._counting = threading.Lock()
 
-    def append_to_table(self, name: str, rows: DataFrame, table: Table) -> StreamingJob:
-        """Append the results of closing windows to ``table`` exactly once."""
-
-        def append(batch: MicroBatch) -> None:
-            # Most batches close no window and should leave nothing in the table. Unlike a test for
-            # emptiness, counting runs every partition, which a batch needs for its state to be saved.
-            with cached(batch.rows) as closed:
-                if closed.count():
-                    batch.append_to_table(closed, table)
-
-        return self.apply_batches(name, rows, append)
+    def count(self, **amounts: int | None) -> None:
+        """Add to the totals that ``wait`` returns."""
+        with self._counting:
+            self._totals.update({name: amount or 0 for name, amount in amounts.items()})
 
     def append_records(self, name: str, records: DataFrame, path: str, *partition_by: str) -> StreamingJob:
         """Write each row as a JSON line. The file sink's own log makes that exactly once."""
@@ -84,27 +85,17 @@ class StreamingJob:
 
     def apply_batches(self, name: str, rows: DataFrame, apply: Callable[[MicroBatch], None]) -> StreamingJob:
         """Call ``apply`` with each micro-batch. After a crash it may get the last one again."""
-        adaptive = rows.sparkSession.conf.get(_ADAPTIVE)
 
         def run(batch: DataFrame, number: int) -> None:
-            # Spark plans a stateful query without adaptive execution. The batch is planned by now, and
-            # its writes need that back, or each state partition would leave a small file for each day.
-            spark = batch.sparkSession
-            for_planning = spark.conf.get(_ADAPTIVE)
-            spark.conf.set(_ADAPTIVE, adaptive)
-            try:
-                apply(MicroBatch(batch, spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
-            finally:
-                spark.conf.set(_ADAPTIVE, for_planning)
+            apply(MicroBatch(batch, batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         return self._start(name, rows, rows.writeStream.foreachBatch(run))
 
     def wait(self) -> Counter[str]:
-        """Wait until all queries end, and return the totals of their observed metrics for this run.
+        """Wait until all queries end, and return what they have counted in this run.
 
         If one query fails, the others are stopped and its error is raised.
         """
-        totals: Counter[str] = Counter()
         counted = {query.id: -1 for query in self.queries}
         try:
             running = True
@@ -115,16 +106,27 @@ class StreamingJob:
                 for query in self.queries:
                     if error := query.exception():
                         raise error
-                    counted[query.id] = _add_metrics(totals, query, after=counted[query.id])
+                    counted[query.id] = self._report(query, after=counted[query.id])
         finally:
             self.stop()
-        return totals
+        return self._totals
 
     def stop(self) -> None:
         """Stop all queries. Their positions and open windows stay in the checkpoints."""
         for query in self.queries:
             query.stop()
 
+    def _report(self, query: StreamingQuery, after: int) -> int:
+        """Log the query's batches after the given one, and return the last batch's number."""
+        for progress in query.recentProgress:
+            if progress.batchId > after and "addBatch" in progress.durationMs:
+                after = progress.batchId
+                if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+                    self.count(**{LATE_GROUPS: late})
+                    log.error("%d groups of messages came too late for the monitor of their window", late)
+                log.info("batch %d of query %s done; totals of this run: %s", after, query.id, dict(self._totals))
+        return after
+
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingJob:
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint_path}/{name}").trigger(**trigger)
@@ -148,17 +150,3 @@ def _stream_settings(spark: SparkSession) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),
     }
-
-
-def _add_metrics(totals: Counter[str], query: StreamingQuery, after: int) -> int:
-    """Add the metrics of the query's batches after the given one, and return the last batch's number."""
-    for progress in query.recentProgress:
-        if progress.batchId > after and "addBatch" in progress.durationMs:
-            after = progress.batchId
-            for metrics in progress.observedMetrics.values():
-                totals.update({name: value or 0 for name, value in metrics.asDict().items()})
-            if late := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                totals[LATE_GROUPS] += late
-                log.error("%d groups of messages came after the bus clock had closed their window", late)
-            log.info("batch %d of query %s done; totals of this run: %s", after, query.id, dict(totals))
-    return after
