@@ -1,8 +1,9 @@
-"""Cumulative-link ordinal regression (McCullagh 1980) on sparse indicator features."""
+"""Cumulative-link ordinal regression (McCullagh 1980) on sparse features."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,35 +13,46 @@ from wakeline.llm.optimize import minimize
 _NEGLIGIBLE = 0.01
 
 
+class SparseMatrix(NamedTuple):
+    """The row, the feature and the value of each entry that is not zero."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.rows, self.values * weights[self.features], self.shape[0])
+
+    def transposed(self) -> SparseMatrix:
+        return SparseMatrix(self.features, self.rows, self.values, self.shape[::-1])
+
+
 @dataclass(frozen=True)
 class OrdinalModel:
-    """``P(grade > k) = sigmoid(sum of the row's weights - thresholds[k])``, with ascending thresholds.
-
-    Features are given as two arrays: the row and the feature of each indicator that is set.
-    """
+    """``P(grade > k) = sigmoid(features . weights - thresholds[k])``, with ascending thresholds."""
 
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def exceedance(self, rows: np.ndarray, features: np.ndarray, row_count: int) -> np.ndarray:
+    def exceedance(self, features: SparseMatrix) -> np.ndarray:
         """For each row and each grade but the highest, the probability of a higher one."""
-        return _sigmoid(np.bincount(rows, self.weights[features], row_count)[:, None] - self.thresholds)
+        return _sigmoid(features.times(self.weights)[:, None] - self.thresholds)
 
 
-def fit(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, size: int, penalty: float) -> OrdinalModel:
-    """Maximum likelihood for ``grades`` from 0 up, with ``size`` non-negative weights under an L1 ``penalty``.
+def fit(features: SparseMatrix, grades: np.ndarray, penalty: float) -> OrdinalModel:
+    """Maximum likelihood for ``grades`` from 0 up, with non-negative weights under an L1 ``penalty``.
 
     Weights are squares and gaps between thresholds are exponentials, so the problem has no constraints.
     """
-    cuts = max(int(grades.max(initial=0)), 1)
+    size, cuts = features.shape[1], max(int(grades.max(initial=0)), 1)
 
     def unpack(point: np.ndarray) -> OrdinalModel:
         return OrdinalModel(point[:size] ** 2, np.cumsum([point[size], *np.exp(point[size + 1 :])]))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         model = unpack(point)
-        latent = np.bincount(rows, model.weights[features], len(grades))
-        edges = np.concatenate([[-np.inf], model.thresholds, [np.inf]])
+        latent, edges = features.times(model.weights), np.concatenate([[-np.inf], model.thresholds, [np.inf]])
         above, below = latent - edges[grades], edges[grades + 1] - latent
         # sigmoid(above) - sigmoid(-below), as a product that never cancels.
         gap = np.maximum(above + below, 1e-12)
@@ -48,7 +60,7 @@ def fit(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, size: int, p
         narrowing = np.exp(-gap) / -np.expm1(-gap)
         by_above, by_below = -_sigmoid(-above) - narrowing, -_sigmoid(-below) - narrowing
 
-        by_weight = np.bincount(features, (by_above - by_below)[rows], size) + penalty
+        by_weight = features.transposed().times(by_above - by_below) + penalty
         by_edge = np.bincount(grades + 1, by_below, cuts + 2) - np.bincount(grades, by_above, cuts + 2)
         by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.concatenate([[1], np.exp(point[size + 1 :])])
         return value + penalty * model.weights.sum(), np.concatenate([2 * point[:size] * by_weight, by_gap])

@@ -16,7 +16,7 @@ from wakeline.llm.steps import settle, text_or_empty
 from wakeline.llm.texts import LOWER, Texts, as_lists, character_kinds, hash_spans, per_text, runs, text_slices
 
 # Besides the word itself, its beginnings of these lengths are terms, so that inflected forms share evidence.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(4, 9)
 # A term is a candidate feature if the toxic texts have it this many times as often as the others.
 MIN_LIFT = 4
 
@@ -32,7 +32,7 @@ class ToxicityModel:
         """A struct of ``severity``, the expected grade; ``grade``, the median one; and ``p_toxic`` for any above 0."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            exceeds = self.regression.exceedance(*_indicators(texts, self.terms), len(texts))
+            exceeds = self.regression.exceedance(_features(texts, self.terms))
             columns = [exceeds.sum(axis=1), (exceeds >= 0.5).sum(axis=1, dtype=np.int32), exceeds[:, 0]]
             return pa.StructArray.from_arrays(columns, ["severity", "grade", "p_toxic"])
 
@@ -66,21 +66,12 @@ def fit(
         return ToxicityModel(np.zeros(0, np.int64), ordinal.OrdinalModel(np.zeros(0), np.array([np.inf])))
 
     terms = _telling_terms(examples, n_toxic, n_harmless, max_terms)
-
-    def feature_lists(texts: pa.Array) -> pa.Array:
-        rows, features = _indicators(texts, terms)
-        return as_lists(features.astype(np.int32), np.bincount(rows, minlength=len(texts)))
-
-    found = per_text(feature_lists, "array<int>")("text").alias("features")
-    matrix = examples.select(F.xxhash64("text").alias("order"), "grade", found).toArrow().sort_by("order")
-    indicators = pc.list_parent_indices(matrix["features"]).to_numpy(), pc.list_flatten(matrix["features"]).to_numpy()
-    grades = matrix["grade"].to_numpy()
-    regression = ordinal.fit(*indicators, grades, len(terms), penalty)
+    features, grades = _training_matrix(examples, terms)
+    regression = ordinal.fit(features, grades, penalty)
     if split_toxic_into > 1:
-        evidence = np.bincount(indicators[0], regression.weights[indicators[1]], len(grades))
+        evidence = features.times(regression.weights)
         cuts = np.quantile(evidence[grades > 0], np.arange(1, split_toxic_into) / split_toxic_into, method="lower")
-        grades = np.where(grades > 0, 1 + np.searchsorted(np.unique(cuts), evidence), 0)
-        regression = ordinal.fit(*indicators, grades, len(terms), penalty)
+        regression = ordinal.fit(features, (1 + np.searchsorted(np.unique(cuts), evidence)) * (grades > 0), penalty)
     used = regression.weights > 0
     return ToxicityModel(terms[used], ordinal.OrdinalModel(regression.weights[used], regression.thresholds))
 
@@ -108,11 +99,27 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64)
 
 
-def _indicators(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row beside the number of each of the ``terms`` that it has."""
+def _features(texts: pa.Array, terms: np.ndarray) -> ordinal.SparseMatrix:
+    """A row per text and a column per term: 1 for a single use, growing with the logarithm of further ones."""
     rows, hashes = _terms(texts)
-    features = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(-1).to_numpy()
-    return np.divmod(np.unique((rows << 32 | features)[features >= 0]), 1 << 32)
+    numbers = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(-1).to_numpy()
+    cells, uses = np.unique_counts((rows << 32 | numbers)[numbers >= 0])
+    return ordinal.SparseMatrix(*np.divmod(cells, 1 << 32), np.log2(1 + uses), (len(texts), len(terms)))
+
+
+def _training_matrix(examples: DataFrame, terms: np.ndarray) -> tuple[ordinal.SparseMatrix, np.ndarray]:
+    """The features and the grades of all examples, in an order that does not depend on partitioning."""
+
+    def entries_of(texts: pa.Array) -> pa.Array:
+        rows, numbers, values, _ = _features(texts, terms)
+        entries = pa.StructArray.from_arrays([numbers.astype(np.int32), values.astype(np.float32)], ["term", "value"])
+        return as_lists(entries, np.bincount(rows, minlength=len(texts)))
+
+    found = per_text(entries_of, "array<struct<term: int, value: float>>")("text").alias("entries")
+    table = examples.select(F.xxhash64("text").alias("order"), "grade", found).toArrow().sort_by("order")
+    columns = pc.list_parent_indices(table["entries"]), *pc.list_flatten(table["entries"]).flatten()
+    matrix = ordinal.SparseMatrix(*(column.to_numpy() for column in columns), (len(table), len(terms)))
+    return matrix, table["grade"].to_numpy()
 
 
 def _telling_terms(examples: DataFrame, n_toxic: int, n_harmless: int, limit: int) -> np.ndarray:
