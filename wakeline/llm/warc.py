@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import string
@@ -91,8 +92,8 @@ def write_archives(
 def read_archives(archives: DataFrame, with_payloads: bool = False) -> DataFrame:
     """A ``CAPTURE`` for each response or revisit in each ``archive``, and on request its stored ``payload``.
 
-    Archives are streamed record by record. One that is cut short, or has a payload that does not match
-    its digest, fails the job.
+    Archives are streamed record by record, and may come from other crawlers, whose pages have no id.
+    One that is cut short, or has a payload that does not match its digest, fails the job.
     """
     schema = CAPTURE.append(pa.field("payload", pa.binary())) if with_payloads else CAPTURE
 
@@ -169,23 +170,37 @@ def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
     return {name.lower(): value.strip() for name, _, value in pairs}, rest
 
 
+def _number(text: str | None) -> int | None:
+    return int(text) if text else None
+
+
+def _stated_sha1(field: str) -> str | None:
+    """A digest field as hex. Many crawlers write it in base 32."""
+    algorithm, _, value = field.lower().partition(":")
+    if algorithm != "sha1":
+        return None
+    return base64.b32decode(value, casefold=True).hex() if len(value) == 32 else value
+
+
 def _captures(archive: str) -> Iterator[dict]:
     files, path = _locate(archive)
     with files.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
         for offset, length, record in _members(stream):
             fields, rest = _split_head(record)
+            if fields["warc-type"] not in ("response", "revisit"):
+                continue
             http, payload = _split_head(rest[: int(fields["content-length"])])
-            digest, is_stored = fields["warc-payload-digest"].removeprefix("sha1:"), fields["warc-type"] == "response"
-            if is_stored and hashlib.sha1(payload).hexdigest() != digest:
+            stated, is_stored = _stated_sha1(fields.get("warc-payload-digest", "")), fields["warc-type"] == "response"
+            digest = hashlib.sha1(payload).hexdigest() if is_stored else stated
+            if stated not in (digest, None):
                 raise ValueError(f"the payload at offset {offset} of {archive} does not match its digest")
-            page_id, refers_to = fields["warc-page-id"], fields.get("warc-refers-to-page-id")
             yield {
-                "page_id": int(page_id) if page_id else None,
+                "page_id": _number(fields.get("warc-page-id")),
                 "url": fields["warc-target-uri"],
                 "fetched_at": datetime.fromisoformat(fields["warc-date"]),
                 "record_type": fields["warc-type"],
-                "refers_to": int(refers_to) if refers_to else None,
-                "payload_bytes": len(payload) if is_stored else int(http["content-length"]),
+                "refers_to": _number(fields.get("warc-refers-to-page-id")),
+                "payload_bytes": len(payload) if is_stored else _number(http.get("content-length")),
                 "payload_digest": digest,
                 "archive": archive,
                 "offset": offset,
