@@ -7,7 +7,6 @@ are some key columns, a ``bucket`` and a ``count``.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
