@@ -76,7 +76,9 @@ class Blocks:
 
         asked = dealt.groupBy("block").applyInArrow(ask, "hash_range long, asker long, keys binary, counts binary")
         answered = asked.groupBy("hash_range").applyInArrow(_answer, "hash_range long, asker long, totals binary")
-        return dealt.groupBy("block").cogroup(answered.groupBy("asker")).applyInArrow(conclude, schema)
+        concluded = dealt.groupBy("block").cogroup(answered.groupBy("asker")).applyInArrow(conclude, schema)
+        # Little is left of a block, so the tasks above would each write a tiny file.
+        return concluded.hint("rebalance")
 
 
 def _answer(asked: pa.Table) -> pa.Table:
