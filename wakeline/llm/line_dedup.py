@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from wakeline.llm.edit_distance import MAX_EDITS, Lines
 from wakeline.llm.key_counts import Blocks
 from wakeline.llm.steps import row_key, settle, text_or_empty
 from wakeline.llm.texts import Texts, offsets, scramble, text_slices
-from wakeline.llm.tiles import Pairs, compare_in_tiles
+from wakeline.llm.tiles import Pairs, compare_in_shards, compare_in_tiles, crowded_keys
 
 BLANKS = " \t\v\f\r"
 
@@ -80,8 +81,7 @@ def _cleaned(docs: DataFrame, nearness: Nearness) -> DataFrame:
     )
     entries = settle(entries, "line-index")
 
-    postings = entries.where(F.col("key").isNotNull()).withColumn("probes", F.lit(True))
-    near = compare_in_tiles(postings, "line", lambda *tiles: _near_repeats(*tiles, nearness), _PLACE_SCHEMA)
+    near = _near_repeats(entries.where(F.col("key").isNotNull()), nearness)
     firsts = entries.where(F.col("key").isNull()).select(*_PLACE)
     verdicts = (
         firsts.unionByName(near.withColumnRenamed("line_no", "near_no"), allowMissingColumns=True)
@@ -93,6 +93,23 @@ def _cleaned(docs: DataFrame, nearness: Nearness) -> DataFrame:
     return _rewrite(rows.join(settle(verdicts, "kept-lines"), "row_key", "left"))
 
 
+def _near_repeats(postings: DataFrame, nearness: Nearness) -> DataFrame:
+    """The places of the lines that are near an earlier one, some more than once.
+
+    One near line is proof enough, and in a crowd of near copies almost every line finds one in its own
+    shard. Only the others go on to meet the whole crowd.
+    """
+    verify, crowded = partial(_verify, nearness=nearness), settle(crowded_keys(postings), "crowded-segments")
+    found = compare_in_shards(postings.withColumn("probes", F.lit(True)), crowded, "line", verify, _PLACE_SCHEMA)
+    if crowded.isEmpty():
+        return found
+    found, place = settle(found.distinct(), "near-repeats"), F.struct(*_PLACE).alias("place")
+    crowds = postings.join(crowded, "key", "left_semi").select("*", place)
+    crowds = crowds.join(found.select(place, F.lit(False).alias("probes")), "place", "left").fillna({"probes": True})
+    crowds = settle(crowds.drop("place").withColumn("indexed", F.lit(True)), "crowded-postings")
+    return found.union(compare_in_tiles(crowds, "line", verify, _PLACE_SCHEMA))
+
+
 def _rewrite(judged: DataFrame) -> DataFrame:
     """Keep the blank lines of each ``row`` and those whose numbers are in ``kept``."""
     lines, blanks, kept = F.col("lines"), F.col("blanks"), F.coalesce("kept", F.array())
@@ -179,8 +196,8 @@ def _entries(block: pa.Table, totals_of: Callable[[np.ndarray], np.ndarray], nea
     return pa.concat_tables([postings, block.select(_PLACE)], promote_options="default")
 
 
-def _near_repeats(tiles: pa.Table, pairs: Pairs, nearness: Nearness) -> Iterator[pa.Table]:
-    """The places of the lines that are near an earlier one. A line found once is not tried again."""
+def _verify(tiles: pa.Table, pairs: Pairs, nearness: Nearness) -> Iterator[pa.Table]:
+    """The place of the later line of each pair that is near. A line found once is not tried again."""
     lines, rank = Lines(tiles["line"]), np.argsort(_place_order(tiles, _PLACE))
     text = pc.rank(tiles["line"], tiebreaker="dense").to_numpy()
     repeats = np.zeros(len(tiles), bool)

@@ -20,7 +20,11 @@ _STEP_SETTINGS = {
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, where they outlive any executor, and free their shuffles' disk."""
+    """Write ``rows`` to the shared folder, where they outlive any executor, and free their shuffles' disk.
+
+    Settle an aggregate before joining it back to its rows. It is then broadcast if its files are small;
+    if not, adaptive execution splits the join's hot keys, which it cannot do beside a running aggregate.
+    """
     with preferring(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, purpose)
 

@@ -9,17 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeline.llm.steps import settle
 from wakeline.llm.texts import chunks, offsets, ranges
 
 TILE_SIDE = 256
 PAIRS_AT_ONCE = 1 << 15
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+Comparison = Callable[[pa.Table, Pairs], Iterator[pa.Table]]
 
 
-def compare_in_tiles(
-    postings: DataFrame, spread_by: str, compare: Callable[[pa.Table, Pairs], Iterator[pa.Table]], schema: str
+def crowded_keys(postings: DataFrame) -> DataFrame:
+    """The keys for which ``compare_in_shards`` leaves pairs out, each with its number of ``shards``."""
+    return postings.groupBy("key").agg(F.ceil(F.count("*") / TILE_SIDE).alias("shards")).where("shards > 1")
+
+
+def compare_in_shards(
+    postings: DataFrame, crowded: DataFrame, spread_by: str, compare: Comparison, schema: str
 ) -> DataFrame:
+    """Like ``compare_in_tiles``, but at a linear cost: under the ``crowded_keys``, a posting meets only its shard."""
+    shard = F.pmod(F.xxhash64(spread_by, "key"), F.coalesce("shards", F.lit(1)))
+    return _compare(postings.join(crowded, "key", "left").withColumn("tile", shard), compare, schema)
+
+
+def compare_in_tiles(postings: DataFrame, spread_by: str, compare: Comparison, schema: str) -> DataFrame:
     """Show ``compare`` every posting that ``probes`` a ``key`` beside every other that is ``indexed`` under it.
 
     A crowded key is cut, by the hash of ``spread_by``, into a grid of tiles with about ``TILE_SIDE``
@@ -39,12 +52,15 @@ def compare_in_tiles(
         "indexed": F.col("indexed") & (tile % width == column),
     }
     tiled = (
-        postings.join(grids.where((height > 0) & (width > 0)), "key")
+        postings.join(settle(grids.where((height > 0) & (width > 0)), "tile-grids"), "key")
         .withColumn("tile", F.explode(F.array_union(along_row, down_column)))
         .withColumns(roles)
         .drop("height", "width")
     )
+    return _compare(tiled, compare, schema)
+
 
+def _compare(tiled: DataFrame, compare: Comparison, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
             for matches in compare(tiles, _pairs(tiles)):
