@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = renamings.pop() if renamings else links.select(F.col("a").alias("node"), F.col("a").alias("label"))
     for names in reversed(renamings):
-        labels = relabel(names, "label", labels)
+        labels = settle(relabel(names, "label", labels), "component-labels")
     return labels
 
 

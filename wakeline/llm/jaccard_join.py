@@ -27,17 +27,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.components import connected_components, contract, relabel
 from wakeline.llm.key_counts import Blocks
 from wakeline.llm.steps import settle, text_or_empty
-from wakeline.llm.texts import (
-    Texts,
-    as_blobs,
-    as_lists,
-    from_blobs,
-    hash_spans,
-    hash_windows,
-    offsets,
-    runs,
-    text_slices,
-)
+from wakeline.llm.texts import Texts, as_lists, from_blobs, hash_spans, hash_windows, offsets, runs, text_slices
 from wakeline.llm.tiles import Pairs, compare_in_tiles
 
 SUFFIX_PARTS = 256
@@ -82,7 +72,7 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> Da
     the shingles; links are confirmed on the words themselves.
     """
     members = _members(docs, similarity)
-    names = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
+    names = settle(members.groupBy("label").agg(F.min("doc_id").alias("component_id")), "component-ids")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return members.join(names, "label").select(
         "doc_id", F.col("size").alias("n_shingles"), component.alias("component_id")
@@ -115,7 +105,7 @@ def _members(docs: DataFrame, similarity: Similarity) -> DataFrame:
     postings = postings.select("key", "node", "size", (F.col("n_unique") + F.col("place")).alias("position"))
 
     tried = settle(_verify(_pairs_with_typical(postings, similarity), linkable, similarity), "typical-links")
-    groups = settle(connected_components(tried.where("linked")), "typical-groups")
+    groups = connected_components(tried.where("linked"))
 
     untried = _pairs_across(groups, postings, linkable, similarity).join(tried, ["a", "b"], "left_anti")
     bridges = settle(_verify(untried, linkable, similarity).where("linked"), "bridges")
@@ -208,7 +198,7 @@ def _pairs_with_typical(postings: DataFrame, similarity: Similarity) -> DataFram
     typical = postings.groupBy("key").agg(F.min(F.struct("position", "node", "size")).alias("typical"))
     size, other_size = F.col("size"), F.col("typical.size")
     following = F.least(size - F.col("position"), other_size - F.col("typical.position"))
-    met = postings.join(typical, "key").where(
+    met = postings.join(settle(typical, "typical-texts"), "key").where(
         (F.col("node") != F.col("typical.node"))
         & similarity.is_reached(F.least(size, other_size), size, other_size)
         & similarity.is_reached(following, size, other_size)
@@ -228,7 +218,7 @@ def _pairs_across(groups: DataFrame, postings: DataFrame, index: DataFrame, simi
     )
     # The largest group of a shingle only gets probed, so its members never meet each other.
     roles = [(F.col("label") != F.col("largest")).alias("probes"), F.lit(True).alias("indexed")]
-    entries = labelled.join(contested, "key").select(*labelled.columns, *roles)
+    entries = labelled.join(settle(contested, "contested-shingles"), "key").select(*labelled.columns, *roles)
     entries = settle(entries.join(index.select("node", "n_unique", "suffix"), "node"), "contested-postings")
 
     def filtered(tiles: pa.Table, pairs: Pairs) -> Iterator[pa.Table]:
