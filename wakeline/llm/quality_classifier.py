@@ -120,7 +120,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     scored and learned from. Rows without an id or label are scored but not learned from. Other columns
     are ignored, and no rows give no rows.
     """
-    measured = settle(docs.select("doc_id", document_statistics("text").alias("statistics")), "statistics")
+    measured = _measure(docs)
     return measured.select("doc_id", fit(measured, labels).score("statistics").alias("score"))
 
 
@@ -129,8 +129,12 @@ def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM)
 
     Texts are measured a second time rather than shuffled to their scores.
     """
-    model = fit(docs.select("doc_id", document_statistics("text").alias("statistics")), labels)
-    return docs.where(model.score(document_statistics("text")) >= keep_from)
+    return docs.where(fit(_measure(docs), labels).score(document_statistics("text")) >= keep_from)
+
+
+def _measure(docs: DataFrame) -> DataFrame:
+    """Written out, so that measuring and fitting do not each keep a Python worker in the same task."""
+    return settle(docs.select("doc_id", document_statistics("text").alias("statistics")), "statistics")
 
 
 def _as_matrix(statistics: pa.Array) -> np.ndarray:
