@@ -18,6 +18,7 @@ USES = {
     "reflowed": (ORIGINAL.lower().replace(" ", ",\n"), False),
     "other values": (QUESTION.format("Zoé", "1,250.5", "miles", "Ravi", "seven", "miles", "Zoé", "Ravi"), True),
     "interrupted": (ORIGINAL.replace("further.", "further, as they do on most days."), False),
+    "one name altered once": (QUESTION.format("Ann", 3, "km", "Bob", 12, "km", "Ann", "Kim"), False),
     "short item": (SHORT_ITEM, False),
     "figures": (FIGURES, False),
     "one name becomes two": (QUESTION.format("Eve", 3, "km", "Ravi", 12, "km", "Kim", "Ravi"), None),

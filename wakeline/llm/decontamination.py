@@ -65,45 +65,19 @@ def find_leaks(
 ) -> DataFrame:
     """A row per document and item in it: ``row_key``, ``item_id``, ``coverage``, ``reparameterised``, and a span.
 
-    An item is in a document if consistent windows cover ``min_tokens`` of its tokens, or all of a shorter
-    one; ``coverage`` is the covered share. ``start`` and ``end`` enclose the windows, in code points. An item of
-    fewer tokens than a ``window`` cannot be told from chance and matches nothing, nor does a null one.
+    An item is in a document if literal or consistent windows cover ``min_tokens`` of its tokens, or all of a
+    shorter one; ``coverage`` is the covered share. ``start`` and ``end`` enclose the windows, in code points. An
+    item of fewer tokens than a ``window`` cannot be told from chance and matches nothing, nor does a null one.
     """
     item_key = F.struct("item_id", F.xxhash64(text_or_empty()).alias("text_hash"))
     items = benchmark.select(item_key.alias("owner"), text_or_empty().alias("text")).distinct()
     wanted = settle(_windows(items, window), "benchmark-windows")
     seen = _windows(docs.select(row_key().alias("owner"), text_or_empty().alias("text")), window, _sieve(wanted))
-    hits = seen.alias("doc").join(wanted.alias("item"), "template")
-
-    def token(kind: Column, place: Column) -> Column:
-        was, now = F.col("item.values")[place].alias("was"), F.col("doc.values")[place].alias("now")
-        return F.struct((F.col("item.position") + place).alias("at"), kind.alias("kind"), was, now)
-
-    def all_of(lists: Column | str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_set(lists)))
-
-    pair = [F.col("doc.owner").alias("row_key"), F.col("item.owner").alias("item_key"), "item.n_tokens"]
-    span = [F.min("start").alias("start"), F.max("end").alias("end")]
-    shift = (F.col("doc.position") - F.col("item.position")).alias("shift")
-    tokens = hits.select(*pair, shift, "doc.start", "doc.end", F.inline(F.transform("item.kinds", token)))
-
-    def kinds_of(value: Column | str, where: str) -> Column:
-        return F.size(F.collect_set(F.when(F.expr(where), F.col(value) if isinstance(value, str) else value)))
-
-    slots, names, change = f"kind != {WORD}", f"kind = {NAME}", F.xxhash64("was", "now")
-    is_consistent = (kinds_of(change, slots) == kinds_of("was", slots)) & (
-        kinds_of(change, names) == kinds_of("now", names)
-    )
-    alignments = tokens.groupBy("row_key", "item_key", "n_tokens", "shift").agg(
-        is_consistent.alias("is_consistent"),
-        F.collect_set("at").alias("covered"),
-        F.bool_or(F.col("was") != F.col("now")).alias("changed"),
-        *span,
-    )
+    covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("covered")
     return (
-        alignments.where("is_consistent")
+        _alignments(seen.alias("doc").join(wanted.alias("item"), "template"))
         .groupBy("row_key", "item_key", "n_tokens")
-        .agg(F.size(all_of("covered")).alias("covered"), F.bool_or("changed").alias("reparameterised"), *span)
+        .agg(covered, F.bool_or("changed").alias("reparameterised"), *_span())
         .where(F.col("covered") >= F.least("n_tokens", F.lit(min_tokens)))
         .withColumn("coverage", F.col("covered") / F.col("n_tokens"))
         .select("row_key", "item_key.item_id", "coverage", "reparameterised", "start", "end")
@@ -135,6 +109,45 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **matching: int) ->
     return sieve.others(rows).unionByName(cleared).select("row.*")
 
 
+def _alignments(hits: DataFrame) -> DataFrame:
+    """For each place at which windows line an ``item`` up with a ``doc``: the item's tokens that count as ``covered``.
+
+    Where the slots are not filled consistently, only the windows that were copied literally count.
+    """
+
+    def token(kind: Column, place: Column) -> Column:
+        was, now = F.col("item.values")[place].alias("was"), F.col("doc.values")[place].alias("now")
+        return F.struct((F.col("item.position") + place).alias("at"), kind.alias("kind"), was, now)
+
+    def determines(side: str, among: Column) -> Column:
+        """Whether each value on one side always comes with the same value on the other."""
+        values, pairs = (F.collect_set(F.when(among, value)) for value in (F.col(side), F.xxhash64("was", "now")))
+        return F.size(values) == F.size(pairs)
+
+    tokens = hits.select(
+        F.col("doc.owner").alias("row_key"),
+        F.col("item.owner").alias("item_key"),
+        "item.n_tokens",
+        (F.col("doc.position") - F.col("item.position")).alias("shift"),
+        "doc.start",
+        "doc.end",
+        (F.col("doc.values") == F.col("item.values")).alias("is_literal"),
+        F.inline(F.transform("item.kinds", token)),
+    )
+    is_consistent = determines("was", F.col("kind") != WORD) & determines("now", F.col("kind") == NAME)
+    literal = F.collect_set(F.when(F.col("is_literal"), F.col("at")))
+    alignments = tokens.groupBy("row_key", "item_key", "n_tokens", "shift").agg(
+        F.when(is_consistent, F.collect_set("at")).otherwise(literal).alias("covered"),
+        (is_consistent & ~F.bool_and("is_literal")).alias("changed"),
+        *_span(),
+    )
+    return alignments.where(F.size("covered") > 0)
+
+
+def _span() -> list[Column]:
+    return [F.min("start").alias("start"), F.max("end").alias("end")]
+
+
 def _sieve(windows: DataFrame) -> Broadcast:
     bit = F.pmod("template", F.lit(SIEVE_BITS))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
