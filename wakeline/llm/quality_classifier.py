@@ -86,7 +86,7 @@ class QualityModel:
         return posterior(statistics)
 
 
-def fit(measured: DataFrame, labels: DataFrame, pooling: float = 0.5, shrinkage: float = 0.1) -> QualityModel:
+def fit(measured: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.05) -> QualityModel:
     """Fit on all rows of ``measured`` (``doc_id``, ``statistics``) that ``labels`` gives a ``quality`` of 0 or 1.
 
     Each class's covariance is drawn towards the pooled one by ``pooling``, then towards the diagonal of
