@@ -36,6 +36,8 @@ def pytest_generate_tests(metafunc):
 def spark():
     settings = {
         "spark.driver.memory": "4g",
+        # Tests run many small plans once each, which the optimizing compiler would only slow down.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with a clock change in March, so that any dependence on the zone shows.

@@ -22,7 +22,6 @@ from wakeline.operators.envelopes import (
     with_arrival,
 )
 from wakeline.operators.gold import amount_rejects
-from wakeline.operators.parsing import with_sealed
 from wakeline.operators.payloads import observed_schema
 from wakeline.operators.silver import current_orders
 from wakeline.operators.validation import run_checks, with_target_dates
@@ -77,7 +76,8 @@ def test_only_texts_that_the_jvm_cannot_read_exactly_are_handed_to_python(spark,
     usual = ['{"a": 1.5}', '{"a": "1e2", "b": 1e2}', f'{{"a": "{"x" * 5000}"}}', "{"]
     unusual = ['{"a": 1e2}', "[" * 2000]
     texts = spark.createDataFrame([(text,) for text in usual + unusual], "text string")
-    parsed = with_sealed(texts, ["a"], ["a"], sealed=F.col("text"))
+    sealed = json_values.without_limits(json_values.sealed_json(texts.text), texts.text, ["a"], ["a"])
+    parsed = texts.withColumn("sealed", sealed)
     assert [row.text for row in parsed.where("to_json(sealed) = '0'").select("text").collect()] == unusual
 
 

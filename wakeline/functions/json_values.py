@@ -1,7 +1,7 @@
 """Reading JSON texts strictly, through Spark's VARIANT type.
 
-Spark copies a VARIANT recursively, and one that is nearly as deep as its parser allows overflows the
-stack. So objects and arrays are not taken out of a parsed text: scalars are read from where they are.
+Spark's parser limits depth and length and rounds long numbers, and copying a VARIANT that is nearly as
+deep as it allows overflows the stack. The few texts that this concerns are outlined in Python instead.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from wakeline.functions.json_texts import outline
 # Any JSON value can be cast to a string. These types take one kind each, and the last two copy nothing.
 ONLY_STRINGS, ONLY_OBJECTS, ONLY_ARRAYS = "binary", "struct<>", "array<struct<>>"
 
-# No text of this many bytes reaches a limit of Spark's parser, or is too deep to copy.
-SHORT_TEXT = 1000
+# This depth can be copied, and no text of twice as many bytes reaches a limit of Spark's parser.
+_SAFE_DEPTH = 500
 
 # Random, so that no sender can end a text with it. It never shows in a result.
 _SEAL = secrets.token_hex(8)
@@ -32,9 +32,16 @@ def sealed_json(text: Column) -> Column:
 
     Spark's parser stops after the first value and ignores what follows it. The seal ends up in
     second place only if the text is exactly one value, so no second pass has to check that.
+    A text with enough brackets to be too deep to copy is not parsed; see ``without_limits``.
     """
     has_bad_escape = text.contains(r"\u") & text.rlike(_BAD_ESCAPE)
-    return F.when(~has_bad_escape, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))))
+    may_be_deep = is_long(text) & (F.regexp_count(text, F.lit(r"[\[{]")) > _SAFE_DEPTH)
+    return F.when(~has_bad_escape & ~may_be_deep, F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SEAL}"]'))))
+
+
+def is_long(text: Column) -> Column:
+    """Whether a text is long enough that ``sealed_json`` might refuse it although it is JSON."""
+    return F.octet_length(text) > 2 * _SAFE_DEPTH
 
 
 def without_limits(sealed: Column, text: Column, keys: Collection[str], numbers_as_text: Collection[str]) -> Column:
@@ -43,10 +50,9 @@ def without_limits(sealed: Column, text: Column, keys: Collection[str], numbers_
     That concerns a long text that was refused, perhaps only for its depth or the length of a key, string
     or number; and a number under one of the keys in ``numbers_as_text`` that was rounded to a double.
     """
-    needs_python = (F.octet_length(text) > SHORT_TEXT) & ~is_intact(sealed)
+    needs_python = is_long(text) & ~is_intact(sealed)
     for key in numbers_as_text:
-        is_number = member(sealed, key, ONLY_STRINGS).isNull() & member(sealed, key, "double").isNotNull()
-        needs_python |= is_number & (F.schema_of_variant(member(sealed, key, "variant")) == "DOUBLE")
+        needs_python |= F.schema_of_variant(member(sealed, key, "variant")) == "DOUBLE"
     return F.coalesce(outline(F.when(needs_python & F.is_valid_utf8(text), text), keys, numbers_as_text, _SEAL), sealed)
 
 
@@ -66,15 +72,6 @@ def member(sealed: Column, key: str, data_type: str) -> Column:
     return F.try_variant_get(sealed, "$[0]", f"`{key}` {data_type}")[key]
 
 
-def shallow_member(sealed: Column, key: str) -> Column:
-    """A top-level key's value as a VARIANT in which an object or array is empty; SQL null if it is absent."""
-    return (
-        F.when(member(sealed, key, ONLY_OBJECTS).isNotNull(), F.parse_json(F.lit("{}")))
-        .when(member(sealed, key, ONLY_ARRAYS).isNotNull(), F.parse_json(F.lit("[]")))
-        .otherwise(member(sealed, key, "variant"))
-    )
-
-
 def json_type(value: Column) -> Column:
     """The type of a JSON value: string, number, boolean, null, object or array."""
     # Only scalars get as far as this, which would describe everything inside an object or array.

@@ -19,7 +19,7 @@ LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168, 336)
 
 def to_bronze(raw: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Every raw row, and whether each of its payloads parses as strict JSON."""
-    texts = {"payload_parsed": F.col("payload_json"), "before_parsed": F.col("payload_before_json")}
+    texts = {"payload_parsed": "payload_json", "before_parsed": "payload_before_json"}
     flags = {name: is_intact(F.col(name)) for name in texts}
     parsed = with_sealed(raw, **texts).withColumns({**flags, "bronze_loaded_at": instant(run_time)})
     return parsed.select(*BRONZE.columns)

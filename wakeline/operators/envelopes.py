@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import canonical_payloads
-from wakeline.functions.json_values import ONLY_OBJECTS, ONLY_STRINGS, SHORT_TEXT, member, shallow_member, unsealed
+from wakeline.functions.json_values import ONLY_OBJECTS, ONLY_STRINGS, member, unsealed
 from wakeline.functions.text import trimmed, whole_number
 from wakeline.functions.times import in_calendar, instant, parse_time, utc_day, written_date
 from wakeline.operators.parsing import computed_once, with_sealed
@@ -74,8 +74,8 @@ class Field:
 
     @cached_property
     def sent(self) -> Column:
-        """The key's JSON value; SQL null if it is absent. In a long text, an object or array comes empty."""
-        return F.when(F.col("is_long"), shallow_member(F.col("sealed"), self.name)).otherwise(self.sent_as("variant"))
+        """The key's JSON value; SQL null if it is absent."""
+        return self.sent_as("variant")
 
     @cached_property
     def text(self) -> Column:
@@ -123,9 +123,8 @@ def inspect(messages: DataFrame) -> DataFrame:
     casts = ", ".join(f"{name} {field.kind.cast_to}" for name, field in FIELDS.items())
     # Times and whole numbers may be sent as strings of digits, so an outline can give them exactly that way.
     numeric = [name for name, field in FIELDS.items() if field.kind in (TIME, WHOLE)]
-    rows = with_sealed(messages, list(FIELDS), numeric, sealed=_body_text())
-    is_long = F.octet_length(_body_text()) > SHORT_TEXT
-    rows = rows.withColumns({"casts": unsealed(F.col("sealed"), casts), "is_long": is_long})
+    rows = with_sealed(messages, FIELDS, numeric, sealed="body")
+    rows = rows.withColumn("casts", unsealed(F.col("sealed"), casts))
     rows = rows.select("*", *map(_text, FIELDS.values()))
     # Each time gets a step, and so a generated method, of its own. In one method the fields would
     # come to about 8,000 bytes, beyond which the JVM only interprets code.

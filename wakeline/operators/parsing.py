@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,25 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def with_sealed(
-    rows: DataFrame, keys: Collection[str] = (), numbers_as_text: Collection[str] = (), **texts: Column
+    rows: DataFrame, keys: Collection[str] = (), numbers_as_text: Collection[str] = (), **texts: str
 ) -> DataFrame:
-    """Add a sealed VARIANT for each of the ``texts``, to read ``keys`` from; see ``without_limits``."""
-    parsed = rows.withColumns({name: sealed_json(text) for name, text in texts.items()})
-    complete = (without_limits(F.col(name), text, keys, numbers_as_text).alias(name) for name, text in texts.items())
-    return parsed.select(*(name for name in rows.columns if name not in texts), F.inline(F.array(F.struct(*complete))))
+    """Add a sealed VARIANT for each of the columns in ``texts``, to read ``keys`` from; see ``without_limits``."""
+    context = rows.sparkSession.sparkContext
+    steps = [_parsing(context, name, text, tuple(keys), tuple(numbers_as_text)) for name, text in texts.items()]
+    in_jvm, completed = zip(*steps)
+    return rows.select("*", *in_jvm).select(*rows.columns, F.inline(F.array(F.struct(*completed))))
 
 
 def with_fields(rows: DataFrame, text: str, **keys: str) -> DataFrame:
     """Add ``is_json`` for a text column, and under each name in ``keys`` the ``field_text`` of that key."""
-    wanted, sealed = list(keys.values()), F.col("sealed")
+    sealed = F.col("sealed")
     fields = {name: field_text(sealed, key) for name, key in keys.items()}
-    parsed = with_sealed(rows, wanted, wanted, sealed=F.col(text))
+    parsed = with_sealed(rows, keys.values(), keys.values(), sealed=text)
     return parsed.withColumns({"is_json": is_intact(sealed), **fields}).drop("sealed")
+
+
+@cache
+def _parsing(context: SparkContext, name: str, text: str, keys: tuple, numbers_as_text: tuple) -> tuple[Column, Column]:
+    """These take many calls to the JVM to build. They are kept per context, to which a Python function is tied."""
+    source = F.col(text).cast("string")
+    return sealed_json(source).alias(name), without_limits(F.col(name), source, keys, numbers_as_text).alias(name)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.functions.json_texts import CHANGE_KINDS, member_changes, members
-from wakeline.functions.json_values import SHORT_TEXT, json_type, sealed_json, unsealed
+from wakeline.functions.json_values import is_long, json_type, sealed_json, unsealed
 from wakeline.operators.parsing import computed_once
 
 
@@ -25,13 +25,10 @@ def observed_schema(raw: DataFrame) -> DataFrame:
     """Per source table and schema version: each top-level key's JSON types, how common, and since when."""
     version = ["source_table", "schema_version"]
     text, types = F.col("payload_json"), F.col("types")
-    # The JVM has to copy the members to type them, so it leaves long texts with many brackets to Python.
-    is_long = F.octet_length(text) > SHORT_TEXT
-    is_shallow = ~is_long | (F.regexp_count(text, F.lit(r"[\[{]")) <= SHORT_TEXT // 2)
     values = unsealed(F.col("sealed"), "map<string,variant>")
-    typed = computed_once(raw, "sealed", F.when(is_shallow, sealed_json(text)))
+    typed = computed_once(raw, "sealed", sealed_json(text))
     typed = computed_once(typed, "types", F.transform_values(values, lambda _, value: json_type(value)))
-    typed = typed.withColumn("listed", members(F.when(types.isNull() & is_long, text)))
+    typed = typed.withColumn("listed", members(F.when(types.isNull() & is_long(text), text)))
     fields = (
         computed_once(typed, "types", F.coalesce(types, F.map_from_arrays("listed.key", "listed.type")))
         .where(types.isNotNull() & F.col("source_table").isNotNull() & F.col("schema_version").isNotNull())

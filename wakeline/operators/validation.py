@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.json_values import field_text, is_intact, shallow_member
+from wakeline.functions.json_values import field_text, is_intact, member
 from wakeline.functions.times import HOUR, floor_time, parse_date, shifted, utc_day
 from wakeline.operators.freshness import MAX_LAG_MINUTES, lag_histogram, percentiles
 from wakeline.operators.parsing import computed_once, with_sealed
@@ -43,8 +43,8 @@ def with_target_dates(requests: DataFrame) -> DataFrame:
     """
     body, yesterday = F.col("parsed_body"), F.date_sub(utc_day("requested_at"), 1)
     named = parse_date(field_text(body, "target_date"))
-    target = F.when(~is_intact(body) | shallow_member(body, "target_date").isNull(), yesterday).otherwise(named)
-    dated = computed_once(with_sealed(requests, ["target_date"], parsed_body=F.col("body")), "target_date", target)
+    target = F.when(~is_intact(body) | member(body, "target_date", "variant").isNull(), yesterday).otherwise(named)
+    dated = computed_once(with_sealed(requests, ["target_date"], parsed_body="body"), "target_date", target)
     return dated.select("request_id", "requested_at", "target_date")
 
 

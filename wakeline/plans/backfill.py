@@ -86,9 +86,9 @@ def _load(
 ) -> dict[str, int]:
     """Hand each key's last write among decoded lines to ``store``, write the error files, and count."""
     with cached(with_arrival(lines, run_time)) as decoded:
-        counters = ingest_counters(decoded, keys).first().asDict()
-        run_together(
+        counters, *_ = run_together(
             lines.sparkSession,
+            lambda: ingest_counters(decoded, keys).first().asDict(),
             lambda: store(with_event_date(spelled_last_writes(valid_envelopes(decoded), keys))),
             lambda: append_records(rejects(decoded, run_time=run_time), error_prefix),
         )

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM only interprets larger methods. Above this size Spark generates several small ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A job has more stages than the default of 100, and would compile the decoder again for every micro-batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 WRITE_SETTINGS = {
