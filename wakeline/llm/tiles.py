@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wakeline.llm.steps import settle
 from wakeline.llm.texts import chunks, offsets, ranges
 
-TILE_SIDE = 256
+TILE_SIDE = 128
 PAIRS_AT_ONCE = 1 << 15
 
 Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
