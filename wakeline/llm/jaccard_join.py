@@ -209,16 +209,18 @@ def _pairs_with_typical(postings: DataFrame, similarity: Similarity) -> DataFram
 def _pairs_across(groups: DataFrame, postings: DataFrame, index: DataFrame, similarity: Similarity) -> DataFrame:
     """All pairs from different ``groups`` that share a prefix shingle and pass the three filters."""
     labelled = relabel(postings.withColumn("label", F.col("node")), "label", groups)
-    contested = (
-        labelled.groupBy("key", "label")
-        .count()
-        .groupBy("key")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("n_groups"))
-        .where("n_groups > 1")
+    by_group = labelled.groupBy("key", "label").agg(F.count("*").alias("members"), F.min("size").alias("least_size"))
+    contested = by_group.groupBy("key").agg(
+        F.max(F.struct("members", "label"))["label"].alias("largest"),
+        F.min("least_size").alias("least_size"),
+        F.count("*").alias("n_groups"),
     )
+    entries = labelled.join(settle(contested.where("n_groups > 1"), "contested-shingles"), "key")
+    # What fails the positional filter against the smallest set of a shingle fails it against all.
+    entries = entries.where(similarity.is_reached(entries.size - entries.position, entries.size, entries.least_size))
     # The largest group of a shingle only gets probed, so its members never meet each other.
     roles = [(F.col("label") != F.col("largest")).alias("probes"), F.lit(True).alias("indexed")]
-    entries = labelled.join(settle(contested, "contested-shingles"), "key").select(*labelled.columns, *roles)
+    entries = entries.select(*labelled.columns, *roles)
     entries = settle(entries.join(index.select("node", "n_unique", "suffix"), "node"), "contested-postings")
 
     def filtered(tiles: pa.Table, pairs: Pairs) -> Iterator[pa.Table]:
