@@ -52,12 +52,13 @@ def test_a_named_load_of_records_lands_once(spark, tmp_path, crash_before_publis
 
 
 def test_a_backfill_survives_losing_its_cache_and_shuffle_files(spark, monkeypatch, tmp_path, raw_table):
-    def lose_the_executor_and_go_on(*arguments):
+    def lose_the_executor_and_go_on(spark, fill_the_cache, *writes):
+        fill_the_cache()
         environment = spark._jvm.org.apache.spark.SparkEnv.get()
         environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
         (cached_id,) = spark.sparkContext._jsc.getPersistentRDDs()
         environment.blockManager().master().removeRdd(cached_id, True)
-        return session.run_together(*arguments)
+        return session.run_together(spark, fill_the_cache, *writes)
 
     for number in range(3):
         (tmp_path / f"{number}.jsonl").write_text(f"{envelope(event_id=str(number))}\n\n" * 50)

@@ -12,6 +12,7 @@ import io
 import time
 import uuid
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -111,13 +112,13 @@ class Inbox:
         ends = [*sorted(set(capture.agg(F.approx_percentile(micros, shares)).first()[0] or []))[:-1], END_OF_TIME]
         staged, slice_end = scratch_folder(spark, "slices"), F.get(F.filter(F.lit(ends), lambda end: end >= micros), 0)
         capture.withColumn("slice", slice_end).write.partitionBy("slice").parquet(staged)
-        largest = 1
+        sizes = [self._folder.size()]
         for end in ends:
-            before = self._folder.size()
             if Folder(spark, part := f"{staged}/slice={end}").exists():
                 spark.read.schema(capture.schema).parquet(part).write.mode("append").parquet(self.path)
             self._tick(end)
-            largest = max(largest, self._folder.size() - before)
+            sizes.append(self._folder.size())
+        largest = max(after - before for before, after in pairwise(sizes))
         return watch_messages(spark, self.path, largest, dict(capture.dtypes))
 
     def _tick(self, micros: int) -> None:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wakeline.schemas import Layout, ddl
 from wakeline.session import writing_tables
-from wakeline.sources.folders import Folder
+from wakeline.sources.folders import Folder, paced_reader
 from wakeline.sources.records import no_rows
 
 log = logging.getLogger(__name__)
@@ -118,8 +118,9 @@ class Table:
 
     def watch_versions(self, per_batch: int) -> DataFrame:
         """A stream of the number of every ``version``. It lists no data files."""
-        reader = self.spark.readStream.schema("version bigint").option("maxFilesPerTrigger", per_batch)
-        return reader.json(f"{self.path}/_log/[0-9]*")
+        manifests = Folder(self.spark, f"{self.path}/_log")
+        manifests.create()
+        return paced_reader(self.spark, per_batch).schema("version bigint").json(manifests.path)
 
     def folders(self, partitions: Partitions | None = None, at: Manifest | None = None) -> list[str]:
         """The data folders in use. They hold plain Parquet files, which any other tool can read."""

@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakeline.functions.times import floor_time, interval, shifted, utc_day
+from wakeline.functions.times import floor_time, shifted, utc_day
 from wakeline.operators.envelopes import decode, raw_events, valid_envelopes, with_arrival
 from wakeline.operators.versions import DEDUP_WINDOW
 from wakeline.schemas import RAW, RAW_EVENT, Layout
@@ -63,10 +63,7 @@ def drop_resends(
         columns = [*HELD_SEND, "deadline"]
         sends = valid_envelopes(turn.batch.rows).select(*columns).union(turn.held().select(*columns))
         has_come = F.unix_micros("publish_time") <= turn.now
-        first = F.min(F.struct(F.col("body").isNotNull(), "publish_time", "message_id", "body")).alias("first")
-        runs = sends.where(has_come).groupBy("event_id", F.session_window("deadline", interval(within)))
-        runs = runs.agg(first, F.sum("copies").alias("copies"), F.max("deadline").alias("deadline"))
-        with cached(runs.select("*", "first.*").select(*columns)) as runs:
+        with cached(_runs(sends.where(has_come), within).select(*columns)) as runs:
             begun, ended = runs.agg(F.count("body"), F.count_if(turn.is_due())).first()
             if begun:
                 firsts = runs.where(F.col("body").isNotNull()).select(*_DELIVERY, "body")
@@ -77,12 +74,28 @@ def drop_resends(
             going_on = runs.where(~turn.is_due()).withColumn("body", F.lit(None).cast("binary"))
             turn.finish(going_on.union(sends.where(~has_come)))
 
-    # Sessions are measured on the deadlines, which lie as far apart as the publish times.
+    # Pauses are measured on the deadlines, which lie as far apart as the publish times.
     timed = {"deadline": shifted("publish_time", within), "copies": F.lit(1).cast("bigint")}
     decoded = decode(messages).withColumns(timed).select(*HELD_SEND, "deadline", "reason", "complete_until")
     return take_turns(job, "first-sends", decoded, HELD_SEND, play)
 
 
+def _runs(sends: DataFrame, within: timedelta) -> DataFrame:
+    """Each run's first send, or the one already written, with the run's ``copies`` and its last ``deadline``.
+
+    Sends in the same period of that length are always of one run. Reducing those first leaves a
+    much-repeated id one row per period.
+    """
+    send = F.struct(F.col("body").isNotNull().alias("is_unwritten"), "publish_time", "message_id", "body")
+    totals = F.min("first").alias("first"), F.sum("copies").alias("copies"), F.max("deadline").alias("deadline")
+    periods = sends.withColumn("first", send).groupBy("event_id", floor_time("deadline", within).alias("period"))
+    periods = periods.agg(F.min("deadline").alias("opening"), *totals)
+    in_time = Window.partitionBy("event_id").orderBy("period")
+    paused = periods.withColumn("paused", F.col("opening") > shifted(F.lag("deadline").over(in_time), within))
+    runs = paused.withColumn("run", F.count_if("paused").over(in_time)).groupBy("event_id", "run").agg(*totals)
+    return runs.select("*", "first.*")
+
+
 def resolve_by_event_time(
     job: StreamingJob,
     messages: DataFrame,

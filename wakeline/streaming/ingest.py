@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -67,17 +68,10 @@ def ingest_messages(
                 batch.send_letters(rejects(failures, "message_id", run_time), dead_letters)
 
         def emit(winners: DataFrame) -> None:
-            counters = Observation()
-            counted = raw.gather(winners).observe(
-                counters,
-                F.count("*").alias("events_dedup_kept"),
-                F.sum(F.col("copies") - 1).alias("events_dedup_dropped"),
-                F.count_if(F.col("partition_date").isNull()).alias("events_invalid_timestamp"),
-            )
-            if batch.append_to_table(counted, raw, gathered=True):
-                job.count(**counters.get)
-            if late_store:
-                batch.append_to_table(by_deadline(winners), late_store.on_time)
+            with cached(winners) if late_store else nullcontext():
+                job.count(**_append_and_count(batch, winners, raw))
+                if late_store:
+                    batch.append_to_table(by_deadline(winners), late_store.on_time)
 
         close_windows(turn, rows.where(is_valid() & ~is_late), list(keys), emit, set_aside)
 
@@ -107,6 +101,17 @@ def ingest_exports(
     return job.apply_batches("exports", to_raw(decode(lines), run_time), land)
 
 
+def _append_and_count(batch: MicroBatch, winners: DataFrame, raw: Table) -> dict[str, int]:
+    counters = Observation()
+    counted = raw.gather(winners).observe(
+        counters,
+        F.count("*").alias("events_dedup_kept"),
+        F.sum(F.col("copies") - 1).alias("events_dedup_dropped"),
+        F.count_if(F.col("partition_date").isNull()).alias("events_invalid_timestamp"),
+    )
+    return counters.get if batch.append_to_table(counted, raw, gathered=True) else {}
+
+
 def _as_failures(decoded: DataFrame, is_late: Column) -> DataFrame:
     verdict = {"reason": "late", "error_text": "late:window_closed\nThe message's window had already been written."}
     return decoded.withColumns({name: F.when(is_late, text).otherwise(F.col(name)) for name, text in verdict.items()})
