@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import documents, prose
 from tests.support import tuples
-from wakeline.llm import line_dedup, tiles
+from wakeline.llm import fitted_segments, line_dedup, tiles
 from wakeline.llm.edit_distance import Lines
 from wakeline.llm.line_dedup import Nearness, dedup_lines, drop_repeated_lines
 
@@ -65,18 +65,70 @@ def test_exactly_the_lines_near_an_earlier_one_go(spark, monkeypatch, nearness):
     assert sum(row[-1] for row in expected) > 20
 
 
-def test_few_lines_of_a_crowd_of_near_copies_meet_the_whole_crowd(spark, monkeypatch):
+@pytest.fixture
+def undecided(monkeypatch):
+    """The documents whose lines get compared with a whole crowd."""
+
     def recording(postings, *others):
-        undecided.update(tuples(postings.where("probes"), "doc_id"))
+        doc_ids.update(tuples(postings.where("probes"), "doc_id"))
         return tiles.compare_in_tiles(postings, *others)
 
-    undecided = set()
+    doc_ids = set()
     monkeypatch.setattr(line_dedup, "compare_in_tiles", recording)
+    return doc_ids
+
+
+def test_few_lines_of_a_crowd_of_near_copies_meet_the_whole_crowd(spark, undecided):
     rows = [(number, f"This is page {number:03x} of the same long and tiresome catalogue.") for number in range(4000)]
     assert tuples(dedup_lines(documents(spark, rows)).where("n_near = 0"), "doc_id") == [(0,)]
     assert 0 < len(undecided) < 40
 
 
+def parcel_notices(count, alphabet, length, chance):
+    """Distinct lines from one template, a fifth of them made from another by a few edits, mostly of its code."""
+    codes = ["".join(chance.choices(alphabet, k=length)) for _ in range(count)]
+    codes += [edited(code, chance.randint(1, 4), chance) for code in codes[: count // 5]]
+    lines = [f"Your parcel has left the depot under the code {code} today" for code in codes]
+    lines += [edited(line, chance.randint(1, 4), chance) for line in lines[: count // 20]]
+    chance.shuffle(lines)
+    return list(dict.fromkeys(lines))
+
+
+def near_an_earlier_one(lines):
+    later, earlier = np.tril_indices(len(lines), -1)
+    return [(number,) for number in np.unique(later[Lines(pa.array(lines)).are_within(3, later, earlier)]).tolist()]
+
+
+def test_lines_from_one_template_are_told_apart_without_meeting_each_other(spark, undecided):
+    lines = parcel_notices(1000, "0123456789abcdef", 16, random.Random(0))
+    removed = dedup_lines(documents(spark, enumerate(lines))).where("n_near = 1")
+    assert tuples(removed, "doc_id") == near_an_earlier_one(lines)
+    assert len(undecided) < len(lines) / 10
+
+
+def test_crowds_that_are_cut_again_and_again_lose_no_near_pair(spark, monkeypatch):
+    def recording(crowds, cuts):
+        passes.append(cuts)
+        return fitted_segments.recut(crowds, cuts)
+
+    passes = []
+    monkeypatch.setattr(line_dedup, "recut", recording)
+    monkeypatch.setattr(tiles, "TILE_SIDE", 4)
+    monkeypatch.setattr(fitted_segments, "PAIRS_PER_POSTING", 1)
+    lines = parcel_notices(500, "ab🙂", 18, random.Random(1))
+    removed = dedup_lines(documents(spark, enumerate(lines))).where("n_near = 1")
+    assert tuples(removed, "doc_id") == near_an_earlier_one(lines)
+    assert len(passes) > 1
+
+
+def test_every_fitted_segment_holds_a_part_of_what_varies():
+    lines = np.zeros((100, 60), np.uint32)
+    lines[:, 40:48] = np.arange(100)[:, None]
+    cuts, meetings = fitted_segments.best_cuts(lines, 4)
+    assert cuts == [0, 42, 44, 46, 60] and meetings < 0.1
+    assert fitted_segments.best_cuts(lines[:, :43], 4)[1] >= 1
+
+
 def test_odd_rows(spark):
     long_line = prose("long", 40_000)
     rows = [(1, None), (2, ""), (3, "first\nfirst\n\nown"), (None, "first"), (4, "twice"), (4, "twice")]

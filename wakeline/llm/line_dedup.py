@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeline.llm.edit_distance import MAX_EDITS, Lines
+from wakeline.llm.fitted_segments import fit_cuts, recut
 from wakeline.llm.key_counts import Blocks
 from wakeline.llm.steps import row_key, settle, text_or_empty
 from wakeline.llm.texts import Texts, offsets, scramble, text_slices
@@ -81,7 +82,7 @@ def _cleaned(docs: DataFrame, nearness: Nearness) -> DataFrame:
     )
     entries = settle(entries, "line-index")
 
-    near = _near_repeats(entries.where(F.col("key").isNotNull()), nearness)
+    near = _near_repeats(entries.where(F.col("key").isNotNull()).withColumn("probes", F.lit(True)), nearness)
     firsts = entries.where(F.col("key").isNull()).select(*_PLACE)
     verdicts = (
         firsts.unionByName(near.withColumnRenamed("line_no", "near_no"), allowMissingColumns=True)
@@ -97,16 +98,23 @@ def _near_repeats(postings: DataFrame, nearness: Nearness) -> DataFrame:
     """The places of the lines that are near an earlier one, some more than once.
 
     One near line is proof enough, and in a crowd of near copies almost every line finds one in its own
-    shard. Only the others go on to meet the whole crowd.
+    shard. Only the others go on to meet the whole crowd. Where they are many, the crowd is first divided
+    by segments fitted to it, each of which is shared by fewer of them.
     """
     verify, crowded = partial(_verify, nearness=nearness), settle(crowded_keys(postings), "crowded-segments")
-    found = compare_in_shards(postings.withColumn("probes", F.lit(True)), crowded, "line", verify, _PLACE_SCHEMA)
+    found = compare_in_shards(postings, crowded, "line", verify, _PLACE_SCHEMA)
     if crowded.isEmpty():
         return found
     found, place = settle(found.distinct(), "near-repeats"), F.struct(*_PLACE).alias("place")
     crowds = postings.join(crowded, "key", "left_semi").select("*", place)
-    crowds = crowds.join(found.select(place, F.lit(False).alias("probes")), "place", "left").fillna({"probes": True})
-    crowds = settle(crowds.drop("place").withColumn("indexed", F.lit(True)), "crowded-postings")
+    crowds = crowds.join(found.select(place, F.lit(True).alias("is_found")), "place", "left")
+    roles = {"probes": F.col("probes") & F.isnull("is_found"), "indexed": F.lit(True)}
+    crowds = settle(crowds.withColumns(roles).select(postings.columns), "crowded-postings")
+
+    cuts = fit_cuts(crowds, nearness.max_edits + 1)
+    if not cuts.isEmpty():
+        found = found.union(_near_repeats(recut(crowds, cuts), nearness))
+        crowds = crowds.join(cuts, "key", "left_anti")
     return found.union(compare_in_tiles(crowds, "line", verify, _PLACE_SCHEMA))
 
 
