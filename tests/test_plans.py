@@ -23,6 +23,7 @@ from wakeline.operators.envelopes import (
 )
 from wakeline.operators.gold import amount_rejects
 from wakeline.operators.payloads import observed_schema
+from wakeline.operators.raw_audits import late_arrivals
 from wakeline.operators.silver import current_orders
 from wakeline.operators.validation import run_checks, with_target_dates
 from wakeline.plans.checks import single_request
@@ -115,6 +116,13 @@ def test_the_payload_schema_takes_one_pass(spark, test_data):
     assert "ReusedExchange" in plan(report)
 
 
+def test_late_arrivals_scan_once_for_ordinary_keys_and_once_for_busy_ones(spark, test_data):
+    report = late_arrivals(Dataset(spark, test_data / "sf0.001").raw_events())
+    report.collect()
+    final = plan(report, "simple").partition("== Initial Plan ==")[0]
+    assert (final.count("FileScan"), "ReusedExchange" in final) == (2, True)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_pair_no_rows_and_read_payloads_only_if_they_must(raw, name):
     text = plan(REPORTS[name](raw))

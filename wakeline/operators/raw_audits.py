@@ -129,7 +129,10 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
     def counted(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*ROW_KEY, *arrival_order).agg(F.count("*").alias("copies"))
 
-    marked = Timelines(raw, ROW_KEY, arrival_order, counted).running_max("newest", F.col("event_timestamp"))
+    # With the count in it, a busy key's summaries need the same columns as its rows, and share their scan.
+    change = F.struct("event_timestamp", "copies")
+    marked = Timelines(raw, ROW_KEY, arrival_order, counted).running_max("newest", change)
+    marked = marked.withColumn("newest", F.col("newest.event_timestamp"))
     is_behind = F.col("event_timestamp") < F.col("newest")
     return marked.groupBy(utc_day("ingested_at").alias("ingest_date"), "source_table").agg(
         F.sum("copies").alias("row_count"),
