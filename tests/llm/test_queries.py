@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.support import documents
 from tests.llm.test_jaccard_join import brute_force
 from tests.support import assert_same_rows, dicts, read_table, tuples
 from wakeline.llm import queries, queries_sql, toxicity
@@ -69,7 +70,7 @@ def test_secret_digests_cover_what_the_patterns_find(spark, corpus):
     found = by_id(dicts(queries.secret_findings(spark, corpus)))
     for row in read_table(corpus, "documents"):
         spans = sorted(
-            (match.start(group), place, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
             for place, (kind, pattern, group, least) in enumerate(kinds)
             for match in re.finditer(pattern, row["text"], re.ASCII)
             if len(match[group]) >= least
@@ -80,6 +81,24 @@ def test_secret_digests_cover_what_the_patterns_find(spark, corpus):
         assert set(listed) <= set(result["spans"].split(","))
 
 
+def test_an_assignment_is_listed_from_its_keyword_on(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("🙂 db_Password = 'abcd1234'", (1, 0, 0), "assign:5:25"),
+        ("token:AKIA0123456789AB", (1, 1, 0), "assign:0:22,access:6:22"),
+        (f"{'0' * 31}apikey={'f' * 32}", (1, 0, 2), "hex:0:32,assign:31:70,hex:38:70"),
+        ("password = seven77", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    documents(spark, enumerate(text for text, _, _ in cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = by_id(dicts(queries.secret_findings(spark, str(tmp_path))))
+    for doc_id, (_, counts, listed) in enumerate(cases):
+        row = found[doc_id]
+        assert (row["n_assign"], row["n_access"], row["n_hex"]) == counts
+        assert ",".join(span for span in row["spans"].split(",") if not span.startswith("tagged")) == listed
+        assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_quality_on_held_out_labels(spark, corpus):
     scored = by_id(dicts(queries.quality_scores(spark, corpus)))
     assert all(row["held_out"] == (fold(doc_id, 4) == 2) for doc_id, row in scored.items())

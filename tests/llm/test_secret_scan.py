@@ -50,11 +50,11 @@ def test_training_learns_what_only_the_previous_tag_can_tell():
 
 def test_patterns(spark, tagger):
     cases = {
-        "🙂 PassWord : 'abcd1234' end": [("assign", "abcd1234")],
-        "apikey=seven77 api_key=a+b/c_d.e=f-": [("assign", "a+b/c_d.e=f-")],
-        "secret=token=abcdefgh": [("assign", "token=abcdefgh")],
+        "🙂 PassWord : 'abcd1234' end": [("assign", "PassWord : 'abcd1234")],
+        "apikey=seven77 api_key=a+b/c_d.e=f-": [("assign", "api_key=a+b/c_d.e=f-")],
+        "secret=token=abcdefgh": [("assign", "secret=token=abcdefgh")],
         "token\t=abcdefgh to\N{KELVIN SIGN}en=abcdefgh": [],
-        f'token = "{HEX}"': [("assign", HEX), ("hex", HEX)],
+        f'token = "{HEX}"': [("assign", f'token = "{HEX}'), ("hex", HEX)],
         f"x{HEX}0y {HEX[1:]} {HEX.upper()}": [("hex", f"{HEX}0")],
         "AKIA0123456789AB AKIA0123456789A": [("access", "AKIA0123456789AB")],
     }

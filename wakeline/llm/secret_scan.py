@@ -50,7 +50,9 @@ def fit_tagger(docs: DataFrame, examples: int = 3000) -> crf.ChainModel:
     bounds = offsets(np.bincount(tokens.owners, minlength=examples))
     tags = np.full(len(tokens.starts), crf.OUTSIDE)
     for (example, *secret), low, high in zip(planted, bounds, bounds[1:]):
-        for span in [*(span[1:] for span in _matches(example, list(PATTERNS))), secret]:
+        # To the tagger, the name in an assignment is context and only the value is secret.
+        values = [match.span(match.lastindex) for kind in PATTERNS for match in _matches(example, kind)]
+        for span in [*values, secret]:
             first, last = low + np.searchsorted(tokens.starts[low:high], span)
             tags[first:last] = [crf.BEGIN, *[crf.INSIDE] * (last - first)][: last - first]
     return crf.train(tokens.features, tags, tokens.line_lengths, FEATURE_COUNT)
@@ -59,7 +61,8 @@ def fit_tagger(docs: DataFrame, examples: int = 3000) -> crf.ChainModel:
 def secret_spans(text: Column | str, tagger: crf.ChainModel) -> Column:
     """The secrets in a text as ``kind``, ``start`` and exclusive ``end`` in code points, by start and then kind.
 
-    All matches of the ``PATTERNS`` are there. The tagger adds its own, unless a match already covers them.
+    All matches of the ``PATTERNS`` are there, each whole: an assignment's span runs from its keyword to the end
+    of its value. The tagger adds its own, unless a match already covers them.
     """
     return per_text(lambda texts: _scan(texts, tagger), "array<struct<kind: string, start: long, end: long>>")(text)
 
@@ -73,20 +76,16 @@ def scan_for_secrets(docs: DataFrame, tagger: crf.ChainModel | None = None) -> D
     return docs.select("doc_id", secret_spans("text", tagger or fit_tagger(docs)).alias("spans"))
 
 
-def _matches(text: str, kinds: list[str]) -> list[Span]:
-    return [
-        (kind, *match.span(match.lastindex))
-        for kind in kinds
-        for match in re.finditer(PATTERNS[kind][0], text, re.ASCII)
-        if len(match[match.lastindex]) >= PATTERNS[kind][1]
-    ]
+def _matches(text: str, kind: str) -> list[re.Match[str]]:
+    pattern, least = PATTERNS[kind]
+    return [match for match in re.finditer(pattern, text, re.ASCII) if len(match[match.lastindex]) >= least]
 
 
 def _scan(texts: pa.Array, tagger: crf.ChainModel) -> pa.Array:
     found: list[list[Span]] = [[] for _ in texts]
     for kind, (pattern, _) in PATTERNS.items():
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-            found[row] += _matches(texts[row].as_py(), [kind])
+            found[row] += [(kind, *match.span()) for match in _matches(texts[row].as_py(), kind)]
 
     tokens = tokenize(texts)
     tags = tagger.decode(tokens.features, tokens.line_lengths)
