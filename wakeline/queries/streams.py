@@ -56,10 +56,10 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str, stop_at: datetime
     def run() -> None:
         _ingest(follow_ticks(watch_messages(spark, inbox.path)), work)
 
-    bus.where(early).write.mode("append").parquet(inbox.path)
+    inbox.deliver(bus.where(early))
     inbox.advance(stop_at - MICROSECOND)
     run()
-    bus.where(~early).write.mode("append").parquet(inbox.path)
+    inbox.deliver(bus.where(~early))
     inbox.close()
     run()
     run()

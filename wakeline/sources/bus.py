@@ -29,6 +29,9 @@ END_OF_TIME = epoch_micros(datetime.max) + timedelta(days=36500) // MICROSECOND
 
 MAX_BATCH_OFFSETS = 250_000_000
 
+# A task reads whole row groups. At Parquet's default of 128 MB, most files could not be shared among tasks.
+ROW_GROUP_BYTES = 2 << 20
+
 # Spark's watermarks start at 1970 and drop anything earlier, so the clock runs 2000 years ahead.
 _CLOCK_LEAD = datetime(3970, 1, 1) - datetime(1970, 1, 1)
 
@@ -94,6 +97,10 @@ class Inbox:
         self._folder.create()
         self.path = self._folder.path
 
+    def deliver(self, messages: DataFrame) -> None:
+        """Add messages, in files that a job can split evenly over its tasks however ``messages`` is partitioned."""
+        messages.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(self.path)
+
     def advance(self, through: datetime) -> None:
         """Declare that every message published at or before ``through`` has been delivered."""
         self._tick(epoch_micros(through))
@@ -115,7 +122,7 @@ class Inbox:
         sizes = [self._folder.size()]
         for end in ends:
             if Folder(spark, part := f"{staged}/slice={end}").exists():
-                spark.read.schema(capture.schema).parquet(part).write.mode("append").parquet(self.path)
+                self.deliver(spark.read.schema(capture.schema).parquet(part))
             self._tick(end)
             sizes.append(self._folder.size())
         largest = max(after - before for before, after in pairwise(sizes))

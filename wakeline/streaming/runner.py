@@ -6,6 +6,7 @@ import logging
 import threading
 from collections import Counter
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -28,6 +29,9 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A task caches its share of a micro-batch as one block, and decoded messages are several times the size of their files.
+SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 LATE_GROUPS = "groups_behind_watermark"
 
 _POLL_SECONDS = 5
@@ -62,6 +66,8 @@ class StreamingJob:
 
     With ``every``, a micro-batch starts at that interval until the job is stopped. Without it the
     job takes what is available and ends, to be started again later from the same checkpoint.
+
+    The ``SCAN_SETTINGS`` apply to the session, unless it has its own, until ``wait`` or ``stop`` returns.
     """
 
     def __init__(self, checkpoint_path: str, every: timedelta | None = None):
@@ -70,6 +76,7 @@ class StreamingJob:
         self.queries: list[StreamingQuery] = []
         self._totals: Counter[str] = Counter()
         self._counting = threading.Lock()
+        self._while_running = ExitStack()
 
     def count(self, **amounts: int | None) -> None:
         """Add to the totals that ``wait`` returns."""
@@ -111,8 +118,9 @@ class StreamingJob:
 
     def stop(self) -> None:
         """Stop all queries. Their positions and open windows stay in the checkpoints."""
-        for query in self.queries:
-            query.stop()
+        with self._while_running:
+            for query in self.queries:
+                query.stop()
 
     def _report(self, query: StreamingQuery, after: int) -> int:
         """Log the query's batches after the given one, and return the last batch's number."""
@@ -128,6 +136,8 @@ class StreamingJob:
     def _start(self, name: str, rows: DataFrame, writer: DataStreamWriter) -> StreamingJob:
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.checkpoint_path}/{name}").trigger(**trigger)
+        # A query copies the session's settings when it starts, but its file sources ask the session at every batch.
+        self._while_running.enter_context(preferring(rows.sparkSession, SCAN_SETTINGS))
         try:
             with preferring(rows.sparkSession, _stream_settings(rows.sparkSession)):
                 self.queries.append(writer.start())
