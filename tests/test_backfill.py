@@ -5,8 +5,11 @@ import json
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import at, envelope, event, events_frame, frame, tuples
+from wakeline.functions.json_texts import canonical_payloads
+from wakeline.operators import envelopes, lookups
 from wakeline.operators.versions import ROW_KEY
 from wakeline.plans.backfill import backfill, merge_missing, reload_days
 from wakeline.plans.replay import replay_dead_letters
@@ -106,6 +109,29 @@ def test_merge_adds_only_ids_that_no_day_holds(spark, load, raw_table):
         assert load(merge_missing)[0] == "abbcd"
 
 
+@pytest.mark.parametrize("limit", [lookups.MAX_BROADCAST_KEYS, 0], ids=["broadcast", "shuffled"])
+def test_merge_spells_no_event_that_the_table_holds(spark, load, raw_table, monkeypatch, limit):
+    def spell_unless_stored(text, **options):
+        return canonical_payloads(F.when(text.contains('"b"'), F.raise_error("spelled")).otherwise(text), **options)
+
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_KEYS", limit)
+    monkeypatch.setattr(envelopes, "canonical_payloads", spell_unless_stored)
+    raw_table.append(events_frame(spark, [event(event_id="b")]))
+    assert load(merge_missing)[0] == "abcd"
+
+
+def test_merge_takes_the_latest_of_a_repeated_or_empty_id_and_rejects_a_null_one(spark, tmp_path, raw_table):
+    lines = [envelope(event_id=name, payload={"a": a}) for name in ("", "new", "known", None) for a in (1, 2, 2)]
+    lines.append(envelope(event_id="new", event_timestamp="2026-03-01", payload={"a": 9}))
+    (tmp_path / "odd.jsonl").write_text("\n".join(lines))
+    raw_table.append(events_frame(spark, [event(event_id="known")]))
+    for run in (1, 2):
+        merge_missing(spark, f"{tmp_path}/odd.jsonl", raw_table.path, f"{tmp_path}/errors")
+        stored = tuples(raw_table.read(), "event_id", "payload_json")
+        assert stored == [("", '{"a": 2}'), ("known", "{}"), ("new", '{"a": 2}')]
+        assert tuples(read_records(spark, f"{tmp_path}/errors", REJECT), "reason") == [("event_id",)] * 3 * run
+
+
 def test_replay_loads_each_missing_event_once(spark, tmp_path, raw_table):
     raw_table.append(events_frame(spark, [event(event_id="known")]))
     texts = {1: envelope(event_id="known"), 2: envelope(event_id="new", operation="x"), 3: envelope(event_id="new")}

raw_merge_new_events: resolve only the events that raw lacks

Symptom: Filling holes in the raw table cost more than loading the whole export, even when nothing was missing.
Evidence: Each merge ran the last-write plan three times and spelled all 250,033 exported events to keep 43,311, or none. Its parallel steps also raced to fill one cache and decoded some lines twice.
Fix: Decode the lines before the parallel steps start, look up the distinct ids once, and resolve and spell only the missing ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1183 -> 718 s, shuffle 6.86 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 29.98 -> 19.86 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 394 -> 369 MB; at 6 GB of input CPU 4504 -> 3033 s, shuffle 41.06 -> 18.32 GB, spill 18.52 -> 4.45 GB, read 158.94 -> 119.46 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 1124 -> 973 MB; with hot keys, at 1 GB of input CPU 1014 -> 803 s, shuffle 6.86 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 26.74 -> 19.86 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 394 -> 369 MB.

@@ -206,12 +206,13 @@ def raw_events(decoded: DataFrame, run_time: datetime | None = None) -> DataFram
     return to_raw(valid_envelopes(decoded), run_time).drop("body", "reason", "error_text")
 
 
-def spelled_last_writes(envelopes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def spelled_last_writes(envelopes: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """The ``latest`` of valid rows ``with_arrival``, in raw form. They are read twice, so they should be cached.
 
     Only winners, and rows that tie with them in all but their payloads, have those spelled.
+    With ``among``, only the keys that occur there have a winner.
     """
-    spelled = with_payloads(front_runners(envelopes, keys))
+    spelled = with_payloads(front_runners(envelopes, keys, among))
     return latest(spelled, [*keys, "group_size"]).drop("copies").withColumnRenamed("group_size", "copies")
 
 

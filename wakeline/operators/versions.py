@@ -66,13 +66,16 @@ def latest(events: DataFrame, keys: Sequence[str], through: str = VERSION_ORDER[
     return _pick(events, keys, F.max(version(through, without=keys)))
 
 
-def front_runners(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+def front_runners(events: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
     """The rows that no other of their key beats without a look at payloads, with the key's ``group_size``.
 
     ``events`` is read twice. The join is on whole versions, which spreads a busy key over all tasks.
+    With ``among``, only the keys that occur there are kept.
     """
     group, rank = F.struct(*keys), version(through="operation", without=keys)
     leaders = events.groupBy(*keys).agg(F.max(rank).alias("rank"), F.count("*").alias("group_size"))
+    if among is not None:
+        leaders = leaders.join(among, list(keys), "left_semi")
     leaders = leaders.select(group.alias("group"), "rank", "group_size")
     return events.withColumns({"group": group, "rank": rank}).join(leaders, ["group", "rank"]).drop("group", "rank")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wakeline.functions.times import floor_time
 from wakeline.operators.envelopes import decode, is_valid, rejects, spelled_last_writes, valid_envelopes, with_arrival
 from wakeline.operators.ingest_audits import ingest_counters
-from wakeline.operators.lookups import with_new_ids
+from wakeline.operators.lookups import KeySieve, with_new_ids
 from wakeline.operators.versions import INGEST_KEY, with_event_date
 from wakeline.schemas import RAW
 from wakeline.session import cached, run_together
@@ -42,10 +42,11 @@ def backfill(
     Add ``source_table`` to ``keys`` if tables share business keys. With ``window``, the last write
     in each such period of event time is kept, and not only the last one overall.
     """
+    raw = Table(spark, raw_path, RAW)
     lines = decode(read_exports(spark, input_pattern))
     if window:
         lines, keys = lines.withColumn("window_start", floor_time("event_timestamp", window)), [*keys, "window_start"]
-    return _load(lines, keys, Table(spark, raw_path, RAW).append, error_prefix, run_time)
+    return _load(lines, keys, lambda valid: raw.append(_winners(valid, keys)), error_prefix, run_time)
 
 
 def reload_days(
@@ -62,19 +63,29 @@ def reload_days(
 
     A chosen day that the files do not cover ends up empty. Other days' files are not touched.
     """
-    raw = Table(spark, raw_path, RAW)
+    raw, group = Table(spark, raw_path, RAW), [*keys, "event_date"]
     is_chosen = F.col("event_date").isin([day.isoformat() for day in days])
     lines = decode(read_exports(spark, input_pattern)).where(is_chosen | ~is_valid())
-    _load(lines, [*keys, "event_date"], lambda winners: raw.replace(winners, days), error_prefix, run_time)
+    _load(lines, group, lambda valid: raw.replace(_winners(valid, group), days), error_prefix, run_time)
 
 
 def merge_missing(
     spark: SparkSession, input_pattern: str, raw_path: str, error_prefix: str, *, run_time: datetime | None = None
 ) -> None:
     """Append one row for each event id that the table lacks. Running it again adds nothing."""
-    raw = Table(spark, raw_path, RAW)
-    lines = decode(read_exports(spark, input_pattern))
-    _load(lines, ["event_id"], lambda winners: raw.append(with_new_ids(winners, raw.read())), error_prefix, run_time)
+    raw, keys = Table(spark, raw_path, RAW), ["event_id"]
+
+    def append_missing(valid: DataFrame) -> None:
+        # The ids are looked up first, so that the lines of stored events need not be resolved or spelled.
+        with cached(valid.select(*keys).distinct()) as ids, cached(with_new_ids(ids, raw.read())) as new_ids:
+            sieve = KeySieve(new_ids, "event_id")
+            raw.append(_winners(sieve.possible_matches(valid), keys, among=new_ids) if sieve.size else None)
+
+    _load(decode(read_exports(spark, input_pattern)), keys, append_missing, error_prefix, run_time)
+
+
+def _winners(valid: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    return with_event_date(spelled_last_writes(valid, keys, among))
 
 
 def _load(
@@ -84,12 +95,14 @@ def _load(
     error_prefix: str,
     run_time: datetime | None,
 ) -> dict[str, int]:
-    """Hand each key's last write among decoded lines to ``store``, write the error files, and count."""
+    """Count decoded lines by ``keys``, hand the valid ones to ``store``, and write the error files."""
     with cached(with_arrival(lines, run_time)) as decoded:
+        # This fills the cache. Steps that start on an empty one decode the same lines on several executors.
+        decoded.count()
         counters, *_ = run_together(
             lines.sparkSession,
             lambda: ingest_counters(decoded, keys).first().asDict(),
-            lambda: store(with_event_date(spelled_last_writes(valid_envelopes(decoded), keys))),
+            lambda: store(valid_envelopes(decoded)),
             lambda: append_records(rejects(decoded, run_time=run_time), error_prefix),
         )
     log.info("loaded export files: %s", counters)
