@@ -26,6 +26,7 @@ from wakeline.operators.payloads import observed_schema
 from wakeline.operators.raw_audits import late_arrivals
 from wakeline.operators.silver import current_orders
 from wakeline.operators.validation import run_checks, with_target_dates
+from wakeline.operators.versions import front_runners
 from wakeline.plans.checks import single_request
 from wakeline.plans.reports import REPORTS
 from wakeline.schemas import EVENT_HEADER
@@ -72,6 +73,13 @@ def test_losing_versions_are_dropped_before_python_spells_payloads(messages):
     assert "Join" in below and "partial_max" in below
 
 
+def test_front_runners_are_joined_on_whole_versions_without_shuffling_a_column_twice(raw):
+    text = plan(front_runners(raw.hint("merge"), ["business_key"]))
+    (shuffle,) = (block for block in text.split("\n\n") if re.match(r"\(\d+\) Exchange\n.*payload_json", block))
+    assert f"Input [{len(raw.columns)}]" in shuffle
+    assert all(name in shuffle.partition("hashpartitioning")[2] for name in EVENT_HEADER)
+
+
 def test_only_texts_that_the_jvm_cannot_read_exactly_are_handed_to_python(spark, monkeypatch):
     monkeypatch.setattr(json_values, "outline", lambda text, *_: F.when(text.isNotNull(), F.parse_json(F.lit("0"))))
     usual = ['{"a": 1.5}', '{"a": "1e2", "b": 1e2}', f'{{"a": "{"x" * 5000}"}}', "{"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, dicts, event, events_frame, tuples
 from wakeline.operators.skew import Timelines, with_group_values
-from wakeline.operators.versions import VERSION_ORDER, first_arrivals, latest
+from wakeline.operators.versions import VERSION_ORDER, first_arrivals, front_runners, latest
 
 ORDER = ["event_timestamp", "event_id"]
 
@@ -110,3 +110,10 @@ def test_salted_group_values_equal_a_plain_join(spark, busy_events):
     values = F.count("*").alias("rows"), F.max("event_id").alias("last_id")
     salted = with_group_values(events, ["business_key"], *values, spread_by="event_id")
     assert tuples(salted) == tuples(events.join(events.groupBy("business_key").agg(*values), "business_key"))
+
+
+def test_front_runners_keep_copies_and_match_null_keys_and_versions(spark):
+    rows = [event(key, time, event_id=None) for key in (None, "") for time in ("03-02 10:00", "03-03 10:00")]
+    rows += [rows[1], event("", "03-03 10:00", event_id="", ingested_at=None)]
+    leading = front_runners(events_frame(spark, rows), ["business_key"])
+    assert tuples(leading, "business_key", "event_id", "group_size") == [(None, None, 3), (None, None, 3), ("", "", 3)]

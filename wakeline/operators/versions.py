@@ -72,12 +72,14 @@ def front_runners(events: DataFrame, keys: Sequence[str], among: DataFrame | Non
     ``events`` is read twice. The join is on whole versions, which spreads a busy key over all tasks.
     With ``among``, only the keys that occur there are kept.
     """
-    group, rank = F.struct(*keys), version(through="operation", without=keys)
+    rank = version(through="operation", without=keys)
     leaders = events.groupBy(*keys).agg(F.max(rank).alias("rank"), F.count("*").alias("group_size"))
     if among is not None:
         leaders = leaders.join(among, list(keys), "left_semi")
-    leaders = leaders.select(group.alias("group"), "rank", "group_size")
-    return events.withColumns({"group": group, "rank": rank}).join(leaders, ["group", "rank"]).drop("group", "rank")
+    leaders = leaders.select("rank.*", *keys, "group_size").alias("leader")
+    # A join on structs would shuffle these columns twice, and Spark sorts structs slowly.
+    same = [F.col(f"event.{name}").eqNullSafe(F.col(f"leader.{name}")) for name in leaders.columns[:-1]]
+    return events.alias("event").join(leaders, same).select("event.*", "group_size")
 
 
 def first_arrivals(events: DataFrame) -> DataFrame:

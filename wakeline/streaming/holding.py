@@ -7,7 +7,7 @@ treat each micro-batch as a batch job that knows what the clock showed before an
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -32,7 +32,7 @@ class Turn:
     """A micro-batch of decoded rows that each have a ``deadline``, and the rows held back before it.
 
     Times are in epoch microseconds: the clock ``before`` the batch and ``now``, and the ``first`` and
-    ``last`` deadline among the valid and the held rows, if there are any.
+    ``last`` deadline among the valid and the held rows, if there are any. For ``counts``, see ``take_turns``.
     """
 
     batch: MicroBatch
@@ -43,6 +43,7 @@ class Turn:
     now: int
     first: int | None
     last: int | None
+    counts: Mapping[str, int]
 
     def held(self) -> DataFrame:
         return self.table.read(at=self.start)
@@ -74,9 +75,18 @@ def holding_table(spark: SparkSession, job: StreamingJob, name: str, columns: Co
 
 
 def take_turns(
-    job: StreamingJob, name: str, decoded: DataFrame, held_columns: Columns, play: Callable[[Turn], None]
+    job: StreamingJob,
+    name: str,
+    decoded: DataFrame,
+    held_columns: Columns,
+    play: Callable[[Turn], None],
+    counted: Callable[[Column], Mapping[str, Column]] | None = None,
 ) -> StreamingJob:
-    """Call ``play`` with each micro-batch, decoded once. It has to ``finish`` the turn after its other writes."""
+    """Call ``play`` with each micro-batch, decoded once. It has to ``finish`` the turn after its other writes.
+
+    ``counted`` gets whether a row ``was_due`` and returns named conditions. The pass that reads the clock
+    also finds how many of the batch's rows meet each: the turn's ``counts``.
+    """
     table = holding_table(decoded.sparkSession, job, name, held_columns)
 
     def apply(batch: MicroBatch) -> None:
@@ -84,14 +94,20 @@ def take_turns(
         if batch.number <= start.progress.get("batch", -1):
             return
         with cached(batch.rows) as rows:
-            times = rows.select(F.when(is_valid(), F.col("deadline")), "complete_until", is_valid())
-            if start.partitions:
-                times = times.union(table.read(at=start).select("deadline", F.lit(None), F.lit(False)))
             before, deadline = start.progress.get("clock", _NEVER), F.unix_micros("deadline")
-            now = F.greatest(F.max(F.unix_micros("reading")), F.lit(before))
-            summary = F.count_if("is_new") > 0, now, F.min(deadline), F.max(deadline)
-            has_valid_rows, *bounds = times.toDF("deadline", "reading", "is_new").agg(*summary).first()
-            play(Turn(batch, table, start, has_valid_rows, before, *bounds))
+            conditions = counted(deadline <= before) if counted else {}
+            times = rows.select(
+                F.when(is_valid(), F.col("deadline")).alias("deadline"),
+                "complete_until",
+                is_valid().alias("is_new"),
+                *(condition.alias(label) for label, condition in conditions.items()),
+            )
+            if start.partitions:
+                times = times.unionByName(table.read(at=start).select("deadline"), allowMissingColumns=True)
+            clock = F.greatest(F.max(F.unix_micros("complete_until")), F.lit(before))
+            summary = F.count_if("is_new") > 0, clock, F.min(deadline), F.max(deadline)
+            has_valid_rows, now, first, last, *counts = times.agg(*summary, *map(F.count_if, conditions)).first()
+            play(Turn(batch, table, start, has_valid_rows, before, now, first, last, dict(zip(conditions, counts))))
 
     return job.apply_batches(name, decoded, apply)
 

@@ -52,13 +52,21 @@ def ingest_messages(
     deadline = shifted(floor_time("publish_time", window), window + allowed_lateness)
     is_overdue = F.col("delivered_at") >= F.col("deadline") if "delivered_at" in messages.columns else F.lit(False)
 
+    def outcomes(was_due: Column) -> dict[str, Column]:
+        return {
+            "envelopes_decoded_ok": is_valid(),
+            # Ticks fail decoding too, but have no message id.
+            "envelopes_decoded_fail": ~is_valid() & F.col("message_id").isNotNull(),
+            LATE_MESSAGES: is_valid() & (was_due | is_overdue.eqNullSafe(True)),
+        }
+
     def play(turn: Turn) -> None:
         batch, rows = turn.batch, deliveries(turn.batch.rows)
-        is_late = is_valid() & (turn.was_due() | is_overdue.eqNullSafe(True))
+        is_late = outcomes(turn.was_due())[LATE_MESSAGES]
 
         def set_aside() -> None:
-            ok, failed, late = rows.agg(F.count_if(is_valid()), F.count_if(~is_valid()), F.count_if(is_late)).first()
-            job.count(envelopes_decoded_ok=ok, envelopes_decoded_fail=failed, **{LATE_MESSAGES: late})
+            job.count(**turn.counts)
+            failed, late = turn.counts["envelopes_decoded_fail"], turn.counts[LATE_MESSAGES]
             if late:
                 log.error("%d messages came after their window had closed, and were set aside", late)
             if late and late_store:
@@ -76,7 +84,7 @@ def ingest_messages(
         close_windows(turn, rows.where(is_valid() & ~is_late), list(keys), emit, set_aside)
 
     decoded = with_arrival(decode(messages), run_time).withColumn("deadline", deadline)
-    return take_turns(job, "raw", decoded, CANDIDATE, play)
+    return take_turns(job, "raw", decoded, CANDIDATE, play, counted=outcomes)
 
 
 def route_dead_letters(
