@@ -80,6 +80,12 @@ def test_front_runners_are_joined_on_whole_versions_without_shuffling_a_column_t
     assert all(name in shuffle.partition("hashpartitioning")[2] for name in EVENT_HEADER)
 
 
+def test_earlier_winners_compete_without_a_further_shuffle(messages, raw):
+    valid, earlier = with_arrival(valid_envelopes(decode(messages))), raw.withColumn("copies", F.lit(1))
+    alone, together = (plan(spelled_last_writes(valid, ["business_key"], earlier=rows)) for rows in (None, earlier))
+    assert together.count("hashpartitioning") == alone.count("hashpartitioning")
+
+
 def test_only_texts_that_the_jvm_cannot_read_exactly_are_handed_to_python(spark, monkeypatch):
     monkeypatch.setattr(json_values, "outline", lambda text, *_: F.when(text.isNotNull(), F.parse_json(F.lit("0"))))
     usual = ['{"a": 1.5}', '{"a": "1e2", "b": 1e2}', f'{{"a": "{"x" * 5000}"}}', "{"]

@@ -21,7 +21,7 @@ from wakeline.functions.json_values import ONLY_OBJECTS, ONLY_STRINGS, member, u
 from wakeline.functions.text import trimmed, whole_number
 from wakeline.functions.times import in_calendar, instant, parse_time, utc_day, written_date
 from wakeline.operators.parsing import computed_once, with_sealed
-from wakeline.operators.versions import front_runners, latest
+from wakeline.operators.versions import front_runners, latest, latest_of_both
 from wakeline.schemas import EVENT_HEADER
 
 OPERATIONS = ("insert", "update", "delete")
@@ -206,13 +206,17 @@ def raw_events(decoded: DataFrame, run_time: datetime | None = None) -> DataFram
     return to_raw(valid_envelopes(decoded), run_time).drop("body", "reason", "error_text")
 
 
-def spelled_last_writes(envelopes: DataFrame, keys: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+def spelled_last_writes(
+    envelopes: DataFrame, keys: Sequence[str], among: DataFrame | None = None, earlier: DataFrame | None = None
+) -> DataFrame:
     """The ``latest`` of valid rows ``with_arrival``, in raw form. They are read twice, so they should be cached.
 
     Only winners, and rows that tie with them in all but their payloads, have those spelled.
-    With ``among``, only the keys that occur there have a winner.
+    With ``among``, only the rows whose key occurs there take part. ``earlier`` results compete too.
     """
     spelled = with_payloads(front_runners(envelopes, keys, among))
+    if earlier is not None:
+        return latest_of_both(spelled, earlier, keys)
     return latest(spelled, [*keys, "group_size"]).drop("copies").withColumnRenamed("group_size", "copies")
 
 

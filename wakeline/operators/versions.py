@@ -82,6 +82,17 @@ def front_runners(events: DataFrame, keys: Sequence[str], among: DataFrame | Non
     return events.alias("event").join(leaders, same).select("event.*", "group_size")
 
 
+def latest_of_both(runners: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``latest`` of ``front_runners`` and ``earlier`` winners, in one shuffle, with the ``copies`` of both."""
+    whole = version(without=keys).alias("version")
+    new = runners.select(*keys, whole, "group_size", F.lit(0).alias("copies"))
+    both = new.union(earlier.select(*keys, whole, F.lit(0), "copies"))
+    # Front runners that tie each carry the size of their whole group.
+    copies = F.max("group_size") + F.sum("copies")
+    grouped = both.groupBy(*keys).agg(F.max("version").alias("chosen"), copies.alias("copies"))
+    return grouped.select(*keys, "chosen.*", "copies")
+
+
 def first_arrivals(events: DataFrame) -> DataFrame:
     """The row that arrived first for each event id, the least version on a tie, with its ``copies``."""
     others = (name for name in VERSION_ORDER if name not in ("event_id", "ingested_at"))

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from wakeline.functions.times import epoch_micros, utc_day
 from wakeline.operators.envelopes import is_valid, spelled_last_writes
-from wakeline.operators.versions import latest, with_event_date
+from wakeline.operators.versions import with_event_date
 from wakeline.schemas import RAW_EVENT, Columns, Layout
-from wakeline.session import cached, run_together
+from wakeline.session import cached, run_together, writing_tables
 from wakeline.sources.tables import Manifest, Table
 from wakeline.streaming.runner import MicroBatch, StreamingJob
 
@@ -113,23 +113,35 @@ def take_turns(
 
 
 def close_windows(
-    turn: Turn, on_time: DataFrame, keys: list[str], emit: Callable[[DataFrame], object], meanwhile: Callable[[], None]
+    turn: Turn,
+    on_time: DataFrame,
+    keys: list[str],
+    emit: Callable[[DataFrame], object],
+    meanwhile: Callable[[], None],
+    *,
+    cache: bool = False,
 ) -> None:
     """Finish a turn: ``emit`` the last write of each key and ``deadline`` that is due, and hold the others'.
 
     ``meanwhile`` makes the turn's other writes. While no window closes, held rows are only added to.
+    ``cache`` is for an ``emit`` that reads its rows more than once; due and open windows are then resolved together.
     """
-    group = [*keys, "deadline"]
+    spark, group = on_time.sparkSession, [*keys, "deadline"]
     if turn.first is None or turn.first > turn.now or turn.now == turn.before:
         meanwhile()
         turn.finish(spelled_last_writes(on_time, group) if turn.has_valid_rows else None, keeps_held=True)
         return
 
     def winners(chosen: Column) -> DataFrame:
-        arrived = spelled_last_writes(on_time.where(chosen), group).select(*CANDIDATE, "deadline")
-        if not turn.start.partitions:
-            return arrived
-        return latest(arrived.union(turn.held().where(chosen).select(*arrived.columns)), group)
-
-    run_together(on_time.sparkSession, lambda: emit(with_event_date(winners(turn.is_due()))), meanwhile)
-    turn.finish(winners(~turn.is_due()) if turn.last > turn.now else None)
+        held = turn.held().where(chosen) if turn.start.partitions else None
+        return spelled_last_writes(on_time.where(chosen), group, earlier=held).select(*CANDIDATE, "deadline")
+
+    def write(winners_where: Callable[[Column], DataFrame]) -> None:
+        run_together(spark, lambda: emit(with_event_date(winners_where(turn.is_due()))), meanwhile)
+        turn.finish(winners_where(~turn.is_due()) if turn.last > turn.now else None)
+
+    if cache:
+        with writing_tables(spark), cached(winners(F.lit(True))) as resolved:
+            write(resolved.where)
+    else:
+        write(winners)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -76,12 +75,11 @@ def ingest_messages(
                 batch.send_letters(rejects(failures, "message_id", run_time), dead_letters)
 
         def emit(winners: DataFrame) -> None:
-            with cached(winners) if late_store else nullcontext():
-                job.count(**_append_and_count(batch, winners, raw))
-                if late_store:
-                    batch.append_to_table(by_deadline(winners), late_store.on_time)
+            job.count(**_append_and_count(batch, winners, raw))
+            if late_store:
+                batch.append_to_table(by_deadline(winners), late_store.on_time)
 
-        close_windows(turn, rows.where(is_valid() & ~is_late), list(keys), emit, set_aside)
+        close_windows(turn, rows.where(is_valid() & ~is_late), list(keys), emit, set_aside, cache=bool(late_store))
 
     decoded = with_arrival(decode(messages), run_time).withColumn("deadline", deadline)
     return take_turns(job, "raw", decoded, CANDIDATE, play, counted=outcomes)
